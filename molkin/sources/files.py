@@ -1,0 +1,63 @@
+"""File-system calls, made through Hadoop so that every path Spark can read works here too."""
+
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+class Written(NamedTuple):
+    """Rows as read back from their files, with what was measured while writing them."""
+
+    rows: DataFrame
+    n_rows: int
+    measures: dict[str, Any]
+
+
+def write_parquet(rows: DataFrame, path: str, rows_per_file: int = 0, **measures: Column) -> Written:
+    """Write rows to a new folder. The aggregates in ``measures`` are taken in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    observed = rows.observe(observation, F.count("*").alias("n_rows"), *named)
+    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    values = dict(observation.get)
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), values.pop("n_rows"), values)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def child_names(spark: SparkSession, parent: str) -> list[str]:
+    system, pattern = _locate(spark, f"{parent}/*")
+    return sorted(status.getPath().getName() for status in system.globStatus(pattern) or [])
+
+
+def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """Sorted names of the folders below ``parent`` that hold a file called ``marker``."""
+    system, pattern = _locate(spark, f"{parent}/*/{marker}")
+    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file; fails if it exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes away with the application. One that exists already is left alone."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
