@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from molkin.functions.evaluation import let
 from molkin.kernels.bits import pack_texts, position_lists
 
 N_BITS = 2048
@@ -46,17 +45,6 @@ def words_to_text(words: Column) -> Column:
     return F.array_join(F.transform(words, lambda word: F.reverse(F.lpad(F.bin(word), 64, "0"))), "")
 
 
-def positions_to_text(positions: Column, n_bits: int = N_BITS) -> Column:
-    """The 0/1 text with ones at the given positions, which may repeat and come in any order."""
-
-    def zeros_between(ones: Column) -> Column:
-        return F.zip_with(
-            F.array_prepend(ones, -1), F.array_append(ones, n_bits), lambda a, b: F.repeat(F.lit("0"), b - a - 1)
-        )
-
-    return F.array_join(let(F.sort_array(F.array_distinct(positions)), zeros_between), "1")
-
-
 def words_to_positions(words: Column) -> Column:
     """The ascending positions of the set bits of a non-null fingerprint."""
 

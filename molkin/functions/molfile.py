@@ -3,87 +3,70 @@
 The format allows at most 999 atoms and bonds, so a molecule is worked on within its row.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from molkin.functions.bits import N_BITS, RADIUS
+from molkin.functions.bits import N_BITS, RADIUS, check_width
 from molkin.functions.evaluation import let
+from molkin.kernels.hashing import atom_neighbourhoods
 
 _HEADER_LINES = 4
 
 
 def bond_graph(molfile: Column) -> Column:
     """A struct of ``symbols`` and ``bonds`` (``first``, ``second``, ``type``); null for a faulty molfile."""
-    return let(F.split(molfile, r"\r?\n"), _read_lines)
+    return let(F.split(F.replace(molfile, F.lit("\r\n"), F.lit("\n")), "\n"), _read_lines)
 
 
-def circular_positions(graph: Column, radius: int = RADIUS, n_bits: int = N_BITS) -> Column:
-    """The bit that each atom's neighbourhood sets at every distance up to ``radius``.
+def circular_fingerprint(graph: Column, radius: int = RADIUS, n_bits: int = N_BITS) -> Column:
+    """Packed fingerprint of a `bond_graph`, with a bit for each atom's label at every distance up to ``radius``.
 
-    An atom's first label is the MD5 of its symbol and number of bonds. Each later one is the MD5 of
-    its previous label and its neighbours' sorted ones, so the order of the atoms does not matter.
+    An atom's first label is the MD5 of ``symbol:number of bonds``. Each later one is the MD5 of its
+    previous label and its bonds' sorted ``type:neighbour's label``, joined by commas. So the order
+    of the atoms does not matter.
     """
+    check_width(n_bits)
 
-    def all_labels(links: Column) -> Column:
-        first = F.zip_with(graph["symbols"], links, lambda symbol, own: F.md5(F.concat_ws(":", symbol, F.size(own))))
-        return F.aggregate(
-            F.array_repeat(F.lit(0), radius),
-            F.array(first).cast("array<array<string>>"),
-            lambda layers, _: F.concat(F.array(_next_labels(layers[0], links)), layers),
-        )
+    @F.arrow_udf("array<bigint>")
+    def fingerprint(graphs: pa.Array) -> pa.Array:
+        return atom_neighbourhoods(*graphs.flatten(), radius, n_bits)
 
-    labels = F.flatten(let(_links_per_atom(graph), all_labels))
-    heads = F.array_distinct(F.transform(labels, lambda label: F.substring(label, 1, 8)))
-    return F.transform(heads, lambda head: (F.conv(head, 16, 10).cast("bigint") % n_bits).cast("int"))
+    return fingerprint(graph)
 
 
 def _read_lines(lines: Column) -> Column:
-    counts_line = F.get(lines, _HEADER_LINES - 1)
-    n_atoms, n_bonds = _digits(counts_line, 1).cast("int"), _digits(counts_line, 4).cast("int")
+    counts = _digits_and_blanks(F.get(lines, _HEADER_LINES - 1), 6)
+    n_atoms, n_bonds = _field(counts, 1).try_cast("int"), _field(counts, 4).try_cast("int")
+    atom_lines = F.slice(lines, _HEADER_LINES + 1, n_atoms)
+    bond_lines = F.slice(lines, n_atoms + (_HEADER_LINES + 1), n_bonds)
 
     def bond(line: Column) -> Column:
         return F.struct(
-            _digits(line, 1).cast("int").alias("first"),
-            _digits(line, 4).cast("int").alias("second"),
-            _digits(line, 7).alias("type"),
+            _field(_digits_and_blanks(line, 9), 1).try_cast("int").alias("first"),
+            _field(line, 4).try_cast("int").alias("second"),
+            _field(line, 7).alias("type"),
         )
 
     def if_sound(graph: Column) -> Column:
         symbols, bonds = graph["symbols"], graph["bonds"]
         n_read = F.size(symbols)
-        is_whole = (n_atoms > 0) & (n_read == n_atoms) & (F.size(bonds) == n_bonds) & ~F.array_contains(symbols, "")
-        joins_known_atoms = F.forall(
-            bonds, lambda b: b["first"].between(1, n_read) & b["second"].between(1, n_read) & b["type"].isNotNull()
-        )
-        return F.when(is_whole & joins_known_atoms, graph)
-
-    atom_lines = F.slice(lines, _HEADER_LINES + 1, n_atoms)
-    bond_lines = F.slice(lines, n_atoms + (_HEADER_LINES + 1), n_bonds)
-    symbols = F.transform(atom_lines, lambda line: F.trim(F.substring(line, 32, 3)))
-    return let(F.struct(symbols.alias("symbols"), F.transform(bond_lines, bond).alias("bonds")), if_sound)
-
 
-def _digits(line: Column, start: int) -> Column:
-    field = F.trim(F.substring(line, start, 3))
-    return F.when(field.rlike(r"\A\d+\z"), field)
+        def is_sound(read: Column) -> Column:
+            has_type = read["type"].try_cast("int").isNotNull()
+            return read["first"].between(1, n_read) & read["second"].between(1, n_read) & has_type
 
+        is_whole = (n_read > 0) & (n_read == n_atoms) & (F.size(bonds) == n_bonds)
+        return F.when(is_whole & ~F.array_contains(symbols, "") & F.forall(bonds, is_sound), graph)
 
-def _links_per_atom(graph: Column) -> Column:
-    """For each atom, its bonds as the type and the index of the atom at the other end."""
-
-    def links(_: Column, index: Column) -> Column:
-        number = index + 1
-        own = F.filter(graph["bonds"], lambda b: (b["first"] == number) | (b["second"] == number))
-        return F.transform(
-            own, lambda b: F.struct(b["type"].alias("type"), (b["first"] + b["second"] - number - 1).alias("other"))
-        )
+    symbols = F.transform(atom_lines, lambda line: _field(line, 32))
+    return let(F.struct(symbols.alias("symbols"), F.transform(bond_lines, bond).alias("bonds")), if_sound)
 
-    return F.transform(graph["symbols"], links)
 
+def _field(line: Column, start: int) -> Column:
+    return F.trim(F.substring(line, start, 3))
 
-def _next_labels(labels: Column, links: Column) -> Column:
-    def relabel(label: Column, own: Column) -> Column:
-        neighbours = F.transform(own, lambda link: F.concat_ws(":", link["type"], F.get(labels, link["other"])))
-        return F.md5(F.concat_ws(",", label, F.sort_array(neighbours)))
 
-    return F.zip_with(labels, links, relabel)
+def _digits_and_blanks(line: Column, length: int) -> Column:
+    """The line, or null if its first characters hold anything else; a cast alone would take signs."""
+    return F.when(F.btrim(F.substring(line, 1, length), F.lit(" 0123456789")) == "", line)

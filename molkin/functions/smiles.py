@@ -5,7 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from molkin.functions.bits import N_BITS, RADIUS, check_width
-from molkin.kernels.bits import hash_neighbourhoods
+from molkin.kernels.hashing import token_neighbourhoods
 
 _BRACKET_ATOM = r"\[[^\]]*+\]"
 # The SMILES tokens: a bracket atom, a two-letter halogen, a two-digit ring label or one character.
@@ -27,6 +27,11 @@ def smiles_fault(smiles: Column) -> Column:
     )
 
 
+def smiles_fingerprint(smiles: Column, radius: int = RADIUS, n_bits: int = N_BITS) -> Column:
+    """The `token_fingerprint` of a SMILES; null if it has a fault."""
+    return token_fingerprint(F.when(smiles_fault(smiles).isNull(), tokens(smiles)), radius, n_bits)
+
+
 def token_fingerprint(token_list: Column, radius: int = RADIUS, n_bits: int = N_BITS) -> Column:
     """Packed fingerprint of a token sequence; null if there are no tokens.
 
@@ -37,7 +42,7 @@ def token_fingerprint(token_list: Column, radius: int = RADIUS, n_bits: int = N_
 
     @F.arrow_udf("array<bigint>")
     def fingerprint(token_lists: pa.Array) -> pa.Array:
-        return hash_neighbourhoods(token_lists, radius, n_bits)
+        return token_neighbourhoods(token_lists, radius, n_bits)
 
     return fingerprint(token_list)
 

@@ -1,0 +1,34 @@
+"""Fingerprints from an outside chemistry toolkit that is installed on the executors."""
+
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from molkin.functions.bits import N_BITS, RADIUS
+from molkin.kernels.bits import pack_texts
+
+# Takes non-empty SMILES and gives each one's fingerprint as 0/1 text, or None if it cannot be parsed.
+Toolkit = Callable[[list[str]], Iterable[str | None]]
+
+
+def rdkit_morgan(smiles: list[str]) -> list[str | None]:
+    """Morgan fingerprints by RDKit, which this package does not install."""
+    try:
+        from rdkit.Chem import MolFromSmiles, rdFingerprintGenerator
+    except ImportError as error:
+        raise ImportError("Morgan fingerprints need the rdkit package on every executor") from error
+    generator = rdFingerprintGenerator.GetMorganGenerator(radius=RADIUS, fpSize=N_BITS)
+    return [molecule and generator.GetFingerprint(molecule).ToBitString() for molecule in map(MolFromSmiles, smiles)]
+
+
+def toolkit_fingerprint(smiles: Column, toolkit: Toolkit = rdkit_morgan) -> Column:
+    """The toolkit's fingerprint, packed; null where it gives none. Equal SMILES of a batch are parsed once."""
+
+    @F.arrow_udf("array<bigint>")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        return pack_texts(pa.array(toolkit(encoded.dictionary.to_pylist()), pa.string()), N_BITS).take(encoded.indices)
+
+    return fingerprint(F.nullif(smiles, F.lit("")))

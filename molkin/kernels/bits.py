@@ -1,7 +1,5 @@
 """Conversions between Arrow columns and matrices of packed fingerprints."""
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,10 +20,10 @@ def set_positions(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(bits), 64 * matrix.shape[1])
 
 
-def lists_of(values: np.ndarray, lengths: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
+def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
     """Cut ``values`` into consecutive lists of the given lengths."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, values.ravel(), mask=None if is_null is None else pa.array(is_null))
+    return pa.ListArray.from_arrays(offsets, values, mask=None if is_null is None else pa.array(is_null))
 
 
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
@@ -35,15 +33,19 @@ def places_in_runs(keys: np.ndarray) -> np.ndarray:
     return index - np.maximum.accumulate(index * starts_run)
 
 
+def pack_bits(bits: np.ndarray, is_valid: np.ndarray) -> pa.Array:
+    """Word lists for the valid rows of a 0/1 matrix, and null for the others."""
+    words = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
+    return lists_of(words[is_valid].ravel(), is_valid * words.shape[1], ~is_valid)
+
+
 def pack_texts(texts: pa.Array, n_bits: int) -> pa.Array:
     """Word lists for texts of exactly ``n_bits`` characters 0/1, and null for any other."""
-    fits = pc.equal(pc.binary_length(texts), n_bits).fill_null(False)
+    fits = np.array(pc.equal(pc.binary_length(texts), n_bits).fill_null(False))
     fitting = texts.filter(fits).cast(pa.binary(n_bits))
-    characters = np.frombuffer(fitting.buffers()[1] or b"", np.uint8, len(fitting) * n_bits).reshape(-1, n_bits)
-    is_binary = (characters.min(axis=1) >= ord("0")) & (characters.max(axis=1) <= ord("1"))
-    is_valid = np.array(fits)
-    is_valid[is_valid.copy()] = is_binary
-    return lists_of(_pack(characters & 1)[is_binary], is_valid * (n_bits // 64), ~is_valid)
+    characters = np.frombuffer(fitting.buffers()[1] or b"", np.uint8, len(fitting) * n_bits)
+    digits = characters.reshape(-1, n_bits) ^ ord("0")
+    return pack_bits(digits, digits.max(axis=1) <= 1).take(pa.array(np.cumsum(fits) - 1, mask=~fits))
 
 
 def position_lists(words: pa.Array) -> pa.Array:
@@ -51,36 +53,16 @@ def position_lists(words: pa.Array) -> pa.Array:
     return lists_of(set_positions(matrix)[1].astype(np.int32), bit_counts(matrix))
 
 
-def squared_distances(positions: pa.Array, which: pa.Array, points: np.ndarray) -> pa.Array:
-    """For each list of set bits, the squared Euclidean distance to its own row of ``points``."""
-    own, rows = which.to_numpy(), pc.list_parent_indices(positions).to_numpy()
-    per_bit = 1 - 2 * points[own[rows], pc.list_flatten(positions).to_numpy()]
-    return pa.array(np.maximum(np.square(points).sum(axis=1)[own] + np.bincount(rows, per_bit, len(own)), 0))
-
-
-def hash_neighbourhoods(token_lists: pa.Array, radius: int, n_bits: int) -> pa.Array:
-    """Word lists with one bit set for each token's neighbourhood at every distance up to ``radius``.
-
-    Molecules share most of their neighbourhoods, so each distinct one in the batch is hashed once.
-    """
-    tokens = pc.list_flatten(token_lists)
-    lengths = pc.list_value_length(token_lists).fill_null(0).to_numpy()
-    owners = np.repeat(np.arange(len(lengths)), lengths)
-    index, places = np.arange(len(owners)), places_in_runs(owners)
-    blank = pa.scalar(" ", tokens.type)
-    bits = np.zeros((len(lengths), n_bits), np.uint8)
-    texts = tokens
-    for distance in range(radius + 1):
-        if distance:
-            before = tokens.take(pa.array(index - distance, mask=places < distance))
-            after = tokens.take(pa.array(index + distance, mask=places + distance >= lengths[owners]))
-            texts = pc.binary_join_element_wise(before, texts, after, blank, null_handling="skip")
-        encoded = pc.dictionary_encode(texts)
-        heads = b"".join(hashlib.md5(text).digest()[:4] for text in encoded.dictionary.cast(pa.binary()).to_pylist())
-        bits[owners, (np.frombuffer(heads, ">u4") % n_bits)[encoded.indices.to_numpy()]] = 1
-    has_tokens = lengths > 0
-    return lists_of(_pack(bits)[has_tokens], has_tokens * (n_bits // 64), ~has_tokens)
-
-
-def _pack(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=1, bitorder="little").view(np.int64)
+def sparse_vectors(words: pa.Array) -> pa.Array:
+    """Fingerprints in the storage form of MLlib's sparse vectors."""
+    indices = position_lists(words)
+    ones = pa.ListArray.from_arrays(indices.offsets, np.ones(len(indices.values)))
+    kinds, sizes = np.zeros(len(words), np.int8), np.full(len(words), 64 * len(words[0]), np.int32)
+    return pa.StructArray.from_arrays([kinds, sizes, indices, ones], ["type", "size", "indices", "values"])
+
+
+def squared_distances(words: pa.Array, which: pa.Array, points: np.ndarray) -> pa.Array:
+    """Each fingerprint's squared Euclidean distance to its own row of ``points``."""
+    own, (rows, positions) = which.to_numpy(), set_positions(word_matrix(words))
+    from_set_bits = np.bincount(rows, 1 - 2 * points[own[rows], positions], len(own))
+    return pa.array(np.maximum(np.square(points).sum(axis=1)[own] + from_set_bits, 0))

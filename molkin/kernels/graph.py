@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 _BATCHES_IN_MEMORY = 100
 
 
-def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a bounded run of edges ``a, b`` at a time into ``node, root``, one root per connected set.
 
     The root is the member with the least hash, which makes long chains of ordered ids shrink as fast as any.

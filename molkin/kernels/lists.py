@@ -1,0 +1,34 @@
+"""Shorten score lists where they are read, before anything is shuffled."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from molkin.kernels.bits import places_in_runs
+
+
+def drop_hopeless_lines(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Drop each line that ``depth`` different targets of its source and run outscore in the same batch.
+
+    A line has ``source_id, run_id, target_id, score``, and a null score is the lowest.
+    """
+    for batch in filter(len, batches):
+        source, run, target = (_codes(batch[name]) for name in ("source_id", "run_id", "target_id"))
+        file = _codes(pa.array(source * len(batch) + run))
+        entry = _codes(pa.array(file * len(batch) + target))
+        scores = batch["score"].fill_null(-np.inf).to_numpy()
+
+        entry_scores, entry_files = np.full(entry.max() + 1, -np.inf), np.empty(entry.max() + 1, np.int64)
+        np.maximum.at(entry_scores, entry, scores)
+        entry_files[entry] = file
+        best_first = np.lexsort((-entry_scores, entry_files))
+        last_kept = best_first[places_in_runs(entry_files[best_first]) == depth - 1]
+
+        floors = np.full(file.max() + 1, -np.inf)
+        floors[entry_files[last_kept]] = entry_scores[last_kept]
+        yield batch.filter(scores >= floors[file])
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)

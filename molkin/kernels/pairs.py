@@ -17,6 +17,8 @@ from molkin.kernels.bits import bit_counts, places_in_runs, set_positions, word_
 _SLAB_SOURCES = 64
 _SLAB_TARGETS = 4096
 _NO_SCORE = -1.0
+# Up to so many pairs per place in a list are simply sorted.
+_SPARE_PAIRS = 4
 
 
 class _Slab(NamedTuple):
@@ -37,6 +39,16 @@ class _Slab(NamedTuple):
         scores[np.ix_(self.source_bits == 0, self.target_bits == 0)] = _NO_SCORE
         return scores
 
+    def may_reach(self, floors: np.ndarray) -> np.ndarray:
+        """A cheap test that every pair passes whose score reaches its source's floor, and few others.
+
+        It stays in the counters' narrow type; rounding and overflow there can only lower the bar.
+        """
+        share = floors / (1 + floors)
+        of_source = (share * self.source_bits).astype(int).astype(self.common.dtype)
+        of_target = (share.min() * self.target_bits).astype(int).astype(self.common.dtype)
+        return self.common >= of_source[:, None] + of_target
+
     def pairs(self, chosen: np.ndarray) -> np.ndarray:
         """One column per chosen pair: source, target, common bits, source bits and target bits."""
         row, column = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
@@ -46,8 +58,8 @@ class _Slab(NamedTuple):
 
 def pairs_scoring(sources: pa.Table, targets: pa.Table, at_least: float) -> Iterator[pa.Table]:
     for slab in _slabs(sources, targets):
-        pairs = slab.pairs(slab.scores(np.float32) >= np.float32(at_least))
-        yield _pair_table(sources, targets, pairs[:, _exact_scores(pairs) >= at_least])
+        pairs = slab.pairs(slab.may_reach(np.array(at_least)))
+        yield _pair_table(sources, targets, pairs.compress(_exact_scores(pairs) >= at_least, axis=1))
 
 
 def pairs_containing(sources: pa.Table, targets: pa.Table, at_least: float) -> Iterator[pa.Table]:
@@ -60,20 +72,17 @@ def pairs_containing(sources: pa.Table, targets: pa.Table, at_least: float) -> I
 def best_pairs(sources: pa.Table, targets: pa.Table, k: int, one_per_group: bool) -> Iterator[pa.Table]:
     """Each source's ``k`` best targets, ties by least id, that reach the source's ``floor`` if it has one."""
     targets = targets.sort_by("target_id")
-    floors = sources["floor"].to_numpy() if "floor" in sources.column_names else np.zeros(len(sources))
-    floors = floors.astype(np.float32)
+    floors = sources["floor"].to_numpy().copy() if "floor" in sources.column_names else np.zeros(len(sources))
     source_groups, target_groups = _group_numbers(sources, targets) if one_per_group else (None, None)
     kept: dict[int, np.ndarray] = {}
     for slab in _slabs(sources, targets):
-        scores = contenders = slab.scores(np.float32)
+        chosen = slab.may_reach(floors[slab.rows])
         if one_per_group:
-            groups = target_groups[slab.columns]
-            scores[source_groups[slab.rows, None] == groups] = _NO_SCORE
-            contenders = scores[:, np.unique(groups, return_index=True)[1]]
-        chosen = scores >= floors[slab.rows, None]
-        if contenders.shape[1] > k and np.count_nonzero(chosen) > 2 * k * len(scores):
-            chosen &= scores >= np.partition(contenders, -k, axis=1)[:, -k, None]
+            chosen &= source_groups[slab.rows, None] != target_groups[slab.columns]
+        if np.count_nonzero(chosen) > _SPARE_PAIRS * k * len(chosen):
+            chosen = _narrowed(slab, chosen, k, target_groups)
         pairs = slab.pairs(chosen)
+        pairs = pairs[:, _exact_scores(pairs) >= floors[pairs[0]]]
         pairs = np.hstack([kept.get(slab.rows.start, pairs[:, :0]), pairs])
         # Targets come in the order of their ids, which the stable sort keeps among equal scores.
         pairs = pairs[:, np.lexsort((-_exact_scores(pairs), pairs[0]))]
@@ -149,9 +158,21 @@ def _group_numbers(sources: pa.Table, targets: pa.Table) -> tuple[np.ndarray, np
     return of_sources.to_numpy(), pc.index_in(targets["target_group"], known).to_numpy()
 
 
+def _narrowed(slab: _Slab, chosen: np.ndarray, k: int, target_groups: np.ndarray | None) -> np.ndarray:
+    """``chosen`` without the pairs that ``k`` chosen targets, all of different groups, outscore."""
+    scores = rivals = slab.scores(np.float32)
+    if target_groups is not None:
+        one_of_each = np.unique(target_groups[slab.columns], return_index=True)[1]
+        rivals = np.where(chosen, scores, _NO_SCORE)[:, one_of_each]
+    if rivals.shape[1] < k:
+        return chosen
+    return chosen & (scores >= np.partition(rivals, -k, axis=1)[:, -k, None])
+
+
 def _exact_scores(pairs: np.ndarray) -> np.ndarray:
-    """One division of two integers, so equal fractions give equal doubles and ties are real ties."""
-    return pairs[2] / (pairs[3] + pairs[4] - pairs[2])
+    """One division of two integers, so equal fractions are equal doubles. 0/0 is NaN, which reaches no bar."""
+    with np.errstate(invalid="ignore"):
+        return pairs[2] / (pairs[3] + pairs[4] - pairs[2])
 
 
 def _labels(side: pa.Table) -> dict[str, pa.ChunkedArray]:

@@ -5,17 +5,20 @@ lineage nor a lost executor can end it.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molkin import limits
-from molkin.kernels.graph import contract_edges, covered_in_order
+from molkin.kernels.graph import covered_in_order, merge_edges
 from molkin.operators.ranking import least_with_highest
 from molkin.operators.skew import every_slice, own_slice, salted_join, slices_for
 from molkin.operators.staging import stage, stage_measured
 from molkin.sources.files import Written
+from molkin.sources.tables import local_rows
 
 _STEPS_PER_STAGE = 5
 _PEELS_PER_SPLIT = 3
@@ -24,12 +27,12 @@ _PEELS_PER_SPLIT = 3
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on an undirected edge ``a, b``. A component is named by some member.
 
-    Each task contracts its own edges. A node that several tasks saw ties their roots together, and
+    Each task merges what its edges connect. A node that several tasks saw ties their roots together, and
     those ties are the next, smaller graph. A hub has at most one row per task in it.
     """
     levels = []
     while True:
-        forest = stage_measured(edges.select("a", "b").mapInArrow(contract_edges, "node string, root string"))
+        forest = stage_measured(edges.select("a", "b").mapInArrow(merge_edges, "node string, root string"))
         if levels and not forest.n_rows:
             break
         least_root = F.min(F.struct(F.xxhash64("root"), "root"))["root"]
@@ -86,41 +89,45 @@ def _covered_nodes(remaining: Written) -> DataFrame:
         remaining = stage_measured(salted_join(labelled, large.rows, "component", "left_semi").drop("component"))
         for _ in range(_PEELS_PER_SPLIT):
             if remaining.n_rows:
-                covered.append(stage(_covered_by_first_nodes(remaining.rows)))
-                uncovered = salted_join(remaining.rows, covered[-1].selectExpr("node as a"), "a", "left_anti")
-                remaining = stage_measured(salted_join(uncovered, covered[-1].selectExpr("node as b"), "b", "left_anti"))
+                taken, remaining = _peel(remaining.rows)
+                covered.append(taken)
     return reduce(DataFrame.union, covered)
 
 
-def _covered_by_first_nodes(edges: DataFrame) -> DataFrame:
-    have_earlier_neighbour = edges.selectExpr("b as a").distinct()
-    return salted_join(edges, have_earlier_neighbour, "a", "left_anti").selectExpr("b as node").distinct()
+def _peel(edges: DataFrame) -> tuple[DataFrame, Written]:
+    """The neighbours of the nodes that have no earlier one, and the edges that touch none of them."""
+    from_first_nodes = salted_join(edges, edges.selectExpr("b as a").distinct(), "a", "left_anti")
+    taken = stage(from_first_nodes.selectExpr("b as node").distinct())
+    from_free_nodes = salted_join(edges, taken.toDF("a"), "a", "left_anti")
+    return taken, stage_measured(salted_join(from_free_nodes, taken.toDF("b"), "b", "left_anti"))
 
 
-class _OutEdges:
-    """Directed edges from ``node`` to ``target``, staged for many joins, with each hub's edges in slices."""
+@contextmanager
+def _edge_joiner(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that joins nodes to their edges from ``node`` to ``target``, made for being called often.
 
-    def __init__(self, edges: DataFrame):
-        staged = stage_measured(edges)
-        self._edges, self._hubs = staged.rows, None
-        # At most 100,000 nodes can each have more than a 100,000th of the edges, so hubs can be broadcast.
-        slice_edges = max(limits.KEY_ROWS.of(edges.sparkSession), staged.n_rows // 100_000)
-        if staged.n_rows > slice_edges:
-            degrees = staged.rows.groupBy("node").agg(slices_for(F.count("*"), slice_edges).alias("_n_slices"))
-            hubs = stage_measured(degrees.where("_n_slices > 1"))
-            self._hubs = F.broadcast(hubs.rows) if hubs.n_rows else None
+    Each hub's edges are cut into slices. The edges are cached in the join's own layout, so only the
+    nodes are shuffled each time; a lost part of the cache is rebuilt from the staged files.
+    """
+    staged = stage_measured(edges)
+    # At most 100,000 nodes can each have more than a 100,000th of the edges, so hubs can be broadcast.
+    slice_edges = max(limits.KEY_ROWS.of(edges.sparkSession), staged.n_rows // 100_000)
+    if staged.n_rows <= slice_edges:
+        yield lambda nodes, how: nodes.join(staged.rows, "node", how)
+        return
 
-    def leaving(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
-        """``nodes`` joined to their edges."""
-        if self._hubs is None:
-            return nodes.join(self._edges, "node", how)
+    degrees = staged.rows.groupBy("node").agg(slices_for(F.count("*"), slice_edges).alias("_n_slices"))
+    hubs, n_slices = F.broadcast(stage(degrees.where("_n_slices > 1"))), F.coalesce("_n_slices", F.lit(1))
+    keys = ["node", "_slice"]
 
-        def sliced(rows: DataFrame, which: Column) -> DataFrame:
-            return rows.join(self._hubs, "node", "left").withColumn("_slice", which).drop("_n_slices")
+    def sliced(rows: DataFrame, which: Column) -> DataFrame:
+        return rows.join(hubs, "node", "left").withColumn("_slice", which).drop("_n_slices")
 
-        n_slices = F.coalesce("_n_slices", F.lit(1))
-        edges = sliced(self._edges, own_slice("target", n_slices))
-        return sliced(nodes, every_slice(n_slices)).join(edges, ["node", "_slice"], how)
+    cached = sliced(staged.rows, own_slice("target", n_slices)).repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda nodes, how: sliced(nodes, every_slice(n_slices)).join(cached, keys, how)
+    finally:
+        cached.unpersist()
 
 
 def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -129,24 +136,32 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``start_id`` is the least start that needs no more hops. The search takes a few steps from its
     frontier at a time, and only then drops what it had reached before.
     """
-    out_edges = _OutEdges(edges.select("node", "target").distinct())
     frontier = stage(starts.select("node").distinct().selectExpr("node", "0 as hops", "node as start_id"))
     reached, depth = frontier, 0
-    while True:
-        for _ in range(_STEPS_PER_STAGE):
-            stay = F.struct("node", "hops", "start_id")
-            advance = F.struct(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "start_id")
-            moves = F.array(stay, F.when(F.col("hops") == depth, advance))
-            arrivals = out_edges.leaving(frontier, "left").select(F.inline(moves)).where("node is not null")
-            frontier = arrivals.groupBy("node").agg(F.min(F.struct("hops", "start_id")).alias("best"))
-            frontier, depth = frontier.select("node", "best.*"), depth + 1
-        found = stage_measured(frontier.join(reached, "node", "left_anti"), farthest=F.max("hops"))
-        reached = reached.union(found.rows)
-        if found.measures["farthest"] != depth:
-            return reached
-        frontier = found.rows.where(F.col("hops") == depth)
-        if depth % _STEPS_PER_STAGE**2 == 0:
-            reached = stage(reached)
+    with _edge_joiner(edges.select("node", "target").distinct()) as join_edges:
+        while True:
+            for _ in range(_STEPS_PER_STAGE):
+                frontier, depth = _step_outward(join_edges(frontier, "left"), depth), depth + 1
+            found = stage_measured(frontier.join(reached, "node", "left_anti"), farthest=F.max("hops"))
+            reached = reached.union(found.rows)
+            if found.measures["farthest"] != depth:
+                return reached
+            frontier = found.rows.where(F.col("hops") == depth)
+            if depth % _STEPS_PER_STAGE**2 == 0:
+                reached = stage(reached)
+
+
+def _step_outward(nodes_with_edges: DataFrame, depth: int) -> DataFrame:
+    """The nodes, and the targets of those at ``depth``, each with its best ``hops`` and ``start_id``."""
+    stay = F.struct("node", "hops", "start_id")
+    advance = F.struct(F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "start_id")
+    return (
+        nodes_with_edges.select(F.inline(F.array(stay, F.when(F.col("hops") == depth, advance))))
+        .where("node is not null")
+        .groupBy("node")
+        .agg(F.min(F.struct("hops", "start_id")).alias("best"))
+        .select("node", "best.*")
+    )
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -176,14 +191,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .groupBy("node", pool.alias("target"))
         .agg(F.sum("factor").alias("factor"), F.sum("base").alias("base"))
     )
-    out_edges = _OutEdges(flows.unionByName(into_pool))
 
     in_pool = (nodes.n_rows - nodes.measures["n_with_edges"]) * even_share
     values = nodes.rows.select("node", F.lit(even_share).alias("value"))
-    values = values.union(edges.sparkSession.range(1, numPartitions=1).select(pool, F.lit(in_pool)))
-    for iteration in range(1, iterations + 1):
-        received = out_edges.leaving(values).selectExpr("target as node", "base + factor * value as value")
-        values = received.groupBy("node").agg(F.sum("value").alias("value"))
-        if iteration % _STEPS_PER_STAGE == 0:
-            values = stage(values)
+    values = values.union(local_rows(edges.sparkSession, [("", in_pool)], "node string, value double"))
+    with _edge_joiner(flows.unionByName(into_pool)) as join_edges:
+        for iterations_left in reversed(range(iterations)):
+            received = join_edges(values, "inner").selectExpr("target as node", "base + factor * value as value")
+            values = received.groupBy("node").agg(F.sum("value").alias("value"))
+            if iterations_left % _STEPS_PER_STAGE == 0:
+                values = stage(values)
     return values.where(F.col("node") != pool).selectExpr("substring(node, 2) as node", "value")

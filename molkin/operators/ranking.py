@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molkin.operators.skew import is_small
-from molkin.operators.staging import stage
+from molkin.operators.skew import broadcast_if_few, is_small
+from molkin.operators.staging import stage, stage_measured
 from molkin.schemas import TIE_FLAG
+from molkin.sources.tables import local_rows
 
 TOP_TEN = 10
 
@@ -65,13 +66,25 @@ def rank_long_lists(rows: DataFrame, by: Sequence[str], order: Sequence[Column])
 
     One range sort lays each group out over consecutive partitions, which then number their rows.
     """
-    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return _number_rows(in_order, by, "rank")
+    placed = _stage_with_places(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order))
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy("_partition"))
+    shifts = stage_measured(_pieces(placed, *by).withColumn("_shift", rows_so_far - F.col("_last")))
+    numbered = placed.join(broadcast_if_few(shifts), [*by, "_partition"])
+    return numbered.select(*rows.columns, F.expr("_place + _shift as rank"))
 
 
 def with_dense_key(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Add a key that takes each value from ``after + 1`` on once, in no particular order and without a sort."""
-    return _number_rows(rows, [], name).withColumn(name, F.col(name) + after)
+    """Add a key that takes each value from ``after + 1`` on once, in no particular order.
+
+    No row is sorted or shuffled; only one count per partition is gathered and sent back.
+    """
+    placed, shifts = _stage_with_places(rows), []
+    for partition, size, last_place in _pieces(placed).collect():
+        after += size
+        shifts.append((partition, after - last_place))
+    shift_table = local_rows(rows.sparkSession, shifts, "_partition int, _shift bigint")
+    numbered = placed.join(F.broadcast(shift_table), "_partition")
+    return numbered.select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: str, **weights: str) -> DataFrame:
@@ -92,14 +105,13 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: str, **weights: st
     return placed.join(carried, "_piece").withColumns(totals).drop("_piece")
 
 
-def _number_rows(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows as they lie. The rows are staged, so both passes see the same layout."""
-    placed = stage(rows.withColumns({"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-    pieces = placed.groupBy(*by, "_partition").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy("_partition"))
-    shifts = pieces.select(*by, "_partition", (rows_so_far - F.col("_last")).alias("_shift"))
-    if not by:
-        # Without groups there is one shift per partition.
-        shifts = F.broadcast(shifts)
-    numbered = placed.join(shifts, [*by, "_partition"])
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+def _stage_with_places(rows: DataFrame) -> DataFrame:
+    """Stage rows with their ``_partition`` and a ``_place`` that counts up by one within it.
+
+    Counting and numbering then see the same layout, even if tasks run again in between.
+    """
+    return stage(rows.withColumns({"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+
+
+def _pieces(placed: DataFrame, *by: str) -> DataFrame:
+    return placed.groupBy(*by, "_partition").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))

@@ -19,9 +19,9 @@ from pyspark.sql.types import StructField, StructType
 
 from molkin import limits
 from molkin.kernels import pairs
-from molkin.operators.ranking import TOP_TEN, best_first, rank_long_lists, rank_short_lists, top_k
+from molkin.operators.ranking import TOP_TEN, top_k
 from molkin.operators.skew import every_slice, own_slice
-from molkin.operators.staging import stage, stage_measured
+from molkin.operators.staging import stage_measured
 from molkin.schemas import TIE_FLAG
 from molkin.sources.tables import local_rows
 
@@ -156,11 +156,3 @@ def nearest_targets(sources: DataFrame, targets: DataFrame, k: int = TOP_TEN, ex
     if exclude_self:
         scores = scores.where("source_id != target_id")
     return top_k(scores, keys, k).select(*keys, "target_id", "score", "rank", TIE_FLAG)
-
-
-def ranked_scores(sources: DataFrame, targets: DataFrame, n_targets: int) -> DataFrame:
-    """Every source's whole list, staged: ``source_id, target_id, n_common, score, rank``."""
-    scores = compare(sources, targets, scoring_at_least(0.0)).select("source_id", "target_id", "n_common", "score")
-    if n_targets > limits.KEY_ROWS.of(sources.sparkSession):
-        return rank_long_lists(scores, ["source_id"], best_first())
-    return stage(rank_short_lists(scores, ["source_id"], best_first()))

@@ -17,12 +17,13 @@ from molkin import limits
 from molkin.functions.bits import N_BITS, common_bits, words_to_positions
 from molkin.functions.evaluation import once
 from molkin.kernels.signatures import minhash_bands, rare_bit_pairs
-from molkin.operators.skew import every_slice, join_ends, own_slice, slices_for, spread
+from molkin.operators.skew import broadcast_if_few, every_slice, join_ends, own_slice, slices_for, spread
 from molkin.operators.staging import stage, stage_measured
 
 Signatures = Callable[[Column], Column]
 
 _DIGEST_WORDS = 4
+_SAMPLED_ROWS_PER_SLICE = 50
 _UNRELATED_SIMILARITY = 0.15
 _LONGEST_BAND = 7
 
@@ -77,16 +78,10 @@ def similar_patterns(
     Without ``targets``, these are the pairs of different ``sources``, each once. A row has both
     patterns' columns as ``source_*`` and ``target_*``, ``n_common`` and ``score``.
     """
-    if targets is None:
-        patterns = sources
-        entries = with_bucket_slices(_entries(patterns, signatures, n_bits), "signature")
-        left, right = entries, entries
-    else:
-        # Two sets of patterns may use the same numbers, so the sources' become negative.
-        patterns = sources.withColumn("pattern", -1 - F.col("pattern")).unionByName(targets)
-        entries = with_bucket_slices(_entries(patterns, signatures, n_bits), "signature")
-        left, right = entries.where("pattern < 0"), entries.where("pattern >= 0")
-
+    # Two sets of patterns may use the same numbers, so the sources' become negative.
+    patterns = sources if targets is None else sources.withColumn("pattern", -1 - F.col("pattern")).unionByName(targets)
+    entries = in_buckets(patterns.where("n_set > 0").withColumns(_digest(n_bits)), signatures(F.col("words")))
+    left, right = (entries, entries) if targets is None else map(entries.where, ("pattern < 0", "pattern >= 0"))
     candidates = stage(_candidates(left, right, threshold))
     return (
         join_ends(candidates, patterns, key="pattern")
@@ -97,39 +92,44 @@ def similar_patterns(
     )
 
 
-def with_bucket_slices(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``_n_slices``, into how many slices a many-to-many join must cut each row's bucket."""
-    spark = rows.sparkSession
-    n_slices = slices_for(F.count("*"), limits.BUCKET_ROWS.of(spark))
-    crowded = stage_measured(rows.groupBy(key).agg(n_slices.alias("_n_slices")).where("_n_slices > 1"))
+def in_buckets(patterns: DataFrame, buckets: Column) -> DataFrame:
+    """One row per pattern and element ``_bucket`` of the array ``buckets``.
+
+    ``_n_slices`` says into how many slices a many-to-many join must cut the bucket. It is estimated
+    from a sample, which bears only on how evenly the work is spread.
+    """
+    spark, bucket = patterns.sparkSession, F.explode(buckets).alias("_bucket")
+    bucket_rows = limits.BUCKET_ROWS.of(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / bucket_rows)
+    sizes = patterns.sample(fraction, seed=0).select(bucket).groupBy("_bucket")
+    n_slices = slices_for(F.count("*") / fraction, bucket_rows)
+    crowded = stage_measured(sizes.agg(n_slices.alias("_n_slices")).where("_n_slices > 1"))
+
+    entries = spread(patterns, "pattern").select("*", bucket)
     if not crowded.n_rows:
-        return rows.withColumn("_n_slices", F.lit(1))
-    sizes = F.broadcast(crowded.rows) if crowded.n_rows <= limits.KEY_ROWS.of(spark) else crowded.rows
-    return rows.join(sizes, key, "left").fillna({"_n_slices": 1})
+        return entries.withColumn("_n_slices", F.lit(1))
+    return entries.join(broadcast_if_few(crowded), "_bucket", "left").fillna({"_n_slices": 1})
 
 
-def _entries(patterns: DataFrame, signatures: Signatures, n_bits: int) -> DataFrame:
-    # Folding words together by exclusive or can only lower the number of bits in which two patterns differ.
-    digest = [
-        F.expr(" ^ ".join(["0L", *(f"words[{i}]" for i in range(part, n_bits // 64, _DIGEST_WORDS))])).alias(f"d{part}")
+def _digest(n_bits: int) -> dict[str, Column]:
+    """Words folded together by exclusive or, which can only lower the number of bits in which two patterns differ."""
+    return {
+        f"d{part}": F.expr(" ^ ".join(["0L", *(f"words[{i}]" for i in range(part, n_bits // 64, _DIGEST_WORDS))]))
         for part in range(_DIGEST_WORDS)
-    ]
-    return (
-        spread(patterns.where("n_set > 0"), "pattern")
-        .select("pattern", "n_set", *digest, signatures(F.col("words")).alias("signature"))
-        .withColumn("signature", F.explode_outer("signature"))
-    )
+    }
 
 
 def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     own, every = own_slice("pattern", F.col("_n_slices")), every_slice(F.col("_n_slices"))
-    left = left.withColumn("_row", own).withColumn("_column", every).alias("a")
-    right = right.withColumn("_column", own).withColumn("_row", every).alias("b")
+    # Spark sorts a single number much faster than three. Two tiles of one hash only add candidates.
+    tile = F.xxhash64("_bucket", "_row", "_column")
+    left = left.withColumn("_row", own).withColumn("_column", every).withColumn("tile", tile).alias("a")
+    right = right.withColumn("_column", own).withColumn("_row", every).withColumn("tile", tile).alias("b")
     differing = F.expr(" + ".join(f"bit_count(a.d{part} ^ b.d{part})" for part in range(_DIGEST_WORDS)))
     may_differ = F.expr("a.n_set + b.n_set") * ((1 - threshold) / (1 + threshold)) + 1e-9
     return (
         left.hint("merge")
-        .join(right, ["signature", "_row", "_column"])
+        .join(right, "tile")
         .where((differing <= may_differ) & F.expr("a.pattern < b.pattern"))
         .selectExpr("a.pattern as source_pattern", "b.pattern as target_pattern")
         .distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from molkin import limits
 from molkin.operators.staging import stage_measured
+from molkin.sources.files import Written
 
 # Any further key holds less than a 100,000th of the rows, which is no skew at any size.
 _MAX_HOT_KEYS = 100_000
@@ -24,6 +25,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
 
 
+def broadcast_if_few(narrow: Written) -> DataFrame:
+    """Counted rows of a few small columns, marked for broadcast only if they are few enough."""
+    return F.broadcast(narrow.rows) if narrow.n_rows <= limits.KEY_ROWS.of(narrow.rows.sparkSession) else narrow.rows
+
+
 def slices_for(n_rows: Column, rows_per_slice: int) -> Column:
     """How many slices a group of ``n_rows`` needs; one if the size is null."""
     return F.greatest(F.ceil(n_rows / rows_per_slice), F.lit(1)).cast("int")

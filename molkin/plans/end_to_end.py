@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from molkin.operators.scoring import nearest_targets
 from molkin.plans.dictionary import DICTIONARY, merge_dictionary
 from molkin.plans.extraction import PROPERTIES, STRUCTURES, TARGETS, extract
-from molkin.plans.fingerprinting import FINGERPRINT_FILES, as_targets, write_fingerprint_files
+from molkin.plans.fingerprinting import FINGERPRINT_FILES, as_targets, method_named, write_fingerprint_files
 from molkin.plans.ingest import endpoint_table, load_endpoint, with_load_seq
-from molkin.plans.input_search import INPUT_TOP_TEN, input_sources, load_uploads
+from molkin.plans.input_search import INPUT_TOP_TEN, input_sources, prepare_uploads, quarantine_uploads
 from molkin.plans.mart import FACTS, Mart, build_mart, offer_views, read_mart
 from molkin.plans.probe_search import read_probes_and_targets
 from molkin.registry import job
@@ -20,13 +20,14 @@ from molkin.sources.tables import empty_table, read_tables, select_text
 from molkin.sources.warehouse import Table, Warehouse
 
 
-def run_all_stages(responses: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def run_all_stages(responses: DataFrame, files: DataFrame, warehouse: Warehouse, method: str = "tokens") -> DataFrame:
     """Ingest, extract, fingerprint, search and build the mart; return one summary row per input.
 
     Every table is tagged with a digest of the inputs. A stage whose tables already carry it is
     passed over, so a run that stopped resumes where it was, and new inputs start a new run.
     """
-    warehouse = warehouse.tagged(_digest(responses, files))
+    fingerprint = method_named(method)
+    warehouse = warehouse.tagged(f"{method}_{_digest(responses, files)}")
     structures, properties, dictionary = map(warehouse.table, (STRUCTURES.table, PROPERTIES.table, DICTIONARY))
     library, inputs, top_ten = map(warehouse.table, (FINGERPRINT_FILES, "input_fingerprints", INPUT_TOP_TEN))
 
@@ -42,12 +43,16 @@ def run_all_stages(responses: DataFrame, files: DataFrame, warehouse: Warehouse)
         ingest("molecule")
         extracted = structures, properties, dictionary, warehouse.quarantine("molecule_raw")
         unless_done(lambda: _extract_ingested(warehouse), *extracted)
-        unless_done(lambda: write_fingerprint_files(structures.read(), warehouse), library)
+        unless_done(lambda: write_fingerprint_files(structures.read(), warehouse, fingerprint), library)
 
     def files_to_inputs() -> None:
-        unless_done(lambda: inputs.replace(input_sources(load_uploads(files, warehouse))), inputs)
+        uploads = prepare_uploads(files, warehouse, fingerprint)
+        quarantine_uploads(uploads, warehouse)
+        inputs.replace(input_sources(uploads))
 
-    concurrently(warehouse.spark, pages_to_library, files_to_inputs, lambda: ingest("id_lookup"))
+    concurrently(
+        warehouse.spark, pages_to_library, lambda: unless_done(files_to_inputs, inputs), lambda: ingest("id_lookup")
+    )
     unless_done(lambda: top_ten.replace(nearest_targets(inputs.read(), as_targets(library.read()))), top_ten)
     lists, property_rows = _as_similarities(top_ten.read()), properties.read()
     unless_done(lambda: build_mart(lists, property_rows, dictionary.read(), warehouse), warehouse.table(FACTS))
@@ -89,9 +94,12 @@ def _summary(lists: DataFrame, properties: DataFrame, mart: Mart) -> DataFrame:
 
 
 @job
-def pages_to_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pages_to_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = "tokens"
+) -> DataFrame:
     """Run everything from landed pages and uploaded files to the mart and its two views."""
-    return run_all_stages(*read_tables(spark, data_dir, "api_pages", "input_files"), Warehouse(spark, output_dir))
+    responses, files = read_tables(spark, data_dir, "api_pages", "input_files")
+    return run_all_stages(responses, files, Warehouse(spark, output_dir), method)
 
 
 @job

@@ -3,14 +3,17 @@
 Fingerprints made in different ways set different bits and must never be compared with each other.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin.functions import bits
 from molkin.functions.bits import N_BITS, RADIUS
 from molkin.functions.evaluation import once
-from molkin.functions.molfile import bond_graph, circular_positions
-from molkin.functions.smiles import smiles_fault, token_fingerprint, tokens
+from molkin.functions.molfile import bond_graph, circular_fingerprint
+from molkin.functions.smiles import smiles_fault, smiles_fingerprint
+from molkin.functions.toolkit import toolkit_fingerprint
 from molkin.operators.latest import latest
 from molkin.operators.skew import spread
 from molkin.registry import job
@@ -19,25 +22,37 @@ from molkin.sources.files import Written
 from molkin.sources.tables import read_table
 from molkin.sources.warehouse import Warehouse
 
-FINGERPRINT_FILES = "token_fingerprints"
+FINGERPRINT_FILES = "structure_fingerprints"
 MOLECULES_PER_FILE = 50_000
 
+# Turns a SMILES column into packed fingerprints, null where it cannot.
+Method = Callable[[Column], Column]
+METHODS: Mapping[str, Method] = {"tokens": smiles_fingerprint, "morgan": toolkit_fingerprint}
+
+
+def method_named(name: str) -> Method:
+    if name not in METHODS:
+        raise ValueError(f"The fingerprint method is {' or '.join(METHODS)}, not {name}")
+    return METHODS[name]
 
-def with_smiles_fingerprint(rows: DataFrame, smiles: str, radius: int = RADIUS, n_bits: int = N_BITS) -> DataFrame:
-    """Replace a SMILES column by its token fingerprint ``words``, which is null if the SMILES is not valid."""
-    valid_tokens = F.when(smiles_fault(F.col(smiles)).isNull(), tokens(F.col(smiles)))
-    return rows.withColumn("words", once(token_fingerprint(valid_tokens, radius, n_bits))).drop(smiles)
 
+def with_smiles_fingerprint(rows: DataFrame, smiles: str, method: Method = smiles_fingerprint) -> DataFrame:
+    """Add the fingerprint ``words`` of a SMILES column, null where the SMILES is not valid."""
+    return rows.withColumn("words", once(method(F.col(smiles))))
 
-def structure_fingerprints(structures: DataFrame, radius: int = RADIUS, n_bits: int = N_BITS) -> DataFrame:
+
+def structure_fingerprints(structures: DataFrame, method: Method = smiles_fingerprint) -> DataFrame:
     """``molecule_id, words`` for every structure with a valid SMILES."""
-    smiles = spread(structures.select("molecule_id", "canonical_smiles"), "molecule_id")
-    return with_smiles_fingerprint(smiles, "canonical_smiles", radius, n_bits).where("words is not null")
+    smiles = spread(structures.selectExpr("molecule_id", "canonical_smiles as smiles"), "molecule_id")
+    return with_smiles_fingerprint(smiles, "smiles", method).where("words is not null").drop("smiles")
 
 
-def write_fingerprint_files(structures: DataFrame, warehouse: Warehouse, per_file: int = MOLECULES_PER_FILE) -> Written:
+def write_fingerprint_files(
+    structures: DataFrame, warehouse: Warehouse, method: Method = smiles_fingerprint, per_file: int = MOLECULES_PER_FILE
+) -> Written:
     """Fingerprint the structures into packed Parquet files of bounded length."""
-    written = warehouse.table(FINGERPRINT_FILES).replace(structure_fingerprints(structures), rows_per_file=per_file)
+    library = structure_fingerprints(structures, method)
+    written = warehouse.table(FINGERPRINT_FILES).replace(library, rows_per_file=per_file)
     warehouse.report("write_fingerprint_files", n_molecules=written.n_rows)
     return written
 
@@ -89,14 +104,12 @@ def folded(library: DataFrame) -> DataFrame:
 
 
 def graph_fingerprints(structures: DataFrame, radius: int = RADIUS, n_bits: int = N_BITS) -> DataFrame:
-    """``molecule_id, fingerprint, n_set`` from the bond graph of every sound molfile."""
-    text = bits.positions_to_text(circular_positions(F.col("graph"), radius, n_bits), n_bits)
+    """``molecule_id, words`` from the bond graph of every sound molfile."""
     return (
         spread(structures.select("molecule_id", "molfile"), "molecule_id")
         .withColumn("graph", once(bond_graph(F.col("molfile"))))
         .where("graph is not null")
-        .select("molecule_id", text.alias("fingerprint"))
-        .withColumn("n_set", bits.count_ones(F.col("fingerprint")))
+        .select("molecule_id", circular_fingerprint(F.col("graph"), radius, n_bits).alias("words"))
     )
 
 
@@ -110,10 +123,12 @@ def vector_fingerprints(vectors: DataFrame) -> DataFrame:
 
 
 @job
-def fingerprint_library(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fingerprint_library(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = "tokens"
+) -> DataFrame:
     """Fingerprint every valid SMILES by its token neighbourhoods and store the result in chunk files."""
     structures = read_table(spark, data_dir, "compound_structures")
-    return as_text(write_fingerprint_files(structures, Warehouse(spark, output_dir)).rows)
+    return as_text(write_fingerprint_files(structures, Warehouse(spark, output_dir), method_named(method)).rows)
 
 
 @job
@@ -148,7 +163,7 @@ def fold_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def molfile_circular_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint each molecule's bond graph, which does not depend on how the molecule was written down."""
-    return graph_fingerprints(read_table(spark, data_dir, "compound_structures"))
+    return as_text(graph_fingerprints(read_table(spark, data_dir, "compound_structures")))
 
 
 @job

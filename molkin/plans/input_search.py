@@ -1,63 +1,81 @@
 """Search the structure library for the molecules in uploaded files."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molkin.functions.evaluation import once
-from molkin.functions.smiles import smiles_fault
+from molkin.functions.smiles import smiles_fault, smiles_fingerprint
 from molkin.operators.latest import latest
-from molkin.operators.scoring import nearest_targets, ranked_scores
+from molkin.operators.ranking import TOP_TEN
+from molkin.operators.scoring import nearest_targets
 from molkin.operators.skew import salted_join
 from molkin.operators.staging import stage, stage_measured
-from molkin.plans.fingerprinting import as_targets, with_smiles_fingerprint, write_fingerprint_files
+from molkin.plans.fingerprinting import (
+    Method,
+    as_targets,
+    method_named,
+    with_smiles_fingerprint,
+    write_fingerprint_files,
+)
+from molkin.plans.score_lists import write_whole_lists
 from molkin.registry import job
 from molkin.session import concurrently
 from molkin.sources.files import Written
-from molkin.sources.score_files import write_score_files
 from molkin.sources.tables import read_table, read_tables
-from molkin.sources.uploads import Uploads, decode_uploads
+from molkin.sources.uploads import IS_ACCEPTED, IS_SKIPPED_FILE, Uploads, decode_uploads
 from molkin.sources.warehouse import Warehouse
 
 INPUT_TOP_TEN = "input_top_ten"
+UPLOADS = "uploads"
+
+
+def prepare_uploads(files: DataFrame, warehouse: Warehouse, method: Method = smiles_fingerprint) -> Uploads:
+    """Decode the files once and fingerprint their records. ``words`` is null where the SMILES is not valid."""
+    decoded = stage_measured(
+        with_smiles_fingerprint(decode_uploads(files).rows, "smiles", method),
+        n_files=F.expr("count_if(record_no = 0)"),
+        n_skipped_files=F.count_if(F.expr(IS_SKIPPED_FILE)),
+        n_accepted_records=F.count_if(F.expr(IS_ACCEPTED)),
+        n_rejected_records=F.count("reason"),
+        n_invalid_smiles=F.count_if(F.expr(f"{IS_ACCEPTED} and words is null")),
+    )
+    warehouse.report("prepare_uploads", **decoded.measures)
+    return Uploads(decoded.rows)
 
 
 def upload_problems(uploads: Uploads) -> DataFrame:
-    """Everything that an uploader should hear about, with file, record and ``reason``.
+    """Everything that an uploader should hear about prepared uploads, with file, record and ``reason``.
 
     These are skipped files, rejected records, invalid SMILES, and names that are given more than once.
     """
     accepted = uploads.accepted()
-    invalid = accepted.withColumn("reason", once(F.concat(F.lit("smiles_"), smiles_fault(F.col("smiles")))))
+    fault = F.concat(F.lit("smiles_"), F.coalesce(smiles_fault(F.col("smiles")), F.lit("unparsable")))
+    invalid = uploads.accepted("words").where("words is null").drop("words").withColumn("reason", fault)
     repeats = salted_join(accepted, accepted.groupBy("molecule_name").count().where("count > 1"), "molecule_name")
     return (
         uploads.rejected()
         .unionByName(uploads.skipped_files(), allowMissingColumns=True)
-        .unionByName(invalid.where("reason is not null"))
+        .unionByName(invalid)
         .unionByName(repeats.drop("count").withColumn("reason", F.lit("repeated_name")))
     )
 
 
-def load_uploads(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The accepted records of the files. Their problems go to the quarantine table ``uploads``."""
-    decoded = stage_measured(
-        decode_uploads(files).rows,
-        n_files=F.expr("count_if(record_no = 0)"),
-        n_skipped_files=F.expr("count_if(status not in ('ok', 'quotes_off'))"),
-        n_records=F.expr("count_if(record_no > 0)"),
-        n_rejected_records=F.count("reason"),
-    )
-    uploads = Uploads(decoded.rows)
-    problems = warehouse.quarantine("uploads").replace(upload_problems(uploads))
-    warehouse.report("load_uploads", n_problems=problems.n_rows, **decoded.measures)
-    return uploads.accepted()
+def quarantine_uploads(uploads: Uploads, warehouse: Warehouse) -> None:
+    problems = warehouse.quarantine(UPLOADS).replace(upload_problems(uploads))
+    warehouse.report("quarantine_uploads", n_problems=problems.n_rows)
 
 
-def input_sources(records: DataFrame) -> DataFrame:
-    """``source_id, words``: per name, the fingerprint of its last record with a valid SMILES."""
-    valid = with_smiles_fingerprint(records, "smiles").where("words is not null")
-    return latest(valid, ["molecule_name"], "file_name", "record_no").selectExpr("molecule_name as source_id", "words")
+def valid_records(uploads: Uploads) -> DataFrame:
+    """``file_name, record_no, molecule_name, words`` for the prepared records that can be searched for."""
+    return uploads.accepted("words").where("words is not null").drop("smiles")
+
+
+def input_sources(uploads: Uploads) -> DataFrame:
+    """``source_id, words``: per name, the fingerprint of its last valid record."""
+    last = latest(valid_records(uploads), ["molecule_name"], "file_name", "record_no")
+    return last.selectExpr("molecule_name as source_id", "words")
 
 
 def resolve_names(records: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -89,18 +107,28 @@ def resolve_names(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _sources_and_library(data_dir: str, warehouse: Warehouse) -> tuple[DataFrame, Written]:
+def _search_for_uploads(
+    data_dir: str, warehouse: Warehouse, method: Method, search: Callable[[DataFrame, Written], DataFrame]
+) -> DataFrame:
+    """Fingerprint uploads and structures, then run ``search`` on the inputs and the written library."""
     files, structures = read_tables(warehouse.spark, data_dir, "input_files", "compound_structures")
-    records, library = concurrently(
-        warehouse.spark, lambda: load_uploads(files, warehouse), lambda: write_fingerprint_files(structures, warehouse)
+    uploads, library = concurrently(
+        warehouse.spark,
+        lambda: prepare_uploads(files, warehouse, method),
+        lambda: write_fingerprint_files(structures, warehouse, method),
     )
-    return input_sources(records), library
+    return concurrently(
+        warehouse.spark, lambda: search(input_sources(uploads), library), lambda: quarantine_uploads(uploads, warehouse)
+    )[0]
 
 
 @job
 def read_input_molecules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the uploaded CSV and Parquet files, surviving empty, foreign and malformed ones."""
-    return load_uploads(read_table(spark, data_dir, "input_files"), Warehouse(spark, output_dir))
+    warehouse = Warehouse(spark, output_dir)
+    uploads = prepare_uploads(read_table(spark, data_dir, "input_files"), warehouse)
+    quarantine_uploads(uploads, warehouse)
+    return uploads.accepted()
 
 
 @job
@@ -118,20 +146,27 @@ def resolve_input_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def score_input_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv", method: str = "tokens"
 ) -> DataFrame:
     """Score every uploaded molecule against the whole library and write one ranked file per input."""
     warehouse = Warehouse(spark, output_dir)
-    sources, library = _sources_and_library(data_dir, warehouse)
-    ranked = ranked_scores(sources, as_targets(library.rows), library.n_rows)
-    warehouse.report("score_input_files", n_files=write_score_files(ranked, warehouse, file_format))
+
+    def search(sources: DataFrame, library: Written) -> DataFrame:
+        return write_whole_lists(sources, as_targets(library.rows), library.n_rows, warehouse, file_format)
+
+    ranked = _search_for_uploads(data_dir, warehouse, method_named(method), search)
     return ranked.selectExpr("source_id as source_name", "target_id", "score", "rank")
 
 
 @job
-def top_ten_for_input_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_ten_for_input_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_TEN, method: str = "tokens"
+) -> DataFrame:
     """Find the ten most similar library molecules for every uploaded molecule."""
     warehouse = Warehouse(spark, output_dir)
-    sources, library = _sources_and_library(data_dir, warehouse)
-    lists = warehouse.table(INPUT_TOP_TEN).replace(nearest_targets(sources, as_targets(library.rows)))
-    return lists.rows.withColumnRenamed("source_id", "source_name")
+
+    def search(sources: DataFrame, library: Written) -> DataFrame:
+        return warehouse.table(INPUT_TOP_TEN).replace(nearest_targets(sources, as_targets(library.rows), k)).rows
+
+    lists = _search_for_uploads(data_dir, warehouse, method_named(method), search)
+    return lists.withColumnRenamed("source_id", "source_name")

@@ -10,14 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin.functions.bits import N_BITS, words_to_positions
 from molkin.functions.numbers import finite
-from molkin.kernels.bits import squared_distances
+from molkin.kernels.bits import sparse_vectors, squared_distances
+from molkin.operators.patterns import distinct_patterns
 from molkin.operators.staging import stage, stage_measured
 from molkin.plans.analytics import known_alogp
 from molkin.plans.fingerprinting import read_library
@@ -70,13 +71,16 @@ def library_regions(library: DataFrame, warehouse: Warehouse, n_regions: int) ->
 
     The means are taken from the final assignment, so the distances are exact even if k-means stopped early.
     """
-    molecules = stage_measured(library.select("molecule_id", words_to_positions(F.col("words")).alias("bits")))
-    rows = _with_features(molecules.rows)
-    if molecules.n_rows:
-        rows = KMeans(k=n_regions, predictionCol="region", maxIter=_ITERATIONS, seed=0).fit(rows).transform(rows)
+    library = stage(library)
+    patterns = distinct_patterns(library)
+    if patterns.n_patterns > 1:
+        # Starting from distinct fingerprints keeps a large group of copies from taking many of the centres.
+        k = min(n_regions, patterns.n_patterns)
+        k_means = KMeans(k=k, initMode="random", seed=0, maxIter=_ITERATIONS, weightCol="n_copies")
+        rows = k_means.fit(_with_features(patterns.rows)).transform(_with_features(library))
     else:
-        rows = rows.withColumn("region", F.lit(0))
-    assigned = stage(rows.select("molecule_id", "region", "bits"))
+        rows = library.withColumn("prediction", F.lit(0))
+    assigned = stage(rows.selectExpr("molecule_id", "prediction as region", "words"))
 
     sizes, means = _region_means(assigned, n_regions)
     regions = [(int(region), int(sizes[region]), means[region]) for region in np.flatnonzero(sizes)]
@@ -84,10 +88,10 @@ def library_regions(library: DataFrame, warehouse: Warehouse, n_regions: int) ->
     warehouse.table("region_means").replace(table)
 
     @F.arrow_udf("double")
-    def distance(bits: pa.Array, own_region: pa.Array) -> pa.Array:
-        return squared_distances(bits, own_region, means)
+    def distance(words: pa.Array, own_region: pa.Array) -> pa.Array:
+        return squared_distances(words, own_region, means)
 
-    return assigned.select("molecule_id", "region", distance("bits", "region").alias("distance"))
+    return assigned.select("molecule_id", "region", distance("words", "region").alias("distance"))
 
 
 def principal_plane(properties: DataFrame, names: Sequence[str], positive: str) -> DataFrame:
@@ -119,7 +123,7 @@ def _with_roles(library: DataFrame, labels: DataFrame, label: str) -> Written:
     labelled = library.join(labels, "molecule_id", "left")
     train_label = F.when(F.col("role") == "train", F.col(label))
     return stage_measured(
-        labelled.select("molecule_id", role.alias("role"), label, words_to_positions(F.col("words")).alias("bits")),
+        labelled.select("molecule_id", role.alias("role"), label, "words"),
         n_train=F.count(train_label),
         least_label=F.min(train_label),
         labels_differ=F.min(train_label) < F.max(train_label),
@@ -127,9 +131,11 @@ def _with_roles(library: DataFrame, labels: DataFrame, label: str) -> Written:
 
 
 def _with_features(molecules: DataFrame) -> DataFrame:
-    """Add the set ``bits`` as a sparse vector, built inside the JVM."""
-    vectorizer = CountVectorizerModel.from_vocabulary([str(bit) for bit in range(N_BITS)], "bit_names", "features")
-    return vectorizer.transform(molecules.withColumn("bit_names", F.col("bits").cast("array<string>")))
+    @F.arrow_udf(VectorUDT())
+    def vectors(words: pa.Array) -> pa.Array:
+        return sparse_vectors(words)
+
+    return molecules.withColumn("features", vectors("words"))
 
 
 def _fit_settings(molecules: Written, penalty: float) -> dict:
@@ -145,7 +151,8 @@ def _classes(train: DataFrame, label: str) -> list[str]:
 
 def _region_means(assigned: DataFrame, n_regions: int) -> tuple[np.ndarray, np.ndarray]:
     """Each region's size and mean vector. A bit past the last one, which every molecule gets, gives the size."""
-    set_bits = assigned.select("region", F.explode(F.array_append("bits", N_BITS)).alias("bit"))
+    positions = F.array_append(words_to_positions(F.col("words")), N_BITS)
+    set_bits = assigned.select("region", F.explode(positions).alias("bit"))
     region, bit, count = (column.to_numpy() for column in set_bits.groupBy("region", "bit").count().toArrow().columns)
     totals = np.zeros((n_regions, N_BITS + 1))
     totals[region, bit] = count

@@ -8,14 +8,14 @@ from molkin.operators import scoring
 from molkin.operators.constraints import all_violations, key_violations
 from molkin.operators.latest import latest
 from molkin.operators.ranking import TOP_TEN, best_first, first_rows, least_with_highest
-from molkin.operators.scoring import compare, nearest_targets, ranked_scores
+from molkin.operators.scoring import compare, nearest_targets
 from molkin.operators.skew import salted_join
 from molkin.operators.staging import stage, stage_measured
 from molkin.plans.dictionary import one_entry_per_id, registry_states
 from molkin.plans.fingerprinting import as_targets, malformed, packed, stored_library
+from molkin.plans.score_lists import write_whole_lists
 from molkin.registry import job
 from molkin.session import concurrently
-from molkin.sources.score_files import write_score_files
 from molkin.sources.tables import read_table, read_tables
 from molkin.sources.warehouse import Warehouse
 
@@ -122,9 +122,7 @@ def ranked_probe_scores(
 
     def score() -> DataFrame:
         targets = stage_measured(as_targets(stored_library(fingerprints)))
-        ranked = ranked_scores(probe_sources(probes), targets.rows, targets.n_rows)
-        warehouse.report("ranked_probe_scores", n_files=write_score_files(ranked, warehouse, file_format))
-        return ranked
+        return write_whole_lists(probe_sources(probes), targets.rows, targets.n_rows, warehouse, file_format)
 
     return concurrently(spark, score, lambda: quarantine_bad_fingerprints(probes, fingerprints, warehouse))[0]
 

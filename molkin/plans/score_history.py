@@ -4,10 +4,13 @@ A line is valid if it has a target and a score from 0 to 1. Within a file a repe
 once, with its highest score. A source's newest run replaces its older ones, even if it has no valid line.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molkin import limits
+from molkin.kernels.lists import drop_hopeless_lines
 from molkin.operators.latest import latest
 from molkin.operators.ranking import (
     TOP_TEN,
@@ -20,7 +23,7 @@ from molkin.operators.ranking import (
     top_k_of_lists,
 )
 from molkin.operators.skew import salted_join
-from molkin.operators.staging import stage, stage_measured
+from molkin.operators.staging import stage_measured
 from molkin.registry import job
 from molkin.session import concurrently
 from molkin.sources.tables import read_table
@@ -37,10 +40,17 @@ def is_valid_line() -> Column:
     return F.expr("target_id is not null and score is not null and score between 0 and 1")
 
 
-def scores_per_file(lines: DataFrame) -> DataFrame:
-    """One row per source, run and valid target. Invalid lines leave one row of nulls, as a trace of their run."""
-    target, score = (F.when(is_valid_line(), F.col(name)) for name in ("target_id", "score"))
-    return lines.groupBy("source_id", "run_id", target.alias("target_id")).agg(F.max(score).alias("score"))
+def scores_per_file(lines: DataFrame, depth: int | None = None) -> DataFrame:
+    """One row per source, run and valid target. Invalid lines leave one row of nulls, as a trace of their run.
+
+    With ``depth``, only so many best targets of each file are sure to be there. A file's lines lie
+    together, so nearly all others are then dropped before the shuffle.
+    """
+    target, score = (F.when(is_valid_line(), F.col(name)).alias(name) for name in ("target_id", "score"))
+    lines = lines.select("source_id", "run_id", target, score)
+    if depth:
+        lines = lines.mapInArrow(partial(drop_hopeless_lines, depth=depth), lines.schema)
+    return lines.groupBy("source_id", "run_id", "target_id").agg(F.max("score").alias("score"))
 
 
 def newest_lists(lines: DataFrame, depth: int) -> DataFrame:
@@ -48,7 +58,7 @@ def newest_lists(lines: DataFrame, depth: int) -> DataFrame:
 
     Ranking by run first needs no join against each source's newest run, which a hot source would skew.
     """
-    best = first_rows(scores_per_file(lines), ["source_id"], [F.desc("run_id"), *best_first()], depth)
+    best = first_rows(scores_per_file(lines, depth), ["source_id"], [F.desc("run_id"), *best_first()], depth)
     return latest(best.groupBy("source_id", "run_id").agg(gather_list().alias("targets")), ["source_id"], "run_id")
 
 
@@ -69,29 +79,28 @@ def current_scores(lines: DataFrame) -> DataFrame:
     )
     key_rows = limits.KEY_ROWS.of(lines.sparkSession)
     newest = files.rows.selectExpr("source_id", "run_id as newest_run", f"n_lines > {key_rows} as is_long")
-    scores = (
-        salted_join(lines.where(is_valid_line()), newest, "source_id")
-        .where("run_id = newest_run")
-        .groupBy("source_id", "target_id", "run_id", "is_long")
-        .agg(F.max("score").alias("score"))
-    )
+    current = salted_join(lines.where(is_valid_line()), newest, "source_id").where("run_id = newest_run")
     if files.measures["longest"] <= key_rows:
-        return _with_shares_by_window(scores.drop("is_long"))
-    scores = stage(scores)
-    short, long = (scores.where(which).drop("is_long") for which in ("not is_long", "is_long"))
-    return _with_shares_by_window(short).unionByName(_with_shares_by_range(long))
+        return _ranked_by_window(current)
+    return _ranked_by_window(current.where("not is_long")).unionByName(_ranked_by_range(current.where("is_long")))
+
+
+def _best_per_target(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("source_id", "target_id", "run_id").agg(F.max("score").alias("score"))
 
 
-def _with_shares_by_window(scores: DataFrame) -> DataFrame:
+def _ranked_by_window(lines: DataFrame) -> DataFrame:
+    scores = _best_per_target(lines.repartition("source_id"))
     share = F.cume_dist().over(Window.partitionBy("source_id").orderBy(F.desc("score")))
     ranked = rank_short_lists(scores, ["source_id"], best_first()).withColumn("share_at_least", share)
     return ranked.sortWithinPartitions("source_id", *best_first())
 
 
-def _with_shares_by_range(scores: DataFrame) -> DataFrame:
-    ranked = rank_long_lists(scores, ["source_id"], best_first()).withColumn("tie", F.struct("source_id", "score"))
+def _ranked_by_range(lines: DataFrame) -> DataFrame:
+    ranked = rank_long_lists(_best_per_target(lines), ["source_id"], best_first())
+    ranked = ranked.withColumn("tie", F.struct("source_id", "score"))
     ties = ranked.groupBy("source_id", "tie").agg(F.max("rank").alias("n_at_least"))
-    lengths = scores.groupBy("source_id").agg(F.count("*").alias("n_targets"))
+    lengths = ranked.groupBy("source_id").agg(F.count("*").alias("n_targets"))
     shares = salted_join(ties, lengths, "source_id").selectExpr("tie", "n_at_least / n_targets as share_at_least")
     with_shares = salted_join(ranked, shares, "tie").drop("tie")
     return with_shares.repartitionByRange("source_id", "rank").sortWithinPartitions("source_id", "rank")
@@ -117,7 +126,7 @@ def hit_significance(lines: DataFrame) -> DataFrame:
 
 def list_drift(lines: DataFrame, k: int = TOP_TEN) -> DataFrame:
     """How each source's ``k`` best targets differ from those of its previous run with a list."""
-    best = first_rows(scores_per_file(lines.where(is_valid_line())), ["source_id", "run_id"], best_first(), k)
+    best = first_rows(scores_per_file(lines.where(is_valid_line()), k), ["source_id", "run_id"], best_first(), k)
     lists = best.groupBy("source_id", "run_id").agg(
         F.map_from_entries(F.collect_list(F.struct("target_id", "score"))).alias("scores")
     )

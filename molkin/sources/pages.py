@@ -103,9 +103,9 @@ def field_of(table: DataFrame, column: str) -> str:
 
 
 def _elements(body: Column) -> Column:
-    elements = F.when(~F.coalesce(F.col("http_status") < 400, F.lit(False)), F.lit(None))
+    # An endpoint that is not known by name is read too, at the price of parsing its body twice.
+    elements = array_member(body, F.concat("endpoint", F.lit("s")))
     for endpoint in ID_FIELDS:
-        key = f"{endpoint}s"
-        elements = elements.when(F.col("endpoint") == endpoint, object_fields(body, [key], ArrayType(StringType()))[key])
-    # Any other endpoint is read too, at the price of parsing its body twice.
-    return elements.otherwise(array_member(body, F.concat("endpoint", F.lit("s"))))
+        page = object_fields(body, [f"{endpoint}s"], ArrayType(StringType()))
+        elements = F.when(F.col("endpoint") == endpoint, page[f"{endpoint}s"]).otherwise(elements)
+    return F.when(F.col("http_status") < 400, elements)

@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from molkin import limits
+from molkin.operators.ranking import best_first
 from molkin.operators.skew import salted_join
 from molkin.sources.tables import local_rows
 from molkin.sources.warehouse import KeyedTable, Warehouse
 
 FORMATS = ("csv", "parquet")
-ROWS_PER_FILE = 5_000_000
 
+_FOLDER = "score_files"
 _LINE = "target_id string, score double"
 _CSV_OPTIONS = {
     "header": True,
@@ -26,31 +28,42 @@ _CSV_OPTIONS = {
 }
 
 
+def file_key(name: Column) -> Column:
+    """A folder name for a source that any file system takes, also one that ignores case.
+
+    An ordinary id stands for itself. Any other name is made readable and gets a digest that keeps it apart.
+    """
+    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_-]", "_"), 1, 64)
+    return F.when(name.rlike(r"\A[A-Z][A-Z0-9_-]{0,63}\z"), name).otherwise(F.concat_ws(".", readable, F.md5(name)))
+
+
 def write_score_files(
-    ranked: DataFrame, warehouse: Warehouse, file_format: str = "csv", rows_per_file: int = ROWS_PER_FILE
+    sources: DataFrame, scores: DataFrame, longest_list: int, warehouse: Warehouse, file_format: str = "csv"
 ) -> int:
-    """Write ``target_id, score``, best first, for each ``source_id``, and return the number of sources.
+    """Write each source's ``target_id, score``, best first, and return the number of sources.
 
-    ``ranked`` is read twice, so it should be cheap to compute. A list of more than ``rows_per_file``
-    rows continues in further numbered parts, so that no task has to write all of it.
+    ``sources`` has each ``source_id`` with its `file_key` as ``source``, and ``scores`` has that key on
+    every row. Lists too long for one file continue over several, in the order of the files' names.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Score files are written as {' or '.join(FORMATS)}, not as {file_format}")
     run_id = int(score_file_index(warehouse).last_tag() or 0) + 1
     run = f"run-{run_id:06d}-{uuid.uuid4().hex[:8]}"
 
-    part = F.floor((F.col("rank") - 1) / rows_per_file)
-    lines = ranked.select(_file_key(F.col("source_id")).alias("source"), part.alias("part"), "rank", "target_id", "score")
-    in_order = lines.repartition("source", "part").sortWithinPartitions("source", "part", "rank").drop("rank")
-    writer = in_order.write.partitionBy("source", "part").format(file_format).options(**_CSV_OPTIONS)
-    writer.save(f"{_folder(warehouse)}/{run}")
+    lines = scores.select("source", "target_id", "score")
+    if longest_list <= limits.FILE_ROWS.of(warehouse.spark):
+        lines = lines.repartition("source")
+    else:
+        lines = lines.repartitionByRange("source", *best_first())
+    writer = lines.sortWithinPartitions("source", *best_first()).write.partitionBy("source")
+    writer.format(file_format).options(**_CSV_OPTIONS).save(f"{warehouse.root}/{_FOLDER}/{run}")
 
-    entries = ranked.where("rank = 1").select(
+    entries = sources.select(
         "source_id",
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(run).alias("run"),
         F.lit(file_format).alias("format"),
-        F.concat(F.lit(f"{run}/source="), _file_key(F.col("source_id"))).alias("folder"),
+        F.concat(F.lit(f"{run}/source="), "source").alias("folder"),
         F.current_timestamp().alias("written_at"),
     )
     return score_file_index(warehouse.tagged(str(run_id))).append(entries).n_rows
@@ -58,26 +71,17 @@ def write_score_files(
 
 def score_file_index(warehouse: Warehouse) -> KeyedTable:
     """Per ``source_id``, the ``folder`` below ``score_files`` that holds its current file."""
-    return warehouse.keyed_table("score_files/index", ["source_id"], "run_id")
+    return warehouse.keyed_table(f"{_FOLDER}/index", ["source_id"], "run_id")
 
 
 def read_score_files(warehouse: Warehouse) -> DataFrame:
     """The lines of every source's current file, with the columns of the ``score_rows`` table."""
     spark, index = warehouse.spark, score_file_index(warehouse).read()
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/source=[^/]+)/part=\d+/[^/]+\z", 1).alias("folder")
+    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/source=[^/]+)/[^/]+\z", 1)
     lines = local_rows(spark, [], f"{_LINE}, folder string")
     for file_format, runs in index.groupBy("format").agg(F.collect_set("run")).collect():
         reader = spark.read.format(file_format).schema(_LINE).options(**_CSV_OPTIONS, recursiveFileLookup=True)
-        files = reader.load([f"{_folder(warehouse)}/{run}" for run in runs])
+        files = reader.load([f"{warehouse.root}/{_FOLDER}/{run}" for run in runs])
+        # The CSV reader turns an empty id into null.
         lines = lines.union(files.select(F.coalesce("target_id", F.lit("")), "score", folder))
     return salted_join(lines, index, "folder").select("source_id", "target_id", "score", "run_id", "written_at")
-
-
-def _folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/score_files"
-
-
-def _file_key(name: Column) -> Column:
-    """A folder name that any file system takes: a readable part, and a digest that keeps names apart."""
-    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_-]", "_"), 1, 64)
-    return F.concat_ws("-", readable, F.md5(name))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from molkin.kernels.uploads import decode_files
 
+IS_ACCEPTED = "record_no > 0 and reason is null"
+IS_SKIPPED_FILE = "status not in ('ok', 'quotes_off')"
+
 _DECODED = "molecule_name string, smiles string, is_overlong boolean, file_name string, status string, record_no int"
 
 
@@ -20,10 +23,9 @@ class Uploads(NamedTuple):
 
     rows: DataFrame
 
-    def accepted(self) -> DataFrame:
+    def accepted(self, *other_columns: str) -> DataFrame:
         """The records with a name and a SMILES, both unchanged and unchecked."""
-        records = self.rows.where("record_no > 0 and reason is null")
-        return records.select("file_name", "record_no", "molecule_name", "smiles")
+        return self.rows.where(IS_ACCEPTED).select("file_name", "record_no", "molecule_name", "smiles", *other_columns)
 
     def rejected(self) -> DataFrame:
         """The other records, with the ``reason``: ``overlong`` or ``incomplete``."""
@@ -32,12 +34,12 @@ class Uploads(NamedTuple):
 
     def skipped_files(self) -> DataFrame:
         """The files that gave no records because of their status, which is the ``reason``."""
-        return self.rows.where("status not in ('ok', 'quotes_off')").selectExpr("file_name", "status as reason")
+        return self.rows.where(IS_SKIPPED_FILE).selectExpr("file_name", "status as reason")
 
     def report(self) -> DataFrame:
         """Per file, its status and what became of its records."""
         return self.rows.groupBy("file_name", "status").agg(
-            F.count_if(F.expr("record_no > 0 and reason is null")).alias("n_accepted"),
+            F.count_if(F.expr(IS_ACCEPTED)).alias("n_accepted"),
             F.count_if(F.col("reason") == "overlong").alias("n_overlong"),
             F.count_if(F.col("reason") == "incomplete").alias("n_incomplete"),
         )

@@ -8,21 +8,13 @@ from molkin.operators.latest import latest
 from molkin.operators.ranking import TOP_TEN, best_first, first_rows, top_k
 from molkin.operators.scoring import best_of_each_task, compare, nearest_targets, scoring_at_least
 from molkin.operators.staging import stage
-from molkin.plans.fingerprinting import (
-    FINGERPRINT_FILES,
-    as_targets,
-    packed,
-    stored_library,
-    with_smiles_fingerprint,
-    write_fingerprint_files,
-)
-from molkin.plans.input_search import upload_problems
+from molkin.plans.fingerprinting import FINGERPRINT_FILES, as_targets, packed, stored_library, write_fingerprint_files
+from molkin.plans.input_search import prepare_uploads, upload_problems, valid_records
 from molkin.plans.probe_search import probe_sources
 from molkin.registry import job
 from molkin.schemas import TIE_FLAG
 from molkin.session import concurrently
 from molkin.sources.tables import local_rows, read_table, stream_table
-from molkin.sources.uploads import Uploads, decode_uploads
 from molkin.sources.warehouse import Warehouse
 from molkin.streaming.runner import drain, each_batch
 
@@ -97,11 +89,10 @@ def follow_uploads(files: DataFrame, library: DataFrame, warehouse: Warehouse, k
     """Append the ``k`` best library molecules for every valid record of each arriving file, and its problems."""
 
     def answer(batch: DataFrame, _: int, tagged: Warehouse) -> None:
-        uploads = Uploads(stage(decode_uploads(batch).rows))
-        sources = with_smiles_fingerprint(uploads.accepted(), "smiles").where("words is not null")
+        uploads = prepare_uploads(batch, tagged)
         concurrently(
             tagged.spark,
-            lambda: tagged.table(_ANSWERS).append(nearest_targets(sources, as_targets(library), k)),
+            lambda: tagged.table(_ANSWERS).append(nearest_targets(valid_records(uploads), as_targets(library), k)),
             lambda: tagged.quarantine(_ANSWERS).append(upload_problems(uploads)),
         )
 

@@ -90,10 +90,11 @@ def read_input_molecules(data_dir):
 
 
 def input_file_report(data_dir):
-    return [
-        (name, status, sum(isinstance(r, tuple) for r in records), records.count("overlong"), records.count("incomplete"))
-        for name, (status, records) in uploads(data_dir).items()
-    ]
+    rows = []
+    for name, (status, records) in uploads(data_dir).items():
+        rejected = records.count("overlong"), records.count("incomplete")
+        rows.append((name, status, len(records) - sum(rejected), *rejected))
+    return rows
 
 
 def resolve_input_names(data_dir):
@@ -145,14 +146,15 @@ def stream_input_searches(data_dir):
 
 
 def pages_to_mart(data_dir):
-    numbered = f"SELECT *, row_number() OVER (ORDER BY page_offset, record_no) AS load_seq FROM ({ingest_sql.MOLECULE_RECORDS})"
+    load_seq = "row_number() OVER (ORDER BY page_offset, record_no)"
+    raw = run_sql(data_dir, f"SELECT *, {load_seq} AS load_seq FROM ({ingest_sql.MOLECULE_RECORDS})")
     stages = {
         "molecule_dictionary": dictionary_sql.CLEAN_DICTIONARY,
         "compound_structures": extraction_sql.UPSERTED_STRUCTURES,
         "compound_properties": extraction_sql.UPSERTED_PROPERTIES,
     }
     start = {name: run_sql(data_dir, f"FROM {name} LIMIT 0") for name in stages}
-    made = {name: run_sql(data_dir, sql, molecule_raw=run_sql(data_dir, numbered), **start) for name, sql in stages.items()}
+    made = {name: run_sql(data_dir, sql, molecule_raw=raw, **start) for name, sql in stages.items()}
     lists = top_ten_for_input_files(data_dir, compound_structures=made["compound_structures"])
     if not lists:
         return []

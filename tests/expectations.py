@@ -138,7 +138,8 @@ def _assert_dense(keys):
 
 def _molecule_keys(facts):
     """Each molecule's key, after checking that ids and keys match one to one across both roles."""
-    pairs = {pair for end in ("source", "target") for pair in tuples(facts.select([f"{end}_id", f"{end}_molecule_key"]))}
+    ends = (facts.select([f"{end}_id", f"{end}_molecule_key"]) for end in ("source", "target"))
+    pairs = {pair for end in ends for pair in tuples(end)}
     assert len(pairs) == len(dict(pairs)) == len({key for _, key in pairs})
     return dict(pairs)
 
@@ -287,7 +288,7 @@ def learn_library_regions(result, data_dir):
 def learn_property_map(result, data_dir):
     names = ["alogp", "mw_freebase", "psa", "cx_logp", "aromatic_rings", "heavy_atoms"]
     complete = " AND ".join(f"isfinite({name}::DOUBLE)" for name in names)
-    rows = tuples(run_sql(data_dir, f"SELECT molecule_id, {', '.join(names)} FROM compound_properties WHERE {complete}"))
+    rows = tuples(run_sql(data_dir, f"FROM compound_properties WHERE {complete}").select(["molecule_id", *names]))
     expected = []
     if rows:
         values = np.array([row[1:] for row in rows])

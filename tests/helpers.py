@@ -2,14 +2,18 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from molkin.schemas import INPUT_TABLES
+from molkin.sources.files import write_text
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -81,12 +85,29 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def reports(warehouse, step: str) -> list[dict]:
-    return [json.loads(path.read_text()) for path in sorted(Path(warehouse.root, "reports").glob(f"[0-9]*-{step}.json"))]
+    paths = sorted(Path(warehouse.root, "reports").glob(f"[0-9]*-{step}.json"))
+    return [json.loads(path.read_text()) for path in paths]
+
+
+@contextmanager
+def stopped_at(table: str, after_commit: bool = False):
+    """Expect the block to be stopped just before, or just after, it commits a version of ``table``."""
+
+    def commit(spark, path, text=""):
+        is_hit = f"/warehouse/{table}/" in path
+        if after_commit or not is_hit:
+            write_text(spark, path, text)
+        if is_hit:
+            raise InterruptedError("stopped by the test")
+
+    with patch("molkin.sources.warehouse.write_text", commit), pytest.raises(Exception, match="stopped by the test"):
+        yield
 
 
 def _sort_key(row: tuple):
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if type(value) is not float]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if type(value) is float]
+    plain = (value.timestamp() if isinstance(value, datetime) else value for value in row if type(value) is not float)
+    doubles = ((math.isnan(value), 0 if math.isnan(value) else value) for value in row if type(value) is float)
+    return list(map(repr, plain)), list(doubles)
 
 
 def _same(got, wanted) -> bool:

@@ -72,7 +72,8 @@ def _pages(rng):
         return [_molecule(rng, molecule_id) for molecule_id in [*IDS[first : first + 9], HOT]]
 
     lookups = [{"entity_id": "M1", "status": "ACTIVE", "last_active": 34}, {"entity_id": 5, "resource_url": [1]}, {}]
-    bad_bodies = [None, "", "<html>", '{"molecules": null}', '{"molecules": {}}', '{"molecules": "[]"}', '{"other": []}']
+    bad_bodies = [None, "", "<html>", '{"molecules": null}', '{"molecules": {}}', '{"molecules": "[]"}']
+    bad_bodies += ['{"other": []}']
     bad_bodies += ['{"molecules": [{"a": 1}', '{"molecules": []} x', "{'molecules': []}", '[{"molecules": []}]']
     odd_elements = [None, 3, "{}", [{"a": 1}], {}, {"molecule_id": 7, "new field": None, "a.b": {}, "ORAL": "", "`": 1}]
     landed = [
@@ -124,7 +125,8 @@ def _raw(rng):
 
 def _lookup(rng):
     statuses = ["ACTIVE"] * 6 + ["OBS", "active", None]
-    return [(_some_id(rng), rng.choice(["COMPOUND", "COMPOUND", "ASSAY", None]), rng.choice(statuses)) for _ in range(450)]
+    types = ["COMPOUND", "COMPOUND", "ASSAY", None]
+    return [(_some_id(rng), rng.choice(types), rng.choice(statuses)) for _ in range(450)]
 
 
 def _dictionary(rng):
@@ -197,7 +199,8 @@ def _fingerprints(rng):
 def _probes(rng, fingerprints):
     listed = [row[:2] for row in rng.sample(fingerprints, 25)]
     listed += [("empty", bit_text([])), ("dense", bit_text(range(2048))), ("seven tenths", bit_text(range(10)))]
-    listed += [(None, bit_text([1])), ("twice", bit_text([1])), ("twice", bit_text(range(5))), ("twice", "1"), ("no", None)]
+    listed += [(None, bit_text([1])), ("twice", bit_text([1])), ("twice", bit_text(range(5)))]
+    listed += [("twice", "1"), ("no", None)]
     return [(place, *probe) for place, probe in enumerate(listed)]
 
 
