@@ -45,6 +45,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         flag = f"--{name.replace('_', '-')}"
         if name in _HELP or parameter.default is parameter.empty:
             command.add_argument(flag, required=True, help=_HELP.get(name))
+        elif parameter.default is False:
+            command.add_argument(flag, action="store_true")
         else:
             default = parameter.default
             command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")

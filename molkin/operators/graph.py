@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molkin import limits
+from molkin.frames import local_rows
 from molkin.kernels.graph import covered_in_order, merge_edges
 from molkin.operators.ranking import least_with_highest
 from molkin.operators.skew import every_slice, own_slice, salted_join, slices_for
 from molkin.operators.staging import stage, stage_measured
 from molkin.sources.files import Written
-from molkin.sources.tables import local_rows
 
 _STEPS_PER_STAGE = 5
 _PEELS_PER_SPLIT = 3
@@ -187,7 +187,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     flows = along_edges.union(from_pool)
     dead_ends = nodes.rows.where("out_weight is null").selectExpr("node as target")
     into_pool = (
-        salted_join(flows, dead_ends, "target", "left_semi")
+        salted_join(flows, dead_ends, "target", "left_semi", sample_from=edges)
         .groupBy("node", pool.alias("target"))
         .agg(F.sum("factor").alias("factor"), F.sum("base").alias("base"))
     )

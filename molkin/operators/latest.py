@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from molkin import limits
+
 
 def latest(rows: DataFrame, keys: Sequence[str], *sequence: str | Column) -> DataFrame:
     """Per key, the row with the greatest ``sequence``; null is the least.
@@ -16,10 +18,16 @@ def latest(rows: DataFrame, keys: Sequence[str], *sequence: str | Column) -> Dat
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str, n_incoming: int | None = None
+) -> DataFrame:
     """``stored`` after each key's newest incoming row was inserted or replaced it wholly, nulls included.
 
-    ``incoming`` has the stored columns and ``sequence``, never null. It takes one shuffle and no join.
+    ``incoming`` has the stored columns and ``sequence``. If its row count is given and low, its keys
+    are broadcast and the stored table is not shuffled.
     """
-    both = stored.unionByName(incoming.select(*stored.columns, sequence), allowMissingColumns=True)
-    return latest(both, keys, sequence).drop(sequence)
+    replaced = incoming.select(*keys).distinct()
+    if n_incoming is not None and n_incoming <= limits.KEY_ROWS.of(stored.sparkSession):
+        replaced = F.broadcast(replaced)
+    winners = latest(incoming, keys, sequence).select(stored.columns)
+    return winners.unionByName(stored.join(replaced, list(keys), "left_anti"))

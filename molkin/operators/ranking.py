@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from molkin.frames import local_rows
 from molkin.operators.skew import broadcast_if_few, is_small
 from molkin.operators.staging import stage, stage_measured
 from molkin.schemas import TIE_FLAG
-from molkin.sources.tables import local_rows
 
 TOP_TEN = 10
 

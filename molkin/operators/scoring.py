@@ -18,12 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from molkin import limits
+from molkin.frames import local_rows
 from molkin.kernels import pairs
 from molkin.operators.ranking import TOP_TEN, top_k
 from molkin.operators.skew import every_slice, own_slice
 from molkin.operators.staging import stage_measured
 from molkin.schemas import TIE_FLAG
-from molkin.sources.tables import local_rows
 
 _PAIR_COLUMNS = "n_common int, n_source int, n_target int, score double"
 

@@ -45,25 +45,35 @@ def every_slice(n_slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_slices - 1))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which ``rows`` may have hot keys, null among them.
 
     A hot key's rows are dealt out over several tasks, and its few rows in ``other`` are repeated for
-    each. The sample that finds hot keys decides only where rows go, never which ones are joined.
+    each. The sample that finds hot keys decides only where rows go, never which ones are joined. If
+    ``rows`` are costly to compute, ``sample_from`` can name the table that their keys come from.
     """
-    return _join(rows, other, key, how, _hot_keys(rows, key))
+    return _join(rows, other, key, how, _hot_keys(sample_from or rows, key))
 
 
-def join_ends(pairs: DataFrame, molecules: DataFrame, how: str = "inner", key: str = "molecule_id") -> DataFrame:
+def join_ends(
+    pairs: DataFrame,
+    molecules: DataFrame,
+    how: str = "inner",
+    key: str = "molecule_id",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Give pairs the other columns of ``molecules`` twice, as ``source_*`` and as ``target_*``.
 
     The ends are ``source_id`` and ``target_id``, or ``source_<key>`` and ``target_<key>`` for a key
-    other than the molecule id. Either end may be hot.
+    other than the molecule id. Each is a `salted_join`.
     """
     joined = pairs
     for end in ("source", "target"):
         names = {name: f"{end}_id" if name == "molecule_id" else f"{end}_{name}" for name in molecules.columns}
-        joined = _join(joined, molecules.withColumnsRenamed(names), names[key], how, _hot_keys(pairs, names[key]))
+        hot = _hot_keys(sample_from or pairs, names[key])
+        joined = _join(joined, molecules.withColumnsRenamed(names), names[key], how, hot)
     return joined
 
 

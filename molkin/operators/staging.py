@@ -5,22 +5,46 @@ column, and has a true size on which Spark can base its choice of join.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from molkin.session import shared_folder
-from molkin.sources.files import Written, make_temporary_folder, write_parquet
+from molkin.sources.files import TemporaryFolder, Written, write_parquet
 
-_FOLDER_OF_THIS_PROCESS = f"molkin-staging-{uuid.uuid4().hex}"
+_PREFIX = "molkin-staging"
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("staging_scope", default=None)
+_application_folders: dict[str, TemporaryFolder] = {}
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once. The files last until the application ends."""
+    """Compute ``rows`` now, once. The files last until the `staging_scope`, or else the application, ends."""
     return stage_measured(rows).rows
 
 
 def stage_measured(rows: DataFrame, **measures: Column) -> Written:
     """Like `stage`, also giving the row count and the named aggregates at no extra pass."""
-    folder = f"{shared_folder(rows.sparkSession)}/{_FOLDER_OF_THIS_PROCESS}"
-    make_temporary_folder(rows.sparkSession, folder)
-    return write_parquet(rows, f"{folder}/{uuid.uuid4().hex}", **measures)
+    folder = _scope.get() or _application_folder(rows.sparkSession)
+    return write_parquet(rows, f"{folder.path}/{uuid.uuid4().hex}", **measures)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what the block stages when it ends, so that a long-lived application does not fill the folder."""
+    folder = TemporaryFolder(spark, shared_folder(spark), _PREFIX)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = TemporaryFolder(spark, parent, _PREFIX)
+    return _application_folders[parent]

@@ -37,10 +37,11 @@ def weighted_links(similarities: DataFrame) -> DataFrame:
 def rescored(similarities: DataFrame, library: DataFrame) -> DataFrame:
     """Each distinct listed pair with its listed score, its score by the library's fingerprints, and the change."""
     listed = F.when(F.col("tanimoto_similarity").between(0, 1), F.col("tanimoto_similarity"))
-    pairs = similarities.dropna(subset=["source_id", "target_id"]).groupBy("source_id", "target_id")
+    ends = ["source_id", "target_id"]
+    pairs = similarities.dropna(subset=ends).groupBy(ends).agg(F.max(listed).alias("listed_score"))
     current = tanimoto(F.col("source_words"), F.col("target_words"))
     return (
-        join_ends(pairs.agg(F.max(listed).alias("listed_score")), stage(library), "left")
+        join_ends(pairs, stage(library), "left", sample_from=similarities)
         .select("source_id", "target_id", "listed_score", current.alias("current_score"))
         .withColumn("score_change", F.col("current_score") - F.col("listed_score"))
     )
@@ -72,7 +73,7 @@ def profile(properties: DataFrame, dictionary: DataFrame) -> DataFrame:
     upper_middle = F.min(F.when(F.expr("2 * n_up_to > n_values"), value))
     variance = F.try_divide(F.sum(n * (value - F.col("mean_value")) ** 2), F.sum(n) - 1)
     centre = (
-        salted_join(counted, summary, "series")
+        salted_join(counted, summary, "series", sample_from=histogram)
         .groupBy("series")
         .agg(((lower_middle + upper_middle) / 2).alias("median_value"), F.sqrt(variance).alias("std_value"))
     )
@@ -169,9 +170,9 @@ def bit_summary(library: DataFrame, properties: DataFrame, n_bits: int = N_BITS)
 
 def alogp_from_neighbours(similarities: DataFrame, properties: DataFrame) -> DataFrame:
     """Per source, the mean ``alogp`` of its other targets weighted by similarity, beside its own."""
-    alogp = known_alogp(properties)
+    links, alogp = weighted_links(similarities), known_alogp(properties)
     return (
-        salted_join(weighted_links(similarities), alogp.toDF("target_id", "alogp"), "target_id")
+        salted_join(links, alogp.toDF("target_id", "alogp"), "target_id", sample_from=similarities)
         .groupBy("source_id")
         .agg(F.count("*").alias("n_neighbours"), F.expr("sum(weight * alogp) / sum(weight) as estimated_alogp"))
         .join(alogp.toDF("source_id", "stored_alogp"), "source_id", "left")

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.frames import local_rows
 from molkin.functions.bits import count_bits
 from molkin.kernels.bits import word_matrix
 from molkin.kernels.pairs import highest_scores
@@ -16,7 +17,7 @@ from molkin.operators.skew import own_slice
 from molkin.operators.staging import stage
 from molkin.plans.fingerprinting import read_library
 from molkin.registry import job
-from molkin.sources.tables import local_rows, read_table
+from molkin.sources.tables import read_table
 
 MAX_GROUPS = 256
 

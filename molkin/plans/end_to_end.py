@@ -5,56 +5,60 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.frames import empty_table, select_text
 from molkin.operators.scoring import nearest_targets
 from molkin.plans.dictionary import DICTIONARY, merge_dictionary
 from molkin.plans.extraction import PROPERTIES, STRUCTURES, TARGETS, extract
-from molkin.plans.fingerprinting import FINGERPRINT_FILES, as_targets, method_named, write_fingerprint_files
-from molkin.plans.ingest import endpoint_table, load_endpoint, with_load_seq
-from molkin.plans.input_search import INPUT_TOP_TEN, input_sources, prepare_uploads, quarantine_uploads
+from molkin.plans.fingerprinting import DEFAULT_METHOD, as_targets, fingerprint_files, write_fingerprint_files
+from molkin.plans.ingest import load_endpoint, with_load_seq
+from molkin.plans.input_search import input_sources, prepare_uploads, quarantine_uploads
 from molkin.plans.mart import FACTS, Mart, build_mart, offer_views, read_mart
 from molkin.plans.probe_search import read_probes_and_targets
+from molkin.plans.score_lists import TOP_LISTS, as_similarities, write_top_lists
 from molkin.registry import job
 from molkin.schemas import INPUT_TABLES, MOLECULE_FIELDS, TIE_FLAG
 from molkin.session import concurrently
-from molkin.sources.tables import empty_table, read_tables, select_text
+from molkin.sources.tables import read_tables
 from molkin.sources.warehouse import Table, Warehouse
 
 
-def run_all_stages(responses: DataFrame, files: DataFrame, warehouse: Warehouse, method: str = "tokens") -> DataFrame:
+def run_all_stages(
+    responses: DataFrame, files: DataFrame, warehouse: Warehouse, method: str = DEFAULT_METHOD
+) -> DataFrame:
     """Ingest, extract, fingerprint, search and build the mart; return one summary row per input.
 
     Every table is tagged with a digest of the inputs. A stage whose tables already carry it is
     passed over, so a run that stopped resumes where it was, and new inputs start a new run.
     """
-    fingerprint = method_named(method)
     warehouse = warehouse.tagged(f"{method}_{_digest(responses, files)}")
     structures, properties, dictionary = map(warehouse.table, (STRUCTURES.table, PROPERTIES.table, DICTIONARY))
-    library, inputs, top_ten = map(warehouse.table, (FINGERPRINT_FILES, "input_fingerprints", INPUT_TOP_TEN))
+    inputs, top_ten = map(warehouse.table, ("input_fingerprints", TOP_LISTS))
+    library = fingerprint_files(warehouse, method)
 
     def unless_done(stage: Callable[[], object], *tables: Table) -> None:
         if any(table.last_tag() != warehouse.tag for table in tables):
             stage()
 
     def ingest(endpoint: str) -> None:
-        tables = endpoint_table(warehouse, endpoint), warehouse.quarantine(f"{endpoint}_pages")
+        tables = warehouse.table(endpoint), warehouse.quarantine(f"{endpoint}_pages")
         unless_done(lambda: load_endpoint(responses, warehouse, endpoint), *tables)
 
     def pages_to_library() -> None:
         ingest("molecule")
         extracted = structures, properties, dictionary, warehouse.quarantine("molecule_raw")
         unless_done(lambda: _extract_ingested(warehouse), *extracted)
-        unless_done(lambda: write_fingerprint_files(structures.read(), warehouse, fingerprint), library)
+        unless_done(lambda: write_fingerprint_files(structures.read(), warehouse, method), library)
 
     def files_to_inputs() -> None:
-        uploads = prepare_uploads(files, warehouse, fingerprint)
+        uploads = prepare_uploads(files, warehouse, method)
         quarantine_uploads(uploads, warehouse)
         inputs.replace(input_sources(uploads))
 
     concurrently(
         warehouse.spark, pages_to_library, lambda: unless_done(files_to_inputs, inputs), lambda: ingest("id_lookup")
     )
-    unless_done(lambda: top_ten.replace(nearest_targets(inputs.read(), as_targets(library.read()))), top_ten)
-    lists, property_rows = _as_similarities(top_ten.read()), properties.read()
+    unless_done(lambda: write_top_lists(nearest_targets(inputs.read(), as_targets(library.read())), warehouse), top_ten)
+    lists, property_rows = top_ten.read(), properties.read()
     unless_done(lambda: build_mart(lists, property_rows, dictionary.read(), warehouse), warehouse.table(FACTS))
     return _summary(lists, property_rows, read_mart(warehouse))
 
@@ -68,7 +72,7 @@ def _digest(responses: DataFrame, files: DataFrame) -> str:
 
 def _extract_ingested(warehouse: Warehouse) -> None:
     spark = warehouse.spark
-    raw = select_text(with_load_seq(endpoint_table(warehouse, "molecule").read()), ["load_seq"], MOLECULE_FIELDS)
+    raw = select_text(with_load_seq(warehouse.table("molecule").read()), ["load_seq"], MOLECULE_FIELDS)
     nothing_stored = {target.table: empty_table(spark, INPUT_TABLES[target.table]) for target in TARGETS}
     dictionary = merge_dictionary(empty_table(spark, INPUT_TABLES[DICTIONARY]), raw)
     concurrently(
@@ -76,10 +80,6 @@ def _extract_ingested(warehouse: Warehouse) -> None:
     )
 
 
-def _as_similarities(lists: DataFrame) -> DataFrame:
-    return lists.withColumnRenamed("score", "tanimoto_similarity")
-
-
 def _summary(lists: DataFrame, properties: DataFrame, mart: Mart) -> DataFrame:
     origin = F.col("source_id").alias("origin_molecule_id")
     means, differences = offer_views(lists, properties)
@@ -95,7 +95,7 @@ def _summary(lists: DataFrame, properties: DataFrame, mart: Mart) -> DataFrame:
 
 @job
 def pages_to_mart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = "tokens"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = DEFAULT_METHOD
 ) -> DataFrame:
     """Run everything from landed pages and uploaded files to the mart and its two views."""
     responses, files = read_tables(spark, data_dir, "api_pages", "input_files")
@@ -107,8 +107,7 @@ def probes_to_mart(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Search the stored fingerprints, build a fresh mart from the lists, and read its facts back."""
     properties, dictionary = read_tables(spark, data_dir, "compound_properties", "molecule_dictionary")
     warehouse = Warehouse(spark, output_dir)
-    top_ten = warehouse.table("probe_top_ten").replace(nearest_targets(*read_probes_and_targets(spark, data_dir)))
-    lists = _as_similarities(top_ten.rows)
+    lists = as_similarities(write_top_lists(nearest_targets(*read_probes_and_targets(spark, data_dir)), warehouse))
     facts = build_mart(lists, properties, dictionary, warehouse).facts_with("alogp", "molecule_type")
     offer_views(lists, properties)
     attributes = "source_alogp", "target_alogp", "target_molecule_type"

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.frames import require_columns
 from molkin.functions.evaluation import once
 from molkin.functions.json_text import has_members, is_absent, is_well_formed, object_fields
 from molkin.functions.numbers import from_text
@@ -19,7 +20,7 @@ from molkin.operators.staging import stage_measured
 from molkin.registry import job
 from molkin.schemas import NUMERIC_PROPERTIES, PROPERTY_COLUMNS, STRUCTURE_COLUMNS, Columns
 from molkin.session import concurrently
-from molkin.sources.tables import read_table, read_table_or_empty, read_tables, reflect_table, require_columns
+from molkin.sources.tables import read_table, read_table_or_empty, read_tables, reflect_table
 from molkin.sources.warehouse import Warehouse
 
 
@@ -91,7 +92,8 @@ def extract(raw: DataFrame, stored: Mapping[str, DataFrame], warehouse: Warehous
     )
 
     def write(target: Target) -> DataFrame:
-        upserted = upsert(stored[target.table], usable_rows(parsed.rows, target), ["molecule_id"], "load_seq")
+        incoming, n_incoming = usable_rows(parsed.rows, target), parsed.measures[f"n_usable_for_{target.table}"]
+        upserted = upsert(stored[target.table], incoming, ["molecule_id"], "load_seq", n_incoming)
         return warehouse.table(target.table).replace(upserted).rows
 
     quarantine = warehouse.quarantine(targets[0].json_column if len(targets) == 1 else "molecule_raw")

@@ -3,9 +3,7 @@
 Fingerprints made in different ways set different bits and must never be compared with each other.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin.functions import bits
@@ -20,43 +18,51 @@ from molkin.registry import job
 from molkin.session import concurrently
 from molkin.sources.files import Written
 from molkin.sources.tables import read_table
-from molkin.sources.warehouse import Warehouse
+from molkin.sources.warehouse import Table, Warehouse
 
-FINGERPRINT_FILES = "structure_fingerprints"
 MOLECULES_PER_FILE = 50_000
 
-# Turns a SMILES column into packed fingerprints, null where it cannot.
-Method = Callable[[Column], Column]
-METHODS: Mapping[str, Method] = {"tokens": smiles_fingerprint, "morgan": toolkit_fingerprint}
-
+# The ways to fingerprint a SMILES. "morgan" needs RDKit on the executors.
+METHODS = {"tokens": smiles_fingerprint, "morgan": toolkit_fingerprint}
+DEFAULT_METHOD = "tokens"
 
-def method_named(name: str) -> Method:
-    if name not in METHODS:
-        raise ValueError(f"The fingerprint method is {' or '.join(METHODS)}, not {name}")
-    return METHODS[name]
 
+def with_smiles_fingerprint(rows: DataFrame, method: str = DEFAULT_METHOD) -> DataFrame:
+    """Add the fingerprint ``words`` of the column ``smiles``, null where that is not valid."""
+    if method not in METHODS:
+        raise ValueError(f"The fingerprint method is {' or '.join(METHODS)}, not {method}")
+    return rows.withColumn("words", once(METHODS[method](F.col("smiles"))))
 
-def with_smiles_fingerprint(rows: DataFrame, smiles: str, method: Method = smiles_fingerprint) -> DataFrame:
-    """Add the fingerprint ``words`` of a SMILES column, null where the SMILES is not valid."""
-    return rows.withColumn("words", once(method(F.col(smiles))))
 
-
-def structure_fingerprints(structures: DataFrame, method: Method = smiles_fingerprint) -> DataFrame:
+def structure_fingerprints(structures: DataFrame, method: str = DEFAULT_METHOD) -> DataFrame:
     """``molecule_id, words`` for every structure with a valid SMILES."""
     smiles = spread(structures.selectExpr("molecule_id", "canonical_smiles as smiles"), "molecule_id")
-    return with_smiles_fingerprint(smiles, "smiles", method).where("words is not null").drop("smiles")
+    return with_smiles_fingerprint(smiles, method).where("words is not null").drop("smiles")
+
+
+def fingerprint_files(warehouse: Warehouse, method: str = DEFAULT_METHOD) -> Table:
+    """Each method has its own table, so that their bits never mix."""
+    return warehouse.table(f"fingerprints_by_{method}")
 
 
 def write_fingerprint_files(
-    structures: DataFrame, warehouse: Warehouse, method: Method = smiles_fingerprint, per_file: int = MOLECULES_PER_FILE
+    structures: DataFrame, warehouse: Warehouse, method: str = DEFAULT_METHOD, per_file: int = MOLECULES_PER_FILE
 ) -> Written:
     """Fingerprint the structures into packed Parquet files of bounded length."""
     library = structure_fingerprints(structures, method)
-    written = warehouse.table(FINGERPRINT_FILES).replace(library, rows_per_file=per_file)
+    written = fingerprint_files(warehouse, method).replace(library, rows_per_file=per_file)
     warehouse.report("write_fingerprint_files", n_molecules=written.n_rows)
     return written
 
 
+def written_library(data_dir: str, warehouse: Warehouse, method: str, reuse: bool) -> Written:
+    """The fingerprint files of the structure table, written now unless they exist and may be reused."""
+    table = fingerprint_files(warehouse, method)
+    if reuse and table.exists():
+        return Written.counted(table.read())
+    return write_fingerprint_files(read_table(warehouse.spark, data_dir, "compound_structures"), warehouse, method)
+
+
 def as_text(library: DataFrame, *other_columns: str) -> DataFrame:
     """Packed fingerprints as ``molecule_id, fingerprint, n_set``, for tools that read 0/1 text."""
     words = F.col("words")
@@ -124,11 +130,10 @@ def vector_fingerprints(vectors: DataFrame) -> DataFrame:
 
 @job
 def fingerprint_library(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = "tokens"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = DEFAULT_METHOD
 ) -> DataFrame:
     """Fingerprint every valid SMILES by its token neighbourhoods and store the result in chunk files."""
-    structures = read_table(spark, data_dir, "compound_structures")
-    return as_text(write_fingerprint_files(structures, Warehouse(spark, output_dir), method_named(method)).rows)
+    return as_text(written_library(data_dir, Warehouse(spark, output_dir), method, reuse=False).rows)
 
 
 @job

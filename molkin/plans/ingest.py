@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from molkin.frames import select_text
 from molkin.functions.evaluation import let, once
 from molkin.functions.json_text import is_nested
 from molkin.operators.ranking import running_totals
@@ -13,25 +14,21 @@ from molkin.schemas import LOOKUP_FIELDS, MOLECULE_FIELDS
 from molkin.session import concurrently
 from molkin.sources import pages
 from molkin.sources.files import Written
-from molkin.sources.tables import read_table, reflect_table, select_text
-from molkin.sources.warehouse import Table, Warehouse
+from molkin.sources.tables import has_table, read_table, read_table_or_empty, reflect_table
+from molkin.sources.warehouse import Warehouse
 
 _LOAD_COLUMNS = ("load_seq", "loaded_at")
 _IS_MISSING = "not is_good and loaded_fetch_id is null"
 
 
-def endpoint_table(warehouse: Warehouse, endpoint: str) -> Table:
-    return warehouse.table(f"ingested_{endpoint}")
-
-
 def load_endpoint(responses: DataFrame, warehouse: Warehouse, endpoint: str) -> DataFrame:
-    """Bring an endpoint's table up to date with each page's newest good response, and return it.
+    """Bring the table named like the endpoint up to date with each page's newest good response, and return it.
 
     The table has one text column per key seen so far. Responses no newer than what is loaded are
     not even parsed. New pages are appended; only a revised page makes the table be written anew.
     Pages that still have no good response are listed in the quarantine.
     """
-    table = endpoint_table(warehouse, endpoint)
+    table = warehouse.table(endpoint)
     stored = table.read() if table.exists() else None
     new_pages = _new_pages(responses, endpoint, stored)
 
@@ -83,12 +80,13 @@ def append_page_records(responses: DataFrame, raw: DataFrame, warehouse: Warehou
 
 def column_fill(table: DataFrame, earlier_columns: list[str]) -> DataFrame:
     """Per data column of an all-text table: whether it is new, and in how many rows it is filled or null."""
-    columns = [name for name in table.columns if name not in (*_LOAD_COLUMNS, *pages.ORIGIN_COLUMNS)]
+    fields = {name: pages.field_of(table, name) for name in table.columns if name not in pages.ORIGIN_COLUMNS}
+    columns = [name for name, field in fields.items() if field not in _LOAD_COLUMNS]
 
     def fill(name: str) -> Column:
         n_filled = F.count(f"`{name.replace('`', '``')}`")
         return F.struct(
-            F.lit(pages.field_of(table, name)).alias("column_name"),
+            F.lit(fields[name]).alias("column_name"),
             F.lit(name not in earlier_columns).alias("is_new"),
             n_filled.alias("n_filled"),
             (F.count("*") - n_filled).alias("n_null"),
@@ -217,7 +215,8 @@ def ingest_id_lookup(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def append_ragged_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append page records with missing or new fields to the raw table, and tell how each column is filled."""
-    raw = reflect_table(spark, data_dir, "molecule_raw")
+    read = reflect_table if has_table(spark, data_dir, "molecule_raw") else read_table_or_empty
+    raw = read(spark, data_dir, "molecule_raw")
     widened = append_page_records(read_table(spark, data_dir, "api_pages"), raw, Warehouse(spark, output_dir))
     return column_fill(widened, raw.columns)
 

@@ -6,20 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molkin.functions.smiles import smiles_fault, smiles_fingerprint
+from molkin.functions.smiles import smiles_fault
 from molkin.operators.latest import latest
 from molkin.operators.ranking import TOP_TEN
 from molkin.operators.scoring import nearest_targets
 from molkin.operators.skew import salted_join
 from molkin.operators.staging import stage, stage_measured
-from molkin.plans.fingerprinting import (
-    Method,
-    as_targets,
-    method_named,
-    with_smiles_fingerprint,
-    write_fingerprint_files,
-)
-from molkin.plans.score_lists import write_whole_lists
+from molkin.plans.fingerprinting import DEFAULT_METHOD, as_targets, with_smiles_fingerprint, written_library
+from molkin.plans.score_lists import write_top_lists, write_whole_lists
 from molkin.registry import job
 from molkin.session import concurrently
 from molkin.sources.files import Written
@@ -27,14 +21,11 @@ from molkin.sources.tables import read_table, read_tables
 from molkin.sources.uploads import IS_ACCEPTED, IS_SKIPPED_FILE, Uploads, decode_uploads
 from molkin.sources.warehouse import Warehouse
 
-INPUT_TOP_TEN = "input_top_ten"
-UPLOADS = "uploads"
 
-
-def prepare_uploads(files: DataFrame, warehouse: Warehouse, method: Method = smiles_fingerprint) -> Uploads:
+def prepare_uploads(files: DataFrame, warehouse: Warehouse, method: str = DEFAULT_METHOD) -> Uploads:
     """Decode the files once and fingerprint their records. ``words`` is null where the SMILES is not valid."""
     decoded = stage_measured(
-        with_smiles_fingerprint(decode_uploads(files).rows, "smiles", method),
+        with_smiles_fingerprint(decode_uploads(files).rows, method),
         n_files=F.expr("count_if(record_no = 0)"),
         n_skipped_files=F.count_if(F.expr(IS_SKIPPED_FILE)),
         n_accepted_records=F.count_if(F.expr(IS_ACCEPTED)),
@@ -63,7 +54,7 @@ def upload_problems(uploads: Uploads) -> DataFrame:
 
 
 def quarantine_uploads(uploads: Uploads, warehouse: Warehouse) -> None:
-    problems = warehouse.quarantine(UPLOADS).replace(upload_problems(uploads))
+    problems = warehouse.quarantine("uploads").replace(upload_problems(uploads))
     warehouse.report("quarantine_uploads", n_problems=problems.n_rows)
 
 
@@ -108,14 +99,13 @@ def resolve_names(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _search_for_uploads(
-    data_dir: str, warehouse: Warehouse, method: Method, search: Callable[[DataFrame, Written], DataFrame]
+    data_dir: str, warehouse: Warehouse, method: str, reuse: bool, search: Callable[[DataFrame, Written], DataFrame]
 ) -> DataFrame:
     """Fingerprint uploads and structures, then run ``search`` on the inputs and the written library."""
-    files, structures = read_tables(warehouse.spark, data_dir, "input_files", "compound_structures")
     uploads, library = concurrently(
         warehouse.spark,
-        lambda: prepare_uploads(files, warehouse, method),
-        lambda: write_fingerprint_files(structures, warehouse, method),
+        lambda: prepare_uploads(read_table(warehouse.spark, data_dir, "input_files"), warehouse, method),
+        lambda: written_library(data_dir, warehouse, method, reuse),
     )
     return concurrently(
         warehouse.spark, lambda: search(input_sources(uploads), library), lambda: quarantine_uploads(uploads, warehouse)
@@ -146,7 +136,12 @@ def resolve_input_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def score_input_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv", method: str = "tokens"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "csv",
+    method: str = DEFAULT_METHOD,
+    reuse_fingerprints: bool = False,
 ) -> DataFrame:
     """Score every uploaded molecule against the whole library and write one ranked file per input."""
     warehouse = Warehouse(spark, output_dir)
@@ -154,19 +149,24 @@ def score_input_files(
     def search(sources: DataFrame, library: Written) -> DataFrame:
         return write_whole_lists(sources, as_targets(library.rows), library.n_rows, warehouse, file_format)
 
-    ranked = _search_for_uploads(data_dir, warehouse, method_named(method), search)
+    ranked = _search_for_uploads(data_dir, warehouse, method, reuse_fingerprints, search)
     return ranked.selectExpr("source_id as source_name", "target_id", "score", "rank")
 
 
 @job
 def top_ten_for_input_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_TEN, method: str = "tokens"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = TOP_TEN,
+    method: str = DEFAULT_METHOD,
+    reuse_fingerprints: bool = False,
 ) -> DataFrame:
     """Find the ten most similar library molecules for every uploaded molecule."""
     warehouse = Warehouse(spark, output_dir)
 
     def search(sources: DataFrame, library: Written) -> DataFrame:
-        return warehouse.table(INPUT_TOP_TEN).replace(nearest_targets(sources, as_targets(library.rows), k)).rows
+        return write_top_lists(nearest_targets(sources, as_targets(library.rows), k), warehouse)
 
-    lists = _search_for_uploads(data_dir, warehouse, method_named(method), search)
+    lists = _search_for_uploads(data_dir, warehouse, method, reuse_fingerprints, search)
     return lists.withColumnRenamed("source_id", "source_name")

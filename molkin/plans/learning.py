@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.frames import local_rows
 from molkin.functions.bits import N_BITS, words_to_positions
 from molkin.functions.numbers import finite
 from molkin.kernels.bits import sparse_vectors, squared_distances
@@ -24,7 +25,7 @@ from molkin.plans.analytics import known_alogp
 from molkin.plans.fingerprinting import read_library
 from molkin.registry import job
 from molkin.sources.files import Written
-from molkin.sources.tables import local_rows, read_table
+from molkin.sources.tables import read_table
 from molkin.sources.warehouse import Warehouse
 
 MAP_PROPERTIES = ("mw_freebase", "alogp", "psa", "cx_logp", "aromatic_rings", "heavy_atoms")
@@ -102,12 +103,15 @@ def principal_plane(properties: DataFrame, names: Sequence[str], positive: str)
     """
     columns = [F.col(name).cast("double") for name in names]
     complete = properties.where(F.least(*(finite(column).isNotNull() for column in columns)))
-    covariances = (F.zeroifnull(F.covar_samp(a, b)) for place, a in enumerate(columns) for b in columns[: place + 1])
-    means, triangle = complete.agg(F.array(*(F.zeroifnull(F.avg(c)) for c in columns)), F.array(*covariances)).first()
+    means, varies, triangle = complete.agg(
+        F.array(*(F.zeroifnull(F.avg(column)) for column in columns)),
+        F.array(*(~F.min(column).eqNullSafe(F.max(column)) for column in columns)),
+        F.array(*(F.zeroifnull(F.covar_samp(a, b)) for place, a in enumerate(columns) for b in columns[: place + 1])),
+    ).first()
     covariance = np.zeros((len(names), len(names)))
     covariance[np.tril_indices(len(names))] = triangle
-    spread = np.sqrt(covariance.diagonal())
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+    # Rounding can leave a constant column a tiny variance, which scaling would blow up.
+    scale = np.divide(1, np.sqrt(covariance.diagonal()), out=np.zeros(len(names)), where=varies)
     axes = np.linalg.eigh(covariance * np.outer(scale, scale)).eigenvectors.T[::-1]
 
     def coordinate(axis: np.ndarray) -> Column:

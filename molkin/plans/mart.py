@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.frames import conform
 from molkin.functions.numbers import rounded_mean
 from molkin.operators.constraints import conflicting_values, enforce, foreign_key_violations, key_violations
 from molkin.operators.ranking import with_dense_key
@@ -17,11 +18,12 @@ from molkin.operators.skew import join_ends, salted_join
 from molkin.operators.staging import stage
 from molkin.plans.dictionary import one_entry_per_id
 from molkin.plans.score_history import newest_top_k
+from molkin.plans.score_lists import as_similarities
 from molkin.registry import job
 from molkin.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, TIE_FLAG
 from molkin.session import concurrently
 from molkin.sources.files import Written
-from molkin.sources.tables import conform, read_table, read_tables
+from molkin.sources.tables import read_table, read_tables
 from molkin.sources.warehouse import Warehouse
 
 DIMENSION = "dim_molecules"
@@ -203,7 +205,7 @@ def refresh_mart(spark: SparkSession, data_dir: str, output_dir: str | None = No
             return read_mart(warehouse)
         return build_mart(similarities, properties, dictionary, warehouse)
 
-    top_ten = newest_top_k(read_table(spark, data_dir, "score_rows")).withColumnRenamed("score", "tanimoto_similarity")
+    top_ten = as_similarities(newest_top_k(read_table(spark, data_dir, "score_rows")))
     old, lists = concurrently(spark, current_mart, lambda: stage(top_ten))
     mart, last_old_key = merge_lists(old, lists, properties, dictionary, warehouse)
     return mart.facts_with().select(*_END_KEYS, *_FACT_VALUES, (F.col("similarity_key") > last_old_key).alias("is_new"))

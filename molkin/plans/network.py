@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from molkin.functions.bits import CLOSE_ANALOGUE
 from molkin.operators.graph import greedy_centres, label_clusters, page_rank, shortest_hops
-from molkin.operators.patterns import distinct_patterns, members
+from molkin.operators.patterns import distinct_patterns, per_molecule
 from molkin.operators.similarity_join import exact_signatures, similar_patterns
 from molkin.operators.skew import join_ends, salted_join
 from molkin.operators.staging import stage
@@ -54,7 +54,7 @@ def sphere_exclusion(library: DataFrame, threshold: float) -> DataFrame:
     assigned = stage(taken.withColumn("centre_id", F.coalesce("centre", "molecule_id")))
     sizes = assigned.groupBy("centre_id").agg(F.sum("n_copies").alias("cluster_size"))
     clusters = salted_join(assigned, sizes, "centre_id").withColumnRenamed("molecule_id", "first_id")
-    return salted_join(members(library, patterns), clusters, "first_id", "left").select(
+    return per_molecule(clusters, "first_id", library, patterns).select(
         "molecule_id",
         F.zeroifnull("n_neighbours").alias("n_neighbours"),
         F.coalesce("centre_id", "molecule_id").alias("centre_id"),
@@ -71,7 +71,7 @@ def shared_neighbour_links(similarities: DataFrame, least_shared: int) -> DataFr
     lengths = entries.groupBy(F.col("source_id").alias("molecule_id")).agg(F.count("*").alias("length"))
     mutual = entries.join(entries.toDF("target_id", "source_id"), ["source_id", "target_id"], "left_semi")
     pairs = (
-        join_ends(mutual, lengths)
+        join_ends(mutual, lengths, sample_from=entries)
         .where("struct(source_length n, source_id id) < struct(target_length n, target_id id)")
         .selectExpr("source_id as a", "target_id as b")
     )

@@ -49,7 +49,7 @@ def drug_like_and_active(library: DataFrame, properties: DataFrame, id_lookup: D
 
 def nearest_parents(sources: DataFrame, targets: DataFrame, dictionary: DataFrame, k: int = TOP_TEN) -> DataFrame:
     """Each source's ``k`` best parent compounds other than its own, each shown by its best target."""
-    parents = one_entry_per_id(dictionary, "parent_id")
+    parents = stage(one_entry_per_id(dictionary, "parent_id").where("parent_id != molecule_id"))
 
     def with_parent(side: DataFrame, end: str) -> DataFrame:
         joined = side.join(parents.withColumnRenamed("molecule_id", f"{end}_id"), f"{end}_id", "left")

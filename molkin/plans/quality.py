@@ -128,7 +128,7 @@ def shared_skeletons(structures: DataFrame) -> DataFrame:
     )
     keys = keyed.groupBy("standard_inchi_key").agg(F.count("*").alias("n_same_key")).where("n_same_key > 1")
     return (
-        salted_join(salted_join(keyed, skeletons, "skeleton"), keys, "standard_inchi_key", "left")
+        salted_join(salted_join(keyed, skeletons, "skeleton"), keys, "standard_inchi_key", "left", sample_from=keyed)
         .select("molecule_id", "skeleton", "representative_id", "n_same_skeleton", "n_same_key")
         .fillna({"n_same_key": 1})
     )

@@ -24,6 +24,7 @@ from molkin.operators.ranking import (
 )
 from molkin.operators.skew import salted_join
 from molkin.operators.staging import stage_measured
+from molkin.plans.score_lists import write_top_lists
 from molkin.registry import job
 from molkin.session import concurrently
 from molkin.sources.tables import read_table
@@ -186,11 +187,11 @@ def top_ten_from_score_files(
 ) -> DataFrame:
     """Cut the stored score files down to each source's ten best targets, flagging ties at the cut."""
     lines, warehouse = read_table(spark, data_dir, "score_rows"), Warehouse(spark, output_dir)
-    written, n_invalid = concurrently(
-        spark, lambda: warehouse.table("top_ten").replace(newest_top_k(lines, k)), lines.where(~is_valid_line()).count
+    lists, n_invalid = concurrently(
+        spark, lambda: write_top_lists(newest_top_k(lines, k), warehouse), lines.where(~is_valid_line()).count
     )
-    warehouse.report("top_ten_from_score_files", n_listed=written.n_rows, n_invalid_rows=n_invalid)
-    return written.rows
+    warehouse.report("top_ten_from_score_files", n_invalid_rows=n_invalid)
+    return lists
 
 
 @job

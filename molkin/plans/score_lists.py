@@ -1,4 +1,4 @@
-"""Whole score lists: every source against every target, as files and as a ranked table."""
+"""Write what a search found: whole lists as one file per source, and top lists as the mart's input."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from molkin.operators.scoring import compare, scoring_at_least
 from molkin.sources.score_files import file_key, write_score_files
 from molkin.sources.warehouse import Warehouse
 
+TOP_LISTS = "molecule_similarities"
+
 
 def write_whole_lists(
     sources: DataFrame, targets: DataFrame, n_targets: int, warehouse: Warehouse, file_format: str
@@ -24,3 +26,14 @@ def write_whole_lists(
 
     rank = rank_long_lists if n_targets > limits.FILE_ROWS.of(warehouse.spark) else rank_short_lists
     return rank(scores.select("source_id", "target_id", "n_common", "score"), ["source_id"], best_first())
+
+
+def as_similarities(lists: DataFrame) -> DataFrame:
+    """Top-k lists with the column names of the mart."""
+    return lists.withColumnRenamed("score", "tanimoto_similarity")
+
+
+def write_top_lists(lists: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write top-k lists as the table that the mart is built from, and return them as read from it."""
+    written = warehouse.table(TOP_LISTS).replace(as_similarities(lists)).rows
+    return written.withColumnRenamed("tanimoto_similarity", "score")

@@ -1,5 +1,6 @@
 """File-system calls, made through Hadoop so that every path Spark can read works here too."""
 
+import uuid
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,11 @@ class Written(NamedTuple):
     n_rows: int
     measures: dict[str, Any]
 
+    @classmethod
+    def counted(cls, rows: DataFrame) -> "Written":
+        """For rows that were written earlier. Parquet answers the count from its footers."""
+        return cls(rows, rows.count(), {})
+
 
 def write_parquet(rows: DataFrame, path: str, rows_per_file: int = 0, **measures: Column) -> Written:
     """Write rows to a new folder. The aggregates in ``measures`` are taken in the same pass."""
@@ -50,12 +56,18 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away with the application. One that exists already is left alone."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        system.mkdirs(location)
-        system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder of a random name below ``parent``. It is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -7,7 +7,7 @@ array under the endpoint's name plus "s". The objects in that array are the page
 import zlib
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -25,12 +25,11 @@ _FIELD_NAME = "json_field"
 _PAGE_FILE = r"/([^/]+)/(\d+)-(\d+)\.json\z"
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses from bodies saved as ``<folder>/<endpoint>/<offset>-<limit>.json``.
+def responses_from_files(files: DataFrame) -> DataFrame:
+    """Responses from the ``binaryFile`` rows of bodies saved as ``<endpoint>/<offset>-<limit>.json``.
 
     A file's modification time serves as its fetch id, so a page that is saved again counts as newer.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.where(F.col("path").rlike(_PAGE_FILE)).select(
         F.unix_micros("modificationTime").alias("fetch_id"),
         F.regexp_extract("path", _PAGE_FILE, 1).alias("endpoint"),

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molkin import limits
+from molkin.frames import local_rows
 from molkin.operators.ranking import best_first
 from molkin.operators.skew import salted_join
-from molkin.sources.tables import local_rows
 from molkin.sources.warehouse import KeyedTable, Warehouse
 
 FORMATS = ("csv", "parquet")

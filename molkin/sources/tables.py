@@ -1,22 +1,37 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
+"""Find a job's input tables in a data folder.
 
-from collections.abc import Iterable, Sequence
+A table is the first of these that exists:
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+1. a warehouse table of that name, so that one job's output folder can be the next one's data folder;
+2. ``<name>.parquet``, a single file or a folder of files;
+3. the raw files that it stands for: saved page bodies in ``api_pages/``, uploads in ``input_files/``,
+   or, for ``score_rows``, the score files that a search wrote.
+"""
 
-from molkin.schemas import INPUT_TABLES, Columns, ddl
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from molkin.frames import empty_table
+from molkin.schemas import INPUT_TABLES, ddl
 from molkin.sources.files import exists
+from molkin.sources.pages import responses_from_files
+from molkin.sources.score_files import read_score_files, score_file_index
+from molkin.sources.uploads import uploads_from_files
+from molkin.sources.warehouse import Warehouse
 
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 
+_FROM_RAW_FILES = {"api_pages": responses_from_files, "input_files": uploads_from_files}
+_RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a look at the files' footers."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    if paths := _parquet_paths(spark, data_dir, name):
+        return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(*paths)
+    if name == "score_rows" and score_file_index(Warehouse(spark, data_dir)).exists():
+        return read_score_files(Warehouse(spark, data_dir))
+    return _read_raw_files(spark, spark.read, data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,47 +40,41 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that a first load does not find yet."""
-    if exists(spark, f"{data_dir}/{name}.parquet"):
+    if has_table(spark, data_dir, name):
         return read_table(spark, data_dir, name)
     return empty_table(spark, INPUT_TABLES[name])
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return bool(_parquet_paths(spark, data_dir, name))
+
+
 def reflect_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files really have."""
-    return spark.read.option("mergeSchema", True).parquet(f"{data_dir}/{name}.parquet")
+    if paths := _parquet_paths(spark, data_dir, name):
+        return spark.read.option("mergeSchema", True).parquet(*paths)
+    return read_table(spark, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as files are added to it."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH)
-    # A file stream refuses the path of a single file but takes a pattern that matches it. It would
-    # also skip files that were modified more than a week before the newest, though they land later.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
-    """A few rows as part of the plan. Unlike a plain list, Arrow data needs no task and has a known size."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
-
-
-def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
-    return local_rows(spark, [], ddl(columns))
-
-
-def conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Select the declared columns, in their order and with their types."""
-    return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in columns.items()))
-
-
-def select_text(rows: DataFrame, kept: Iterable[str], names: Sequence[str]) -> DataFrame:
-    """The ``kept`` columns and the named text columns, which are null where the table has no such column."""
-    absent = {name: F.lit(None).cast("string") for name in names if name not in rows.columns}
-    return rows.withColumns(absent).select(*kept, *names)
-
-
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
-    missing = [name for name in names if name not in rows.columns]
-    if missing:
-        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+    """Follow ``<name>.parquet``, or the folder of raw files, as files are added to it."""
+    # By default a file stream skips files modified a week before the newest, even if they land later.
+    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_MICRO_BATCH, maxFileAge="36500d")
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        return _read_raw_files(spark, reader, data_dir, name)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    return reader.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _parquet_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    plain = f"{data_dir}/{name}.parquet"
+    return Warehouse(spark, data_dir).table(name).folders() or ([plain] if exists(spark, plain) else [])
+
+
+def _read_raw_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
+) -> DataFrame:
+    if name not in _FROM_RAW_FILES or not exists(spark, f"{data_dir}/{name}"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
+    files = reader.format("binaryFile").schema(_RAW_FILE).option("recursiveFileLookup", True).load(f"{data_dir}/{name}")
+    return _FROM_RAW_FILES[name](files)

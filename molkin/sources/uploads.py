@@ -7,7 +7,7 @@ read gets a status that says why, and never stops the others.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molkin.kernels.uploads import decode_files
@@ -53,7 +53,6 @@ def decode_uploads(files: DataFrame) -> Uploads:
     return Uploads(decoded.withColumn("reason", reason).drop("is_overlong"))
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder as ``file_name, uploaded_at, content``. Spark passes over zero-byte files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def uploads_from_files(files: DataFrame) -> DataFrame:
+    """``file_name, uploaded_at, content`` from ``binaryFile`` rows. That reader passes over zero-byte files."""
     return files.selectExpr("path as file_name", "modificationTime as uploaded_at", "content")

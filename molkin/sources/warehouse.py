@@ -83,8 +83,7 @@ class Table:
     def _commit(self, rows: DataFrame, kind: str, check: Check | None = None, rows_per_file: int = 0) -> Written:
         last = max(self._versions(), default=None)
         if last and last.tag == self.tag:
-            earlier = self.spark.read.parquet(last.path)
-            return Written(earlier, earlier.count(), {})
+            return Written.counted(self.spark.read.parquet(last.path))
         number = last.number + 1 if last else 1
         folder = f"{self.path}/{number:08d}-{kind}-{self.tag or _UNTAGGED}-{uuid.uuid4().hex[:8]}"
         written = write_parquet(rows, folder, rows_per_file)
@@ -133,7 +132,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, tag: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else f"{shared_folder(spark)}/molkin-warehouse-{uuid.uuid4().hex}"
+        self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/molkin-warehouse-{uuid.uuid4().hex}"
         self.tag = tag
 
     def tagged(self, tag: str) -> "Warehouse":

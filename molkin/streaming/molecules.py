@@ -58,7 +58,7 @@ def follow_structures(raw: DataFrame, structures: DataFrame, warehouse: Warehous
             .select("molecule_id", "load_seq", string_value(F.col("members.canonical_smiles")).alias("smiles"))
         )
         winners = latest(usable, ["molecule_id"], "load_seq")
-        _table(tagged, _FINGERPRINTS).upsert(with_smiles_fingerprint(winners, "smiles").drop("smiles"))
+        _table(tagged, _FINGERPRINTS).upsert(with_smiles_fingerprint(winners).drop("smiles"))
 
     return each_batch(raw.select("load_seq", "molecule_id", "molecule_structures"), warehouse, _FINGERPRINTS, upsert)
 

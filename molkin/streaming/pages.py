@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from molkin.frames import empty_table
 from molkin.functions.evaluation import once
 from molkin.functions.json_text import restore_literals, string_member
 from molkin.operators.skew import spread
@@ -15,7 +16,7 @@ from molkin.registry import job
 from molkin.schemas import INPUT_TABLES
 from molkin.session import concurrently
 from molkin.sources import pages
-from molkin.sources.tables import empty_table, stream_table
+from molkin.sources.tables import stream_table
 from molkin.sources.warehouse import Warehouse
 from molkin.streaming.runner import drain, drain_aggregate, each_batch
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from molkin.sources.tables import local_rows
+from molkin.frames import local_rows
+from molkin.operators.staging import staging_scope
 from molkin.sources.warehouse import KeyedTable, Warehouse
 
 # Takes a micro-batch, its number, and the warehouse tagged with that number.
@@ -28,7 +29,8 @@ def each_batch(stream: DataFrame, warehouse: Warehouse, name: str, step: BatchSt
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        step(batch, batch_id, warehouse.tagged(f"{name}_{batch_id}"))
+        with staging_scope(warehouse.spark):
+            step(batch, batch_id, warehouse.tagged(f"{name}_{batch_id}"))
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from molkin.frames import local_rows
 from molkin.functions.numbers import finite, rounded_mean
 from molkin.operators.ranking import TOP_TEN, top_k_of_lists
 from molkin.operators.staging import stage
 from molkin.plans.score_history import newest_lists
 from molkin.registry import job
 from molkin.schemas import TIE_FLAG
-from molkin.sources.tables import local_rows, stream_table
+from molkin.sources.tables import stream_table
 from molkin.sources.warehouse import Warehouse
 from molkin.streaming.runner import aggregate_table, drain, drain_aggregate, each_batch, with_batch_id
 

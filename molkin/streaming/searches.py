@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from molkin.frames import local_rows
 from molkin.functions.bits import CLOSE_ANALOGUE
 from molkin.operators.latest import latest
 from molkin.operators.ranking import TOP_TEN, best_first, first_rows, top_k
 from molkin.operators.scoring import best_of_each_task, compare, nearest_targets, scoring_at_least
 from molkin.operators.staging import stage
-from molkin.plans.fingerprinting import FINGERPRINT_FILES, as_targets, packed, stored_library, write_fingerprint_files
+from molkin.plans.fingerprinting import DEFAULT_METHOD, as_targets, packed, stored_library, written_library
 from molkin.plans.input_search import prepare_uploads, upload_problems, valid_records
 from molkin.plans.probe_search import probe_sources
 from molkin.registry import job
 from molkin.schemas import TIE_FLAG
 from molkin.session import concurrently
-from molkin.sources.tables import local_rows, read_table, stream_table
+from molkin.sources.tables import read_table, stream_table
 from molkin.sources.warehouse import Warehouse
 from molkin.streaming.runner import drain, each_batch
 
@@ -125,8 +126,6 @@ def stream_similarity_alerts(
 def stream_input_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer each uploaded file with top-ten lists as it arrives."""
     warehouse = Warehouse(spark, output_dir)
-    library = warehouse.table(FINGERPRINT_FILES)
-    if not library.exists():
-        write_fingerprint_files(read_table(spark, data_dir, "compound_structures"), warehouse)
-    drain(follow_uploads(stream_table(spark, data_dir, "input_files"), library.read(), warehouse))
+    library = written_library(data_dir, warehouse, DEFAULT_METHOD, reuse=True).rows
+    drain(follow_uploads(stream_table(spark, data_dir, "input_files"), library, warehouse))
     return _read(warehouse, _ANSWERS)

@@ -5,7 +5,11 @@ from unittest.mock import patch
 import pytest
 
 from molkin.cli import main
+from molkin.plans.mart import read_mart, view_mean_similarity
 from molkin.registry import all_jobs
+from molkin.sources.warehouse import Warehouse
+from tests import brute_force
+from tests.helpers import assert_same_rows, input_rows, reports, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +34,26 @@ def test_a_job_that_writes_needs_an_output_folder(odd_dir, warehouse, capsys):
         main(["clean_molecule_dictionary", "--data-dir", odd_dir])
     main(["clean_molecule_dictionary", "--data-dir", odd_dir, "--output-dir", warehouse.root])
     assert "parent_id" in capsys.readouterr().out and warehouse.table("molecule_dictionary").exists()
+
+
+def test_jobs_chain_through_one_folder_like_the_whole_run(spark, odd_dir, tmp_path):
+    folder = write_tables(tmp_path, **{name: input_rows(odd_dir, name) for name in ("api_pages", "input_files")})
+    for step in (
+        "append_ragged_records",
+        "clean_molecule_dictionary",
+        "extract_and_upsert",
+        "fingerprint_library",
+        "score_input_files --reuse-fingerprints",
+        "top_ten_from_score_files",
+        "build_fact_similarities",
+    ):
+        main([*step.split(), "--data-dir", folder, "--output-dir", folder])
+    expected, warehouse = brute_force.pages_to_mart(odd_dir), Warehouse(spark, folder)
+    assert_same_rows(view_mean_similarity(spark, folder).collect(), [(row[0], row[3]) for row in expected])
+    assert read_mart(warehouse).facts.count() == sum(row[2] for row in expected) > 0
+    assert len(reports(warehouse, "write_fingerprint_files")) == 1
+
+
+def test_a_missing_table_is_named(tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table molecule_similarities"):
+        main(["view_mean_similarity", "--data-dir", str(tmp_path)])

@@ -7,17 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from molkin.plans.fingerprinting import FINGERPRINT_FILES, pack_fingerprints, write_fingerprint_files
+from molkin.frames import local_rows
+from molkin.plans.fingerprinting import fingerprint_files, pack_fingerprints, write_fingerprint_files
 from molkin.plans.input_search import read_input_molecules, score_input_files
 from molkin.plans.probe_search import ranked_probe_scores
 from molkin.plans.score_history import newest_top_k
 from molkin.plans.score_lists import write_whole_lists
 from molkin.sources.score_files import read_score_files, score_file_index
-from molkin.sources.tables import local_rows, read_table
-from molkin.sources.uploads import decode_uploads, read_upload_folder
+from molkin.sources.tables import read_table
+from molkin.streaming.searches import stream_input_searches
 from tests import brute_force
 from tests.expectations import check_result
-from tests.helpers import assert_same_rows, reports
+from tests.helpers import assert_same_rows, input_rows, reports, write_tables
 from tests.odd_tables import UPLOADS
 
 
@@ -55,25 +56,28 @@ def test_every_problem_of_an_upload_is_quarantined_with_its_reason(spark, odd_di
     assert reports(warehouse, "prepare_uploads")[0]["n_skipped_files"] == sum(of_files.values())
 
 
-def test_uploads_can_be_read_from_a_folder(spark, tmp_path, odd_dir):
+@pytest.mark.parametrize("job", [read_input_molecules, stream_input_searches])
+def test_uploads_can_come_from_a_plain_folder(spark, tmp_path, odd_dir, job):
     for name, (content, _, _) in UPLOADS.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(content)
-    records = decode_uploads(read_upload_folder(spark, str(tmp_path))).accepted().drop("file_name")
-    assert_same_rows(records.collect(), [row[1:] for row in brute_force.read_input_molecules(odd_dir)])
+        path = tmp_path / "input_files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    data_dir = write_tables(tmp_path, compound_structures=input_rows(odd_dir, "compound_structures"))
+    expected = getattr(brute_force, job.__name__)(odd_dir)
+    assert_same_rows(job(spark, data_dir).drop("file_name").collect(), [row[1:] for row in expected])
 
 
 def test_fingerprint_files_are_bounded_and_a_rerun_repeats_no_molecule(spark, odd_dir, warehouse):
     for _ in range(2):
         written = write_fingerprint_files(read_table(spark, odd_dir, "compound_structures"), warehouse, per_file=10)
-    (folder,) = warehouse.table(FINGERPRINT_FILES).folders()
+    (folder,) = fingerprint_files(warehouse).folders()
     lengths = [pq.read_metadata(path).num_rows for path in Path(folder).glob("part-*")]
     assert max(lengths) == 10 and sum(lengths) == written.n_rows == written.rows.distinct().count()
 
 
 def test_the_fingerprint_folder_keeps_its_schema_without_a_valid_molecule(spark, warehouse):
     write_fingerprint_files(local_rows(spark, [("a", "C(")], "molecule_id string, canonical_smiles string"), warehouse)
-    files = warehouse.table(FINGERPRINT_FILES).read()
+    files = fingerprint_files(warehouse).read()
     assert files.columns == ["molecule_id", "words"] and files.isEmpty()
 
 

@@ -6,13 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from molkin.frames import local_rows
 from molkin.functions import bits, json_text
 from molkin.functions.evaluation import once
 from molkin.functions.molfile import bond_graph, circular_fingerprint
 from molkin.functions.numbers import from_text, rounded_mean
 from molkin.functions.smiles import smiles_fault, smiles_fingerprint, tokens
 from molkin.functions.toolkit import rdkit_morgan, toolkit_fingerprint
-from molkin.sources.tables import local_rows
 from tests.helpers import bit_text
 from tests.odd_tables import VALID_SMILES, molfile
 

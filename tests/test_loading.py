@@ -6,9 +6,8 @@ import pytest
 
 from molkin.plans.dictionary import DICTIONARY, clean_molecule_dictionary
 from molkin.plans.extraction import PROPERTIES, extract_and_upsert, extract_quarantine, parse_raw
-from molkin.plans.ingest import append_ragged_records, endpoint_table, ingest_molecules, load_endpoint
+from molkin.plans.ingest import append_ragged_records, ingest_molecules
 from molkin.schemas import INPUT_TABLES
-from molkin.sources.pages import read_page_files
 from tests.expectations import check_result
 from tests.helpers import assert_same_rows, at, reports, response, stopped_at, write_tables
 
@@ -36,24 +35,24 @@ def test_later_loads_add_new_pages_widen_the_table_and_replace_revised_pages(spa
 
     assert load(response(1, 0, page("a", "b")), response(2, 10, None, status=502)) == (["a", "b"], [10])
     assert load() == (["a", "b"], [10])
-    with stopped_at("ingested_molecule"):
+    with stopped_at("molecule"):
         load(response(3, 10, page("c", novel=1)), response(4, 0, None, status=502))
     assert load() == (["a", "b", "c"], [])
     assert load(response(5, 0, page("d"))) == (["c", "d"], [])
     assert load(response(6, 10, [])) == (["d"], [])
     assert load() == (["d"], [])
-    assert "novel" in endpoint_table(warehouse, "molecule").read().columns
+    assert "novel" in warehouse.table("molecule").read().columns
     assert [report["n_records"] for report in reports(warehouse, "load_molecule")] == [2, 0, 1, 1, 0, 0]
 
 
 def test_pages_can_be_loaded_from_saved_bodies(spark, tmp_path, warehouse):
-    folder = tmp_path / "landed" / "molecule"
+    folder = tmp_path / "api_pages" / "molecule"
     folder.mkdir(parents=True)
     (folder / "0-10.json").write_text(json.dumps({"molecules": page("a")}))
     (folder / "10-10.json").write_text("<html>")
     (folder / "notes.txt").write_text("not a page")
-    table = load_endpoint(read_page_files(spark, str(folder.parent)), warehouse, "molecule")
-    assert table.drop("fetch_id").collect() == [(0, 1, "a")]
+    ingest_molecules(spark, str(tmp_path), warehouse.root)
+    assert warehouse.table("molecule").read().drop("fetch_id").collect() == [(0, 1, "a")]
     assert reports(warehouse, "load_molecule")[0]["n_failed_pages"] == 1
 
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from molkin.frames import local_rows
 from molkin.operators.constraints import ConstraintViolation, enforce, foreign_key_violations, key_violations
 from molkin.operators.graph import greedy_centres, label_clusters
 from molkin.operators.latest import upsert
@@ -15,7 +16,7 @@ from molkin.operators.skew import is_small, salted_join
 from molkin.plans.diversity import max_min_picks, mean_similarity_between
 from molkin.plans.fingerprinting import read_library
 from molkin.schemas import TIE_FLAG
-from molkin.sources.tables import local_rows, read_table
+from molkin.sources.tables import read_table
 from tests import brute_force
 from tests.expectations import check_result
 from tests.helpers import assert_same_rows

@@ -5,8 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from molkin.frames import local_rows
 from molkin.session import shared_folder
-from molkin.sources.tables import local_rows
 from tests.helpers import stopped_at
 
 
