@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 from molkin import limits
 from molkin.functions.bits import N_BITS, common_bits, words_to_positions
 from molkin.functions.evaluation import once
-from molkin.kernels.signatures import minhash_bands, rare_bit_pairs
+from molkin.kernels.signatures import minhash_bands, rare_bit_keys
 from molkin.operators.skew import broadcast_if_few, every_slice, join_ends, own_slice, slices_for, spread
 from molkin.operators.staging import stage, stage_measured
 
 Signatures = Callable[[Column], Column]
 
 _DIGEST_WORDS = 4
+_LONGEST_BAND = 7
+_MOST_BITS_TO_COMBINE = 192
+_RARITY_SAMPLE = 200_000
 _SAMPLED_ROWS_PER_SLICE = 50
+
+# Typical of drug-like molecules: the similarity of two unrelated ones, and the share that has a common two-bit key.
 _UNRELATED_SIMILARITY = 0.15
-_LONGEST_BAND = 7
+_SHARE_IN_A_BUCKET = 0.004
 
 
 class Banding(NamedTuple):
@@ -53,19 +58,27 @@ class Banding(NamedTuple):
         return bands(words)
 
 
-def exact_signatures(patterns: DataFrame, threshold: float, n_bits: int = N_BITS) -> Signatures:
-    """Signatures that miss no pair. They are built from the bits that are rarest among ``patterns``."""
+def exact_signatures(patterns: DataFrame, n_patterns: int, threshold: float, n_bits: int = N_BITS) -> Signatures:
+    """Signatures that miss no pair, built from the bits that are rarest among ``patterns``.
+
+    Keys of three bits are three times as many as keys of two, but bring together a quarter as many
+    unrelated patterns, which pays for a large library.
+    """
     if threshold <= 0:
         raise ValueError("The threshold must be above 0")
     counts = np.zeros(n_bits, np.int64)
-    set_bits = patterns.select(F.explode(words_to_positions(F.col("words"))).alias("bit"))
+    # Any order of the bits gives the same pairs, so a sample is enough to find a good one.
+    sample = patterns.sample(min(1.0, _RARITY_SAMPLE / max(n_patterns, 1)), seed=0)
+    set_bits = sample.select(F.explode(words_to_positions(F.col("words"))).alias("bit"))
     for bit, count in set_bits.groupBy("bit").count().collect():
         counts[bit] = count
     rarity = np.argsort(np.argsort(counts, kind="stable"))
+    is_large = n_patterns * _SHARE_IN_A_BUCKET > limits.BUCKET_ROWS.of(patterns.sparkSession)
+    key_bits = 3 if is_large else 2
 
     @F.arrow_udf("array<bigint>")
     def signatures(packed: pa.Array) -> pa.Array:
-        return rare_bit_pairs(packed, rarity, threshold)
+        return rare_bit_keys(packed, rarity, threshold, key_bits, _MOST_BITS_TO_COMBINE)
 
     return signatures
 
@@ -81,7 +94,7 @@ def similar_patterns(
     # Two sets of patterns may use the same numbers, so the sources' become negative.
     patterns = sources if targets is None else sources.withColumn("pattern", -1 - F.col("pattern")).unionByName(targets)
     entries = in_buckets(patterns.where("n_set > 0").withColumns(_digest(n_bits)), signatures(F.col("words")))
-    left, right = (entries, entries) if targets is None else map(entries.where, ("pattern < 0", "pattern >= 0"))
+    left, right = _tiles_within(entries) if targets is None else _tiles_between(entries)
     candidates = stage(_candidates(left, right, threshold))
     return (
         join_ends(candidates, patterns, key="pattern")
@@ -119,18 +132,35 @@ def _digest(n_bits: int) -> dict[str, Column]:
     }
 
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def _tiles_within(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a self-join in which every two slices of a bucket meet once, as ``_row <= _column``."""
+    own = own_slice("pattern", F.col("_n_slices"))
+    return (
+        entries.withColumn("_row", own).withColumn("_column", F.expr("explode(sequence(_row, _n_slices - 1))")),
+        entries.withColumn("_column", own).withColumn("_row", F.expr("explode(sequence(0, _column))")),
+    )
+
+
+def _tiles_between(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join in which every slice of a bucket's sources meets every slice of its targets."""
     own, every = own_slice("pattern", F.col("_n_slices")), every_slice(F.col("_n_slices"))
+    return (
+        entries.where("pattern < 0").withColumn("_row", own).withColumn("_column", every),
+        entries.where("pattern >= 0").withColumn("_column", own).withColumn("_row", every),
+    )
+
+
+def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     # Spark sorts a single number much faster than three. Two tiles of one hash only add candidates.
-    tile = F.xxhash64("_bucket", "_row", "_column")
-    left = left.withColumn("_row", own).withColumn("_column", every).withColumn("tile", tile).alias("a")
-    right = right.withColumn("_column", own).withColumn("_row", every).withColumn("tile", tile).alias("b")
+    a, b = (side.withColumn("tile", F.xxhash64("_bucket", "_row", "_column")) for side in (left, right))
     differing = F.expr(" + ".join(f"bit_count(a.d{part} ^ b.d{part})" for part in range(_DIGEST_WORDS)))
     may_differ = F.expr("a.n_set + b.n_set") * ((1 - threshold) / (1 + threshold)) + 1e-9
     return (
-        left.hint("merge")
-        .join(right, "tile")
-        .where((differing <= may_differ) & F.expr("a.pattern < b.pattern"))
-        .selectExpr("a.pattern as source_pattern", "b.pattern as target_pattern")
+        a.alias("a")
+        .join(b.alias("b").hint("merge"), "tile")
+        .where((differing <= may_differ) & F.expr("a.pattern < b.pattern or a._row < a._column"))
+        .select(F.least("a.pattern", "b.pattern"), F.greatest("a.pattern", "b.pattern"))
+        .toDF("source_pattern", "target_pattern")
+        .where("source_pattern != target_pattern")
         .distinct()
     )

@@ -31,7 +31,8 @@ def sphere_exclusion(library: DataFrame, threshold: float) -> DataFrame:
     """
     library = stage(library)
     patterns = distinct_patterns(library)
-    close = similar_patterns(patterns.rows, None, threshold, exact_signatures(patterns.rows, threshold))
+    signatures = exact_signatures(patterns.rows, patterns.n_patterns, threshold)
+    close = similar_patterns(patterns.rows, None, threshold, signatures)
     links = stage(
         close.selectExpr(
             """stack(2, source_first_id, target_first_id, target_n_copies,

@@ -15,7 +15,7 @@ from molkin.kernels.bits import pack_texts, position_lists
 from molkin.kernels.graph import merge_edges
 from molkin.kernels.hashing import token_neighbourhoods
 from molkin.kernels.lists import drop_hopeless_lines
-from molkin.kernels.signatures import minhash_bands, rare_bit_pairs
+from molkin.kernels.signatures import minhash_bands, rare_bit_keys
 from tests.brute_force import clusters
 from tests.helpers import bit_text, tuples
 
@@ -99,13 +99,15 @@ def test_best_pairs_across_many_slabs_and_beyond_255_common_bits():
     assert scored(pairs.best_pairs(sources, targets, 11, False)) == plain_best(sources, targets, 11)
 
 
+@pytest.mark.parametrize("key_bits", [2, 3])
 @thorough
 @given(st.integers(1, WIDTH), st.sampled_from([0.3, 0.5, 0.7, 0.9, 1]), st.randoms(use_true_random=True))
-def test_similar_fingerprints_always_share_a_rare_bit_key(size, threshold, rng):
+def test_similar_fingerprints_always_share_a_rare_bit_key(key_bits, size, threshold, rng):
     core = set(rng.sample(range(WIDTH), size))
     sets = [(core ^ set(rng.sample(range(WIDTH), rng.randint(0, size // 3 + 1)))) or {0} for _ in range(15)]
     sets += [set(rng.sample(sorted(core), max(1, round(size * threshold)))) for _ in range(5)] + [core]
-    keys = rare_bit_pairs(words(sets), np.array(rng.sample(range(WIDTH), WIDTH)), threshold).to_pylist()
+    rarity, most_bits = np.array(rng.sample(range(WIDTH), WIDTH)), rng.choice([WIDTH, size, size - 1])
+    keys = rare_bit_keys(words(sets), rarity, threshold, key_bits, most_bits).to_pylist()
     for (a, keys_a), (b, keys_b) in combinations(zip(sets, keys), 2):
         assert len(a & b) / len(a | b) < threshold or set(keys_a) & set(keys_b)
 

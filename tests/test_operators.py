@@ -10,8 +10,10 @@ from molkin.frames import local_rows
 from molkin.operators.constraints import ConstraintViolation, enforce, foreign_key_violations, key_violations
 from molkin.operators.graph import greedy_centres, label_clusters
 from molkin.operators.latest import upsert
+from molkin.operators.patterns import distinct_patterns, molecule_pairs
 from molkin.operators.ranking import best_first, rank_long_lists, running_totals, top_k, with_dense_key
 from molkin.operators.scoring import nearest_targets
+from molkin.operators.similarity_join import exact_signatures, similar_patterns
 from molkin.operators.skew import is_small, salted_join
 from molkin.plans.diversity import max_min_picks, mean_similarity_between
 from molkin.plans.fingerprinting import read_library
@@ -128,3 +130,11 @@ def test_diversity_estimates_hold_when_groups_span_many_blocks(spark, sample_dir
     species = read_table(spark, sample_dir, "compound_properties").withColumnRenamed("molecular_species", "group")
     means = mean_similarity_between(read_library(spark, sample_dir).join(species, "molecule_id"), block_size=128)
     check_result("approx_library_diversity", means.toArrow(), sample_dir)
+
+
+def test_three_bit_keys_find_the_same_pairs(spark, odd_dir):
+    library = read_library(spark, odd_dir)
+    patterns = distinct_patterns(library)
+    as_if_huge = exact_signatures(patterns.rows, 10**9, 0.7)
+    pairs = molecule_pairs(similar_patterns(patterns.rows, None, 0.7, as_if_huge), library, patterns)
+    check_result("library_similar_pairs", pairs.toArrow(), odd_dir)
