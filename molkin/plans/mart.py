@@ -134,7 +134,7 @@ def lipophilicity_differences(similarities: DataFrame, properties: DataFrame) ->
 def offer_view(rows: DataFrame, name: str) -> DataFrame:
     """Let SQL users of the session query ``rows`` by name."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def offer_views(similarities: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:

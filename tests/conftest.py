@@ -3,36 +3,24 @@ from pathlib import Path
 
 import pytest
 
-from molkin import limits
 from molkin.schemas import INPUT_TABLES
 from molkin.session import build_session
 from molkin.sources.warehouse import Warehouse
-from tests.helpers import write_tables
+from tests.helpers import TIGHT_SETTINGS, write_tables
 from tests.odd_tables import odd_tables
 
-# So low that a few hundred rows take the paths meant for billions: salting, range sorts, tiles and merges.
-TIGHT_SETTINGS = {
-    limits.SMALL_INPUT_BYTES.setting: "0",
-    limits.KEY_ROWS.setting: "12",
-    limits.FILE_ROWS.setting: "40",
-    limits.TILE_FINGERPRINTS.setting: "9",
-    limits.BUCKET_ROWS.setting: "7",
-    limits.TABLE_ADDITIONS.setting: "1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "23",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC, to catch results that depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,32 +1,40 @@
 """Every job against its expectation: on sample, odd and empty tables, and on the paths meant for huge inputs."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from molkin.registry import all_jobs
 from tests.expectations import check_result
-
-every_job = pytest.mark.parametrize("name", all_jobs())
-
-
-def run_and_check(spark, name, data_dir):
-    check_result(name, all_jobs()[name](spark, data_dir).toArrow(), data_dir)
-
-
-@every_job
-def test_sample_tables(spark, sample_dir, name):
-    run_and_check(spark, name, sample_dir)
-
-
-@every_job
-def test_odd_tables(spark, odd_dir, name):
-    run_and_check(spark, name, odd_dir)
-
-
-@every_job
-def test_odd_tables_as_if_they_were_huge(spark, odd_dir, tight_limits, name):
-    run_and_check(spark, name, odd_dir)
-
-
-@every_job
-def test_empty_tables(spark, empty_dir, name):
-    run_and_check(spark, name, empty_dir)
+from tests.helpers import TIGHT_SETTINGS
+
+# Per case: the fixture that gives its tables, and its session settings.
+CASES = {
+    "sample": ("sample_dir", {}),
+    "odd": ("odd_dir", {}),
+    "as_if_huge": ("odd_dir", TIGHT_SETTINGS),
+    "empty": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=CASES)
+def runs(request, spark):
+    """A case's tables and its selected jobs' results. Small jobs mostly wait for planning, so several run at once."""
+    fixture, settings = CASES[request.param]
+    data_dir, session, jobs = request.getfixturevalue(fixture), spark.newSession(), all_jobs()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+
+    def run(name):
+        return jobs[name](session, data_dir).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield data_dir, {p["name"]: pool.submit(run, p["name"]) for p in selected if p["runs"] == request.param}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_result(runs, name):
+    data_dir, results = runs
+    check_result(name, results[name].result(), data_dir)
