@@ -45,7 +45,15 @@ def pack_texts(texts: pa.Array, n_bits: int) -> pa.Array:
     fitting = texts.filter(fits).cast(pa.binary(n_bits))
     characters = np.frombuffer(fitting.buffers()[1] or b"", np.uint8, len(fitting) * n_bits)
     digits = characters.reshape(-1, n_bits) ^ ord("0")
-    return pack_bits(digits, digits.max(axis=1) <= 1).take(pa.array(np.cumsum(fits) - 1, mask=~fits))
+    return _with_gaps(pack_bits(digits, digits.max(axis=1) <= 1), fits)
+
+
+def unpack_texts(words: pa.Array) -> pa.Array:
+    if words.null_count == len(words):
+        return pa.nulls(len(words), pa.string())
+    characters = np.unpackbits(word_matrix(words.drop_null()).view(np.uint8), axis=1, bitorder="little") | ord("0")
+    texts = pa.Array.from_buffers(pa.binary(characters.shape[1]), len(characters), [None, pa.py_buffer(characters)])
+    return _with_gaps(texts.cast(pa.string()), np.array(words.is_valid()))
 
 
 def position_lists(words: pa.Array) -> pa.Array:
@@ -66,3 +74,8 @@ def squared_distances(words: pa.Array, which: pa.Array, points: np.ndarray) -> p
     own, (rows, positions) = which.to_numpy(), set_positions(word_matrix(words))
     from_set_bits = np.bincount(rows, 1 - 2 * points[own[rows], positions], len(own))
     return pa.array(np.maximum(np.square(points).sum(axis=1)[own] + from_set_bits, 0))
+
+
+def _with_gaps(values: pa.Array, is_present: np.ndarray) -> pa.Array:
+    """``values`` laid out over the places that are present, with null in the others."""
+    return values.take(pa.array(np.cumsum(is_present) - 1, mask=~is_present))

@@ -16,12 +16,13 @@ from molkin import limits
 from molkin.frames import local_rows
 from molkin.kernels.graph import covered_in_order, merge_edges
 from molkin.operators.ranking import least_with_highest
-from molkin.operators.skew import every_slice, own_slice, salted_join, slices_for
+from molkin.operators.skew import every_slice, join_ends, own_slice, salted_join, slices_for
 from molkin.operators.staging import stage, stage_measured
 from molkin.sources.files import Written
 
 _STEPS_PER_STAGE = 5
 _PEELS_PER_SPLIT = 3
+_POOL = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -117,15 +118,17 @@ def _edge_joiner(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFr
         return
 
     degrees = staged.rows.groupBy("node").agg(slices_for(F.count("*"), slice_edges).alias("_n_slices"))
-    hubs, n_slices = F.broadcast(stage(degrees.where("_n_slices > 1"))), F.coalesce("_n_slices", F.lit(1))
-    keys = ["node", "_slice"]
+    hubs, n_slices = stage_measured(degrees.where("_n_slices > 1")), F.coalesce("_n_slices", F.lit(1))
+    keys = ["node", "_slice"] if hubs.n_rows else ["node"]
 
     def sliced(rows: DataFrame, which: Column) -> DataFrame:
-        return rows.join(hubs, "node", "left").withColumn("_slice", which).drop("_n_slices")
+        if not hubs.n_rows:
+            return rows
+        return rows.join(F.broadcast(hubs.rows), "node", "left").withColumn("_slice", which).drop("_n_slices")
 
     cached = sliced(staged.rows, own_slice("target", n_slices)).repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        yield lambda nodes, how: sliced(nodes, every_slice(n_slices)).join(cached, keys, how)
+        yield lambda nodes, how: sliced(nodes, every_slice(n_slices)).join(cached.hint("merge"), keys, how)
     finally:
         cached.unpersist()
 
@@ -165,40 +168,37 @@ def _step_outward(nodes_with_edges: DataFrame, depth: int) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``node, value`` after so many iterations over distinct edges from ``node`` to ``target`` with a ``weight``.
+    """``molecule_id, value`` after so many iterations over distinct edges ``source_id, target_id, weight``.
 
     What nodes without edges hold goes evenly to all. A virtual node, the pool, stands for it: the
     pool has an edge to every node, and every edge into such a dead end also leads to the pool. An
     iteration is thus one join and one sum, with no total to be gathered in between.
     """
-    # Real ids get a prefix, which leaves the empty id to the pool.
-    pool = F.lit("")
-    edges = stage(edges.selectExpr("concat(':', node) as node", "concat(':', target) as target", "weight"))
-    ends = edges.select("node", "weight").unionByName(edges.selectExpr("target as node"), allowMissingColumns=True)
+    edges = stage(edges)
+    ends = edges.selectExpr("stack(2, source_id, weight, target_id, null) as (molecule_id, weight)")
+    totals = ends.groupBy("molecule_id").agg(F.sum("weight").alias("out_weight"))
     nodes = stage_measured(
-        ends.groupBy("node").agg(F.sum("weight").alias("out_weight")), n_with_edges=F.count("out_weight")
+        totals.withColumn("node", F.monotonically_increasing_id()), n_dead_ends=F.expr("count_if(out_weight is null)")
     )
     even_share = 1 / max(nodes.n_rows, 1)
 
-    along_edges = salted_join(edges, nodes.rows, "node").select(
-        "node", "target", (F.col("weight") / F.col("out_weight") * damping).alias("factor"), F.lit(0.0).alias("base")
-    )
-    from_pool = nodes.rows.select(pool, "node", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
-    flows = along_edges.union(from_pool)
-    dead_ends = nodes.rows.where("out_weight is null").selectExpr("node as target")
-    into_pool = (
-        salted_join(flows, dead_ends, "target", "left_semi", sample_from=edges)
-        .groupBy("node", pool.alias("target"))
-        .agg(F.sum("factor").alias("factor"), F.sum("base").alias("base"))
-    )
-
-    in_pool = (nodes.n_rows - nodes.measures["n_with_edges"]) * even_share
+    pool = [(_POOL, nodes.measures["n_dead_ends"] * even_share)]
     values = nodes.rows.select("node", F.lit(even_share).alias("value"))
-    values = values.union(local_rows(edges.sparkSession, [("", in_pool)], "node string, value double"))
-    with _edge_joiner(flows.unionByName(into_pool)) as join_edges:
+    values = values.union(local_rows(edges.sparkSession, pool, "node bigint, value double"))
+    with _edge_joiner(_flows(join_ends(edges, nodes.rows), values, damping)) as join_edges:
         for iterations_left in reversed(range(iterations)):
             received = join_edges(values, "inner").selectExpr("target as node", "base + factor * value as value")
             values = received.groupBy("node").agg(F.sum("value").alias("value"))
             if iterations_left % _STEPS_PER_STAGE == 0:
                 values = stage(values)
-    return values.where(F.col("node") != pool).selectExpr("substring(node, 2) as node", "value")
+    return nodes.rows.join(values, "node").select("molecule_id", "value")
+
+
+def _flows(edges: DataFrame, even_shares: DataFrame, damping: float) -> DataFrame:
+    """The edges along which, in each iteration, ``target`` gets ``base`` plus ``factor`` times what ``node`` has."""
+    receivers = F.array_compact(F.array("target_node", F.when(F.col("target_out_weight").isNull(), _POOL)))
+    along_edges = edges.select(
+        "source_node", F.explode(receivers), F.expr("weight / source_out_weight") * damping, F.lit(0.0)
+    )
+    from_pool = even_shares.select(F.lit(_POOL), "node", F.col("value") * damping, F.col("value") * (1 - damping))
+    return along_edges.union(from_pool).toDF("node", "target", "factor", "base")

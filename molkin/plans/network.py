@@ -130,4 +130,4 @@ def neighbourhood_hops(spark: SparkSession, data_dir: str, threshold: float = 0.
 def similarity_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Rank molecules by PageRank in the network of similarity lists, to expose hubs."""
     links = weighted_links(read_table(spark, data_dir, "molecule_similarities"))
-    return page_rank(links.toDF("node", "target", "weight"), iterations).toDF("molecule_id", "centrality")
+    return page_rank(links, iterations).toDF("molecule_id", "centrality")
