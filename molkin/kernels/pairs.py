@@ -72,7 +72,7 @@ def pairs_containing(sources: pa.Table, targets: pa.Table, at_least: float) -> I
 def best_pairs(sources: pa.Table, targets: pa.Table, k: int, one_per_group: bool) -> Iterator[pa.Table]:
     """Each source's ``k`` best targets, ties by least id, that reach the source's ``floor`` if it has one."""
     targets = targets.sort_by("target_id")
-    floors = sources["floor"].to_numpy().copy() if "floor" in sources.column_names else np.zeros(len(sources))
+    floors = _column_or(sources, "floor", 0)
     source_groups, target_groups = _group_numbers(sources, targets) if one_per_group else (None, None)
     kept: dict[int, np.ndarray] = {}
     for slab in _slabs(sources, targets):
@@ -91,7 +91,8 @@ def best_pairs(sources: pa.Table, targets: pa.Table, k: int, one_per_group: bool
             pairs = pairs[:, np.sort(np.unique(source_and_group, return_index=True)[1])]
         places = places_in_runs(pairs[0])
         kept[slab.rows.start], last = pairs[:, places < k], pairs[:, places == k - 1]
-        floors[last[0]] = _exact_scores(last)
+        # Later targets have greater ids, so they must beat a full list's last score.
+        floors[last[0]] = np.nextafter(_exact_scores(last), np.inf)
     yield _pair_table(sources, targets, np.hstack(list(kept.values())))
 
 
@@ -107,24 +108,42 @@ def score_histogram(sources: pa.Table, targets: pa.Table, n_buckets: int) -> Ite
     yield pa.table({"source_id": ids, "bucket": bucket.astype(np.int32), "n_targets": counts[row, bucket]})
 
 
-def target_summaries(sources: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
-    """Per target: its best score, the least source reaching it, and the sum and number of its scores."""
+def target_summaries(sources: pa.Table, targets: pa.Table, at_least: float) -> Iterator[pa.Table]:
+    """Per target, of its scores from ``at_least`` on: the best, the least source reaching it, their sum and number.
+
+    A source with a ``weight`` counts so many times.
+    """
     sources = sources.sort_by("source_id")
+    weights = _column_or(sources, "weight", 1)
     best, best_source = np.full(len(targets), _NO_SCORE), np.zeros(len(targets), np.int64)
-    total, count = np.zeros(len(targets)), np.zeros(len(targets), np.int64)
+    total, count = np.zeros(len(targets)), np.zeros(len(targets))
     for slab in _slabs(sources, targets):
         scores = slab.scores(np.float64)
-        highest = scores.max(axis=0)
-        is_better = highest > best[slab.columns]
-        np.copyto(best_source[slab.columns], scores.argmax(axis=0) + slab.rows.start, where=is_better)
-        np.copyto(best[slab.columns], highest, where=is_better)
-        total[slab.columns] += np.maximum(scores, 0).sum(axis=0)
-        count[slab.columns] += (scores >= 0).sum(axis=0)
+        highest, is_counted = scores.max(axis=0), scores >= at_least
+        improved = np.flatnonzero(highest > best[slab.columns])
+        best[slab.columns][improved] = highest[improved]
+        best_source[slab.columns][improved] = scores[:, improved].argmax(axis=0) + slab.rows.start
+        total[slab.columns] += weights[slab.rows] @ (scores * is_counted)
+        count[slab.columns] += weights[slab.rows] @ is_counted
     ids = sources["source_id"].take(best_source)
-    summary = {"best_source_id": ids, "best_score": best, "score_sum": total, "n_scores": count}
+    summary = {"best_source_id": ids, "best_score": best, "score_sum": total, "n_scores": count.astype(np.int64)}
     yield pa.table({**_labels(targets), **summary}).filter(count > 0)
 
 
+def mutually_distant(fingerprints: pa.Table, threshold: float) -> pa.Table:
+    """The rows that remain when, in order, each remaining one strikes those scoring ``threshold`` with it."""
+    words, remains = word_matrix(fingerprints["words"]), np.ones(len(fingerprints), bool)
+    for row in range(len(words)):
+        if remains[row]:
+            remains[row + 1 :] &= scores_to_one(words[row], words[row + 1 :]) < threshold
+    return fingerprints.filter(remains)
+
+
+def scores_to_one(source: np.ndarray, target_words: np.ndarray) -> np.ndarray:
+    """Each target's score to a single non-empty fingerprint, for which transposing them would not pay."""
+    return bit_counts(target_words & source) / bit_counts(target_words | source)
+
+
 def highest_scores(source_words: np.ndarray, target_words: np.ndarray) -> np.ndarray:
     """Each target's highest score to any source."""
     highest = np.full(len(target_words), _NO_SCORE)
@@ -152,6 +171,10 @@ def _slabs_of_words(source_words: np.ndarray, target_words: np.ndarray) -> Itera
             yield _Slab(rows, columns, common, source_bits[rows], target_bits[columns])
 
 
+def _column_or(table: pa.Table, name: str, default: float) -> np.ndarray:
+    return table[name].to_numpy().astype(float) if name in table.column_names else np.full(len(table), float(default))
+
+
 def _group_numbers(sources: pa.Table, targets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     known = pc.unique(targets["target_group"])
     of_sources = pc.index_in(sources["source_group"], known).fill_null(-1)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -20,12 +20,14 @@ from pyspark.sql.types import StructField, StructType
 from molkin import limits
 from molkin.frames import local_rows
 from molkin.kernels import pairs
-from molkin.operators.ranking import TOP_TEN, top_k
+from molkin.operators.ranking import TOP_TEN, least_with_highest, top_k
 from molkin.operators.skew import every_slice, own_slice
 from molkin.operators.staging import stage_measured
 from molkin.schemas import TIE_FLAG
 
 _PAIR_COLUMNS = "n_common int, n_source int, n_target int, score double"
+_FEWEST_SOURCES_PER_TILE = 256
+_MAX_TASKS = 200_000
 
 
 class Reduction(NamedTuple):
@@ -79,10 +81,18 @@ def partial_histograms(n_buckets: int) -> Reduction:
     return Reduction(partial(pairs.score_histogram, n_buckets=n_buckets), columns, of_sources=False, of_targets=False)
 
 
-def partial_target_summaries() -> Reduction:
+def partial_target_summaries(at_least: float = 0.0) -> Reduction:
     """Each target's best and summed scores over a block of sources, to be merged."""
     columns = "best_source_id string, best_score double, score_sum double, n_scores bigint"
-    return Reduction(pairs.target_summaries, columns, of_sources=False)
+    return Reduction(partial(pairs.target_summaries, at_least=at_least), columns, of_sources=False)
+
+
+def tile_counts(spark: SparkSession, n_sources: int, n_targets: int) -> tuple[int, int]:
+    """Into how many slices to cut both sides, so that a tile fits a task and every core gets one."""
+    tile = limits.TILE_FINGERPRINTS.of(spark)
+    source_slices, target_slices = (max(1, math.ceil(n_rows / tile)) for n_rows in (n_sources, n_targets))
+    to_use_all_cores = math.ceil(spark.sparkContext.defaultParallelism / target_slices)
+    return max(source_slices, min(to_use_all_cores, n_sources // _FEWEST_SOURCES_PER_TILE)), target_slices
 
 
 def compare(sources: DataFrame, targets: DataFrame, reduction: Reduction) -> DataFrame:
@@ -98,7 +108,7 @@ def compare(sources: DataFrame, targets: DataFrame, reduction: Reduction) -> Dat
         return local_rows(spark, [], reduction.schema(sources, targets))
     if len(block) > tile:
         left, right = stage_measured(sources), stage_measured(targets)
-        n_left, n_right = (max(1, math.ceil(side.n_rows / tile)) for side in (left, right))
+        n_left, n_right = tile_counts(spark, left.n_rows, right.n_rows)
         grid = Grid(F.lit(0), F.lit(n_left), F.lit(n_right), n_left * n_right)
         return compare_in_tiles(left.rows, right.rows, reduction, grid)
 
@@ -116,11 +126,12 @@ def compare_in_tiles(sources: DataFrame, targets: DataFrame, reduction: Reductio
     """Apply ``reduction`` within each tile of ``grid``. Columns that begin with ``_`` serve only the grid."""
     source_columns = [name for name in sources.columns if not name.startswith("_")]
     target_columns = [name for name in targets.columns if not name.startswith("_")]
+    n_tasks = min(grid.n_tasks, _MAX_TASKS)
 
     def placed(side: DataFrame, columns: list[str], row: Column, column: Column, is_source: bool) -> DataFrame:
         tile = F.col("_row").cast("bigint") * grid.target_slices + F.col("_column")
         # Consecutive tiles go to consecutive tasks; a hash would give some tasks three and others none.
-        task = F.pmod(F.pmod(grid.cell, grid.n_tasks) + tile, grid.n_tasks).cast("int")
+        task = F.pmod(F.pmod(grid.cell, n_tasks) + tile, n_tasks).cast("int")
         place = {"_task": task, "_cell": grid.cell, "_tile": tile, "_is_source": F.lit(is_source)}
         return side.withColumn("_row", row).withColumn("_column", column).withColumns(place).select(*columns, *place)
 
@@ -140,7 +151,7 @@ def compare_in_tiles(sources: DataFrame, targets: DataFrame, reduction: Reductio
             for result in kernel(left, right):
                 yield from result.cast(arrow_schema).to_batches()
 
-    tiles = both.repartitionById(grid.n_tasks, "_task").groupBy("_task", "_cell", "_tile")
+    tiles = both.repartitionById(n_tasks, "_task").groupBy("_task", "_cell", "_tile")
     return tiles.applyInArrow(compare_tile, schema)
 
 
@@ -156,3 +167,20 @@ def nearest_targets(sources: DataFrame, targets: DataFrame, k: int = TOP_TEN, ex
     if exclude_self:
         scores = scores.where("source_id != target_id")
     return top_k(scores, keys, k).select(*keys, "target_id", "score", "rank", TIE_FLAG)
+
+
+def summarise_targets(sources: DataFrame, targets: DataFrame, at_least: float = 0.0) -> DataFrame:
+    """Per ``target_id``, of its scores from ``at_least`` on: ``best_source_id, best_score, mean_score, n_scores``.
+
+    Sources may bring a ``weight``, the number of times that each counts.
+    """
+    return (
+        compare(sources, targets, partial_target_summaries(at_least))
+        .groupBy("target_id")
+        .agg(
+            least_with_highest("best_source_id", "best_score").alias("best_source_id"),
+            F.max("best_score").alias("best_score"),
+            (F.sum("score_sum") / F.sum("n_scores")).alias("mean_score"),
+            F.sum("n_scores").alias("n_scores"),
+        )
+    )

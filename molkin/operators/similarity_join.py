@@ -1,133 +1,95 @@
 """Find the pairs of patterns whose similarity reaches a threshold, without comparing all of them.
 
-Each pattern gets a few dozen signatures, and only patterns that share one meet, in an equi-join of
-narrow rows. The join condition discards nearly all of them by a 256-bit digest; the rest are scored.
+Only patterns that share a signature meet, in an equi-join of narrow rows. The join condition
+discards nearly all of them by a 256-bit digest, and the rest are scored.
 """
 
-import math
-from collections.abc import Callable
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molkin import limits
-from molkin.functions.bits import N_BITS, common_bits, words_to_positions
+from molkin.functions.bits import N_BITS, common_bits
 from molkin.functions.evaluation import once
-from molkin.kernels.signatures import minhash_bands, rare_bit_keys
-from molkin.operators.skew import broadcast_if_few, every_slice, join_ends, own_slice, slices_for, spread
-from molkin.operators.staging import stage, stage_measured
-
-Signatures = Callable[[Column], Column]
+from molkin.operators.patterns import Patterns
+from molkin.operators.ranking import least_with_highest
+from molkin.operators.scoring import compare, scoring_at_least, summarise_targets
+from molkin.operators.signatures import Signatures, fill_buckets
+from molkin.operators.skew import every_slice, join_ends, own_slice, spread
+from molkin.operators.staging import stage
 
 _DIGEST_WORDS = 4
-_LONGEST_BAND = 7
-_MOST_BITS_TO_COMBINE = 192
-_RARITY_SAMPLE = 200_000
-_SAMPLED_ROWS_PER_SLICE = 50
-
-# Typical of drug-like molecules: the similarity of two unrelated ones, and the share that has a common two-bit key.
-_UNRELATED_SIMILARITY = 0.15
-_SHARE_IN_A_BUCKET = 0.004
-
-
-class Banding(NamedTuple):
-    """MinHash bands. Called on a fingerprint, it gives one signature per band."""
-
-    n_bands: int
-    band_length: int
-
-    @classmethod
-    def tuned(cls, n_patterns: int, bucket_size: int, similarity: float, recall: float) -> "Banding":
-        """Bands so long that about ``bucket_size`` unrelated patterns share one, and so many that a pair
-        of the given similarity shares at least one with probability ``recall``."""
-        wanted = math.ceil(math.log(max(n_patterns / bucket_size, 1), 1 / _UNRELATED_SIMILARITY))
-        length = min(max(wanted, 1), _LONGEST_BAND)
-        n_bands = 1 if similarity >= 1 else math.ceil(math.log(1 - recall, 1 - similarity**length))
-        return cls(n_bands, length)
-
-    def __call__(self, words: Column) -> Column:
-        n_bands, band_length = self
-
-        @F.arrow_udf("array<bigint>")
-        def bands(packed: pa.Array) -> pa.Array:
-            return minhash_bands(packed, n_bands, band_length)
+_DENSE_SHARE = 1 / 8
 
-        return bands(words)
 
+class SimilarityJoin:
+    """The close pairs between two sets of patterns or, without ``targets``, within one.
 
-def exact_signatures(patterns: DataFrame, n_patterns: int, threshold: float, n_bits: int = N_BITS) -> Signatures:
-    """Signatures that miss no pair, built from the bits that are rarest among ``patterns``.
-
-    Keys of three bits are three times as many as keys of two, but bring together a quarter as many
-    unrelated patterns, which pays for a large library.
-    """
-    if threshold <= 0:
-        raise ValueError("The threshold must be above 0")
-    counts = np.zeros(n_bits, np.int64)
-    # Any order of the bits gives the same pairs, so a sample is enough to find a good one.
-    sample = patterns.sample(min(1.0, _RARITY_SAMPLE / max(n_patterns, 1)), seed=0)
-    set_bits = sample.select(F.explode(words_to_positions(F.col("words"))).alias("bit"))
-    for bit, count in set_bits.groupBy("bit").count().collect():
-        counts[bit] = count
-    rarity = np.argsort(np.argsort(counts, kind="stable"))
-    is_large = n_patterns * _SHARE_IN_A_BUCKET > limits.BUCKET_ROWS.of(patterns.sparkSession)
-    key_bits = 3 if is_large else 2
-
-    @F.arrow_udf("array<bigint>")
-    def signatures(packed: pa.Array) -> pa.Array:
-        return rare_bit_keys(packed, rarity, threshold, key_bits, _MOST_BITS_TO_COMBINE)
-
-    return signatures
-
-
-def similar_patterns(
-    sources: DataFrame, targets: DataFrame | None, threshold: float, signatures: Signatures, n_bits: int = N_BITS
-) -> DataFrame:
-    """The pairs that share a signature and score at least ``threshold``.
-
-    Without ``targets``, these are the pairs of different ``sources``, each once. A row has both
-    patterns' columns as ``source_*`` and ``target_*``, ``n_common`` and ``score``.
+    A large series of near-copies shares nearly all its signatures, so its pairs would meet dozens of
+    times each. If that makes the buckets no saving, the join ``is_dense`` and works through tiles instead.
     """
-    # Two sets of patterns may use the same numbers, so the sources' become negative.
-    patterns = sources if targets is None else sources.withColumn("pattern", -1 - F.col("pattern")).unionByName(targets)
-    entries = in_buckets(patterns.where("n_set > 0").withColumns(_digest(n_bits)), signatures(F.col("words")))
-    left, right = _tiles_within(entries) if targets is None else _tiles_between(entries)
-    candidates = stage(_candidates(left, right, threshold))
-    return (
-        join_ends(candidates, patterns, key="pattern")
-        .withColumn("n_common", once(common_bits(F.col("source_words"), F.col("target_words"))))
-        .withColumn("score", F.expr("n_common / (source_n_set + target_n_set - n_common)"))
-        .where(F.col("score") >= threshold)
-        .drop("source_words", "target_words")
-    )
 
+    def __init__(self, sources: Patterns, targets: Patterns | None, threshold: float, signatures: Signatures):
+        self._sources, self._targets = sources.rows, (targets or sources).rows
+        self._threshold, self._is_self_join = threshold, targets is None
+        self._patterns, n_patterns = sources.rows, sources.n_patterns
+        if targets:
+            # The two sets may use the same numbers, so the sources' become negative.
+            self._sources = sources.rows.withColumn("pattern", -1 - F.col("pattern"))
+            self._patterns, n_patterns = self._sources.unionByName(targets.rows), n_patterns + targets.n_patterns
+        self._entries, n_crowded_pairs = fill_buckets(self._patterns.withColumns(_digest()), signatures)
+        self.is_dense = n_crowded_pairs > _DENSE_SHARE * n_patterns**2
+
+    def pairs(self) -> DataFrame:
+        """Each close pair once: both patterns' columns as ``source_*`` and ``target_*``, ``n_common`` and ``score``."""
+        if self.is_dense:
+            sources, targets = _named(self._sources, "source"), _named(spread(self._targets, "pattern"), "target")
+            return compare(sources, targets, scoring_at_least(self._threshold)).where("source_pattern < target_pattern")
+        sides = _tiles_within(self._entries) if self._is_self_join else _tiles_between(self._entries)
+        return (
+            join_ends(stage(_candidates(*sides, self._threshold)), self._patterns, key="pattern")
+            .withColumn("n_common", once(common_bits(F.col("source_words"), F.col("target_words"))))
+            .withColumn("score", F.expr("n_common / (source_n_set + target_n_set - n_common)"))
+            .where(F.col("score") >= self._threshold)
+            .drop("source_words", "target_words")
+        )
+
+    def analogues(self) -> DataFrame:
+        """Per target with a close source: ``first_id``, ``n_analogues`` counting copies, ``nearest_id`` and ``score``.
+
+        It needs two sets of patterns. In a dense join the tasks count the pairs and emit none.
+        """
+        if self.is_dense:
+            return count_analogues_in_tiles(self._sources, self._targets, self._threshold)
+        return (
+            self.pairs()
+            .groupBy(F.col("target_first_id").alias("first_id"))
+            .agg(
+                F.sum("source_n_copies").alias("n_analogues"),
+                least_with_highest("source_first_id", "score").alias("nearest_id"),
+                F.max("score").alias("score"),
+            )
+        )
+
+
+def count_analogues_in_tiles(sources: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+    """The rows of `SimilarityJoin.analogues`, without a row for any pair."""
+    summaries = summarise_targets(
+        sources.selectExpr("first_id as source_id", "n_copies as weight", "words"),
+        spread(targets, "pattern").selectExpr("first_id as target_id", "words"),
+        at_least=threshold,
+    )
+    return summaries.selectExpr(
+        "target_id as first_id", "n_scores as n_analogues", "best_source_id as nearest_id", "best_score as score"
+    )
 
-def in_buckets(patterns: DataFrame, buckets: Column) -> DataFrame:
-    """One row per pattern and element ``_bucket`` of the array ``buckets``.
-
-    ``_n_slices`` says into how many slices a many-to-many join must cut the bucket. It is estimated
-    from a sample, which bears only on how evenly the work is spread.
-    """
-    spark, bucket = patterns.sparkSession, F.explode(buckets).alias("_bucket")
-    bucket_rows = limits.BUCKET_ROWS.of(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / bucket_rows)
-    sizes = patterns.sample(fraction, seed=0).select(bucket).groupBy("_bucket")
-    n_slices = slices_for(F.count("*") / fraction, bucket_rows)
-    crowded = stage_measured(sizes.agg(n_slices.alias("_n_slices")).where("_n_slices > 1"))
 
-    entries = spread(patterns, "pattern").select("*", bucket)
-    if not crowded.n_rows:
-        return entries.withColumn("_n_slices", F.lit(1))
-    return entries.join(broadcast_if_few(crowded), "_bucket", "left").fillna({"_n_slices": 1})
+def _named(patterns: DataFrame, end: str) -> DataFrame:
+    return patterns.withColumnsRenamed({name: f"{end}_{name}" for name in patterns.columns if name != "words"})
 
 
-def _digest(n_bits: int) -> dict[str, Column]:
+def _digest() -> dict[str, Column]:
     """Words folded together by exclusive or, which can only lower the number of bits in which two patterns differ."""
     return {
-        f"d{part}": F.expr(" ^ ".join(["0L", *(f"words[{i}]" for i in range(part, n_bits // 64, _DIGEST_WORDS))]))
+        f"d{part}": F.expr(" ^ ".join(f"words[{word}]" for word in range(part, N_BITS // 64, _DIGEST_WORDS)))
         for part in range(_DIGEST_WORDS)
     }
 

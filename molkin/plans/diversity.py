@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from molkin.frames import local_rows
 from molkin.functions.bits import count_bits
 from molkin.kernels.bits import word_matrix
-from molkin.kernels.pairs import highest_scores
+from molkin.kernels.pairs import highest_scores, scores_to_one
 from molkin.operators.scoring import Grid, compare_in_tiles, partial_target_summaries
 from molkin.operators.skew import own_slice
 from molkin.operators.staging import stage
@@ -45,7 +45,7 @@ def max_min_picks(library: DataFrame, n_picks: int, shortlist: int = 2_048) -> D
         while len(picks) < n_picks and (scores[winner := scores.argmin()], ids[winner]) <= cut_off:
             picks.append((len(picks) + 1, ids[winner], float(scores[winner]) if picks else None))
             picked_words.append(words[winner])
-            scores = np.maximum(scores, highest_scores(words[[winner]], words))
+            scores = np.maximum(scores, scores_to_one(words[winner], words))
             scores[winner] = np.inf
     return local_rows(library.sparkSession, picks, "pick_no int, molecule_id string, nearest_score double")
 

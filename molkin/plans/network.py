@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin.functions.bits import CLOSE_ANALOGUE
-from molkin.operators.graph import greedy_centres, label_clusters, page_rank, shortest_hops
-from molkin.operators.patterns import distinct_patterns, per_molecule
-from molkin.operators.similarity_join import exact_signatures, similar_patterns
+from molkin.operators.graph import label_clusters, page_rank, shortest_hops
 from molkin.operators.skew import join_ends, salted_join
+from molkin.operators.sphere_exclusion import sphere_exclusion
 from molkin.operators.staging import stage
 from molkin.plans.analytics import weighted_links
 from molkin.plans.fingerprinting import read_library
@@ -23,46 +22,6 @@ def chemical_series(similarities: DataFrame, threshold: float) -> DataFrame:
     return series.selectExpr("node as molecule_id", "cluster_id as series_id", "cluster_size as series_size")
 
 
-def sphere_exclusion(library: DataFrame, threshold: float) -> DataFrame:
-    """Butina clusters: by falling number of neighbours, each free molecule takes its free neighbours.
-
-    Copies have the same neighbours and always end up together, so the graph has one node per
-    pattern, named by its least molecule. Empty fingerprints have no neighbours, not even each other.
-    """
-    library = stage(library)
-    patterns = distinct_patterns(library)
-    signatures = exact_signatures(patterns.rows, patterns.n_patterns, threshold)
-    close = similar_patterns(patterns.rows, None, threshold, signatures)
-    links = stage(
-        close.selectExpr(
-            """stack(2, source_first_id, target_first_id, target_n_copies,
-                        target_first_id, source_first_id, source_n_copies) as (source_id, target_id, n_copies)"""
-        )
-    )
-    nodes = stage(
-        patterns.rows.where("n_set > 0")
-        .selectExpr("first_id as molecule_id", "n_copies - 1 as n_neighbours", "n_copies")
-        .union(links.selectExpr("source_id", "n_copies", "0L"))
-        .groupBy("molecule_id")
-        .agg(F.sum("n_neighbours").alias("n_neighbours"), F.sum("n_copies").alias("n_copies"))
-    )
-    edges = (
-        join_ends(links, nodes)
-        .where("struct(-source_n_neighbours n, source_id id) < struct(-target_n_neighbours n, target_id id)")
-        .selectExpr("source_id as a", "target_id as b", "source_n_neighbours as priority")
-    )
-    taken = nodes.join(greedy_centres(edges).toDF("molecule_id", "centre"), "molecule_id", "left")
-    assigned = stage(taken.withColumn("centre_id", F.coalesce("centre", "molecule_id")))
-    sizes = assigned.groupBy("centre_id").agg(F.sum("n_copies").alias("cluster_size"))
-    clusters = salted_join(assigned, sizes, "centre_id").withColumnRenamed("molecule_id", "first_id")
-    return per_molecule(clusters, "first_id", library, patterns).select(
-        "molecule_id",
-        F.zeroifnull("n_neighbours").alias("n_neighbours"),
-        F.coalesce("centre_id", "molecule_id").alias("centre_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-    )
-
-
 def shared_neighbour_links(similarities: DataFrame, least_shared: int) -> DataFrame:
     """The pairs ``a, b`` that list each other and have at least so many listed molecules in common.
 

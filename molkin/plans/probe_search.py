@@ -69,18 +69,8 @@ def fused_ranking(sources: DataFrame, targets: DataFrame, n_targets: int) -> Dat
     sources = stage(sources)
     others = targets.join(sources.selectExpr("source_id as target_id"), "target_id", "left_anti")
     order = [F.desc("best_score"), F.asc("target_id")]
-    return (
-        compare(sources, others, scoring.partial_target_summaries())
-        .groupBy("target_id")
-        .agg(
-            least_with_highest("best_source_id", "best_score").alias("best_source_id"),
-            F.max("best_score").alias("best_score"),
-            (F.sum("score_sum") / F.sum("n_scores")).alias("mean_score"),
-        )
-        .orderBy(*order)
-        .limit(n_targets)
-        .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    )
+    best = scoring.summarise_targets(sources, others).drop("n_scores").orderBy(*order).limit(n_targets)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def score_histograms(sources: DataFrame, targets: DataFrame, n_buckets: int) -> DataFrame:

@@ -13,7 +13,8 @@ from molkin.operators.latest import upsert
 from molkin.operators.patterns import distinct_patterns, molecule_pairs
 from molkin.operators.ranking import best_first, rank_long_lists, running_totals, top_k, with_dense_key
 from molkin.operators.scoring import nearest_targets
-from molkin.operators.similarity_join import exact_signatures, similar_patterns
+from molkin.operators.signatures import exact_signatures
+from molkin.operators.similarity_join import SimilarityJoin
 from molkin.operators.skew import is_small, salted_join
 from molkin.plans.diversity import max_min_picks, mean_similarity_between
 from molkin.plans.fingerprinting import read_library
@@ -132,9 +133,20 @@ def test_diversity_estimates_hold_when_groups_span_many_blocks(spark, sample_dir
     check_result("approx_library_diversity", means.toArrow(), sample_dir)
 
 
-def test_three_bit_keys_find_the_same_pairs(spark, odd_dir):
+@pytest.mark.parametrize("assumed_size", [1, 10**9], ids=["two_bit_keys", "three_bit_keys"])
+def test_sliced_buckets_lose_and_repeat_no_pair(spark, odd_dir, tight_limits, assumed_size):
     library = read_library(spark, odd_dir)
     patterns = distinct_patterns(library)
-    as_if_huge = exact_signatures(patterns.rows, 10**9, 0.7)
-    pairs = molecule_pairs(similar_patterns(patterns.rows, None, 0.7, as_if_huge), library, patterns)
-    check_result("library_similar_pairs", pairs.toArrow(), odd_dir)
+    join = SimilarityJoin(patterns, None, 0.7, exact_signatures(patterns.rows, assumed_size, 0.7))
+    join.is_dense = False
+    check_result("library_similar_pairs", molecule_pairs(join.pairs(), library, patterns).toArrow(), odd_dir)
+
+
+def test_buckets_and_tiles_count_the_same_analogues(spark, odd_dir, tight_limits):
+    library = read_library(spark, odd_dir)
+    sources, targets = (distinct_patterns(library.where(f"molecule_id {side} 'M3'")) for side in "<>")
+    join = SimilarityJoin(sources, targets, 0.7, exact_signatures(library, 1, 0.7))
+    assert join.is_dense
+    by_tiles = join.analogues().collect()
+    join.is_dense = False
+    assert by_tiles and sorted(join.analogues().collect()) == sorted(by_tiles)
