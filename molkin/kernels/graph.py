@@ -36,4 +36,4 @@ def covered_in_order(edges: pa.Table) -> pa.Table:
     for earlier, later in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
         if earlier not in covered:
             covered.add(later)
-    return pa.table({"node": pa.array(list(covered), edges["b"].type)})
+    return pa.table({"node": pa.array(list(covered), pa.string())})
