@@ -205,8 +205,10 @@ def refresh_mart(spark: SparkSession, data_dir: str, output_dir: str | None = No
             return read_mart(warehouse)
         return build_mart(similarities, properties, dictionary, warehouse)
 
-    top_ten = as_similarities(newest_top_k(read_table(spark, data_dir, "score_rows")))
-    old, lists = concurrently(spark, current_mart, lambda: stage(top_ten))
+    def new_lists() -> DataFrame:
+        return stage(as_similarities(newest_top_k(read_table(spark, data_dir, "score_rows"))))
+
+    old, lists = concurrently(spark, current_mart, new_lists)
     mart, last_old_key = merge_lists(old, lists, properties, dictionary, warehouse)
     return mart.facts_with().select(*_END_KEYS, *_FACT_VALUES, (F.col("similarity_key") > last_old_key).alias("is_new"))
 

@@ -4,13 +4,10 @@ A line is valid if it has a target and a score from 0 to 1. Within a file a repe
 once, with its highest score. A source's newest run replaces its older ones, even if it has no valid line.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molkin import limits
-from molkin.kernels.lists import drop_hopeless_lines
 from molkin.operators.latest import latest
 from molkin.operators.ranking import (
     TOP_TEN,
@@ -41,26 +38,43 @@ def is_valid_line() -> Column:
     return F.expr("target_id is not null and score is not null and score between 0 and 1")
 
 
-def scores_per_file(lines: DataFrame, depth: int | None = None) -> DataFrame:
-    """One row per source, run and valid target. Invalid lines leave one row of nulls, as a trace of their run.
+def newest_lists(lines: DataFrame, depth: int) -> DataFrame:
+    """Per source, its newest ``run_id`` and that run's ``depth`` best ``targets`` as an array.
 
-    With ``depth``, only so many best targets of each file are sure to be there. A file's lines lie
-    together, so nearly all others are then dropped before the shuffle.
+    Ranking by run first needs no join against each source's newest run, which a hot source would skew.
     """
-    target, score = (F.when(is_valid_line(), F.col(name)).alias(name) for name in ("target_id", "score"))
-    lines = lines.select("source_id", "run_id", target, score)
-    if depth:
-        lines = lines.mapInArrow(partial(drop_hopeless_lines, depth=depth), lines.schema)
-    return lines.groupBy("source_id", "run_id", "target_id").agg(F.max("score").alias("score"))
+    return _best_lists(_blank_invalid(lines), ["source_id"], depth)
 
 
-def newest_lists(lines: DataFrame, depth: int) -> DataFrame:
-    """Per source, its newest ``run_id`` and that run's ``depth`` best ``targets`` as an array.
+def _best_lists(lines: DataFrame, by: list[str], depth: int) -> DataFrame:
+    """Per group of lines, the ``depth`` best different ``targets`` of its newest run.
 
-    Ranking by run first needs no join against each source's newest run, which a hot source would skew.
+    Each task shuffles only twice that many lines per group, which nearly always holds enough
+    different targets. Only the sources where it does not are read again and shuffled in full.
     """
-    best = first_rows(scores_per_file(lines, depth), ["source_id"], [F.desc("run_id"), *best_first()], depth)
-    return latest(best.groupBy("source_id", "run_id").agg(gather_list().alias("targets")), ["source_id"], "run_id")
+
+    def lists_among_first(rows: DataFrame, n_lines: int) -> DataFrame:
+        head = first_rows(rows, by, [F.desc("run_id"), *best_first()], n_lines)
+        ends_at_cut = F.bool_or((F.col("rank") == n_lines) & F.col("score").isNotNull()).alias("ends_at_cut")
+        is_short = (F.bool_or("ends_at_cut") & (F.count("score") < depth)).alias("is_short")
+        files = _best_per_target(head, ends_at_cut).groupBy("source_id", "run_id")
+        return latest(files.agg(F.slice(gather_list(), 1, depth).alias("targets"), is_short), by, "run_id")
+
+    lists = stage_measured(lists_among_first(lines, 2 * depth), n_short=F.count_if("is_short"))
+    if not lists.measures["n_short"]:
+        return lists.rows.drop("is_short")
+    repetitive = lists.rows.where("is_short").select("source_id").distinct()
+    in_full = lists_among_first(_best_per_target(salted_join(lines, repetitive, "source_id")), depth)
+    return lists.rows.join(repetitive, "source_id", "left_anti").unionByName(in_full).drop("is_short")
+
+
+def _blank_invalid(lines: DataFrame) -> DataFrame:
+    """Invalid lines lose their target and score but stay, as a trace of their run."""
+    return lines.withColumns({name: F.when(is_valid_line(), F.col(name)) for name in ("target_id", "score")})
+
+
+def _best_per_target(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    return lines.groupBy("source_id", "target_id", "run_id").agg(F.max("score").alias("score"), *aggregates)
 
 
 def newest_top_k(lines: DataFrame, k: int = TOP_TEN) -> DataFrame:
@@ -86,10 +100,6 @@ def current_scores(lines: DataFrame) -> DataFrame:
     return _ranked_by_window(current.where("not is_long")).unionByName(_ranked_by_range(current.where("is_long")))
 
 
-def _best_per_target(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("source_id", "target_id", "run_id").agg(F.max("score").alias("score"))
-
-
 def _ranked_by_window(lines: DataFrame) -> DataFrame:
     scores = _best_per_target(lines.repartition("source_id"))
     share = F.cume_dist().over(Window.partitionBy("source_id").orderBy(F.desc("score")))
@@ -111,7 +121,7 @@ def hit_significance(lines: DataFrame) -> DataFrame:
     """Per source: its best other target, and by how many standard deviations it beats the file's mean."""
     best, mean = F.max("score"), F.avg("score")
     per_file = (
-        scores_per_file(lines)
+        _best_per_target(_blank_invalid(lines))
         .withColumn("score", F.when(F.col("target_id") != F.col("source_id"), F.col("score")))
         .groupBy("source_id", "run_id")
         .agg(
@@ -127,10 +137,8 @@ def hit_significance(lines: DataFrame) -> DataFrame:
 
 def list_drift(lines: DataFrame, k: int = TOP_TEN) -> DataFrame:
     """How each source's ``k`` best targets differ from those of its previous run with a list."""
-    best = first_rows(scores_per_file(lines.where(is_valid_line()), k), ["source_id", "run_id"], best_first(), k)
-    lists = best.groupBy("source_id", "run_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("target_id", "score"))).alias("scores")
-    )
+    lists = _best_lists(lines.where(is_valid_line()), ["source_id", "run_id"], k)
+    lists = lists.withColumn("scores", F.map_from_entries("targets"))
     by_run = Window.partitionBy("source_id").orderBy("run_id")
     change_per_target = F.map_zip_with("scores", "previous", lambda _, now, then: F.abs(now - then))
     return (

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from molkin.frames import local_rows
 from molkin.functions.numbers import finite, rounded_mean
 from molkin.operators.ranking import TOP_TEN, top_k_of_lists
-from molkin.operators.staging import stage
 from molkin.plans.score_history import newest_lists
 from molkin.registry import job
 from molkin.schemas import TIE_FLAG
@@ -30,8 +29,7 @@ def follow_score_lines(lines: DataFrame, warehouse: Warehouse, k: int = TOP_TEN)
         table = aggregate_table(tagged, _LISTS, ["source_id"])
         lists = newest_lists(batch, k + 1)
         if table.exists():
-            arrived = stage(lists)
-            both = arrived.unionByName(table.read_keys(arrived).select(arrived.columns))
+            both = lists.unionByName(table.read_keys(lists).select(lists.columns))
             lists = newest_lists(both.select("source_id", "run_id", F.inline_outer("targets")), k + 1)
         table.upsert(with_batch_id(lists, batch_id))
 

@@ -211,6 +211,8 @@ def _score_rows(rng):
     rows = [(rng.choice([HOT] * 4 + IDS[:8]), _some_id(rng), score(), rng.choice([1, 2, 4]), at(0)) for _ in range(900)]
     rows += [("M30", "M1", 0.5, 1, at(0)), ("M30", None, 0.5, 2, at(0)), ("M31", "M31", 1.0, 1, at(0))]
     rows += [("M32", target, 0.1, 3, at(0)) for target in IDS[:10]] + [("M33", target, 0.0, 3, at(0)) for target in IDS]
+    rows += [("M35", "M1", 1 - n / 100, run, at(0)) for n in range(30) for run in (1, 2)]
+    rows += [("M35", target, 0.2, 2, at(0)) for target in IDS[:15]] + [("M36", "M1", 0.9, 1, at(0))] * 40
     rows += [("M34", "M1", 0.5, 1, at(0)), ("M34", "M1", 2.0, 2, at(0)), ("M34", "M2", 0.5, 3, at(0))]
     return rng.sample(rows, len(rows))
 

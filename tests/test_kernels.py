@@ -14,7 +14,6 @@ from molkin.kernels import pairs
 from molkin.kernels.bits import pack_texts, position_lists
 from molkin.kernels.graph import merge_edges
 from molkin.kernels.hashing import token_neighbourhoods
-from molkin.kernels.lists import drop_hopeless_lines
 from molkin.kernels.signatures import minhash_bands, rare_bit_keys
 from tests.brute_force import clusters
 from tests.helpers import bit_text, tuples
@@ -128,20 +127,6 @@ def test_token_neighbourhoods_end_at_their_own_molecule(molecules, radius):
     assert hashed.to_pylist() == [plain(tokens) if tokens else None for tokens in molecules]
 
 
-@thorough
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(1, 2), st.sampled_from("uvwxyz"), st.floats(0, 1))))
-def test_dropping_hopeless_lines_changes_no_list(lines):
-    def lists(rows):
-        best = {}
-        for source, run, target, score in sorted(rows, key=lambda row: (-row[3], row[2])):
-            best.setdefault((source, run), {}).setdefault(target, score)
-        return {file: list(scores.items())[:2] for file, scores in best.items()}
-
-    table = pa.Table.from_pylist([dict(zip(["source_id", "run_id", "target_id", "score"], line)) for line in lines])
-    kept = [row for batch in drop_hopeless_lines(iter(table.to_batches(20)), 2) for row in tuples(batch)]
-    assert lists(kept) == lists(lines)
-
-
 @thorough
 @given(st.lists(st.tuples(st.integers(0, 30).map(str), st.integers(0, 30).map(str)), min_size=1))
 def test_merging_edges_gives_one_root_per_connected_set(edges):

@@ -1,7 +1,10 @@
 """The shape of the physical plans on which the jobs' cost at scale depends."""
 
+from unittest.mock import patch
+
 import pytest
 
+from molkin.operators.staging import stage_measured
 from molkin.plans.extraction import PROPERTIES, parse_raw, usable_rows
 from molkin.plans.mart import view_alogp_deviation
 from molkin.plans.probe_search import filtered_top_ten, probe_top_ten
@@ -26,9 +29,12 @@ def test_a_probe_search_packs_once_joins_nothing_and_cuts_lists_before_each_shuf
     assert "Join" not in plan and "Cartesian" not in plan
 
 
-def test_the_newest_run_of_each_source_is_found_in_one_scan_without_a_join(spark, odd_dir, plan_of):
-    plan = plan_of(newest_top_k(read_table(spark, odd_dir, "score_rows")))
-    assert plan.count("FileScan") == 1 and ", 11, Partial" in plan and "Join" not in plan
+def test_the_newest_run_of_each_source_is_cut_in_one_scan_and_one_shuffle(spark, sample_dir, plan_of):
+    with patch("molkin.plans.score_history.stage_measured", wraps=stage_measured) as staging:
+        final_plan = plan_of(newest_top_k(read_table(spark, sample_dir, "score_rows")))
+    plan = plan_of(staging.call_args.args[0])
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and ", 22, Partial" in plan
+    assert "Join" not in plan + final_plan and "Exchange" not in final_plan
 
 
 def test_five_tables_are_reconciled_in_one_shuffle(spark, odd_dir, plan_of):
