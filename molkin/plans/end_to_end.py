@@ -1,7 +1,5 @@
 """Whole runs, from raw inputs to the mart and its views."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,53 +19,55 @@ from molkin.session import concurrently
 from molkin.sources.tables import read_tables
 from molkin.sources.warehouse import Table, Warehouse
 
+_INPUTS = "input_fingerprints"
+
 
 def run_all_stages(
     responses: DataFrame, files: DataFrame, warehouse: Warehouse, method: str = DEFAULT_METHOD
 ) -> DataFrame:
     """Ingest, extract, fingerprint, search and build the mart; return one summary row per input.
 
-    Every table is tagged with a digest of the inputs. A stage whose tables already carry it is
-    passed over, so a run that stopped resumes where it was, and new inputs start a new run.
+    Every table is tagged with a digest of the inputs that it depends on, and a stage whose tables
+    already carry theirs is passed over. So a run that stopped resumes where it was, and new uploads
+    alone do not make the library be built again.
     """
-    warehouse = warehouse.tagged(f"{method}_{_digest(responses, files)}")
-    structures, properties, dictionary = map(warehouse.table, (STRUCTURES.table, PROPERTIES.table, DICTIONARY))
-    inputs, top_ten = map(warehouse.table, ("input_fingerprints", TOP_LISTS))
-    library = fingerprint_files(warehouse, method)
-
-    def unless_done(stage: Callable[[], object], *tables: Table) -> None:
-        if any(table.last_tag() != warehouse.tag for table in tables):
-            stage()
-
-    def ingest(endpoint: str) -> None:
-        tables = warehouse.table(endpoint), warehouse.quarantine(f"{endpoint}_pages")
-        unless_done(lambda: load_endpoint(responses, warehouse, endpoint), *tables)
-
-    def pages_to_library() -> None:
-        ingest("molecule")
-        extracted = structures, properties, dictionary, warehouse.quarantine("molecule_raw")
-        unless_done(lambda: _extract_ingested(warehouse), *extracted)
-        unless_done(lambda: write_fingerprint_files(structures.read(), warehouse, method), library)
-
-    def files_to_inputs() -> None:
-        uploads = prepare_uploads(files, warehouse, method)
-        quarantine_uploads(uploads, warehouse)
-        inputs.replace(input_sources(uploads))
-
+    pages_tag, files_tag = concurrently(
+        warehouse.spark,
+        # A landed response never changes, so its id stands for its body.
+        lambda: f"{method}_{_digest(responses, 'fetch_id', 'fetched_at', 'endpoint', 'page_offset')}",
+        lambda: f"{method}_{_digest(files, 'file_name', 'content')}",
+    )
     concurrently(
-        warehouse.spark, pages_to_library, lambda: unless_done(files_to_inputs, inputs), lambda: ingest("id_lookup")
+        warehouse.spark,
+        lambda: _pages_to_library(responses, warehouse.tagged(pages_tag), method),
+        lambda: _ingest(responses, warehouse.tagged(pages_tag), "id_lookup"),
+        lambda: _files_to_inputs(files, warehouse.tagged(files_tag), method),
     )
-    unless_done(lambda: write_top_lists(nearest_targets(inputs.read(), as_targets(library.read())), warehouse), top_ten)
-    lists, property_rows = top_ten.read(), properties.read()
-    unless_done(lambda: build_mart(lists, property_rows, dictionary.read(), warehouse), warehouse.table(FACTS))
-    return _summary(lists, property_rows, read_mart(warehouse))
+    _search_and_build_mart(warehouse.tagged(f"{pages_tag}_{files_tag}"), method)
+    return _summary(warehouse.table(TOP_LISTS).read(), warehouse.table(PROPERTIES.table).read(), read_mart(warehouse))
+
+
+def _digest(rows: DataFrame, *columns: str) -> str:
+    """A name for exactly these rows, in whatever order they come."""
+    return rows.agg(F.hex(F.xxhash64(F.bit_xor(F.xxhash64(*columns)), F.count("*")))).first()[0]
+
 
+def _are_written(*tables: Table) -> bool:
+    return all(table.last_tag() == table.tag for table in tables)
 
-def _digest(responses: DataFrame, files: DataFrame) -> str:
-    """A name for exactly these inputs. A landed response never changes, so its id stands for its body."""
-    hashes = responses.select(F.xxhash64("fetch_id", "fetched_at", "endpoint", "page_offset").alias("hash"))
-    hashes = hashes.union(files.select(F.xxhash64("file_name", "content")))
-    return hashes.agg(F.hex(F.xxhash64(F.bit_xor("hash"), F.count("*")))).first()[0]
+
+def _ingest(responses: DataFrame, warehouse: Warehouse, endpoint: str) -> None:
+    if not _are_written(warehouse.table(endpoint), warehouse.quarantine(f"{endpoint}_pages")):
+        load_endpoint(responses, warehouse, endpoint)
+
+
+def _pages_to_library(responses: DataFrame, warehouse: Warehouse, method: str) -> None:
+    _ingest(responses, warehouse, "molecule")
+    extracted = map(warehouse.table, (STRUCTURES.table, PROPERTIES.table, DICTIONARY))
+    if not _are_written(*extracted, warehouse.quarantine("molecule_raw")):
+        _extract_ingested(warehouse)
+    if not _are_written(fingerprint_files(warehouse, method)):
+        write_fingerprint_files(warehouse.table(STRUCTURES.table).read(), warehouse, method)
 
 
 def _extract_ingested(warehouse: Warehouse) -> None:
@@ -80,6 +80,21 @@ def _extract_ingested(warehouse: Warehouse) -> None:
     )
 
 
+def _files_to_inputs(files: DataFrame, warehouse: Warehouse, method: str) -> None:
+    if not _are_written(warehouse.table(_INPUTS)):
+        uploads = prepare_uploads(files, warehouse, method)
+        quarantine_uploads(uploads, warehouse)
+        warehouse.table(_INPUTS).replace(input_sources(uploads))
+
+
+def _search_and_build_mart(warehouse: Warehouse, method: str) -> None:
+    if not _are_written(warehouse.table(TOP_LISTS)):
+        targets = as_targets(fingerprint_files(warehouse, method).read())
+        write_top_lists(nearest_targets(warehouse.table(_INPUTS).read(), targets), warehouse)
+    if not _are_written(warehouse.table(FACTS)):
+        build_mart(*(warehouse.table(name).read() for name in (TOP_LISTS, PROPERTIES.table, DICTIONARY)), warehouse)
+
+
 def _summary(lists: DataFrame, properties: DataFrame, mart: Mart) -> DataFrame:
     origin = F.col("source_id").alias("origin_molecule_id")
     means, differences = offer_views(lists, properties)

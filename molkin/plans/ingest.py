@@ -199,16 +199,20 @@ def _new_pages(responses: DataFrame, endpoint: str, stored: DataFrame | None) ->
 
 
 @job
-def ingest_molecules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_molecules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, endpoint: str = "molecule"
+) -> DataFrame:
     """Load the landed molecule pages into an all-text table, each page once."""
-    table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), "molecule")
+    table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), endpoint)
     return select_text(table, ["page_offset", "record_no"], MOLECULE_FIELDS)
 
 
 @job
-def ingest_id_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_id_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, endpoint: str = "id_lookup"
+) -> DataFrame:
     """Load the landed pages of the id registry into an all-text table, each page once."""
-    table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), "id_lookup")
+    table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), endpoint)
     return select_text(table, ["page_offset", "record_no"], LOOKUP_FIELDS)
 
 

@@ -1,6 +1,7 @@
 """File-system calls, made through Hadoop so that every path Spark can read works here too."""
 
 import uuid
+from contextlib import closing
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,14 +47,17 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; fails if it exists."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 class TemporaryFolder:

@@ -15,17 +15,18 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from molkin import limits
 from molkin.operators.latest import latest
 from molkin.session import shared_folder
-from molkin.sources.files import Written, child_names, marked_folders, write_parquet, write_text
+from molkin.sources.files import Written, child_names, marked_folders, read_text, write_parquet, write_text
 
 Check = Callable[[DataFrame], None]
 
 _log = logging.getLogger("molkin")
 
-_MARKER = "_COMMITTED"
+_MARKER, _SCHEMA = "_COMMITTED", "_SCHEMA"
 _FULL, _ADDITION = "full", "more"
 _UNTAGGED = "untagged"
 
@@ -67,7 +68,7 @@ class Table:
         folders = self.folders(as_of)
         if not folders:
             raise FileNotFoundError(f"No committed version below {self.path}")
-        return self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
+        return self.spark.read.schema(self._schema_at(folders[-1])).parquet(*folders)
 
     def read_or(self, default: DataFrame) -> DataFrame:
         return self.read() if self.exists() else default
@@ -86,12 +87,18 @@ class Table:
             return Written.counted(self.spark.read.parquet(last.path))
         number = last.number + 1 if last else 1
         folder = f"{self.path}/{number:08d}-{kind}-{self.tag or _UNTAGGED}-{uuid.uuid4().hex[:8]}"
+        schema = _widened(self._schema_at(last.path), rows.schema) if last and kind == _ADDITION else rows.schema
         written = write_parquet(rows, folder, rows_per_file)
         if check:
             check(written.rows)
+        write_text(self.spark, f"{folder}/{_SCHEMA}", schema.json())
         write_text(self.spark, f"{folder}/{_MARKER}")
         return written
 
+    def _schema_at(self, folder: str) -> StructType:
+        """The whole table's schema as of a version, so that no reader has to merge the files' footers."""
+        return StructType.fromJson(json.loads(read_text(self.spark, f"{folder}/{_SCHEMA}")))
+
     def _versions(self) -> list[_Version]:
         versions = []
         for name in marked_folders(self.spark, self.path, _MARKER):
@@ -160,3 +167,10 @@ class Warehouse:
         line = json.dumps({"step": step, "at": now.isoformat(), **figures})
         _log.info("%s: %s", self.root, line)
         write_text(self.spark, f"{self.root}/reports/{now:%Y%m%dT%H%M%S%f}-{step}.json", line + "\n")
+
+
+def _widened(schema: StructType, addition: StructType) -> StructType:
+    for field in addition:
+        if field.name in schema.names and field.simpleString() != schema[field.name].simpleString():
+            raise ValueError(f"Cannot append {field.simpleString()} to {schema[field.name].simpleString()}")
+    return StructType([*schema, *(field for field in addition if field.name not in schema.names)])

@@ -79,3 +79,4 @@ def test_a_whole_run_resumes_without_redoing_finished_stages(spark, odd_dir, tmp
         check_result("pages_to_mart", pages_to_mart(spark, data_dir, warehouse.root).toArrow(), odd_dir)
     assert [folder.parent.name for folder in folders(warehouse) - before] == [mart.FACTS]
     assert len(reports(warehouse, "load_id_lookup")) == len(reports(warehouse, "write_fingerprint_files")) == 2
+    assert len(reports(warehouse, "prepare_uploads")) == 1

@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from molkin.frames import local_rows
-from molkin.session import shared_folder
+from molkin.operators.staging import stage, staging_scope
+from molkin.session import concurrently, shared_folder
 from tests.helpers import stopped_at
 
 
@@ -33,6 +35,12 @@ def test_additions_widen_the_table_and_a_replacement_removes_no_file(spark, ware
     assert files < set(Path(table.path).rglob("*"))
 
 
+def test_an_addition_cannot_change_the_type_of_a_column(spark, warehouse):
+    warehouse.table("numbers").append(spark.range(1))
+    with pytest.raises(ValueError, match="id:string to id:bigint"):
+        warehouse.table("numbers").append(spark.range(1).selectExpr("string(id) as id"))
+
+
 def test_a_tagged_write_happens_once_and_can_be_read_back_later(spark, warehouse):
     for tag in ("batch-1", "batch-1", "batch-2"):
         assert warehouse.tagged(tag).table("numbers").append(spark.range(3)).n_rows == 3
@@ -53,6 +61,17 @@ def test_reading_an_absent_table_says_so(warehouse):
         warehouse.table("absent").read()
 
 
+def test_a_staging_scope_frees_only_what_was_staged_in_it(spark):
+    def files_exist(rows):
+        return {Path(urlparse(file).path).exists() for file in rows.inputFiles()}
+
+    outside = stage(spark.range(3))
+    with staging_scope(spark):
+        (inside,) = concurrently(spark, lambda: stage(outside))
+        assert files_exist(inside) == {True}
+    assert files_exist(inside) == {False} and files_exist(outside) == {True}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(setting):
         return Mock(**{"conf.get.return_value": setting, "sparkContext.getCheckpointDir.return_value": None})
