@@ -31,8 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="molkin", description="Molecule similarity search on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        summary = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_job_options(command, job)
         command.add_argument("--result", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print otherwise (default: 20)")

@@ -185,25 +185,38 @@ def _lists_and_properties(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 @job
 def rescore_listed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the old and hand-edited similarity lists with today's fingerprints, to find stale scores."""
+    """Check the stored lists against the current fingerprints, pair by pair.
+
+    ``score_change`` is the current score minus the listed one, and null if either is unknown.
+    """
     return rescored(read_table(spark, data_dir, "molecule_similarities"), read_library(spark, data_dir))
 
 
 @job
 def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every numeric property per molecule type: completeness, range, centre and spread."""
+    """Describe the distribution of each numeric property, separately for every molecule type.
+
+    Null and non-finite values count as missing. All statistics, the median too, are exact.
+    """
     return profile(*read_tables(spark, data_dir, "compound_properties", "molecule_dictionary"))
 
 
 @job
 def property_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far listed neighbours lie from their source in each numeric property of the dimension."""
+    """Test for seven properties whether similar structures also have similar values.
+
+    Returns, per source and property, the number of usable pairs and their mean and greatest absolute
+    difference.
+    """
     return neighbour_differences(*_lists_and_properties(spark, data_dir), DIMENSION_MEASURES)
 
 
 @job
 def similarity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the similarity facts by the source's type, species and aromatic ring count, with subtotals."""
+    """Total the facts along the hierarchy of type, species and ring count of their source.
+
+    ``level`` says how many of the three columns a row uses, which tells a subtotal from a null value.
+    """
     return fact_rollup(*read_mart_inputs(spark, data_dir))
 
 
@@ -211,17 +224,28 @@ def similarity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_cliffs(
     spark: SparkSession, data_dir: str, threshold: float = CLOSE_ANALOGUE, least_difference: float = 2.0
 ) -> DataFrame:
-    """Find very similar molecules whose lipophilicity differs sharply."""
+    """Pick out the listed pairs in which a small change of structure moves ``alogp`` by two or more.
+
+    ``cliff_index`` divides the difference by the structural distance, and is null for equal
+    fingerprints.
+    """
     return cliffs(*_lists_and_properties(spark, data_dir), threshold, least_difference)
 
 
 @job
 def bit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how common each fingerprint bit is and how it goes with lipophilicity."""
+    """Relate each of the 2048 bits to the library: its frequency, and the mean ``alogp`` with and without it.
+
+    A bit that is never set still has a row.
+    """
     return bit_summary(read_library(spark, data_dir), read_table(spark, data_dir, "compound_properties"))
 
 
 @job
 def neighbour_alogp_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each source's lipophilicity from its listed neighbours, to fill gaps and spot doubtful values."""
+    """Read a molecule's ``alogp`` across from its listed neighbours, weighted by their similarity.
+
+    The stored value stands beside the estimate and never enters it, so a large gap marks a value to
+    check.
+    """
     return alogp_from_neighbours(*_lists_and_properties(spark, data_dir))

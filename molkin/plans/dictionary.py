@@ -59,7 +59,10 @@ def synonym_index(raw: DataFrame) -> DataFrame:
 
 @job
 def clean_molecule_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge newly ingested molecules into the dictionary and leave one row per id."""
+    """Rewrite the dictionary with exactly one row per id, taking in the newest raw rows.
+
+    Returns the new dictionary. Until it is committed, readers see the old one.
+    """
     table = Warehouse(spark, output_dir).table(DICTIONARY)
     earlier = table.read_or(read_table_or_empty(spark, data_dir, DICTIONARY))
     return table.replace(merge_dictionary(earlier, read_table(spark, data_dir, "molecule_raw"))).rows
@@ -67,5 +70,9 @@ def clean_molecule_dictionary(spark: SparkSession, data_dir: str, output_dir: st
 
 @job
 def flatten_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the synonym lists into a name index that shows names shared by several molecules."""
+    """Make the synonyms searchable, as one row per molecule and name.
+
+    Only a molecule's newest raw row counts. An ``n_molecules`` above 1 warns that the name is
+    ambiguous.
+    """
     return synonym_index(read_table(spark, data_dir, "molecule_raw"))

@@ -111,13 +111,21 @@ def _nearest_score(picked: np.ndarray) -> Column:
 
 @job
 def diverse_subset(spark: SparkSession, data_dir: str, n_picks: int = 50) -> DataFrame:
-    """Pick 50 mutually dissimilar library molecules as a screening set or new probes."""
+    """Choose a small set of molecules that spreads over the library, by MaxMin picking.
+
+    Returns the picks in order. ``nearest_score`` is a pick's highest similarity to the earlier ones, so
+    it shows when variety runs out.
+    """
     return max_min_picks(read_library(spark, data_dir), n_picks)
 
 
 @job
 def approx_library_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the mean similarity within and between molecular species."""
+    """Gauge how alike the molecules are within each species and between any two.
+
+    ``n_pairs`` is exact. ``mean_similarity`` is estimated from blocks in which every molecule takes
+    part, to about 0.005 or better.
+    """
     species = read_table(spark, data_dir, "compound_properties").selectExpr("molecule_id", "molecular_species as group")
     means = mean_similarity_between(read_library(spark, data_dir).join(species, "molecule_id"))
     return means.withColumnsRenamed({"group_a": "species_a", "group_b": "species_b"})

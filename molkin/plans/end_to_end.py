@@ -112,14 +112,21 @@ def _summary(lists: DataFrame, properties: DataFrame, mart: Mart) -> DataFrame:
 def pages_to_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = DEFAULT_METHOD
 ) -> DataFrame:
-    """Run everything from landed pages and uploaded files to the mart and its two views."""
+    """Build the whole warehouse from nothing but responses and uploads, in one resumable run.
+
+    Returns, per uploaded name, its numbers of listed targets and of facts and its values in both views.
+    """
     responses, files = read_tables(spark, data_dir, "api_pages", "input_files")
     return run_all_stages(responses, files, Warehouse(spark, output_dir), method)
 
 
 @job
 def probes_to_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Search the stored fingerprints, build a fresh mart from the lists, and read its facts back."""
+    """Build a mart from a search of the stored fingerprints for the probes.
+
+    Returns the written facts with both ends' ``alogp`` and the target's type. Lists are cut before
+    unknown molecules are dropped.
+    """
     properties, dictionary = read_tables(spark, data_dir, "compound_properties", "molecule_dictionary")
     warehouse = Warehouse(spark, output_dir)
     lists = as_similarities(write_top_lists(nearest_targets(*read_probes_and_targets(spark, data_dir)), warehouse))

@@ -149,19 +149,30 @@ def _extract_one(spark: SparkSession, data_dir: str, output_dir: str | None, tar
 
 @job
 def extract_structures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract the four structure fields from raw JSON and upsert them into the structure table."""
+    """Bring the structure table up to date from the JSON in the raw rows.
+
+    Returns the whole table. A molecule's newest usable row replaces all four fields, even with nulls.
+    """
     return _extract_one(spark, data_dir, output_dir, STRUCTURES)
 
 
 @job
 def extract_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract and type the 23 property fields from raw JSON and upsert them into the property table."""
+    """Bring the typed property table up to date from the JSON in the raw rows.
+
+    Returns the whole table. A value that is no number of its column's type becomes null and is
+    quarantined.
+    """
     return _extract_one(spark, data_dir, output_dir, PROPERTIES)
 
 
 @job
 def extract_and_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert structures and properties in one pass over the raw rows, and tell what happened to each molecule."""
+    """Update structures and properties together, parsing every raw row only once.
+
+    Returns, per table and molecule, whether it was inserted, updated or kept, how many usable raw rows
+    it had, and which one won.
+    """
     warehouse = Warehouse(spark, output_dir)
     stored = _stored(warehouse, data_dir, *TARGETS)
     parsed = extract(reflect_table(spark, data_dir, "molecule_raw"), stored, warehouse).parsed
@@ -170,12 +181,20 @@ def extract_and_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def extract_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every fault in the raw rows that extraction would skip or turn into null."""
+    """Check the raw rows without loading them, and keep each defect with its text.
+
+    The reasons are ``no_id``, ``broken_json``, ``not_object`` and ``bad_number``. Rows that a later
+    load replaced are checked too.
+    """
     faults = faults_of(parse_raw(read_table(spark, data_dir, "molecule_raw"), TARGETS))
     return Warehouse(spark, output_dir).quarantine("molecule_raw").replace(faults).rows.drop("text")
 
 
 @job
 def property_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview which stored numeric properties the next upsert would change or erase."""
+    """Do a dry run of the property upsert, so that a bad load is seen before it overwrites good values.
+
+    Returns one row per stored molecule and numeric property whose value would differ. A null
+    ``new_value`` is an erasure.
+    """
     return pending_property_changes(*read_tables(spark, data_dir, "molecule_raw", "compound_properties"))

@@ -132,13 +132,21 @@ def vector_fingerprints(vectors: DataFrame) -> DataFrame:
 def fingerprint_library(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = DEFAULT_METHOD
 ) -> DataFrame:
-    """Fingerprint every valid SMILES by its token neighbourhoods and store the result in chunk files."""
+    """Compute the searchable form of the structure table and write it as files of bounded length.
+
+    The files hold packed bits; the result shows them as 0/1 text with their count. A molecule without a
+    valid SMILES has no row.
+    """
     return as_text(written_library(data_dir, Warehouse(spark, output_dir), method, reuse=False).rows)
 
 
 @job
 def invalid_structures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the structures that can get no fingerprint, with the reason."""
+    """Show which molecules are invisible to a search because their SMILES is unusable.
+
+    The ``reason`` is the first of ``missing``, ``bad_character``, ``parentheses`` and ``open_ring``
+    that applies.
+    """
     structures = read_table(spark, data_dir, "compound_structures")
     reason = once(smiles_fault(F.col("canonical_smiles")))
     return structures.select("molecule_id", "canonical_smiles", reason.alias("reason")).where("reason is not null")
@@ -146,7 +154,10 @@ def invalid_structures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def pack_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compact the chunked text fingerprints into one packed row per molecule."""
+    """Convert the toolkit's text fingerprints to 32 words per molecule, the form that searches read fastest.
+
+    The last well-formed fingerprint of a molecule wins. Malformed ones are quarantined.
+    """
     fingerprints, warehouse = read_table(spark, data_dir, "fingerprints"), Warehouse(spark, output_dir)
     library = stored_library(fingerprints).withColumn("n_set", bits.count_bits(F.col("words")))
     written, set_aside = concurrently(
@@ -160,18 +171,27 @@ def pack_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def fold_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the library as 1024-bit text fingerprints, showing how many bits each one loses."""
+    """Write a half-length copy of the library as text, for tools that cannot take 2048 bits.
+
+    ``n_collisions`` counts the positions set in both halves, and so the detail that folding costs.
+    """
     table = Warehouse(spark, output_dir).table("folded_fingerprints")
     return table.replace(folded(read_library(spark, data_dir)), rows_per_file=MOLECULES_PER_FILE).rows
 
 
 @job
 def molfile_circular_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint each molecule's bond graph, which does not depend on how the molecule was written down."""
+    """Compute fingerprints from atoms and bonds instead of SMILES text, so that atom order plays no part.
+
+    Returns 0/1 text and its count of ones. A molecule whose molfile is missing or faulty has no row.
+    """
     return as_text(graph_fingerprints(read_table(spark, data_dir, "compound_structures")))
 
 
 @job
 def sign_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn numeric descriptor vectors into bit fingerprints by the sign of each component."""
+    """Give each descriptor vector one bit per component, set where the component is positive.
+
+    That lets numeric descriptors be compared like structures. Null and empty vectors have no row.
+    """
     return vector_fingerprints(read_table(spark, data_dir, "embeddings"))

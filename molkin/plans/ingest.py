@@ -202,7 +202,11 @@ def _new_pages(responses: DataFrame, endpoint: str, stored: DataFrame | None) ->
 def ingest_molecules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, endpoint: str = "molecule"
 ) -> DataFrame:
-    """Load the landed molecule pages into an all-text table, each page once."""
+    """Turn the service's molecule responses into a table of text columns, without loading a page twice.
+
+    Returns one row per record, placed by ``page_offset`` and ``record_no``. Values stay as the service
+    wrote them, so that nothing is lost before extraction decides on types.
+    """
     table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), endpoint)
     return select_text(table, ["page_offset", "record_no"], MOLECULE_FIELDS)
 
@@ -211,14 +215,22 @@ def ingest_molecules(
 def ingest_id_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, endpoint: str = "id_lookup"
 ) -> DataFrame:
-    """Load the landed pages of the id registry into an all-text table, each page once."""
+    """Turn the service's registry responses into a table of text columns, without loading a page twice.
+
+    Returns one row per record, placed by ``page_offset`` and ``record_no``. An empty or missing page
+    does not end the load.
+    """
     table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), endpoint)
     return select_text(table, ["page_offset", "record_no"], LOOKUP_FIELDS)
 
 
 @job
 def append_ragged_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append page records with missing or new fields to the raw table, and tell how each column is filled."""
+    """Add the pages' molecules to the raw table, which grows a column for every key it has not seen.
+
+    Returns one row per data column with its filled and null counts, which shows at a glance when the
+    service has changed its records.
+    """
     read = reflect_table if has_table(spark, data_dir, "molecule_raw") else read_table_or_empty
     raw = read(spark, data_dir, "molecule_raw")
     widened = append_page_records(read_table(spark, data_dir, "api_pages"), raw, Warehouse(spark, output_dir))
@@ -227,11 +239,18 @@ def append_ragged_records(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def missing_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offset ranges that must be fetched again because no good page covers them."""
+    """Work out what the fetcher still owes: each stretch of offsets without a usable response.
+
+    Both ends of a stretch are included. ``n_failed`` tells a page that keeps failing from one that was
+    never asked for.
+    """
     return uncovered_ranges(read_table(spark, data_dir, "api_pages"))
 
 
 @job
 def page_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover each endpoint's columns, and show which of them its first record would miss."""
+    """Count how often each record key is present, absent, null or nested, per endpoint.
+
+    ``in_first_record`` is false for the keys that a schema guessed from the first record would lose.
+    """
     return field_census(read_table(spark, data_dir, "api_pages"))

@@ -114,7 +114,11 @@ def _search_for_uploads(
 
 @job
 def read_input_molecules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the uploaded CSV and Parquet files, surviving empty, foreign and malformed ones."""
+    """Collect the names and SMILES from all uploads, and set aside what cannot be used.
+
+    Returns the accepted records, unchanged, with their file and their number in it. One bad file never
+    stops the rest.
+    """
     warehouse = Warehouse(spark, output_dir)
     uploads = prepare_uploads(read_table(spark, data_dir, "input_files"), warehouse)
     quarantine_uploads(uploads, warehouse)
@@ -123,13 +127,21 @@ def read_input_molecules(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def input_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell uploaders what became of each file and how many of its records were rejected."""
+    """Give each upload a status and count its accepted, overlong and incomplete records.
+
+    The status is the first of ``empty``, ``unsupported``, ``unreadable``, ``missing_columns``,
+    ``quotes_off`` and ``ok`` that applies.
+    """
     return decode_uploads(read_table(spark, data_dir, "input_files")).report()
 
 
 @job
 def resolve_input_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the names in the uploaded files to molecule ids, so that their results can join the mart."""
+    """Look up which known molecule each uploaded name means, since the mart joins on ids.
+
+    The ``outcome`` is ``id``, ``name``, ``ambiguous`` or ``unknown``. Only the first two come with a
+    ``molecule_id``.
+    """
     files, dictionary = read_tables(spark, data_dir, "input_files", "molecule_dictionary")
     return resolve_names(decode_uploads(files).accepted(), dictionary)
 
@@ -143,7 +155,11 @@ def score_input_files(
     method: str = DEFAULT_METHOD,
     reuse_fingerprints: bool = False,
 ) -> DataFrame:
-    """Score every uploaded molecule against the whole library and write one ranked file per input."""
+    """Write, for each uploaded name, a file of its scores to every molecule in the structure table.
+
+    Returns the same lists with ranks. If a name was uploaded more than once, its last valid record is
+    used.
+    """
     warehouse = Warehouse(spark, output_dir)
 
     def search(sources: DataFrame, library: Written) -> DataFrame:
@@ -162,7 +178,10 @@ def top_ten_for_input_files(
     method: str = DEFAULT_METHOD,
     reuse_fingerprints: bool = False,
 ) -> DataFrame:
-    """Find the ten most similar library molecules for every uploaded molecule."""
+    """Search the structure table for the uploaded molecules and write their best hits as the mart's input.
+
+    Returns up to ``k`` ranked rows per name, with the tie flag. No whole score list is ever formed.
+    """
     warehouse = Warehouse(spark, output_dir)
 
     def search(sources: DataFrame, library: Written) -> DataFrame:

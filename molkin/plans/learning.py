@@ -172,14 +172,22 @@ def _write_with_test_error(predictions: DataFrame, warehouse: Warehouse, subject
 
 @job
 def learn_alogp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn lipophilicity from fingerprint bits and predict it for the whole library."""
+    """Fit a model of ``alogp`` on the bits and apply it to every molecule, labelled or not.
+
+    Returns each molecule's role, label and prediction. The error on the held-out molecules goes into
+    the report.
+    """
     properties = read_table(spark, data_dir, "compound_properties")
     return predict_alogp(read_library(spark, data_dir), properties, Warehouse(spark, output_dir))
 
 
 @job
 def learn_species(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn from its bits whether a molecule is acid, base, neutral or zwitterion, to fill gaps in the dimension."""
+    """Fit a classifier of the molecular species on the bits and apply it to every molecule, labelled or not.
+
+    Returns each molecule's role, label and prediction. The error on the held-out molecules goes into
+    the report.
+    """
     properties = read_table(spark, data_dir, "compound_properties")
     return predict_species(read_library(spark, data_dir), properties, Warehouse(spark, output_dir))
 
@@ -188,11 +196,18 @@ def learn_species(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def learn_library_regions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_regions: int = 32
 ) -> DataFrame:
-    """Divide the library into up to 32 regions of like fingerprints, for browsing and for narrowing searches."""
+    """Give the library a coarse structure by k-means, with 32 regions by default.
+
+    Returns each molecule's region and its squared distance to that region's mean vector. The means are
+    written as a table.
+    """
     return library_regions(read_library(spark, data_dir), Warehouse(spark, output_dir), n_regions)
 
 
 @job
 def learn_property_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place all molecules on a two-dimensional map of property space."""
+    """Reduce six properties to two coordinates for plotting, by principal components.
+
+    Only molecules with all six values finite are placed.
+    """
     return principal_plane(read_table(spark, data_dir, "compound_properties"), MAP_PROPERTIES, "alogp")

@@ -183,20 +183,30 @@ def _greatest(rows: DataFrame, key: str) -> int:
 
 @job
 def build_dim_molecules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the molecule dimension, holding only molecules that the similarity lists name."""
+    """Write the mart's dimension: every listed molecule that has properties and a dictionary entry.
+
+    Keys run from 1 without gaps. The table is committed only if keys and ids are unique and never null.
+    """
     return build_dimension(*read_mart_inputs(spark, data_dir), Warehouse(spark, output_dir))
 
 
 @job
 def build_fact_similarities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the dimension and the similarity facts, and read the facts back with their molecules' ids."""
+    """Write a fresh mart, with one fact for every listed pair whose two molecules are in the dimension.
+
+    Returns the facts as read back, with ids beside the keys. Repeated rows and self pairs stay.
+    """
     mart = build_mart(*read_mart_inputs(spark, data_dir), Warehouse(spark, output_dir))
     return mart.facts_with().select("similarity_key", *_END_KEYS, *_FACT_VALUES)
 
 
 @job
 def refresh_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the top ten of the stored score files into the mart, which is built first if there is none."""
+    """Swap in the newest lists of the rescored sources without renumbering any molecule.
+
+    If the warehouse has no mart yet, one is built first. Returns all facts, with ``is_new`` on those
+    from the new lists.
+    """
     similarities, properties, dictionary = read_mart_inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
 
@@ -215,12 +225,18 @@ def refresh_mart(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 @job
 def view_mean_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the mean similarity of each source's listed neighbours as a view."""
+    """Register the view ``mol_similarity_averages``: how close a source's list is on average.
+
+    Returns its rows. Every listed row counts, but null and non-finite scores are skipped.
+    """
     return offer_view(mean_similarities(read_table(spark, data_dir, "molecule_similarities")), MEAN_SIMILARITY_VIEW)
 
 
 @job
 def view_alogp_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the mean difference in lipophilicity between each source and its listed neighbours as a view."""
+    """Register the view ``molecule_lipophilicity_comparisons``: how far a list strays in ``alogp``.
+
+    Returns its rows. Only pairs whose two molecules have properties count.
+    """
     similarities, properties = read_tables(spark, data_dir, "molecule_similarities", "compound_properties")
     return offer_view(lipophilicity_differences(similarities, properties), LIPOPHILICITY_VIEW)

@@ -60,25 +60,40 @@ def _listed_from(similarities: DataFrame, threshold: float) -> DataFrame:
 
 @job
 def similarity_components(spark: SparkSession, data_dir: str, threshold: float = CLOSE_ANALOGUE) -> DataFrame:
-    """Group molecules into chemical series by following chains of high listed similarity."""
+    """Split the listed molecules into series, the connected parts of the graph of close pairs.
+
+    Returns each molecule with its series' least id and size. A molecule without a close pair is a
+    series by itself.
+    """
     return chemical_series(read_table(spark, data_dir, "molecule_similarities"), threshold)
 
 
 @job
 def butina_clusters(spark: SparkSession, data_dir: str, threshold: float = CLOSE_ANALOGUE) -> DataFrame:
-    """Cluster the library around representative molecules by sphere exclusion."""
+    """Partition the library into clusters in which every member is a close analogue of the centre.
+
+    Returns each molecule with its number of neighbours, its centre and the cluster's size. No two
+    centres are neighbours.
+    """
     return sphere_exclusion(read_library(spark, data_dir), threshold)
 
 
 @job
 def shared_neighbour_clusters(spark: SparkSession, data_dir: str, least_shared: int = 4) -> DataFrame:
-    """Cluster molecules that list each other and share neighbours, using only the stored lists."""
+    """Run Jarvis-Patrick clustering on the stored lists, with no need for fingerprints.
+
+    Returns each source with its number of links and its cluster's least id and size.
+    """
     return jarvis_patrick(read_table(spark, data_dir, "molecule_similarities"), least_shared)
 
 
 @job
 def neighbourhood_hops(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Follow the lists outward from the probes, giving each molecule reached its distance and nearest probe."""
+    """Walk the lists from the probes to reach molecules that are only similar to their hits.
+
+    Steps go from source to target over scores of at least ``threshold``. Returns the fewest steps and
+    the least probe that needs no more.
+    """
     probes, similarities = read_tables(spark, data_dir, "probes", "molecule_similarities")
     starts = probes.where("source_id is not null").selectExpr("source_id as node")
     steps = _listed_from(similarities, threshold).selectExpr("source_id as node", "target_id as target")
@@ -87,6 +102,9 @@ def neighbourhood_hops(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 @job
 def similarity_centrality(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank molecules by PageRank in the network of similarity lists, to expose hubs."""
+    """Score molecules by weighted PageRank over the lists, which brings out those that everything points to.
+
+    The values add up to 1.
+    """
     links = weighted_links(read_table(spark, data_dir, "molecule_similarities"))
     return page_rank(links, iterations).toDF("molecule_id", "centrality")

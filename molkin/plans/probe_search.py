@@ -106,7 +106,11 @@ def read_probes_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFra
 def ranked_probe_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Score every probe against every stored fingerprint and write each probe's whole ranked list."""
+    """Write, for each probe, a file of its scores to every stored fingerprint.
+
+    Returns the same lists with ranks and shared bit counts. Malformed fingerprints and repeated ids are
+    quarantined.
+    """
     probes, fingerprints = read_tables(spark, data_dir, "probes", "fingerprints")
     warehouse = Warehouse(spark, output_dir)
 
@@ -119,19 +123,29 @@ def ranked_probe_scores(
 
 @job
 def probe_top_ten(spark: SparkSession, data_dir: str, k: int = TOP_TEN) -> DataFrame:
-    """Find the ten most similar stored molecules for each probe, flagging ties at the cut."""
+    """Return each probe's best hits in the stored library, ten by default.
+
+    Rows are ranked by score and then by id, and flagged if an equally good target missed the list. A
+    probe may find itself.
+    """
     return nearest_targets(*read_probes_and_targets(spark, data_dir), k)
 
 
 @job
 def threshold_search(spark: SparkSession, data_dir: str, threshold: float = CLOSE_ANALOGUE) -> DataFrame:
-    """Find all stored molecules that are close analogues of a probe."""
+    """Return every hit of a probe that reaches a score, 0.7 by default, however many there are.
+
+    Each row also has its probe's number of hits. A probe without any has no row.
+    """
     return hits_above(*read_probes_and_targets(spark, data_dir), threshold)
 
 
 @job
 def filtered_top_ten(spark: SparkSession, data_dir: str, k: int = TOP_TEN) -> DataFrame:
-    """Find each probe's ten nearest other molecules among those that are drug-like and still active."""
+    """Search only the molecules worth following up: no rule-of-five violation, and active in the registry.
+
+    The filter comes before the cut, so lists stay full. A probe never finds itself.
+    """
     probes, fingerprints, properties, id_lookup = read_tables(
         spark, data_dir, "probes", "fingerprints", "compound_properties", "id_lookup"
     )
@@ -141,24 +155,38 @@ def filtered_top_ten(spark: SparkSession, data_dir: str, k: int = TOP_TEN) -> Da
 
 @job
 def top_ten_distinct_parents(spark: SparkSession, data_dir: str, k: int = TOP_TEN) -> DataFrame:
-    """Find each probe's ten nearest parent compounds, so that salts of one molecule take only one place."""
+    """Search with one place per parent compound, so that a list is not filled with salts of one molecule.
+
+    A parent is shown by its best-scoring form. Forms of the probe's own parent are left out.
+    """
     dictionary = read_table(spark, data_dir, "molecule_dictionary")
     return nearest_parents(*read_probes_and_targets(spark, data_dir), dictionary, k)
 
 
 @job
 def containment_search(spark: SparkSession, data_dir: str, share: float = 0.8) -> DataFrame:
-    """Find stored molecules that contain most of a probe's features, however much larger they are."""
+    """Search for molecules that have most of a probe's bits, as a stand-in for substructure search.
+
+    Unlike the Tanimoto score, ``containment`` does not fall as the target grows; ``n_extra`` says how
+    much it has besides.
+    """
     return containing_targets(*read_probes_and_targets(spark, data_dir), share)
 
 
 @job
 def fused_probe_ranking(spark: SparkSession, data_dir: str, n_targets: int = 500) -> DataFrame:
-    """Shortlist the 500 library molecules that are nearest to any of the probes."""
+    """Make one shortlist for the whole probe set, ranking each molecule by its best score to any probe.
+
+    Each row names that probe and gives the mean score over all of them. The probes' own molecules are
+    left out.
+    """
     return fused_ranking(*read_probes_and_targets(spark, data_dir), n_targets)
 
 
 @job
 def probe_score_histogram(spark: SparkSession, data_dir: str, n_buckets: int = 20) -> DataFrame:
-    """Show how each probe's scores against the whole library are distributed, to help choose a cut-off."""
+    """Count each probe's targets per score interval, to see what a threshold would let through.
+
+    ``n_at_least`` is the number of hits from a bucket's lower edge on. Empty buckets have no row.
+    """
     return score_histograms(*read_probes_and_targets(spark, data_dir), n_buckets)

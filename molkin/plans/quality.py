@@ -136,20 +136,30 @@ def shared_skeletons(structures: DataFrame) -> DataFrame:
 
 @job
 def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and ids of the staging tables to check a load."""
+    """Take the quickest measure of a load: rows, distinct ids and null ids of each staging table.
+
+    An empty table has a row of zeros.
+    """
     counts = (row_counts(read_table(spark, data_dir, table), table, column) for table, column in STAGING_IDS.items())
     return reduce(DataFrame.union, counts)
 
 
 @job
 def referenced_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every molecule that the similarity lists name, how often, and whether the registry retired it."""
+    """Profile the ids that occur in the lists, to catch results that point at withdrawn molecules.
+
+    Returns each id's numbers of distinct partners in both directions, and whether it is ``active``,
+    ``retired`` or ``unknown``.
+    """
     return listed_molecules(*read_tables(spark, data_dir, "molecule_similarities", "id_lookup"))
 
 
 @job
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the unique, not-null and foreign keys that the mart relies on, and list the offending ids."""
+    """Report what a database would have refused: null, repeated, conflicting and dangling ids.
+
+    Returns one row per table, column, rule and id, so clean tables give none.
+    """
     dictionary, id_lookup = read_tables(spark, data_dir, "molecule_dictionary", "id_lookup")
     return all_violations(
         key_violations(dictionary, "molecule_dictionary", "molecule_id"),
@@ -164,19 +174,29 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dropped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain which listed pairs never reach the fact table, and why."""
+    """Account for the difference between the listed pairs and the facts.
+
+    Each end is ``ok``, ``no_id``, ``no_properties`` or ``no_dictionary``. The ``n_rows`` and the facts
+    add up to the list table.
+    """
     return pairs_left_out(*read_mart_inputs(spark, data_dir))
 
 
 @job
 def fingerprint_chunk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each stored fingerprint chunk for repeated, malformed, empty, superseded and orphaned entries."""
+    """Grade the fingerprint files chunk by chunk, to decide which to recompute or retire.
+
+    Apart from ``n_rows``, the counts are of distinct molecules and may overlap.
+    """
     return chunk_audit(*read_tables(spark, data_dir, "fingerprints", "compound_structures"))
 
 
 @job
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the molecules that some stage, from registry to fingerprints, has lost or not yet reached."""
+    """Trace each molecule through five tables and return those that are in some but not all.
+
+    One flag per table shows where the molecule got stuck.
+    """
     registry = read_table(spark, data_dir, "id_lookup").withColumnRenamed("entity_id", "molecule_id")
     stages = {
         "in_registry": registry.where("entity_type = 'COMPOUND'"),
@@ -190,5 +210,9 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def duplicate_structures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find molecules registered under several ids or differing only in stereochemistry."""
+    """Group molecules by the first block of their InChIKey; such twins cause many of the ties in the lists.
+
+    Returns each member of a group of two or more, with the group's least id and its sizes with and
+    without stereochemistry.
+    """
     return shared_skeletons(read_table(spark, data_dir, "compound_structures"))

@@ -193,7 +193,11 @@ def run_coverage(lines: DataFrame) -> DataFrame:
 def top_ten_from_score_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_TEN
 ) -> DataFrame:
-    """Cut the stored score files down to each source's ten best targets, flagging ties at the cut."""
+    """Derive the mart's input from score lines that were written earlier.
+
+    Returns up to ``k`` ranked rows, with the tie flag, from each source's newest run. Invalid lines are
+    counted in the report.
+    """
     lines, warehouse = read_table(spark, data_dir, "score_rows"), Warehouse(spark, output_dir)
     lists, n_invalid = concurrently(
         spark, lambda: write_top_lists(newest_top_k(lines, k), warehouse), lines.where(~is_valid_line()).count
@@ -204,7 +208,11 @@ def top_ten_from_score_files(
 
 @job
 def consolidate_score_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the score files of all runs into one current table, fully ranked per source."""
+    """Replace many runs' score files by one Parquet table of the scores that still count.
+
+    Every row has its rank and ``share_at_least``, the share of its source's targets that score as high
+    or higher.
+    """
     lines, warehouse = read_table(spark, data_dir, "score_rows"), Warehouse(spark, output_dir)
     reason = F.when(F.col("target_id").isNull(), "no_target").otherwise("bad_score")
     written, invalid = concurrently(
@@ -218,23 +226,37 @@ def consolidate_score_files(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def best_hit_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each source's best hit stands out from the rest of its score file."""
+    """Tell a real hit from the mere top of the noise, by the z-score of each source's best target.
+
+    The source's score to itself is ignored. ``z_score`` is null if all its scores are equal.
+    """
     return hit_significance(read_table(spark, data_dir, "score_rows"))
 
 
 @job
 def top_ten_run_drift(spark: SparkSession, data_dir: str, k: int = TOP_TEN) -> DataFrame:
-    """Show how much each source's top ten changed from one scoring run to its next."""
+    """Compare consecutive runs of each source, to see whether rescoring disturbs the lists.
+
+    Returns how many targets stayed, entered and left, and the largest change of score among those that
+    stayed.
+    """
     return list_drift(read_table(spark, data_dir, "score_rows"), k)
 
 
 @job
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of each run, to calibrate cut-offs and notice shifts."""
+    """Sketch each run's score distribution by its 50th, 90th and 99th percentile.
+
+    Each estimate is a score of that run, at most 0.05% of the rows away from the true place.
+    """
     return run_quantiles(read_table(spark, data_dir, "score_rows"))
 
 
 @job
 def approx_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different pairs each run covered, and how many have been scored so far."""
+    """Track the progress of scoring with distinct counts that need no shuffle of the pairs.
+
+    Returns, per run, its exact rows and its estimated sources, pairs, and pairs including all earlier
+    runs.
+    """
     return run_coverage(read_table(spark, data_dir, "score_rows"))

@@ -79,7 +79,10 @@ def _start_with(rows: DataFrame, table: KeyedTable) -> None:
 
 @job
 def stream_upsert_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the property table current as raw molecule rows arrive, also out of order."""
+    """Apply newly loaded raw rows to a live copy of the property table.
+
+    Returns that table, which equals the batch extraction's in whatever order the rows came.
+    """
     raw, warehouse = stream_table(spark, data_dir, "molecule_raw"), Warehouse(spark, output_dir)
     drain(follow_properties(raw, read_table_or_empty(spark, data_dir, "compound_properties"), warehouse))
     return read_live_properties(warehouse)
@@ -87,7 +90,11 @@ def stream_upsert_properties(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def stream_fingerprint_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the fingerprint store current as new and corrected structures arrive."""
+    """Refingerprint only the molecules whose structure changed, and drop those whose SMILES went bad.
+
+    Returns the store as 0/1 text, with the ``load_seq`` of the raw row behind each fingerprint, if
+    there is one.
+    """
     raw, warehouse = stream_table(spark, data_dir, "molecule_raw"), Warehouse(spark, output_dir)
     drain(follow_structures(raw, read_table_or_empty(spark, data_dir, "compound_structures"), warehouse))
     return as_text(read_live_fingerprints(warehouse), "load_seq")

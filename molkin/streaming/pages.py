@@ -86,7 +86,11 @@ def hourly_progress(responses: DataFrame) -> DataFrame:
 
 @job
 def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the pages of every endpoint as they land, each response exactly once."""
+    """Append the records of newly landed responses to one table per endpoint.
+
+    Returns all records so far as JSON text, with their id and origin. A page that was fetched twice
+    appears under both fetch ids.
+    """
     warehouse = Warehouse(spark, output_dir)
     drain(follow_pages(stream_table(spark, data_dir, "api_pages"), warehouse))
     return read_landed_records(warehouse)
@@ -94,6 +98,9 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def stream_fetch_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track an ongoing ingest by the hour: responses, retries, failures and records fetched."""
+    """Maintain hourly counts per endpoint, to watch the health of a running download.
+
+    A response that lands late still counts in the hour in which it was fetched.
+    """
     progress = hourly_progress(stream_table(spark, data_dir, "api_pages"))
     return drain_aggregate(progress, Warehouse(spark, output_dir), "fetch_progress", ["endpoint", "hour_start"])

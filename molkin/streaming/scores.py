@@ -54,7 +54,11 @@ def running_means(similarities: DataFrame) -> DataFrame:
 
 @job
 def stream_top_ten_from_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the top-ten table current as score rows land, with newer runs replacing older ones."""
+    """Fold newly written score lines into each source's best list.
+
+    Returns the lists with their run. A file's lines may come in pieces, and an old run after a newer
+    one.
+    """
     warehouse = Warehouse(spark, output_dir)
     drain(follow_score_lines(stream_table(spark, data_dir, "score_rows"), warehouse))
     return read_score_lists(warehouse)
@@ -62,6 +66,9 @@ def stream_top_ten_from_scores(spark: SparkSession, data_dir: str, output_dir: s
 
 @job
 def stream_mean_similarity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the mean similarity per source current as similarity rows are loaded."""
+    """Maintain the mean-similarity view as a table that each load updates.
+
+    Returns, per source, the count and mean of its finite scores and the time of its latest row.
+    """
     means = running_means(stream_table(spark, data_dir, "molecule_similarities"))
     return drain_aggregate(means, Warehouse(spark, output_dir), "live_mean_similarity", ["origin_molecule_id"])

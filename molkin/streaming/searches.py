@@ -106,7 +106,11 @@ def _read(warehouse: Warehouse, name: str) -> DataFrame:
 
 @job
 def stream_probe_top_ten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each probe's top ten current while fingerprint chunks arrive."""
+    """Update the probes' lists with each new fingerprint chunk instead of searching again.
+
+    Returns the lists, which equal those of the batch search even where listed fingerprints were
+    replaced.
+    """
     sources, warehouse = probe_sources(read_table(spark, data_dir, "probes")), Warehouse(spark, output_dir)
     drain(follow_probe_lists(stream_table(spark, data_dir, "fingerprints"), sources, warehouse))
     return read_probe_lists(warehouse)
@@ -116,7 +120,11 @@ def stream_probe_top_ten(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_similarity_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = CLOSE_ANALOGUE
 ) -> DataFrame:
-    """Raise one alert when an arriving molecule closely resembles a watched probe."""
+    """Watch incoming fingerprints for close analogues of the probes.
+
+    Returns all alerts so far, one per probe, molecule and chunk. A row raises its alert even if a newer
+    chunk has replaced it.
+    """
     sources, warehouse = probe_sources(read_table(spark, data_dir, "probes")), Warehouse(spark, output_dir)
     drain(follow_alerts(stream_table(spark, data_dir, "fingerprints"), sources, warehouse, threshold))
     return _read(warehouse, _ALERTS)
@@ -124,7 +132,10 @@ def stream_similarity_alerts(
 
 @job
 def stream_input_searches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer each uploaded file with top-ten lists as it arrives."""
+    """Search the structure table for the molecules in each new upload.
+
+    Returns all answers so far. Every record gets its own list, even if its name occurred before.
+    """
     warehouse = Warehouse(spark, output_dir)
     library = written_library(data_dir, warehouse, DEFAULT_METHOD, reuse=True).rows
     drain(follow_uploads(stream_table(spark, data_dir, "input_files"), library, warehouse))
