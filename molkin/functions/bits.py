@@ -38,7 +38,9 @@ def text_to_words(text: Column, n_bits: int = N_BITS) -> Column:
 
 def is_bit_text(text: Column, n_bits: int = N_BITS) -> Column:
     """Whether `text_to_words` would take the text; never null."""
-    return F.coalesce(text.rlike(rf"\A[01]{{{n_bits}}}\z"), F.lit(False))
+    # Most of the text is runs of zeros, and striking those first is quicker than matching them.
+    rest = F.replace(text, F.lit("0" * 10))
+    return F.coalesce((F.octet_length(text) == n_bits) & rest.rlike(r"\A[01]*+\z"), F.lit(False))
 
 
 def words_to_text(words: Column) -> Column:
@@ -74,21 +76,17 @@ def common_bits(left: Column, right: Column) -> Column:
     return count_bits(F.zip_with(left, right, lambda a, b: a.bitwiseAND(b)))
 
 
-def tanimoto(left: Column, right: Column) -> Column:
-    """Bits set in both over bits set in either; null for two empty fingerprints."""
-    return F.try_divide(common_bits(left, right), count_bits(_either(left, right)))
+def tanimoto(n_common: Column, n_left: Column, n_right: Column) -> Column:
+    """Bits set in both over bits set in either, from the three counts; null for two empty fingerprints."""
+    return F.try_divide(n_common, n_left + n_right - n_common)
 
 
 def fold_in_half(words: Column) -> Column:
     """A fingerprint of half the length, with a bit set where either half had it."""
     half = (F.size(words) / 2).cast("int")
-    return _either(F.slice(words, 1, half), F.slice(words, half + 1, half))
+    return F.zip_with(F.slice(words, 1, half), F.slice(words, half + 1, half), lambda a, b: a.bitwiseOR(b))
 
 
 def sign_text(vector: Column) -> Column:
     """One character per component: 1 for a number above zero, 0 for anything else, NaN and null too."""
     return F.array_join(F.transform(vector, lambda x: F.when((x > 0) & ~F.isnan(x), "1").otherwise("0")), "")
-
-
-def _either(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a.bitwiseOR(b))

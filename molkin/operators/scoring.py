@@ -19,6 +19,8 @@ from pyspark.sql.types import StructField, StructType
 
 from molkin import limits
 from molkin.frames import local_rows
+from molkin.functions.bits import common_bits, tanimoto
+from molkin.functions.evaluation import once
 from molkin.kernels import pairs
 from molkin.operators.ranking import TOP_TEN, least_with_highest, top_k
 from molkin.operators.skew import every_slice, own_slice
@@ -87,6 +89,13 @@ def partial_target_summaries(at_least: float = 0.0) -> Reduction:
     return Reduction(partial(pairs.target_summaries, at_least=at_least), columns, of_sources=False)
 
 
+def score_given_pairs(joined: DataFrame) -> DataFrame:
+    """Add ``n_common`` and ``score`` to pairs that carry both ends' ``words`` and ``n_set``, and drop the words."""
+    n_common = once(common_bits(F.col("source_words"), F.col("target_words")))
+    score = tanimoto(F.col("n_common"), F.col("source_n_set"), F.col("target_n_set"))
+    return joined.withColumn("n_common", n_common).withColumn("score", score).drop("source_words", "target_words")
+
+
 def tile_counts(spark: SparkSession, n_sources: int, n_targets: int) -> tuple[int, int]:
     """Into how many slices to cut both sides, so that a tile fits a task and every core gets one."""
     tile = limits.TILE_FINGERPRINTS.of(spark)

@@ -7,11 +7,10 @@ discards nearly all of them by a 256-bit digest, and the rest are scored.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molkin.functions.bits import N_BITS, common_bits
-from molkin.functions.evaluation import once
+from molkin.functions.bits import N_BITS
 from molkin.operators.patterns import Patterns
 from molkin.operators.ranking import least_with_highest
-from molkin.operators.scoring import compare, scoring_at_least, summarise_targets
+from molkin.operators.scoring import compare, score_given_pairs, scoring_at_least, summarise_targets
 from molkin.operators.signatures import Signatures, fill_buckets
 from molkin.operators.skew import every_slice, join_ends, own_slice, spread
 from molkin.operators.staging import stage
@@ -44,13 +43,8 @@ class SimilarityJoin:
             sources, targets = _named(self._sources, "source"), _named(spread(self._targets, "pattern"), "target")
             return compare(sources, targets, scoring_at_least(self._threshold)).where("source_pattern < target_pattern")
         sides = _tiles_within(self._entries) if self._is_self_join else _tiles_between(self._entries)
-        return (
-            join_ends(stage(_candidates(*sides, self._threshold)), self._patterns, key="pattern")
-            .withColumn("n_common", once(common_bits(F.col("source_words"), F.col("target_words"))))
-            .withColumn("score", F.expr("n_common / (source_n_set + target_n_set - n_common)"))
-            .where(F.col("score") >= self._threshold)
-            .drop("source_words", "target_words")
-        )
+        candidates = join_ends(stage(_candidates(*sides, self._threshold)), self._patterns, key="pattern")
+        return score_given_pairs(candidates).where(F.col("score") >= self._threshold)
 
     def analogues(self) -> DataFrame:
         """Per target with a close source: ``first_id``, ``n_analogues`` counting copies, ``nearest_id`` and ``score``.

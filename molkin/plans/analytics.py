@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molkin.functions.bits import CLOSE_ANALOGUE, N_BITS, tanimoto, words_to_positions
+from molkin.functions.bits import CLOSE_ANALOGUE, N_BITS, count_bits, words_to_positions
 from molkin.functions.numbers import finite
 from molkin.operators.ranking import running_totals
+from molkin.operators.scoring import score_given_pairs
 from molkin.operators.skew import join_ends, salted_join
 from molkin.operators.staging import stage, stage_measured
 from molkin.plans.dictionary import one_entry_per_id
@@ -39,12 +40,9 @@ def rescored(similarities: DataFrame, library: DataFrame) -> DataFrame:
     listed = F.when(F.col("tanimoto_similarity").between(0, 1), F.col("tanimoto_similarity"))
     ends = ["source_id", "target_id"]
     pairs = similarities.dropna(subset=ends).groupBy(ends).agg(F.max(listed).alias("listed_score"))
-    current = tanimoto(F.col("source_words"), F.col("target_words"))
-    return (
-        join_ends(pairs, stage(library), "left", sample_from=similarities)
-        .select("source_id", "target_id", "listed_score", current.alias("current_score"))
-        .withColumn("score_change", F.col("current_score") - F.col("listed_score"))
-    )
+    molecules = stage(library.withColumn("n_set", count_bits(F.col("words"))))
+    scored = score_given_pairs(join_ends(pairs, molecules, "left", sample_from=similarities))
+    return scored.selectExpr(*ends, "listed_score", "score as current_score", "score - listed_score as score_change")
 
 
 def profile(properties: DataFrame, dictionary: DataFrame) -> DataFrame:

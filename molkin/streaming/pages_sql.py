@@ -14,7 +14,7 @@ FROM all_records r
 
 HOURLY_PROGRESS = f"""
 WITH {RESPONSES}
-SELECT endpoint, to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start, count(*) AS n_responses,
+SELECT endpoint, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour_start, count(*) AS n_responses,
        count(*) FILTER (attempt > 1) AS n_retries, count(*) FILTER (elements IS NULL) AS n_failed,
        coalesce(sum(len(elements)), 0)::BIGINT AS n_records
 FROM responses GROUP BY ALL

@@ -8,6 +8,6 @@ TOP_TEN_WITH_RUN = f"WITH {CURRENT_SCORES} FROM ({top_ten_of('current_scores')})
 
 RUNNING_MEANS = f"""
 SELECT source_id AS origin_molecule_id, count(*) FILTER (isfinite(tanimoto_similarity)) AS n_scores,
-       {rounded_mean("tanimoto_similarity")} AS mean_similarity, max(loaded_at) AS last_loaded_at
+       {rounded_mean("tanimoto_similarity")} AS mean_similarity, max(loaded_at) AT TIME ZONE 'UTC' AS last_loaded_at
 FROM molecule_similarities GROUP BY source_id
 """

@@ -5,7 +5,7 @@ from molkin.plans.probe_search_sql import SOURCES
 
 ALERTS = f"""
 WITH {LIBRARY}, {SOURCES}, arrived AS (SELECT *, fingerprint::BIT AS bits FROM valid_rows)
-SELECT DISTINCT source_id, molecule_id, chunk_no, written_at,
+SELECT DISTINCT source_id, molecule_id, chunk_no, written_at AT TIME ZONE 'UTC' AS written_at,
        bit_count(s.bits & t.bits)::DOUBLE / nullif(bit_count(s.bits | t.bits), 0) AS score
 FROM sources s JOIN arrived t ON source_id <> molecule_id WHERE score >= 0.7
 """

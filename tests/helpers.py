@@ -86,7 +86,9 @@ def run_sql(data_dir: str, sql: str, **other_tables: pa.Table) -> pa.Table:
 
 
 def tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    """The rows, with timestamps as plain UTC times."""
+    plain = (c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    return list(zip(*(column.to_pylist() for column in plain)))
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -119,7 +121,7 @@ def stopped_at(table: str, after_commit: bool = False):
 
 
 def _sort_key(row: tuple):
-    plain = (value.timestamp() if isinstance(value, datetime) else value for value in row if type(value) is not float)
+    plain = (value for value in row if type(value) is not float)
     doubles = ((math.isnan(value), 0 if math.isnan(value) else value) for value in row if type(value) is float)
     return list(map(repr, plain)), list(doubles)
 

@@ -44,7 +44,8 @@ def test_a_width_must_fill_whole_words():
 def test_tanimoto_is_symmetric_and_null_for_two_empty_fingerprints(spark):
     cases = [([-1] * 5, [-1] * 5), ([0b0111], [0b1110]), ([0], [1]), ([0], [0]), (None, [1])]
     rows, a, b = local_rows(spark, cases, "a array<bigint>, b array<bigint>"), F.col("a"), F.col("b")
-    scores = rows.select(bits.tanimoto(a, b), bits.tanimoto(b, a)).collect()
+    both_ways = (bits.tanimoto(bits.common_bits(*pair), *map(bits.count_bits, pair)) for pair in [(a, b), (b, a)])
+    scores = rows.select(*both_ways).collect()
     assert scores == [(score, score) for score in (1.0, 0.5, 0.0, None, None)]
 
 
