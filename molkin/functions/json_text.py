@@ -97,6 +97,11 @@ def restore_literals(value: Column) -> Column:
     return F.when(value.contains(_MARK), unmarked).otherwise(value)
 
 
+def restore_key(key: str) -> str:
+    """Undo `protect_literals` in an object's key."""
+    return key.replace(_STRING_MARK, "")
+
+
 def is_nested(value: Column) -> Column:
     """Whether a value parsed from protected text is an object or an array."""
     return value.startswith("{") | value.startswith("[")

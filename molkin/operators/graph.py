@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molkin import limits
+from molkin.files import Written
 from molkin.frames import local_rows
 from molkin.kernels.graph import covered_in_order, merge_edges
 from molkin.operators.ranking import least_with_highest
 from molkin.operators.skew import every_slice, join_ends, own_slice, salted_join, slices_for
 from molkin.operators.staging import stage, stage_measured
-from molkin.sources.files import Written
 
 _STEPS_PER_STAGE = 5
 _PEELS_PER_SPLIT = 3

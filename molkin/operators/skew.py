@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molkin import limits
+from molkin.files import Written
 from molkin.operators.staging import stage_measured
-from molkin.sources.files import Written
 
 # Any further key holds less than a 100,000th of the rows, which is no skew at any size.
 _MAX_HOT_KEYS = 100_000

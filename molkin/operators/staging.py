@@ -11,8 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from molkin.files import TemporaryFolder, Written, write_parquet
 from molkin.session import shared_folder
-from molkin.sources.files import TemporaryFolder, Written, write_parquet
 
 _PREFIX = "molkin-staging"
 

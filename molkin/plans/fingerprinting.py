@@ -6,6 +6,7 @@ Fingerprints made in different ways set different bits and must never be compare
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.files import Written
 from molkin.functions import bits
 from molkin.functions.bits import N_BITS, RADIUS
 from molkin.functions.evaluation import once
@@ -16,7 +17,6 @@ from molkin.operators.latest import latest
 from molkin.operators.skew import spread
 from molkin.registry import job
 from molkin.session import concurrently
-from molkin.sources.files import Written
 from molkin.sources.tables import read_table
 from molkin.sources.warehouse import Table, Warehouse
 

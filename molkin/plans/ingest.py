@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from molkin.files import Written
 from molkin.frames import select_text
 from molkin.functions.evaluation import let, once
-from molkin.functions.json_text import is_nested
+from molkin.functions.json_text import is_nested, restore_literals
 from molkin.operators.ranking import running_totals
 from molkin.operators.skew import salted_join, spread
 from molkin.operators.staging import stage, stage_measured
@@ -13,7 +14,6 @@ from molkin.registry import job
 from molkin.schemas import LOOKUP_FIELDS, MOLECULE_FIELDS
 from molkin.session import concurrently
 from molkin.sources import pages
-from molkin.sources.files import Written
 from molkin.sources.tables import has_table, read_table, read_table_or_empty, reflect_table
 from molkin.sources.warehouse import Warehouse
 
@@ -172,7 +172,7 @@ def _keys_per_response(responses: DataFrame) -> DataFrame:
         .where("elements is not null")
         .select("*", F.posexplode_outer(F.filter("elements", pages.is_record)).alias("place", "record"))
         .select("*", F.inline(F.concat(members, F.array(F.lit(None)))))
-        .groupBy("endpoint", "page_offset", "fetch_id", F.col("key").alias("field"))
+        .groupBy("endpoint", "page_offset", "fetch_id", restore_literals(F.col("key")).alias("field"))
         .agg(
             F.count("record").alias("n_present"),
             F.count_if(F.col("value").isNull()).alias("n_null"),

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.files import Written
 from molkin.functions.smiles import smiles_fault
 from molkin.operators.latest import latest
 from molkin.operators.ranking import TOP_TEN
@@ -16,7 +17,6 @@ from molkin.plans.fingerprinting import DEFAULT_METHOD, as_targets, with_smiles_
 from molkin.plans.score_lists import write_top_lists, write_whole_lists
 from molkin.registry import job
 from molkin.session import concurrently
-from molkin.sources.files import Written
 from molkin.sources.tables import read_table, read_tables
 from molkin.sources.uploads import IS_ACCEPTED, IS_SKIPPED_FILE, Uploads, decode_uploads
 from molkin.sources.warehouse import Warehouse

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.files import Written
 from molkin.frames import local_rows
 from molkin.functions.bits import N_BITS, words_to_positions
 from molkin.functions.numbers import finite
@@ -24,7 +25,6 @@ from molkin.operators.staging import stage, stage_measured
 from molkin.plans.analytics import known_alogp
 from molkin.plans.fingerprinting import read_library
 from molkin.registry import job
-from molkin.sources.files import Written
 from molkin.sources.tables import read_table
 from molkin.sources.warehouse import Warehouse
 

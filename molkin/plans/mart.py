@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin.files import Written
 from molkin.frames import conform
 from molkin.functions.numbers import rounded_mean
 from molkin.operators.constraints import conflicting_values, enforce, foreign_key_violations, key_violations
@@ -22,7 +23,6 @@ from molkin.plans.score_lists import as_similarities
 from molkin.registry import job
 from molkin.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, TIE_FLAG
 from molkin.session import concurrently
-from molkin.sources.files import Written
 from molkin.sources.tables import read_table, read_tables
 from molkin.sources.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from molkin.functions.evaluation import once
-from molkin.functions.json_text import array_member, object_fields, protect_literals, restore_literals
+from molkin.functions.json_text import array_member, object_fields, protect_literals, restore_key, restore_literals
 from molkin.operators.latest import latest
 
 # The endpoints that feed the warehouse, each with the field that identifies its records.
@@ -86,7 +86,7 @@ def text_table(records: DataFrame, fields: Iterable[str], kept: Sequence[str], t
     fields = list(dict.fromkeys(fields))
     owners = {name.lower(): name for name in taken} | dict.fromkeys(name.lower() for name in kept)
     columns = []
-    for place, field in enumerate(fields):
+    for place, field in enumerate(map(restore_key, fields)):
         is_free = bool(field) and owners.setdefault(field.lower(), field) == field
         name = field if is_free else f"{field}_{zlib.crc32(field.encode()):08x}"
         columns.append(restore_literals(F.col(f"_{place}")).alias(name, metadata={_FIELD_NAME: field}))

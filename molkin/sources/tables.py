@@ -11,9 +11,9 @@ A table is the first of these that exists:
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from molkin.files import exists
 from molkin.frames import empty_table
 from molkin.schemas import INPUT_TABLES, ddl
-from molkin.sources.files import exists
 from molkin.sources.pages import responses_from_files
 from molkin.sources.score_files import read_score_files, score_file_index
 from molkin.sources.uploads import uploads_from_files

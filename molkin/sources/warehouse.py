@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from molkin import limits
+from molkin.files import Written, child_names, marked_folders, read_text, write_parquet, write_text
 from molkin.operators.latest import latest
 from molkin.session import shared_folder
-from molkin.sources.files import Written, child_names, marked_folders, read_text, write_parquet, write_text
 
 Check = Callable[[DataFrame], None]
 

@@ -292,8 +292,9 @@ def learn_property_map(result, data_dir):
     expected = []
     if rows:
         values = np.array([row[1:] for row in rows])
-        standard = (values - values.mean(axis=0)) / values.std(axis=0, ddof=1)
-        axes = np.linalg.svd(standard, full_matrices=False).Vh[:2]
+        standard = (values - values.mean(axis=0)) * (np.ptp(values, axis=0) > 0)
+        standard *= np.sqrt(len(rows) - 1) / np.maximum(np.linalg.norm(standard, axis=0), 1e-300)
+        axes = np.linalg.svd(standard.T @ standard).Vh[:2]
         places = standard @ (axes * np.sign(axes[:, :1])).T
         expected = [(row[0], *place) for row, place in zip(rows, places.tolist())]
     assert_same_rows(tuples(result), expected)

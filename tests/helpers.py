@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from molkin import limits
+from molkin.files import write_text
 from molkin.schemas import INPUT_TABLES
-from molkin.sources.files import write_text
 
 # So low that a few hundred rows take the paths meant for billions: salting, range sorts, tiles and merges.
 TIGHT_SETTINGS = {

@@ -75,7 +75,8 @@ def _pages(rng):
     bad_bodies = [None, "", "<html>", '{"molecules": null}', '{"molecules": {}}', '{"molecules": "[]"}']
     bad_bodies += ['{"other": []}']
     bad_bodies += ['{"molecules": [{"a": 1}', '{"molecules": []} x', "{'molecules': []}", '[{"molecules": []}]']
-    odd_elements = [None, 3, "{}", [{"a": 1}], {}, {"molecule_id": 7, "new field": None, "a.b": {}, "ORAL": "", "`": 1}]
+    odd_elements = [None, 3, "{}", [{"a": 1}], {}, {"molecule_id": 7, "new field": None, "a.b": {}, "ORAL": ""}]
+    odd_elements += [{"`": 1, "[x]": 1, "fetch_id": 1}]
     landed = [
         *(dict(offset=offset, body=page(offset)) for offset in (10, 20, 30, 60, 65)),
         *(dict(offset=40, body=body, attempt=2) for body in bad_bodies),
