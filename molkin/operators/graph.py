@@ -17,7 +17,7 @@ from molkin.files import Written
 from molkin.frames import local_rows
 from molkin.kernels.graph import covered_in_order, merge_edges
 from molkin.operators.ranking import least_with_highest
-from molkin.operators.skew import every_slice, join_ends, own_slice, salted_join, slices_for
+from molkin.operators.skew import every_slice, join_counted, join_ends, own_slice, salted_join, slices_for
 from molkin.operators.staging import stage, stage_measured
 
 _STEPS_PER_STAGE = 5
@@ -81,13 +81,13 @@ def _covered_nodes(remaining: Written) -> DataFrame:
         components = connected_components(remaining.rows).withColumnRenamed("node", "a")
         labelled = stage(salted_join(remaining.rows, components, "a"))
         large = stage_measured(labelled.groupBy("component").count().where(F.col("count") > task_edges))
-        small = salted_join(labelled, large.rows, "component", "left_anti")
+        small = join_counted(labelled, large, "component", "left_anti")
         n_pools = max(spark.sparkContext.defaultParallelism, math.ceil(remaining.n_rows / task_edges))
         pools = small.withColumn("_pool", own_slice("component", F.lit(n_pools))).groupBy("_pool")
         covered.append(stage(pools.applyInArrow(covered_in_order, "node string")))
         if not large.n_rows:
             break
-        remaining = stage_measured(salted_join(labelled, large.rows, "component", "left_semi").drop("component"))
+        remaining = stage_measured(join_counted(labelled, large, "component", "left_semi").drop("component"))
         for _ in range(_PEELS_PER_SPLIT):
             if remaining.n_rows:
                 taken, remaining = _peel(remaining.rows)

@@ -57,6 +57,13 @@ def salted_join(
     return _join(rows, other, key, how, _hot_keys(sample_from or rows, key))
 
 
+def join_counted(rows: DataFrame, narrow: Written, key: str, how: str = "inner") -> DataFrame:
+    """Join to staged rows of a few small columns: by broadcast if they are few, or else by `salted_join`."""
+    if narrow.n_rows <= limits.KEY_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(narrow.rows), key, how)
+    return salted_join(rows, narrow.rows, key, how)
+
+
 def join_ends(
     pairs: DataFrame,
     molecules: DataFrame,

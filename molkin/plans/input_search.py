@@ -11,8 +11,8 @@ from molkin.functions.smiles import smiles_fault
 from molkin.operators.latest import latest
 from molkin.operators.ranking import TOP_TEN
 from molkin.operators.scoring import nearest_targets
-from molkin.operators.skew import salted_join
-from molkin.operators.staging import stage, stage_measured
+from molkin.operators.skew import join_counted, salted_join
+from molkin.operators.staging import stage_measured
 from molkin.plans.fingerprinting import DEFAULT_METHOD, as_targets, with_smiles_fingerprint, written_library
 from molkin.plans.score_lists import write_top_lists, write_whole_lists
 from molkin.registry import job
@@ -75,11 +75,11 @@ def resolve_names(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     def folded(name: str) -> Column:
         return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase).alias("name_key")
 
-    names = stage(records.select("molecule_name", folded("molecule_name")).distinct())
+    names = stage_measured(records.select("molecule_name", folded("molecule_name")).distinct())
     known = dictionary.where("molecule_id is not null")
-    ids = salted_join(known.selectExpr("molecule_id as molecule_name"), names, "molecule_name", "left_semi")
+    ids = join_counted(known.selectExpr("molecule_id as molecule_name"), names, "molecule_name", "left_semi")
     by_name = (
-        salted_join(known.select("molecule_id", folded("pref_name")), names, "name_key", "left_semi")
+        join_counted(known.select("molecule_id", folded("pref_name")), names, "name_key", "left_semi")
         .distinct()
         .groupBy("name_key")
         .agg(F.count("*").alias("n_named"), F.min("molecule_id").alias("named_id"))
@@ -87,7 +87,7 @@ def resolve_names(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     is_id, n_named = F.col("is_id"), F.col("n_named")
     outcome = F.when(is_id, "id").when(n_named == 1, "name").when(n_named > 1, "ambiguous").otherwise("unknown")
     return (
-        names.join(ids.distinct().withColumn("is_id", F.lit(True)), "molecule_name", "left")
+        names.rows.join(ids.distinct().withColumn("is_id", F.lit(True)), "molecule_name", "left")
         .join(by_name, "name_key", "left")
         .select(
             "molecule_name",

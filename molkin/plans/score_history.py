@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molkin import limits
+from molkin.files import Written
 from molkin.operators.latest import latest
 from molkin.operators.ranking import (
     TOP_TEN,
@@ -19,8 +20,8 @@ from molkin.operators.ranking import (
     rank_short_lists,
     top_k_of_lists,
 )
-from molkin.operators.skew import salted_join
-from molkin.operators.staging import stage_measured
+from molkin.operators.skew import join_counted
+from molkin.operators.staging import stage, stage_measured
 from molkin.plans.score_lists import write_top_lists
 from molkin.registry import job
 from molkin.session import concurrently
@@ -63,9 +64,9 @@ def _best_lists(lines: DataFrame, by: list[str], depth: int) -> DataFrame:
     lists = stage_measured(lists_among_first(lines, 2 * depth), n_short=F.count_if("is_short"))
     if not lists.measures["n_short"]:
         return lists.rows.drop("is_short")
-    repetitive = lists.rows.where("is_short").select("source_id").distinct()
-    in_full = lists_among_first(_best_per_target(salted_join(lines, repetitive, "source_id")), depth)
-    return lists.rows.join(repetitive, "source_id", "left_anti").unionByName(in_full).drop("is_short")
+    repetitive = stage_measured(lists.rows.where("is_short").select("source_id").distinct())
+    in_full = lists_among_first(_best_per_target(join_counted(lines, repetitive, "source_id")), depth)
+    return join_counted(lists.rows, repetitive, "source_id", "left_anti").unionByName(in_full).drop("is_short")
 
 
 def _blank_invalid(lines: DataFrame) -> DataFrame:
@@ -93,11 +94,15 @@ def current_scores(lines: DataFrame) -> DataFrame:
         longest=F.zeroifnull(F.max("n_lines")),
     )
     key_rows = limits.KEY_ROWS.of(lines.sparkSession)
-    newest = files.rows.selectExpr("source_id", "run_id as newest_run", f"n_lines > {key_rows} as is_long")
-    current = salted_join(lines.where(is_valid_line()), newest, "source_id").where("run_id = newest_run")
+    newest, valid = files.rows.withColumnRenamed("run_id", "newest_run"), lines.where(is_valid_line())
+
+    def lines_of(some_files: Written) -> DataFrame:
+        return join_counted(valid, some_files, "source_id").where("run_id = newest_run")
+
+    short = _ranked_by_window(lines_of(files._replace(rows=newest.where(F.col("n_lines") <= key_rows))))
     if files.measures["longest"] <= key_rows:
-        return _ranked_by_window(current)
-    return _ranked_by_window(current.where("not is_long")).unionByName(_ranked_by_range(current.where("is_long")))
+        return short
+    return short.unionByName(_ranked_by_range(lines_of(stage_measured(newest.where(F.col("n_lines") > key_rows)))))
 
 
 def _ranked_by_window(lines: DataFrame) -> DataFrame:
@@ -110,10 +115,10 @@ def _ranked_by_window(lines: DataFrame) -> DataFrame:
 def _ranked_by_range(lines: DataFrame) -> DataFrame:
     ranked = rank_long_lists(_best_per_target(lines), ["source_id"], best_first())
     ranked = ranked.withColumn("tie", F.struct("source_id", "score"))
-    ties = ranked.groupBy("source_id", "tie").agg(F.max("rank").alias("n_at_least"))
-    lengths = ranked.groupBy("source_id").agg(F.count("*").alias("n_targets"))
-    shares = salted_join(ties, lengths, "source_id").selectExpr("tie", "n_at_least / n_targets as share_at_least")
-    with_shares = salted_join(ranked, shares, "tie").drop("tie")
+    ties = stage(ranked.groupBy("source_id", "tie").agg(F.max("rank").alias("n_at_least")))
+    lengths = stage_measured(ties.groupBy("source_id").agg(F.max("n_at_least").alias("n_targets")))
+    shares = join_counted(ties, lengths, "source_id").selectExpr("tie", "n_at_least / n_targets as share_at_least")
+    with_shares = join_counted(ranked, stage_measured(shares), "tie").drop("tie")
     return with_shares.repartitionByRange("source_id", "rank").sortWithinPartitions("source_id", "rank")
 
 
