@@ -20,7 +20,7 @@ _DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with settings that suit the jobs. None of them is needed for right results."""
+    """Start a session with defaults that suit the jobs, which ``settings`` override. No result depends on them."""
     builder = SparkSession.builder.appName("molkin").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

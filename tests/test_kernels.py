@@ -20,7 +20,7 @@ from tests.helpers import bit_text, tuples
 
 WIDTH = 128
 
-thorough = settings(max_examples=150, deadline=None, database=None)
+thorough = settings(max_examples=150, deadline=None, derandomize=True)
 bit_sets = st.frozensets(st.integers(0, WIDTH - 1))
 few_bits = st.lists(st.frozensets(st.sampled_from([0, 1, 2, 63, 64, 127])), min_size=1, max_size=40)
 

@@ -1,14 +1,17 @@
 """A stream ends like its batch counterpart, however its rows arrive and wherever it is stopped."""
 
 import random
+import time
 from pathlib import Path
 
 import pytest
 
 from molkin import limits
 from molkin.registry import all_jobs
+from molkin.sources.tables import stream_table
 from molkin.streaming.molecules import stream_upsert_properties
 from molkin.streaming.pages import stream_ingest_pages
+from molkin.streaming.scores import follow_score_lines, read_score_lists
 from molkin.streaming.searches import stream_probe_top_ten
 from tests.expectations import check_result
 from tests.helpers import at, bit_text, response, stopped_at, write_tables
@@ -85,3 +88,20 @@ def test_failed_responses_and_faulty_rows_are_quarantined(spark, tmp_path, wareh
     stream_upsert_properties(spark, data_dir, warehouse.root)
     assert warehouse.quarantine("responses").read().select("fetch_id", "body").collect() == [(1, "<html>")]
     assert warehouse.quarantine("live_properties").read().select("reason", "text").collect() == [("broken_json", "{")]
+
+
+def test_a_stream_can_be_left_running(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path, score_rows=[("s", "a", 0.5, 1, at(0))])
+    query = follow_score_lines(stream_table(spark, data_dir, "score_rows"), warehouse).start()
+    try:
+        query.processAllAvailable()
+        assert [row.target_id for row in read_score_lists(warehouse).collect()] == ["a"]
+        # A running stream must never see half a file, so this one is written elsewhere first.
+        write_tables(tmp_path / "next", score_rows=[("s", "b", 0.1, 2, at(1))])
+        (tmp_path / "score_rows.parquet/next.parquet").hardlink_to(tmp_path / "next/score_rows.parquet/part-0.parquet")
+        deadline = time.monotonic() + 60
+        while read_score_lists(warehouse).first().run_id == 1 and time.monotonic() < deadline:
+            query.processAllAvailable()
+        assert [row.target_id for row in read_score_lists(warehouse).collect()] == ["b"]
+    finally:
+        query.stop()
