@@ -15,6 +15,7 @@ _HELP = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job, then write or print its result."""
     options = vars(_parser().parse_args(arguments))
     job, result_path, n_shown = all_jobs()[options.pop("job")], options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 
 def word_matrix(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -42,13 +43,18 @@ def pack_bits(bits: np.ndarray, is_valid: np.ndarray) -> pa.Array:
 def pack_texts(texts: pa.Array, n_bits: int) -> pa.Array:
     """Word lists for texts of exactly ``n_bits`` characters 0/1, and null for any other."""
     fits = np.array(pc.equal(pc.binary_length(texts), n_bits).fill_null(False))
-    fitting = texts.filter(fits).cast(pa.binary(n_bits))
-    characters = np.frombuffer(fitting.buffers()[1] or b"", np.uint8, len(fitting) * n_bits)
-    digits = characters.reshape(-1, n_bits) ^ ord("0")
+    if not fits.any():
+        return pa.nulls(len(texts), pa.list_(pa.int64()))
+    texts = texts.cast(pa.large_binary())
+    _, offsets, characters = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset + np.flatnonzero(fits)]
+    digits = sliding_window_view(np.frombuffer(characters, np.uint8), n_bits)[starts]
+    digits ^= ord("0")
     return _with_gaps(pack_bits(digits, digits.max(axis=1) <= 1), fits)
 
 
 def unpack_texts(words: pa.Array) -> pa.Array:
+    """The 0/1 text of each word list; null stays null."""
     if words.null_count == len(words):
         return pa.nulls(len(words), pa.string())
     characters = np.unpackbits(word_matrix(words.drop_null()).view(np.uint8), axis=1, bitorder="little") | ord("0")

@@ -14,6 +14,7 @@ from molkin.kernels.bits import lists_of, pack_bits, places_in_runs
 
 
 def token_neighbourhoods(token_lists: pa.Array, radius: int, n_bits: int) -> pa.Array:
+    """Word lists from the stretches of tokens around each token; null for a molecule without tokens."""
     tokens, owners, lengths = _unnest(token_lists)
     texts = tokens = tokens.cast(pa.string())
     index, places = np.arange(len(owners)), places_in_runs(owners)
@@ -28,6 +29,7 @@ def token_neighbourhoods(token_lists: pa.Array, radius: int, n_bits: int) -> pa.
 
 
 def atom_neighbourhoods(symbol_lists: pa.Array, bond_lists: pa.Array, radius: int, n_bits: int) -> pa.Array:
+    """Word lists from each atom's labels. The batch is treated as one graph, with atoms numbered throughout."""
     symbols, owners, n_atoms = _unnest(symbol_lists)
     bonds, bond_owners, _ = _unnest(bond_lists)
     atoms_before = (np.cumsum(n_atoms) - n_atoms)[bond_owners]

@@ -57,12 +57,14 @@ class _Slab(NamedTuple):
 
 
 def pairs_scoring(sources: pa.Table, targets: pa.Table, at_least: float) -> Iterator[pa.Table]:
+    """The pairs whose score is ``at_least`` so high."""
     for slab in _slabs(sources, targets):
         pairs = slab.pairs(slab.may_reach(np.array(at_least)))
         yield _pair_table(sources, targets, pairs.compress(_exact_scores(pairs) >= at_least, axis=1))
 
 
 def pairs_containing(sources: pa.Table, targets: pa.Table, at_least: float) -> Iterator[pa.Table]:
+    """The pairs in which the target has ``at_least`` this share of the source's bits."""
     for slab in _slabs(sources, targets):
         with np.errstate(invalid="ignore"):
             containment = slab.common / slab.source_bits[:, None]
@@ -97,6 +99,7 @@ def best_pairs(sources: pa.Table, targets: pa.Table, k: int, one_per_group: bool
 
 
 def score_histogram(sources: pa.Table, targets: pa.Table, n_buckets: int) -> Iterator[pa.Table]:
+    """Targets per source and bucket. Buckets come from integer division, so an edge is never misjudged."""
     counts = np.zeros((len(sources), n_buckets), np.int64)
     for slab in _slabs(sources, targets):
         either = slab.either(np.int32)

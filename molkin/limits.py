@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
+    """A Spark setting's name, and its value where the session has none."""
+
     setting: str
     default: int
 

@@ -1,53 +1,75 @@
 """How varied the library is, and a small set of molecules that spans it."""
 
 import math
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molkin import limits
 from molkin.frames import local_rows
 from molkin.functions.bits import count_bits
 from molkin.kernels.bits import word_matrix
 from molkin.kernels.pairs import highest_scores, scores_to_one
 from molkin.operators.scoring import Grid, compare_in_tiles, partial_target_summaries
 from molkin.operators.skew import own_slice
-from molkin.operators.staging import stage
+from molkin.operators.staging import stage, stage_measured
 from molkin.plans.fingerprinting import read_library
 from molkin.registry import job
 from molkin.sources.tables import read_table
 
 MAX_GROUPS = 256
 
+_TILES_PER_TASK = 256
+
+
+class _Pick(NamedTuple):
+    molecule_id: str
+    nearest_score: float
+    words: np.ndarray
+
 
 def max_min_picks(library: DataFrame, n_picks: int, shortlist: int = 2_048) -> DataFrame:
     """Start with the least id, then keep picking the molecule least like any earlier pick. Exact.
 
-    One pass over the library fetches a bounded shortlist of the best candidates. Similarity to the
-    picks only ever grows, so a shortlisted molecule that is still ahead of where the shortlist ended
-    beats everything outside it. A pass therefore settles several picks, and always at least one.
+    One pass over the library fetches a bounded shortlist of the best candidates, which settles
+    several picks, and always at least one.
     """
-    candidates = stage(library.where(_has_bits()))
-    picks: list[tuple[int, str, float | None]] = []
-    picked_words: list[np.ndarray] = []
-    while len(picks) < n_picks:
-        nearest = _nearest_score(np.stack(picked_words)) if picks else F.lit(0.0)
-        unpicked = candidates.where(~F.col("molecule_id").isin([pick[1] for pick in picks]))
+    candidates = stage_measured(library.where(_has_bits()))
+    # Every task sends its own shortlist to be merged, so many tasks need a shorter one.
+    task_rows = limits.KEY_ROWS.of(library.sparkSession)
+    shortlist = max(1, min(shortlist, task_rows // (1 + candidates.n_rows // task_rows)))
+
+    picks: list[_Pick] = []
+    while len(picks) < min(n_picks, candidates.n_rows):
+        nearest = _nearest_score(np.stack([pick.words for pick in picks])) if picks else F.lit(0.0)
+        unpicked = candidates.rows.where(~F.col("molecule_id").isin([pick.molecule_id for pick in picks]))
         best = unpicked.withColumn("nearest", nearest).orderBy("nearest", "molecule_id").limit(shortlist).toArrow()
-        if not len(best):
-            break
-        is_cut = len(best) == shortlist
-        cut_off = (best["nearest"][-1].as_py(), best["molecule_id"][-1].as_py()) if is_cut else (np.inf,)
-        best = best.sort_by("molecule_id")
-        ids, words, scores = best["molecule_id"].to_pylist(), word_matrix(best["words"]), best["nearest"].to_numpy()
-        while len(picks) < n_picks and (scores[winner := scores.argmin()], ids[winner]) <= cut_off:
-            picks.append((len(picks) + 1, ids[winner], float(scores[winner]) if picks else None))
-            picked_words.append(words[winner])
-            scores = np.maximum(scores, scores_to_one(words[winner], words))
-            scores[winner] = np.inf
-    return local_rows(library.sparkSession, picks, "pick_no int, molecule_id string, nearest_score double")
+        picks += islice(_certain_picks(best, has_rivals=len(best) == shortlist), n_picks - len(picks))
+
+    rows = [(place + 1, pick.molecule_id, pick.nearest_score if place else None) for place, pick in enumerate(picks)]
+    return local_rows(library.sparkSession, rows, "pick_no int, molecule_id string, nearest_score double")
+
+
+def _certain_picks(shortlist: pa.Table, has_rivals: bool) -> Iterator[_Pick]:
+    """The next picks, for as long as they are sure to beat every candidate that is not on the sorted shortlist.
+
+    Similarity to the picks only ever grows, so those others never get ahead of where the shortlist ended.
+    """
+    end = (shortlist["nearest"][-1].as_py(), shortlist["molecule_id"][-1].as_py())
+    by_id = shortlist.sort_by("molecule_id")
+    ids, words, scores = by_id["molecule_id"].to_pylist(), word_matrix(by_id["words"]), by_id["nearest"].to_numpy()
+    for _ in ids:
+        winner = scores.argmin()
+        if has_rivals and (scores[winner], ids[winner]) > end:
+            return
+        yield _Pick(ids[winner], float(scores[winner]), words[winner])
+        scores = np.maximum(scores, scores_to_one(words[winner], words))
+        scores[winner] = np.inf
 
 
 def mean_similarity_between(molecules: DataFrame, block_size: int = 1_024) -> DataFrame:
@@ -69,7 +91,8 @@ def mean_similarity_between(molecules: DataFrame, block_size: int = 1_024) -> Da
         return paired.withColumn("_block", own_slice("molecule_id", F.col("_n_smaller_blocks")))
 
     layout = ["_first_tile", "_block", "_repeats"]
-    n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) * len(sizes) // (256 * block_size))
+    n_tiles = sum(sizes.values()) * len(sizes) // block_size
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_tiles // _TILES_PER_TASK)
     summaries = compare_in_tiles(
         side("smaller").selectExpr("molecule_id as source_id", "words", *layout),
         side("larger").selectExpr("molecule_id as target_id", "group_a", "group_b", "n_pairs", "words", *layout),

@@ -54,6 +54,7 @@ def upload_problems(uploads: Uploads) -> DataFrame:
 
 
 def quarantine_uploads(uploads: Uploads, warehouse: Warehouse) -> None:
+    """Write and count the `upload_problems`."""
     problems = warehouse.quarantine("uploads").replace(upload_problems(uploads))
     warehouse.report("quarantine_uploads", n_problems=problems.n_rows)
 

@@ -36,6 +36,8 @@ _FACT_VALUES = ("source_id", "target_id", "tanimoto_similarity", TIE_FLAG)
 
 
 class Mart(NamedTuple):
+    """A dimension and the facts whose keys point into it."""
+
     dimension: DataFrame
     facts: DataFrame
 
@@ -53,6 +55,7 @@ class Refresh(NamedTuple):
 
 
 def read_mart(warehouse: Warehouse) -> Mart:
+    """The newest facts with the dimension of the same build."""
     facts = warehouse.table(FACTS)
     tag = facts.last_tag()
     return Mart(warehouse.table(DIMENSION).read(as_of=tag), facts.read(as_of=tag))
@@ -138,6 +141,7 @@ def offer_view(rows: DataFrame, name: str) -> DataFrame:
 
 
 def offer_views(similarities: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Register both views over the given lists and return their rows."""
     return (
         offer_view(mean_similarities(similarities), MEAN_SIMILARITY_VIEW),
         offer_view(lipophilicity_differences(similarities, properties), LIPOPHILICITY_VIEW),
