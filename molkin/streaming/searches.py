@@ -16,7 +16,7 @@ from molkin.registry import job
 from molkin.schemas import TIE_FLAG
 from molkin.session import concurrently
 from molkin.sources.tables import read_table, stream_table
-from molkin.sources.warehouse import Warehouse
+from molkin.sources.warehouse import Table, Warehouse
 from molkin.streaming.runner import drain, each_batch
 
 _PROBE_LISTS = "live_probe_lists"
@@ -39,6 +39,7 @@ def follow_probe_lists(
     Usually only the changed fingerprints are scored and merged into the lists. If a listed target
     changes, its successor may be any molecule, so that source alone searches the whole library again.
     """
+    sources = _unchanged_since_start(sources, warehouse.table("live_probes"))
 
     def best_scores(some_sources: DataFrame, library: DataFrame) -> DataFrame:
         scores = compare(some_sources, as_targets(library), best_of_each_task(k + 1))
@@ -67,6 +68,16 @@ def follow_probe_lists(
     return each_batch(fingerprints, warehouse, _PROBE_LISTS, update)
 
 
+def _unchanged_since_start(sources: DataFrame, table: Table) -> DataFrame:
+    """The sources as stored on the first start. One that came later would have missed the earlier chunks."""
+    if not table.exists():
+        return table.replace(sources).rows
+    stored = table.read()
+    if not stored.exceptAll(sources).union(sources.exceptAll(stored)).isEmpty():
+        raise ValueError("The probes have changed since this stream began; start it in a new output folder")
+    return stored
+
+
 def read_probe_lists(warehouse: Warehouse, k: int = TOP_TEN) -> DataFrame:
     """The lists that `follow_probe_lists` keeps, with rank and tie flag."""
     return top_k(_read(warehouse, _PROBE_LISTS), k=k)

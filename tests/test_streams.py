@@ -77,6 +77,13 @@ def test_replacing_listed_fingerprints_brings_up_molecules_that_were_never_liste
     assert [row.target_id for row in lists.orderBy("rank").collect()] == [f"m{n}" for n in range(15, 25)]
 
 
+def test_the_probe_lists_refuse_to_resume_with_other_probes(spark, tmp_path, warehouse):
+    write_tables(tmp_path, probes=[(1, "first", bit_text([1]))], fingerprints=[("m", bit_text([1]), 1, at(0))])
+    stream_probe_top_ten(spark, str(tmp_path), warehouse.root)
+    with pytest.raises(ValueError, match="probes have changed"):
+        stream_probe_top_ten(spark, write_tables(tmp_path, probes=[(2, "second", bit_text([2]))]), warehouse.root)
+
+
 def test_failed_responses_and_faulty_rows_are_quarantined(spark, tmp_path, warehouse):
     # The error page and the cut-off JSON are made up.
     data_dir = write_tables(
