@@ -60,6 +60,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to ``folder`` another suffix. Empty ones keep theirs."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        if (name := status.getPath().getName()).endswith(old) and status.getLen():
+            if not system.rename(status.getPath(), _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"Could not rename {name} in {folder}")
+
+
 class TemporaryFolder:
     """A new folder of a random name below ``parent``. It is removed on request or when the application ends."""
 
