@@ -16,8 +16,9 @@ _MAX_CUES = 4_096
 _N_LEXICONS = 3
 _MIN_PRECISION = 0.7
 
-# The log-likelihood ratio that a cue must reach. Chance gives that much to few among many thousand cues.
-_MIN_EVIDENCE = 10.0
+# The log-likelihood ratio that a cue must reach, which chance gives to few among many thousand. Dense
+# cues are far fewer, so they need less.
+_MIN_EVIDENCE, _MIN_DENSE_EVIDENCE = 10.0, 5.5
 
 
 class Observed(NamedTuple):
@@ -68,25 +69,26 @@ def mine_lexicons(labelled: DataFrame, voters: Voters) -> dict[str, list[str]]:
     """Lexicons that each account for the positive rows on which ``voters`` are silent, and share no stem."""
     candidates = sorted(telling_cues(labelled), key=lambda cue: (cue.endswith("+"), -len(cue.rstrip("*+")), cue))
     seen, stems = observe(labelled, voters, candidates), [cue.rstrip("*+") for cue in candidates]
-    lexicons, is_free = {}, np.ones(len(candidates), bool)
-    while len(lexicons) < _N_LEXICONS and (chosen := list(_cover(seen, is_free))):
+    needed = np.array([_MIN_DENSE_EVIDENCE if cue.endswith("+") else _MIN_EVIDENCE for cue in candidates])
+    lexicons = {}
+    while len(lexicons) < _N_LEXICONS and (chosen := list(_cover(seen, needed))):
         lexicons[f"mined {len(lexicons) + 1}"] = [candidates[number] for number in chosen]
         for used in (stems[number] for number in chosen):
-            is_free &= [not (stem.startswith(used) or used.startswith(stem)) for stem in stems]
+            needed[[stem.startswith(used) or used.startswith(stem) for stem in stems]] = np.inf
     return lexicons
 
 
-def _cover(seen: Observed, is_free: np.ndarray) -> Iterator[int]:
+def _cover(seen: Observed, needed: np.ndarray) -> Iterator[int]:
     """Take the best cue, set its rows aside, and repeat. A word that only keeps bad company then earns nothing."""
     is_open = ~seen.votes.any(axis=1)
     base_rate = (seen.labels[is_open].sum() + 1) / (is_open.sum() + 2)
-    while is_free.any():
-        n = np.bincount(seen.cues, is_open[seen.rows], len(is_free))
-        positive = np.bincount(seen.cues, (is_open * seen.labels)[seen.rows], len(is_free))
+    while True:
+        n = np.bincount(seen.cues, is_open[seen.rows], len(needed))
+        positive = np.bincount(seen.cues, (is_open * seen.labels)[seen.rows], len(needed))
         precision = ((positive + 1e-9) / (n + 1e-6)).clip(1e-9, 1 - 1e-9)
         evidence = positive * np.log(precision / base_rate) + (n - positive) * np.log((1 - precision) / (1 - base_rate))
-        evidence[~is_free | (precision < max(_MIN_PRECISION, base_rate))] = 0
-        if evidence.max() < _MIN_EVIDENCE:
+        evidence[(evidence < needed) | (precision < max(_MIN_PRECISION, base_rate))] = 0
+        if not evidence.any():
             return
         yield (best := int(evidence.argmax()))
         is_open[seen.rows[seen.cues == best]] = False

@@ -21,7 +21,7 @@ from molkin.operators.staging import stage
 MAX_EXAMPLES = 10_000
 
 _STEPS, _STEP_SIZE = 600, 1.0
-_RIDGE, _LASSO = 0.1, 0.02
+_RIDGE, _LASSO = 0.5, 0.1
 _INITIAL_BIAS = -3.0
 
 

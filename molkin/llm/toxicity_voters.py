@@ -1,7 +1,7 @@
 """Lexicons and patterns that each vote, fallibly, that a text is toxic.
 
 A lexicon lists *cues*: a lower-case word such as ``idiot``, a stem such as ``idiot*`` for all words that
-begin with it, or ``idiot*+`` for a stem that a text uses repeatedly and densely.
+begin with it, or ``idiot*+`` for a stem that a text uses densely and in several forms.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,7 +15,7 @@ from molkin.llm.words import NOT_ALPHANUMERIC, split_words
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A stem is dense if it occurs twice or more, and at least once in this many words.
+# A stem is dense if it begins two different words or more, and at least one in this many words.
 _DENSE_WORDS = 200
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 
@@ -63,19 +63,22 @@ class Voters(NamedTuple):
 def cues_in(texts: pa.Array, wanted: Sequence[str] | None = None) -> pa.Table:
     """``row, cue`` for each text's distinct cues, ordered by row: all of them, or at least the ``wanted`` ones."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " "), NOT_ALPHANUMERIC)
-    owners, found = words.owners, []
+    n_forms, found = len(words.vocabulary) + 1, []
+    uses, n_uses = np.unique(words.owners * n_forms + words.ids, return_counts=True)
+    owners, forms = np.divmod(uses, n_forms)
     for length, terms in _terms(words.vocabulary):
         mark = "*" if length else ""
         if wanted is None:
             names = pc.unique(terms).drop_null()
         else:
             names = pa.array([cue.rstrip("*+") for cue in wanted if ("*" in cue) == bool(length)], terms.type)
-        term, base = pc.index_in(terms, names).fill_null(-1).to_numpy()[words.ids], len(names) + 1
-        pairs, counts = np.unique(owners[term >= 0] * base + term[term >= 0], return_counts=True)
+        term_of_use, base = pc.index_in(terms, names).fill_null(-1).to_numpy()[forms], len(names) + 1
+        pairs, pair = np.unique((owners * base + term_of_use)[term_of_use >= 0], return_inverse=True)
         row, term = np.divmod(pairs, base)
         found.append(pa.table({"row": row, "cue": _with_mark(names, mark).take(term)}))
         if length:
-            is_dense = (counts > 1) & (counts * _DENSE_WORDS >= words.counts[row])
+            is_frequent = np.bincount(pair, n_uses[term_of_use >= 0]) * _DENSE_WORDS >= words.counts[row]
+            is_dense = (np.bincount(pair) > 1) & is_frequent
             found.append(pa.table({"row": row[is_dense], "cue": _with_mark(names.take(term[is_dense]), "*+")}))
     return pa.concat_tables(found).combine_chunks().sort_by("row")
 
