@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,16 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return local_rows(spark, [], ddl(columns))
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def digest_of(rows: DataFrame, *columns: str) -> str:
+    """A name for exactly these rows, in whatever order they come."""
+    return rows.agg(F.hex(F.xxhash64(F.bit_xor(F.xxhash64(*columns)), F.count("*")))).first()[0]
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Select the declared columns, in their order and with their types."""
     return rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in columns.items()))

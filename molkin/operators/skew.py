@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from molkin import limits
 from molkin.files import Written
+from molkin.frames import quoted
 from molkin.operators.staging import stage_measured
 
 # Any further key holds less than a 100,000th of the rows, which is no skew at any size.
@@ -76,24 +77,27 @@ def join_ends(
     The ends are ``source_id`` and ``target_id``, or ``source_<key>`` and ``target_<key>`` for a key
     other than the molecule id. Each is a `salted_join`.
     """
-    joined = pairs
-    for end in ("source", "target"):
-        names = {name: f"{end}_id" if name == "molecule_id" else f"{end}_{name}" for name in molecules.columns}
-        hot = _hot_keys(sample_from or pairs, names[key])
+    ends = [
+        {name: f"{end}_id" if name == "molecule_id" else f"{end}_{name}" for name in molecules.columns}
+        for end in ("source", "target")
+    ]
+    joined, hot = pairs, _hot_keys(sample_from or pairs, *(names[key] for names in ends))
+    for names in ends:
         joined = _join(joined, molecules.withColumnsRenamed(names), names[key], how, hot)
     return joined
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys too large for one task, with the number of salts each needs; None if there are none."""
+def _hot_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
+    """The values of the key columns that are too frequent for one task, with the salts each needs; None if none is."""
     if is_small(rows):
         return None
     key_rows = limits.KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / key_rows)
     n_salts = slices_for(F.count("*") / fraction, key_rows)
     hot = stage_measured(
-        rows.select(F.col(key).alias("_hot_key"))
+        rows.select(*keys)
         .sample(fraction, seed=0)
+        .select(F.explode(F.array(*keys)).alias("_hot_key"))
         .groupBy("_hot_key")
         .agg(F.least(n_salts, F.lit(_MAX_SALTS)).alias("_n_salts"))
         .where("_n_salts > 1")
@@ -111,8 +115,9 @@ def _join(rows: DataFrame, other: DataFrame, key: str, how: str, hot: DataFrame
         marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
-    # The partition number also tells apart rows that are copies and, unlike a random number, is the
-    # same when a task runs again.
+    # A row's values split a key that lies in one partition, and the partition number splits rows that are
+    # copies. Unlike a random number, both are the same when a task runs again. Spark cannot hash maps.
+    values = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = salted(rows, F.spark_partition_id() % n_salts)
+    dealt = salted(rows, own_slice(F.struct(*values, F.spark_partition_id()), n_salts))
     return dealt.join(salted(other, every_slice(n_salts)), [key, "_salt"], how).drop("_salt")

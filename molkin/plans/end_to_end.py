@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molkin.frames import empty_table, select_text
+from molkin.frames import digest_of, empty_table, select_text
 from molkin.operators.scoring import nearest_targets
 from molkin.plans.dictionary import DICTIONARY, merge_dictionary
 from molkin.plans.extraction import PROPERTIES, STRUCTURES, TARGETS, extract
@@ -34,8 +34,8 @@ def run_all_stages(
     pages_tag, files_tag = concurrently(
         warehouse.spark,
         # A landed response never changes, so its id stands for its body.
-        lambda: f"{method}_{_digest(responses, 'fetch_id', 'fetched_at', 'endpoint', 'page_offset')}",
-        lambda: f"{method}_{_digest(files, 'file_name', 'content')}",
+        lambda: f"{method}_{digest_of(responses, 'fetch_id', 'fetched_at', 'endpoint', 'page_offset')}",
+        lambda: f"{method}_{digest_of(files, 'file_name', 'content')}",
     )
     concurrently(
         warehouse.spark,
@@ -47,11 +47,6 @@ def run_all_stages(
     return _summary(warehouse.table(TOP_LISTS).read(), warehouse.table(PROPERTIES.table).read(), read_mart(warehouse))
 
 
-def _digest(rows: DataFrame, *columns: str) -> str:
-    """A name for exactly these rows, in whatever order they come."""
-    return rows.agg(F.hex(F.xxhash64(F.bit_xor(F.xxhash64(*columns)), F.count("*")))).first()[0]
-
-
 def _are_written(*tables: Table) -> bool:
     return all(table.last_tag() == table.tag for table in tables)
 
