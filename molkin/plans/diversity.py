@@ -1,8 +1,7 @@
 """How varied the library is, and a small set of molecules that spans it."""
 
-import math
 from collections.abc import Iterator
-from itertools import combinations_with_replacement, islice
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -11,19 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin import limits
+from molkin.files import Written
 from molkin.frames import local_rows
 from molkin.functions.bits import count_bits
 from molkin.kernels.bits import word_matrix
 from molkin.kernels.pairs import highest_scores, scores_to_one
+from molkin.operators.ranking import with_dense_key
 from molkin.operators.scoring import Grid, compare_in_tiles, partial_target_summaries
-from molkin.operators.skew import own_slice
+from molkin.operators.skew import join_counted, own_slice
 from molkin.operators.staging import stage, stage_measured
 from molkin.plans.fingerprinting import read_library
 from molkin.registry import job
 from molkin.sources.tables import read_table
 
-MAX_GROUPS = 256
-
 _TILES_PER_TASK = 256
 
 
@@ -81,17 +80,17 @@ def mean_similarity_between(molecules: DataFrame, block_size: int = 1_024) -> Da
     """
     spark = molecules.sparkSession
     molecules = stage(molecules.where(_has_bits() & F.col("group").isNotNull()))
-    sizes = dict(molecules.groupBy("group").count().orderBy("group").limit(MAX_GROUPS + 1).collect())
-    if len(sizes) > MAX_GROUPS:
-        raise ValueError(f"Cannot compare more than {MAX_GROUPS} groups with each other")
-    pairings = _pairings(spark, sizes, block_size)
+    n_blocks = F.expr(f"shiftleft(1, int(ceil(log2(ceil(count / {block_size})))))")
+    sizes = with_dense_key(molecules.groupBy("group").count().withColumn("n_blocks", n_blocks), "number")
+    groups = stage_measured(sizes, n_blocks=F.zeroifnull(F.sum("n_blocks")))
+    pairings = stage_measured(_pairings(groups))
 
     def side(role: str) -> DataFrame:
-        paired = molecules.join(F.broadcast(pairings.withColumnRenamed(role, "group")), "group")
+        paired = join_counted(molecules.withColumnRenamed("group", role), pairings, role)
         return paired.withColumn("_block", own_slice("molecule_id", F.col("_n_smaller_blocks")))
 
     layout = ["_first_tile", "_block", "_repeats"]
-    n_tiles = sum(sizes.values()) * len(sizes) // block_size
+    n_tiles = groups.measures["n_blocks"] * groups.n_rows
     n_tasks = max(spark.sparkContext.defaultParallelism, n_tiles // _TILES_PER_TASK)
     summaries = compare_in_tiles(
         side("smaller").selectExpr("molecule_id as source_id", "words", *layout),
@@ -105,19 +104,23 @@ def mean_similarity_between(molecules: DataFrame, block_size: int = 1_024) -> Da
     return summaries.groupBy("group_a", "group_b", "n_pairs").agg(mean.alias("mean_similarity"))
 
 
-def _pairings(spark: SparkSession, sizes: dict[str, int], block_size: int) -> DataFrame:
+def _pairings(groups: Written) -> DataFrame:
     """One row per pair of groups that has a pair of molecules, with the layout of its tiles."""
-    n_blocks = {group: 1 << ((size - 1) // block_size).bit_length() for group, size in sizes.items()}
-    rows, n_tiles = [], 0
-    for a, b in combinations_with_replacement(sizes, 2):
-        n_pairs = math.comb(sizes[a], 2) if a == b else sizes[a] * sizes[b]
-        if n_pairs:
-            smaller, larger = sorted((a, b), key=sizes.get)
-            repeats = n_blocks[larger] // n_blocks[smaller]
-            rows.append((a, b, n_pairs, smaller, larger, n_blocks[smaller], repeats, n_tiles))
-            n_tiles += n_blocks[larger]
-    columns = "group_a string, group_b string, n_pairs bigint, smaller string, larger string"
-    return local_rows(spark, rows, f"{columns}, _n_smaller_blocks int, _repeats int, _first_tile bigint")
+    numbered = groups.rows.selectExpr("number", "struct(n_blocks, group, count) as entry")
+    partners = numbered.selectExpr("entry as own", "number as own_number", "explode(sequence(1, number)) as number")
+    pairs = partners.join(numbered, "number").selectExpr(
+        "least(own, entry) as small", "greatest(own, entry) as large", f"own_number * {groups.n_rows} + number as pair"
+    )
+    return pairs.selectExpr(
+        "least(small.group, large.group) as group_a",
+        "greatest(small.group, large.group) as group_b",
+        "if(small = large, small.count * (small.count - 1) div 2, small.count * large.count) as n_pairs",
+        "small.group as smaller",
+        "large.group as larger",
+        "small.n_blocks as _n_smaller_blocks",
+        "int(large.n_blocks div small.n_blocks) as _repeats",
+        f"pair * {groups.measures['n_blocks'] | 1} as _first_tile",
+    ).where("n_pairs > 0")
 
 
 def _has_bits() -> Column:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,6 @@ from molkin.sources.tables import read_table
 from molkin.sources.warehouse import Warehouse
 
 MAP_PROPERTIES = ("mw_freebase", "alogp", "psa", "cx_logp", "aromatic_rings", "heavy_atoms")
-MAX_CLASSES = 256
 
 # The penalty on the squared weights counts against the summed loss, so it fades as the library grows.
 _RIDGE_PENALTY = 5.0
@@ -56,10 +56,11 @@ def predict_species(library: DataFrame, properties: DataFrame, warehouse: Wareho
     molecules = _with_roles(library, properties.select("molecule_id", label), label)
     rows = _with_features(molecules.rows)
     if molecules.measures["labels_differ"]:
-        classes = F.lit(_classes(molecules.rows.where("role = 'train'"), label))
-        train = rows.where("role = 'train'").withColumn("label", F.array_position(classes, F.col(label)) - 1)
-        model = LogisticRegression(**_fit_settings(molecules, _LOGISTIC_PENALTY)).fit(train)
-        rows = model.transform(rows).withColumn("prediction", F.get(classes, F.col("prediction").cast("int")))
+        is_train = F.col("role") == "train"
+        classes = StringIndexer(inputCol=label, outputCol="label").fit(molecules.rows.where(is_train))
+        learner = LogisticRegression(predictionCol="class", **_fit_settings(molecules, _LOGISTIC_PENALTY))
+        rows = learner.fit(classes.transform(rows.where(is_train))).transform(rows)
+        rows = IndexToString(inputCol="class", outputCol="prediction", labels=classes.labels).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(molecules.measures["least_label"]).cast("string"))
     predictions = rows.selectExpr("molecule_id", "role", label, "prediction as predicted_species")
@@ -146,13 +147,6 @@ def _fit_settings(molecules: Written, penalty: float) -> dict:
     return {"regParam": penalty / molecules.measures["n_train"], "standardization": False, "maxIter": _ITERATIONS}
 
 
-def _classes(train: DataFrame, label: str) -> list[str]:
-    classes = [row[label] for row in train.select(label).distinct().orderBy(label).limit(MAX_CLASSES + 1).collect()]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} different values, too many to be classes")
-    return classes
-
-
 def _region_means(assigned: DataFrame, n_regions: int) -> tuple[np.ndarray, np.ndarray]:
     """Each region's size and mean vector. A bit past the last one, which every molecule gets, gives the size."""
     positions = F.array_append(words_to_positions(F.col("words")), N_BITS)

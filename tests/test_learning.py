@@ -46,3 +46,13 @@ def test_the_mean_of_each_region_is_written(spark, two_molecules, warehouse):
 def test_constant_properties_do_not_move_the_map(spark, two_molecules):
     places = [value for row in sorted(learn_property_map(spark, two_molecules).collect()) for value in row[1:]]
     assert places == pytest.approx([-(0.5**0.5), 0, 0.5**0.5, 0])
+
+
+def test_there_may_be_hundreds_of_species(spark, tmp_path):
+    ids = {f"m{number}x": number for number in range(257)}
+    data_dir = write_tables(
+        tmp_path,
+        fingerprints=[(name, bit_text([number]), 1, at(0)) for name, number in ids.items()],
+        compound_properties=[{"molecule_id": name, "molecular_species": f"kind of {name}"} for name in ids],
+    )
+    assert learn_species(spark, data_dir).where("predicted_species = molecular_species").count() == 257
