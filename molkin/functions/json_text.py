@@ -54,10 +54,11 @@ def is_absent(text: Column) -> Column:
     return text.isNull() | text.rlike(rf"\A(?:{_BLANKS}null{_BLANKS})?\z")
 
 
-def array_elements(text: Column) -> Column:
-    """The elements of a well-formed JSON array as variants; null for any other text."""
+def array_objects(text: Column) -> Column:
+    """The objects in a well-formed JSON array, as texts whose strings need `restore_literals`; else null."""
     is_array = text.rlike(rf"\A{_BLANKS}\[") & is_well_formed(text)
-    return F.when(is_array, F.from_json(text, ArrayType(VariantType()), _STRICT))
+    elements = F.from_json(_mark_strings(text), ArrayType(StringType()), _STRICT)
+    return F.when(is_array, F.filter(elements, lambda element: element.startswith("{")))
 
 
 def array_member(text: Column, name: Column) -> Column:

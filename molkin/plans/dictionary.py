@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin.functions.evaluation import once
-from molkin.functions.json_text import array_elements, string_member, string_value
+from molkin.functions.json_text import array_objects, restore_literals, string_member
 from molkin.operators.latest import latest, upsert
 from molkin.operators.skew import salted_join
 from molkin.operators.staging import stage
@@ -42,12 +42,12 @@ def synonym_index(raw: DataFrame) -> DataFrame:
     """The distinct synonyms in each molecule's newest row, with the number of molecules that share each."""
 
     def member(key: str) -> Column:
-        return string_value(F.try_variant_get("entry", f"$.{key}", "variant"))
+        return restore_literals(string_member(F.col("entry"), key))
 
     lists = raw.where("molecule_id is not null").select("molecule_id", "load_seq", "molecule_synonyms")
     names = stage(
         latest(lists, ["molecule_id"], "load_seq")
-        .select("molecule_id", F.explode(array_elements(F.col("molecule_synonyms"))).alias("entry"))
+        .select("molecule_id", F.explode(array_objects(F.col("molecule_synonyms"))).alias("entry"))
         .withColumn("synonym", once(F.trim(member("molecule_synonym"))))
         .where("synonym != ''")
         .groupBy("molecule_id", "synonym")
