@@ -32,8 +32,11 @@ def merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def covered_in_order(edges: pa.Table) -> pa.Table:
     """The nodes that a greedy pass over whole components covers: those after an uncovered neighbour."""
     edges = edges.sort_by([("priority", "descending"), ("a", "ascending")])
-    covered = set()
-    for earlier, later in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        if earlier not in covered:
-            covered.add(later)
-    return pa.table({"node": pa.array(list(covered), pa.string())})
+    nodes = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    earlier, later = nodes.indices.to_numpy().reshape(2, -1)
+    starts = np.flatnonzero(np.diff(earlier, prepend=-1))
+    is_covered = np.zeros(len(nodes.dictionary), bool)
+    for node, neighbours in zip(earlier[starts], np.split(later, starts[1:])):
+        if not is_covered[node]:
+            is_covered[neighbours] = True
+    return pa.table({"node": nodes.dictionary.filter(is_covered).cast(pa.string())})

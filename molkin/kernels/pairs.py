@@ -71,31 +71,67 @@ def pairs_containing(sources: pa.Table, targets: pa.Table, at_least: float) -> I
         yield _pair_table(sources, targets, slab.pairs(containment >= at_least))
 
 
-def best_pairs(sources: pa.Table, targets: pa.Table, k: int, one_per_group: bool) -> Iterator[pa.Table]:
-    """Each source's ``k`` best targets, ties by least id, that reach the source's ``floor`` if it has one."""
-    targets = targets.sort_by("target_id")
-    floors = _column_or(sources, "floor", 0)
-    source_groups, target_groups = _group_numbers(sources, targets) if one_per_group else (None, None)
-    kept: dict[int, np.ndarray] = {}
-    for slab in _slabs(sources, targets):
+class _BestLists:
+    """Each source's ``k`` best pairs so far. A source must be offered its targets in the order of their ids."""
+
+    def __init__(self, k: int, floors: np.ndarray, groups: tuple[np.ndarray, np.ndarray] | None = None):
+        self._k, self._floors = k, floors
+        self._source_groups, self._target_groups = groups or (None, None)
+        self._kept: dict[int, np.ndarray] = {}
+
+    def offer(self, slab: _Slab) -> None:
+        k, floors, target_groups = self._k, self._floors, self._target_groups
         chosen = slab.may_reach(floors[slab.rows])
-        if one_per_group:
-            chosen &= source_groups[slab.rows, None] != target_groups[slab.columns]
+        if target_groups is not None:
+            chosen &= self._source_groups[slab.rows, None] != target_groups[slab.columns]
         if np.count_nonzero(chosen) > _SPARE_PAIRS * k * len(chosen):
             chosen = _narrowed(slab, chosen, k, target_groups)
         pairs = slab.pairs(chosen)
         pairs = pairs[:, _exact_scores(pairs) >= floors[pairs[0]]]
-        pairs = np.hstack([kept.get(slab.rows.start, pairs[:, :0]), pairs])
-        # Targets come in the order of their ids, which the stable sort keeps among equal scores.
+        pairs = np.hstack([self._kept.get(slab.rows.start, pairs[:, :0]), pairs])
+        # The stable sort keeps the order of the ids among equal scores.
         pairs = pairs[:, np.lexsort((-_exact_scores(pairs), pairs[0]))]
-        if one_per_group:
-            source_and_group = pairs[0].astype(np.int64) * len(targets) + target_groups[pairs[1]]
+        if target_groups is not None:
+            source_and_group = pairs[0].astype(np.int64) * len(target_groups) + target_groups[pairs[1]]
             pairs = pairs[:, np.sort(np.unique(source_and_group, return_index=True)[1])]
         places = places_in_runs(pairs[0])
-        kept[slab.rows.start], last = pairs[:, places < k], pairs[:, places == k - 1]
+        self._kept[slab.rows.start], last = pairs[:, places < k], pairs[:, places == k - 1]
         # Later targets have greater ids, so they must beat a full list's last score.
         floors[last[0]] = np.nextafter(_exact_scores(last), np.inf)
-    yield _pair_table(sources, targets, np.hstack(list(kept.values())))
+
+    def pairs(self) -> np.ndarray:
+        return np.hstack(list(self._kept.values()))
+
+
+def best_pairs(sources: pa.Table, targets: pa.Table, k: int, one_per_group: bool) -> Iterator[pa.Table]:
+    """Each source's ``k`` best targets, ties by least id, that reach the source's ``floor`` if it has one."""
+    targets = targets.sort_by("target_id")
+    lists = _BestLists(k, _column_or(sources, "floor", 0), _group_numbers(sources, targets) if one_per_group else None)
+    for slab in _slabs(sources, targets):
+        lists.offer(slab)
+    yield _pair_table(sources, targets, lists.pairs())
+
+
+def mutual_best_pairs(words: np.ndarray, n_left: int, k: int, floor: float) -> tuple[np.ndarray, ...]:
+    """Source row, target row and score of each row's ``k`` best from ``floor`` on. A count serves both of its ends.
+
+    The first ``n_left`` rows meet the others or, if there are no others, each other. Ties go to the earlier row.
+    """
+    sizes, lists = bit_counts(words), _BestLists(k, np.full(len(words), floor))
+    left, right = _runs(0, n_left, _SLAB_TARGETS), _runs(n_left, len(words), _SLAB_TARGETS)
+    for columns in right or left:
+        for rows in (rows for rows in left if rows.start <= columns.start):
+            mirrored = np.empty((len(sizes[columns]), len(sizes[rows])), np.min_scalar_type(sizes[rows].max()))
+            slabs = _slabs_of_words(words[rows], words[columns])
+            for slab, own in zip(slabs, _runs(rows.start, rows.stop, _SLAB_SOURCES)):
+                lists.offer(slab._replace(rows=own, columns=columns))
+                if rows != columns:
+                    mirrored[:, slab.rows] = slab.common.T
+            for own in _runs(columns.start, columns.stop, _SLAB_SOURCES) if rows != columns else ():
+                common = mirrored[own.start - columns.start : own.stop - columns.start]
+                lists.offer(_Slab(own, rows, common, sizes[own], sizes[rows]))
+    pairs = lists.pairs()
+    return pairs[0], pairs[1], _exact_scores(pairs)
 
 
 def score_histogram(sources: pa.Table, targets: pa.Table, n_buckets: int) -> Iterator[pa.Table]:
@@ -155,6 +191,10 @@ def highest_scores(source_words: np.ndarray, target_words: np.ndarray) -> np.nda
     return highest
 
 
+def _runs(start: int, stop: int, length: int) -> list[slice]:
+    return [slice(first, min(first + length, stop)) for first in range(start, stop, length)]
+
+
 def _slabs(sources: pa.Table, targets: pa.Table) -> Iterator[_Slab]:
     return _slabs_of_words(word_matrix(sources["words"]), word_matrix(targets["words"]))
 

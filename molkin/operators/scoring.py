@@ -27,9 +27,10 @@ from molkin.operators.skew import every_slice, own_slice
 from molkin.operators.staging import stage_measured
 from molkin.schemas import TIE_FLAG
 
+MAX_TASKS = 200_000
+
 _PAIR_COLUMNS = "n_common int, n_source int, n_target int, score double"
 _FEWEST_SOURCES_PER_TILE = 256
-_MAX_TASKS = 200_000
 
 
 class Reduction(NamedTuple):
@@ -135,7 +136,7 @@ def compare_in_tiles(sources: DataFrame, targets: DataFrame, reduction: Reductio
     """Apply ``reduction`` within each tile of ``grid``. Columns that begin with ``_`` serve only the grid."""
     source_columns = [name for name in sources.columns if not name.startswith("_")]
     target_columns = [name for name in targets.columns if not name.startswith("_")]
-    n_tasks = min(grid.n_tasks, _MAX_TASKS)
+    n_tasks = min(grid.n_tasks, MAX_TASKS)
 
     def placed(side: DataFrame, columns: list[str], row: Column, column: Column, is_source: bool) -> DataFrame:
         tile = F.col("_row").cast("bigint") * grid.target_slices + F.col("_column")

@@ -11,7 +11,7 @@ from molkin.functions.bits import N_BITS
 from molkin.operators.patterns import Patterns
 from molkin.operators.ranking import least_with_highest
 from molkin.operators.scoring import compare, score_given_pairs, scoring_at_least, summarise_targets
-from molkin.operators.signatures import Signatures, fill_buckets
+from molkin.operators.signatures import Banding, Signatures, fill_buckets
 from molkin.operators.skew import every_slice, join_ends, own_slice, spread
 from molkin.operators.staging import stage
 
@@ -23,7 +23,8 @@ class SimilarityJoin:
     """The close pairs between two sets of patterns or, without ``targets``, within one.
 
     A large series of near-copies shares nearly all its signatures, so its pairs would meet dozens of
-    times each. If that makes the buckets no saving, the join ``is_dense`` and works through tiles instead.
+    times each. If that makes the buckets no saving, an exact join ``is_dense`` and finds the same pairs
+    through tiles instead. A join by MinHash bands never does: it only cuts its crowded buckets into tiles.
     """
 
     def __init__(self, sources: Patterns, targets: Patterns | None, threshold: float, signatures: Signatures):
@@ -35,7 +36,7 @@ class SimilarityJoin:
             self._sources = sources.rows.withColumn("pattern", -1 - F.col("pattern"))
             self._patterns, n_patterns = self._sources.unionByName(targets.rows), n_patterns + targets.n_patterns
         self._entries, n_crowded_pairs = fill_buckets(self._patterns.withColumns(_digest()), signatures)
-        self.is_dense = n_crowded_pairs > _DENSE_SHARE * n_patterns**2
+        self.is_dense = not isinstance(signatures, Banding) and n_crowded_pairs > _DENSE_SHARE * n_patterns**2
 
     def pairs(self) -> DataFrame:
         """Each close pair once: both patterns' columns as ``source_*`` and ``target_*``, ``n_common`` and ``score``."""

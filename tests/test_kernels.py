@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from molkin.kernels import pairs
-from molkin.kernels.bits import pack_texts, position_lists
+from molkin.kernels.bits import pack_texts, position_lists, word_matrix
 from molkin.kernels.graph import merge_edges
 from molkin.kernels.hashing import token_neighbourhoods
 from molkin.kernels.signatures import minhash_bands, rare_bit_keys
@@ -91,6 +91,23 @@ def test_best_pairs_respect_ties_floors_and_groups(left, right, k, one_per_group
     assert scored(pairs.best_pairs(sources, targets, k, one_per_group)) == plain_best(sources, targets, k)
 
 
+@pytest.mark.parametrize("n_left", [300, 130])
+def test_mutual_best_pairs_count_each_panel_once_for_both_ends(n_left, monkeypatch):
+    rng, n_counted, slabs_of = random.Random(n_left), [], pairs._slabs_of_words
+    sets = [frozenset(rng.sample(range(12 if n % 3 else 320), rng.randrange(9) if n % 3 else 290)) for n in range(300)]
+    monkeypatch.setattr(pairs, "_SLAB_TARGETS", 100)
+    monkeypatch.setattr(pairs, "_slabs_of_words", lambda a, b: n_counted.append(len(a) * len(b)) or slabs_of(a, b))
+
+    def best_of(row):
+        partners = (other for other in range(300) if n_left == 300 or (other < n_left) != (row < n_left))
+        scores = {n: len(sets[row] & sets[n]) / len(sets[row] | sets[n]) for n in partners if sets[row] | sets[n]}
+        return [(row, other, scores[other]) for other in sorted(scores, key=lambda other: -scores[other])[:5]]
+
+    found = pairs.mutual_best_pairs(word_matrix(words(sets, 320)), n_left, 5, 0.0)
+    assert sorted(zip(*found)) == sorted(pair for row in range(300) for pair in best_of(row))
+    assert sum(n_counted) == (130 * 170 if n_left == 130 else 6 * 100 * 100)
+
+
 def test_best_pairs_across_many_slabs_and_beyond_255_common_bits():
     rng = random.Random(0)
     sets = [rng.sample(range(512), rng.choice([0, 3, 40, 250, 400])) for _ in range(3000)] * 3

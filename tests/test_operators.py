@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from molkin.frames import local_rows
 from molkin.operators.constraints import ConstraintViolation, enforce, foreign_key_violations, key_violations
 from molkin.operators.graph import greedy_centres, label_clusters
 from molkin.operators.latest import upsert
+from molkin.operators.neighbours import approximate_neighbours
 from molkin.operators.patterns import distinct_patterns, molecule_pairs
 from molkin.operators.ranking import best_first, rank_long_lists, running_totals, top_k, with_dense_key
 from molkin.operators.scoring import nearest_targets
-from molkin.operators.signatures import exact_signatures
+from molkin.operators.signatures import Banding, exact_signatures
 from molkin.operators.similarity_join import SimilarityJoin
 from molkin.operators.skew import is_small, salted_join
 from molkin.plans.diversity import max_min_picks, mean_similarity_between
@@ -77,6 +79,11 @@ def test_a_salted_join_spreads_even_identical_rows(spark, tight_limits):
     assert largest_partition(salted_join(copies, spark.range(5).toDF("key"), "key")) <= 1600
 
 
+def test_a_salted_join_splits_a_hot_key_that_lies_in_one_partition(spark, tight_limits):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id div 20000 as key", "id as target", "map(1, 2) as extra")
+    assert largest_partition(salted_join(rows, spark.range(5).toDF("key"), "key")) < 7_000
+
+
 def test_one_long_list_of_ties_is_ranked_by_several_tasks(spark, tight_limits):
     rows = spark.range(4000).selectExpr("'hot' as source_id", "string(9999 - id) as target_id", "0D as score")
     ranked = rank_long_lists(rows, ["source_id"], best_first())
@@ -133,6 +140,30 @@ def test_diversity_estimates_hold_when_groups_span_many_blocks(spark, sample_dir
     check_result("approx_library_diversity", means.toArrow(), sample_dir)
 
 
+def test_diversity_takes_hundreds_of_groups(spark):
+    molecules = spark.range(1, 258).selectExpr("string(id) as molecule_id", "string(id) as group", "array(id) as words")
+    expected = [(*sorted([str(a), str(b)]), 1, brute_force.tanimoto(a, b)) for a in range(258) for b in range(1, a)]
+    assert_same_rows(mean_similarity_between(molecules).collect(), expected)
+
+
+def test_approximate_neighbours_owe_their_recall_to_the_bands(spark, sample_dir):
+    def check():
+        lists = approximate_neighbours(read_library(spark, sample_dir), cell_size=8)
+        check_result("approx_library_top_ten", lists.drop(TIE_FLAG).toArrow(), sample_dir)
+
+    def random_buckets(banding, words):
+        return F.array(*(F.xxhash64(words, F.lit(band)) for band in range(banding.n_bands)))
+
+    check()
+    with patch.object(Banding, "__call__", random_buckets), pytest.raises(AssertionError, match="0.9"):
+        check()
+
+
+def test_a_join_by_minhash_never_compares_the_whole_library(spark, odd_dir, tight_limits):
+    patterns = distinct_patterns(read_library(spark, odd_dir))
+    assert not SimilarityJoin(patterns, None, 0.7, Banding(20, 1)).is_dense
+
+
 @pytest.mark.parametrize("assumed_size", [1, 10**9], ids=["two_bit_keys", "three_bit_keys"])
 def test_sliced_buckets_lose_and_repeat_no_pair(spark, odd_dir, tight_limits, assumed_size):
     library = read_library(spark, odd_dir)
