@@ -4,7 +4,7 @@ A line is valid if it has a target and a score from 0 to 1. Within a file a repe
 once, with its highest score. A source's newest run replaces its older ones, even if it has no valid line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molkin import limits
@@ -125,10 +125,11 @@ def _ranked_by_range(lines: DataFrame) -> DataFrame:
 def hit_significance(lines: DataFrame) -> DataFrame:
     """Per source: its best other target, and by how many standard deviations it beats the file's mean."""
     best, mean = F.max("score"), F.avg("score")
-    per_file = (
-        _best_per_target(_blank_invalid(lines))
-        .withColumn("score", F.when(F.col("target_id") != F.col("source_id"), F.col("score")))
-        .groupBy("source_id", "run_id")
+    newest = stage_measured(lines.groupBy("source_id").agg(F.max("run_id").alias("newest_run")))
+    return (
+        _best_per_target(join_counted(lines.where(is_valid_line()), newest, "source_id").where("run_id = newest_run"))
+        .where("target_id != source_id")
+        .groupBy("source_id")
         .agg(
             F.count("score").alias("n_targets"),
             least_with_highest("target_id", "score").alias("target_id"),
@@ -137,7 +138,6 @@ def hit_significance(lines: DataFrame) -> DataFrame:
             F.when(best > F.min("score"), F.try_divide(best - mean, F.stddev("score"))).alias("z_score"),
         )
     )
-    return latest(per_file, ["source_id"], "run_id").where("n_targets > 0").drop("run_id")
 
 
 def list_drift(lines: DataFrame, k: int = TOP_TEN) -> DataFrame:
@@ -204,10 +204,10 @@ def top_ten_from_score_files(
     counted in the report.
     """
     lines, warehouse = read_table(spark, data_dir, "score_rows"), Warehouse(spark, output_dir)
-    lists, n_invalid = concurrently(
-        spark, lambda: write_top_lists(newest_top_k(lines, k), warehouse), lines.where(~is_valid_line()).count
-    )
-    warehouse.report("top_ten_from_score_files", n_invalid_rows=n_invalid)
+    counts = Observation()
+    lines = lines.observe(counts, F.count_if(~is_valid_line()).alias("n_invalid_rows"))
+    lists = write_top_lists(newest_top_k(lines, k), warehouse)
+    warehouse.report("top_ten_from_score_files", **counts.get)
     return lists
 
 
