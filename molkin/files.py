@@ -1,11 +1,13 @@
 """File-system calls, made through Hadoop so that every path Spark can read works here too."""
 
+import hashlib
 import uuid
 from contextlib import closing
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Written(NamedTuple):
@@ -21,14 +23,22 @@ class Written(NamedTuple):
         return cls(rows, rows.count(), {})
 
 
-def write_parquet(rows: DataFrame, path: str, rows_per_file: int = 0, **measures: Column) -> Written:
-    """Write rows to a new folder. The aggregates in ``measures`` are taken in the same pass."""
+def write_parquet(
+    rows: DataFrame, path: str, rows_per_file: int = 0, subfolder: Column | None = None, **measures: Column
+) -> Written:
+    """Write rows to a new folder, or each to ``of=<subfolder>`` in it. The ``measures`` are taken in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = rows.observe(observation, F.count("*").alias("n_rows"), *named)
-    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    writer = observed.write if subfolder is None else observed.withColumn("of", subfolder).write.partitionBy("of")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
     values = dict(observation.get)
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), values.pop("n_rows"), values)
+    return Written(read_parquet(rows.sparkSession, rows.schema, path), values.pop("n_rows"), values)
+
+
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """The rows of all files at or below the paths."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -36,6 +46,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, unescaped, as Spark's readers report it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def listing_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the files at or in the paths. It changes when one is added, removed or rewritten."""
+    located = (_locate(spark, path) for path in paths)
+    statuses = (status for system, location in located for status in system.listStatus(location))
+    listing = sorted((status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in statuses)
+    return hashlib.sha256(repr(listing).encode()).hexdigest()[:16]
+
+
 def child_names(spark: SparkSession, parent: str) -> list[str]:
     system, pattern = _locate(spark, f"{parent}/*")
     return sorted(status.getPath().getName() for status in system.globStatus(pattern) or [])
@@ -61,12 +85,16 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the files that Spark has just written to ``folder`` another suffix. Empty ones keep theirs."""
+    """Give the files that Spark has just written below ``folder`` another suffix. Empty ones keep theirs."""
     system, location = _locate(spark, folder)
-    for status in system.listStatus(location):
-        if (name := status.getPath().getName()).endswith(old) and status.getLen():
-            if not system.rename(status.getPath(), _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
-                raise OSError(f"Could not rename {name} in {folder}")
+    folders, path_class = [location], spark._jvm.org.apache.hadoop.fs.Path
+    for status in (status for parent in folders for status in system.listStatus(parent)):
+        path = status.getPath()
+        if status.isDirectory():
+            folders.append(path)
+        elif (name := path.toString()).endswith(old) and status.getLen():
+            if not system.rename(path, path_class(name.removesuffix(old) + new)):
+                raise OSError(f"Could not rename {name}")
 
 
 class TemporaryFolder:

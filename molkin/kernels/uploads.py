@@ -6,7 +6,10 @@ whether quotes count is decided file by file.
 
 import csv
 import io
-from collections.abc import Iterator
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,54 +18,83 @@ import pyarrow.parquet as pq
 REQUIRED_COLUMNS = ["Molecule Name", "SMILES"]
 
 _RECORD = pa.schema([("molecule_name", pa.string()), ("smiles", pa.string()), ("is_overlong", pa.bool_())])
+_RECORDS_PER_BATCH = 10_000
 _LAST_LINE = "\0end of upload"
 
+# Python's reader would end a line at a bare carriage return. Meanwhile it is a character that UTF-8 cannot hold.
+_BARE_RETURN, _HIDDEN_RETURN = re.compile("\r(?!\n)"), "\ud800"
+
 
 def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row numbered 0 for each file itself, then one per record."""
+    """A row numbered 0 for each file itself, then one per record.
+
+    A file is read twice, first for its status, so that only one batch of its records is ever in memory.
+    """
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            status, records = _decode(name, content.as_py())
-            rows = pa.concat_tables([pa.Table.from_pylist([{}], _RECORD), records or _RECORD.empty_table()])
-            rows = rows.append_column("file_name", pa.repeat(name, len(rows)))
-            rows = rows.append_column("status", pa.repeat(status, len(rows)))
-            yield from rows.append_column("record_no", pa.array(range(len(rows)), pa.int32())).to_batches()
+        for name, cell in zip(batch["file_name"].to_pylist(), batch["content"]):
+            content, n_rows = cell.as_py() or b"", 0
+            status, records = _decode(name, content)
+            for rows in chain([pa.RecordBatch.from_pylist([{}], _RECORD)], records):
+                for column, value in {"file_name": name, "n_bytes": len(content), "status": status}.items():
+                    rows = rows.append_column(column, pa.repeat(value, len(rows)))
+                yield rows.append_column("record_no", pa.array(range(n_rows, n_rows + len(rows)), pa.int32()))
+                n_rows += len(rows)
 
 
-def _decode(name: str, content: bytes | None) -> tuple[str, pa.Table | None]:
+def _decode(name: str, content: bytes) -> tuple[str, Iterable[pa.RecordBatch]]:
     if not content:
-        return "empty", None
+        return "empty", ()
     if not name.endswith((".csv", ".parquet")):
-        return "unsupported", None
+        return "unsupported", ()
     try:
-        return _decode_csv(content.decode("utf-8-sig")) if name.endswith(".csv") else _decode_parquet(content)
+        return _decode_csv(content) if name.endswith(".csv") else _decode_parquet(content)
     except (UnicodeDecodeError, csv.Error, pa.ArrowException, OSError):
-        return "unreadable", None
+        return "unreadable", ()
 
 
-def _decode_csv(text: str) -> tuple[str, pa.Table | None]:
-    csv.field_size_limit(max(csv.field_size_limit(), 2 * len(text)))
-    status = "ok"
-    # An unclosed quote shows by swallowing a line that is put behind the text.
-    *lines, last = _lines(f"{text}\n{_LAST_LINE}", csv.QUOTE_MINIMAL)
-    if last != [_LAST_LINE] or any(len(line) > len(lines[0]) for line in lines):
-        status, lines = "quotes_off", _lines(text, csv.QUOTE_NONE)
-    header, *records = lines or [[]]
+def _decode_csv(content: bytes) -> tuple[str, Iterable[pa.RecordBatch]]:
+    csv.field_size_limit(max(csv.field_size_limit(), 2 * len(content)))
+    quotes_hold = _quotes_hold(content)
+    lines = filter(None, csv.reader(_lines(content), quoting=csv.QUOTE_MINIMAL if quotes_hold else csv.QUOTE_NONE))
+    header = next(lines, [])
     if not set(REQUIRED_COLUMNS) <= set(header):
-        return "missing_columns", None
-    places = map(header.index, REQUIRED_COLUMNS)
-    columns = [[record[place] if place < len(record) else None for record in records] for place in places]
-    return status, pa.table([*columns, [len(record) > len(header) for record in records]], _RECORD)
+        return "missing_columns", ()
+    records = (_csv_batch(header, some) for some in batched(lines, _RECORDS_PER_BATCH))
+    return "ok" if quotes_hold else "quotes_off", records
+
+
+def _quotes_hold(content: bytes) -> bool:
+    """An unclosed quote shows by swallowing a line that is put behind the text."""
+    lines = filter(None, csv.reader(chain(_lines(content), [_LAST_LINE])))
+    last = header = next(lines)
+    widest = 0
+    for last in lines:
+        widest = max(widest, len(last))
+    return last == [_LAST_LINE] and widest <= len(header)
 
 
-def _lines(text: str, quoting: int) -> list[list[str]]:
-    return [line for line in csv.reader(io.StringIO(text, newline=""), quoting=quoting) if line]
+def _lines(content: bytes) -> Iterator[str]:
+    for line in io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="\n"):
+        yield _BARE_RETURN.sub(_HIDDEN_RETURN, line).removesuffix("\n") + "\n"
 
 
-def _decode_parquet(content: bytes) -> tuple[str, pa.Table | None]:
+def _csv_batch(header: list[str], records: tuple[list[str], ...]) -> pa.RecordBatch:
+    columns = [
+        [record[place].replace(_HIDDEN_RETURN, "\r") if place < len(record) else None for record in records]
+        for place in map(header.index, REQUIRED_COLUMNS)
+    ]
+    return pa.record_batch([*columns, [len(record) > len(header) for record in records]], schema=_RECORD)
+
+
+def _decode_parquet(content: bytes) -> tuple[str, Iterable[pa.RecordBatch]]:
     file = pq.ParquetFile(pa.BufferReader(content))
     if any(file.schema_arrow.names.count(name) != 1 for name in REQUIRED_COLUMNS):
-        return "missing_columns", None
-    table = file.read(REQUIRED_COLUMNS, use_threads=False)
-    columns = [table[name].cast(pa.string()) for name in REQUIRED_COLUMNS]
-    return "ok", pa.table([*columns, pa.repeat(False, len(table))], _RECORD)
+        return "missing_columns", ()
+
+    def records() -> Iterator[pa.RecordBatch]:
+        for batch in file.iter_batches(_RECORDS_PER_BATCH, columns=REQUIRED_COLUMNS, use_threads=False):
+            columns = [batch[name].cast(pa.string()) for name in REQUIRED_COLUMNS]
+            yield pa.record_batch([*columns, pa.repeat(False, len(batch))], schema=_RECORD)
+
+    deque(records(), maxlen=0)
+    return "ok", records()

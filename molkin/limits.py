@@ -24,9 +24,6 @@ SMALL_INPUT_BYTES = Limit("spark.molkin.smallInputBytes", 16 * 1024 * 1024)
 # Rows of one key that a single task may sort or join. Keys with more are split.
 KEY_ROWS = Limit("spark.molkin.keyRows", 250_000)
 
-# Lines of one source's score list that may go into a single file, and so through a single task.
-FILE_ROWS = Limit("spark.molkin.fileRows", 5_000_000)
-
 # Fingerprints, 256 bytes each, that may be broadcast or form one side of a tile.
 TILE_FINGERPRINTS = Limit("spark.molkin.tileFingerprints", 65_536)
 

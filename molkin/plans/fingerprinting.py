@@ -7,25 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin.files import Written
+from molkin.frames import digest_of
 from molkin.functions import bits
 from molkin.functions.bits import N_BITS, RADIUS
 from molkin.functions.evaluation import once
 from molkin.functions.molfile import bond_graph, circular_fingerprint
+from molkin.functions.morgan import morgan_fingerprint
 from molkin.functions.smiles import smiles_fault, smiles_fingerprint
-from molkin.functions.toolkit import toolkit_fingerprint
 from molkin.operators.latest import latest
 from molkin.operators.skew import spread
 from molkin.registry import job
 from molkin.session import concurrently
-from molkin.sources.tables import read_table
+from molkin.sources.tables import has_table, read_table, table_state
 from molkin.sources.warehouse import Table, Warehouse
 
 MOLECULES_PER_FILE = 50_000
 
-# The ways to fingerprint a SMILES. "morgan" needs RDKit on the executors.
-METHODS = {"tokens": smiles_fingerprint, "morgan": toolkit_fingerprint}
+# The ways to fingerprint a SMILES.
+METHODS = {"tokens": smiles_fingerprint, "morgan": morgan_fingerprint}
 DEFAULT_METHOD = "tokens"
 
+_PACKED = "packed_fingerprints"
+
 
 def with_smiles_fingerprint(rows: DataFrame, method: str = DEFAULT_METHOD) -> DataFrame:
     """Add the fingerprint ``words`` of the column ``smiles``, null where that is not valid."""
@@ -50,17 +53,27 @@ def write_fingerprint_files(
 ) -> Written:
     """Fingerprint the structures into packed Parquet files of bounded length."""
     library = structure_fingerprints(structures, method)
-    written = fingerprint_files(warehouse, method).replace(library, rows_per_file=per_file)
-    warehouse.report("write_fingerprint_files", n_molecules=written.n_rows)
+    table = fingerprint_files(warehouse, method)
+    written, n_structures = concurrently(
+        warehouse.spark, lambda: table.replace(library, rows_per_file=per_file), structures.count
+    )
+    warehouse.report("write_fingerprint_files", n_molecules=written.n_rows, n_skipped=n_structures - written.n_rows)
     return written
 
 
 def written_library(data_dir: str, warehouse: Warehouse, method: str, reuse: bool) -> Written:
-    """The fingerprint files of the structure table, written now unless they exist and may be reused."""
-    table = fingerprint_files(warehouse, method)
-    if reuse and table.exists():
+    """The fingerprint files of the structure table.
+
+    With ``reuse``, files are kept that were made from the same structures, as a digest in their tag shows,
+    or that are all there is because the folder has no structure table.
+    """
+    spark, table = warehouse.spark, fingerprint_files(warehouse, method)
+    if reuse and table.exists() and not has_table(spark, data_dir, "compound_structures"):
         return Written.counted(table.read())
-    return write_fingerprint_files(read_table(warehouse.spark, data_dir, "compound_structures"), warehouse, method)
+    structures = read_table(spark, data_dir, "compound_structures")
+    if reuse:
+        warehouse = warehouse.tagged(digest_of(structures, "molecule_id", "canonical_smiles"))
+    return write_fingerprint_files(structures, warehouse, method)
 
 
 def as_text(library: DataFrame, *other_columns: str) -> DataFrame:
@@ -94,7 +107,14 @@ def stored_library(fingerprints: DataFrame) -> DataFrame:
 
 
 def read_library(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``molecule_id, words`` of the `stored_library` in a folder of tables."""
+    """``molecule_id, words`` of the `stored_library` in a folder of tables.
+
+    If `pack_fingerprints` has written to that folder since the text last changed, its table is read
+    as it is, which spares the packing and the shuffle.
+    """
+    packed_state = (table := Warehouse(spark, data_dir).table(_PACKED)).last_tag()
+    if packed_state and packed_state == table_state(spark, data_dir, "fingerprints"):
+        return table.read().select("molecule_id", "words")
     return stored_library(read_table(spark, data_dir, "fingerprints")).select("molecule_id", "words")
 
 
@@ -156,13 +176,15 @@ def invalid_structures(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert the toolkit's text fingerprints to 32 words per molecule, the form that searches read fastest.
 
-    The last well-formed fingerprint of a molecule wins. Malformed ones are quarantined.
+    The last well-formed fingerprint of a molecule wins. Malformed ones are quarantined. Written to the
+    data folder itself, the table serves all searches there until the text fingerprints change.
     """
+    state = table_state(spark, data_dir, "fingerprints")
     fingerprints, warehouse = read_table(spark, data_dir, "fingerprints"), Warehouse(spark, output_dir)
     library = stored_library(fingerprints).withColumn("n_set", bits.count_bits(F.col("words")))
     written, set_aside = concurrently(
         spark,
-        lambda: warehouse.table("packed_fingerprints").replace(library),
+        lambda: warehouse.tagged(state).table(_PACKED).replace(library),
         lambda: warehouse.quarantine("fingerprints").replace(malformed(fingerprints)),
     )
     warehouse.report("pack_fingerprints", n_molecules=written.n_rows, n_malformed=set_aside.n_rows)

@@ -1,53 +1,91 @@
 """Load landed pages into all-text tables, and tell what the pages cover and hold."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from molkin import limits
 from molkin.files import Written
-from molkin.frames import select_text
+from molkin.frames import quoted, select_text
 from molkin.functions.evaluation import let, once
 from molkin.functions.json_text import is_nested, restore_literals
+from molkin.operators.latest import latest
 from molkin.operators.ranking import running_totals
-from molkin.operators.skew import salted_join, spread
+from molkin.operators.skew import join_counted, salted_join, spread
 from molkin.operators.staging import stage, stage_measured
 from molkin.registry import job
 from molkin.schemas import LOOKUP_FIELDS, MOLECULE_FIELDS
 from molkin.session import concurrently
 from molkin.sources import pages
-from molkin.sources.tables import has_table, read_table, read_table_or_empty, reflect_table
-from molkin.sources.warehouse import Warehouse
+from molkin.sources.tables import has_table, read_table, read_table_or_empty, reflect_table, report_unread_files
+from molkin.sources.warehouse import Table, Warehouse
 
 _LOAD_COLUMNS = ("load_seq", "loaded_at")
 _IS_MISSING = "not is_good and loaded_fetch_id is null"
+_IS_REVISION = "is_good and loaded_fetch_id is not null"
+
+
+class _NewPages(NamedTuple):
+    """Each page's best response among those newer than a table's, without its body, and the records in them."""
+
+    best: Written
+    records: DataFrame
+
+    def write(self, rows: DataFrame, table: Table, warehouse: Warehouse, step: str) -> None:
+        """Add the rows made of the records, in place of those of the pages that they revise."""
+        if self.best.measures["n_revised"]:
+            revised = stage_measured(self.best.rows.where(_IS_REVISION).select("page_offset"))
+            table.revise(revised, "page_offset", rows)
+        else:
+            table.append(rows)
+        warehouse.report(step, **self.best.measures)
 
 
 def load_endpoint(responses: DataFrame, warehouse: Warehouse, endpoint: str) -> DataFrame:
     """Bring the table named like the endpoint up to date with each page's newest good response, and return it.
 
     The table has one text column per key seen so far. Responses no newer than what is loaded are
-    not even parsed. New pages are appended; only a revised page makes the table be written anew.
+    not even parsed. New pages are appended, and a revised page rewrites only the file that held it.
     Pages that still have no good response are listed in the quarantine.
     """
     table = warehouse.table(endpoint)
     stored = table.read() if table.exists() else None
-    new_pages = _new_pages(responses, endpoint, stored)
+    new = _new_pages(responses, endpoint, stored)
 
-    def write_records() -> DataFrame:
-        records = pages.records_of(new_pages.rows)
+    def write_records() -> None:
         taken = [*MOLECULE_FIELDS, *LOOKUP_FIELDS, *(stored.columns if stored else [])]
-        rows = pages.text_table(records, pages.observed_fields(records), pages.ORIGIN_COLUMNS, taken)
-        if new_pages.measures["n_revised"]:
-            added = stage_measured(rows)
-            unrevised = stored.join(new_pages.rows.where("is_good"), "page_offset", "left_anti")
-            table.replace(unrevised.unionByName(added.rows, allowMissingColumns=True))
-        else:
-            added = table.append(rows)
-        warehouse.report(f"load_{endpoint}", n_records=added.n_rows, **new_pages.measures)
-        return table.read() if stored else added.rows
+        rows = pages.text_table(new.records, pages.observed_fields(new.records), pages.ORIGIN_COLUMNS, taken)
+        new.write(rows, table, warehouse, f"load_{endpoint}")
+
+    failed = new.best.rows.where(_IS_MISSING)
+    failed = failed.select("page_offset", "page_limit", "fetch_id", "attempt", "http_status")
+    concurrently(warehouse.spark, write_records, lambda: warehouse.quarantine(f"{endpoint}_pages").replace(failed))
+    return table.read()
 
-    failed = new_pages.rows.where(_IS_MISSING).select("page_offset", "page_limit", "fetch_id", "attempt", "http_status")
-    quarantine = warehouse.quarantine(f"{endpoint}_pages")
-    return concurrently(warehouse.spark, write_records, lambda: quarantine.replace(failed))[0]
+
+def load_and_reload(earlier: DataFrame, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load both endpoints from the ``earlier`` responses, update them from all, and tell what that did to each record.
+
+    Returns both tables as one. ``action`` is "kept" for a record of the first load, "replaced" if the second
+    revised its page, and "added" if its page had no good response before.
+    """
+
+    def reload(endpoint: str, fields: Sequence[str]) -> DataFrame:
+        load_endpoint(earlier, warehouse, endpoint)
+        tried = earlier.where(F.col("endpoint") == endpoint).groupBy("page_offset").agg(F.max("fetch_id").alias("last"))
+        loaded = tried.join(warehouse.quarantine(f"{endpoint}_pages").read(), "page_offset", "left_anti")
+        records = select_text(load_endpoint(responses, warehouse, endpoint), pages.ORIGIN_COLUMNS, fields)
+        action = F.expr("case when last is null then 'added' when fetch_id > last then 'replaced' else 'kept' end")
+        return join_counted(records, stage_measured(loaded), "page_offset", "left").select(
+            F.lit(endpoint).alias("endpoint"), "page_offset", "record_no", "fetch_id", action.alias("action"), *fields
+        )
+
+    molecules, lookups = concurrently(
+        warehouse.spark, lambda: reload("molecule", MOLECULE_FIELDS), lambda: reload("id_lookup", LOOKUP_FIELDS)
+    )
+    return molecules.unionByName(lookups, allowMissingColumns=True)
 
 
 def with_load_seq(records: DataFrame, after: int = 0) -> DataFrame:
@@ -58,23 +96,26 @@ def with_load_seq(records: DataFrame, after: int = 0) -> DataFrame:
 
 
 def append_page_records(responses: DataFrame, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append molecule pages to the raw table, which starts as ``raw``, and return it. New keys widen it."""
+    """Append molecule pages to the raw table, which starts as ``raw``, and return it.
+
+    New keys widen it. A page that was appended before and has a newer good response is replaced.
+    """
     table = warehouse.table("molecule_raw")
     if table.exists():
         stored = table.read()
-        new_pages = _new_pages(responses, "molecule", stored if "fetch_id" in stored.columns else None)
+        new = _new_pages(responses, "molecule", stored if "fetch_id" in stored.columns else None)
     else:
-        stored, new_pages = concurrently(
+        stored, new = concurrently(
             warehouse.spark, lambda: table.replace(raw).rows, lambda: _new_pages(responses, "molecule", None)
         )
-    records = pages.records_of(new_pages.rows).withColumnRenamed("fetched_at", "loaded_at")
+    records = new.records.withColumnRenamed("fetched_at", "loaded_at")
     fields, numbered = concurrently(
         warehouse.spark,
         lambda: pages.observed_fields(records),
         lambda: with_load_seq(records, stored.agg(F.max("load_seq")).first()[0] or 0),
     )
-    added = table.append(pages.text_table(numbered, fields, [*_LOAD_COLUMNS, *pages.ORIGIN_COLUMNS], stored.columns))
-    warehouse.report("append_page_records", n_records=added.n_rows, **new_pages.measures)
+    rows = pages.text_table(numbered, fields, [*_LOAD_COLUMNS, *pages.ORIGIN_COLUMNS], stored.columns)
+    new.write(rows, table, warehouse, "append_page_records")
     return table.read()
 
 
@@ -84,7 +125,7 @@ def column_fill(table: DataFrame, earlier_columns: list[str]) -> DataFrame:
     columns = [name for name, field in fields.items() if field not in _LOAD_COLUMNS]
 
     def fill(name: str) -> Column:
-        n_filled = F.count(f"`{name.replace('`', '``')}`")
+        n_filled = F.count(quoted(name))
         return F.struct(
             F.lit(fields[name]).alias("column_name"),
             F.lit(name not in earlier_columns).alias("is_new"),
@@ -182,20 +223,43 @@ def _keys_per_response(responses: DataFrame) -> DataFrame:
     )
 
 
-def _new_pages(responses: DataFrame, endpoint: str, stored: DataFrame | None) -> Written:
-    """The best response per page among those newer than the one that ``stored`` holds."""
+def _new_pages(responses: DataFrame, endpoint: str, stored: DataFrame | None) -> _NewPages:
+    """Parse the responses that are newer than those in ``stored``, and choose each page's best.
+
+    Bodies are parsed where they lie. The choice is made on narrow columns, and comes back to them
+    as the list of its winners or, if those are many, of its few losers.
+    """
     own = responses.where(F.col("endpoint") == endpoint)
     if stored is None:
         own = own.withColumn("loaded_fetch_id", F.lit(None).cast("bigint"))
     else:
-        loaded = stored.groupBy("page_offset").agg(F.max("fetch_id").alias("loaded_fetch_id"))
-        own = salted_join(own, loaded, "page_offset", "left").where("coalesce(fetch_id > loaded_fetch_id, true)")
-    return stage_measured(
-        pages.best_responses(spread(own, "page_offset")),
+        loaded = stage_measured(stored.groupBy("page_offset").agg(F.max("fetch_id").alias("loaded_fetch_id")))
+        own = join_counted(own, loaded, "page_offset", "left").where("coalesce(fetch_id > loaded_fetch_id, true)")
+    parsed = pages.with_elements(spread(own, "page_offset")).drop("body")
+    sized = {"response": F.monotonically_increasing_id(), "size": F.array_size(F.filter("elements", pages.is_record))}
+    parsed = stage(parsed.withColumns(sized))
+
+    narrow = parsed.drop("elements").withColumn("is_good", F.col("size").isNotNull())
+    best = stage_measured(
+        latest(narrow, ["page_offset"], "is_good", "fetch_id"),
+        n_records=F.zeroifnull(F.sum("size")),
         n_pages=F.count_if("is_good"),
-        n_revised=F.count_if(F.expr("is_good and loaded_fetch_id is not null")),
+        n_added=F.count_if(F.expr("is_good and loaded_fetch_id is null")),
+        n_revised=F.count_if(F.expr(_IS_REVISION)),
         n_failed_pages=F.count_if(F.expr(_IS_MISSING)),
     )
+    if best.n_rows <= limits.KEY_ROWS.of(responses.sparkSession):
+        winners = join_counted(parsed, best, "response", "left_semi")
+    else:
+        losers = narrow.where("is_good").join(best.rows, "response", "left_anti").select("response")
+        winners = join_counted(parsed, stage_measured(losers), "response", "left_anti")
+    return _NewPages(best, pages.records_of(winners))
+
+
+def _ingested(spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: str) -> DataFrame:
+    warehouse = Warehouse(spark, output_dir)
+    report_unread_files(data_dir, "api_pages", warehouse)
+    return load_endpoint(read_table(spark, data_dir, "api_pages"), warehouse, endpoint)
 
 
 @job
@@ -207,8 +271,7 @@ def ingest_molecules(
     Returns one row per record, placed by ``page_offset`` and ``record_no``. Values stay as the service
     wrote them, so that nothing is lost before extraction decides on types.
     """
-    table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), endpoint)
-    return select_text(table, ["page_offset", "record_no"], MOLECULE_FIELDS)
+    return select_text(_ingested(spark, data_dir, output_dir, endpoint), ["page_offset", "record_no"], MOLECULE_FIELDS)
 
 
 @job
@@ -220,8 +283,7 @@ def ingest_id_lookup(
     Returns one row per record, placed by ``page_offset`` and ``record_no``. An empty or missing page
     does not end the load.
     """
-    table = load_endpoint(read_table(spark, data_dir, "api_pages"), Warehouse(spark, output_dir), endpoint)
-    return select_text(table, ["page_offset", "record_no"], LOOKUP_FIELDS)
+    return select_text(_ingested(spark, data_dir, output_dir, endpoint), ["page_offset", "record_no"], LOOKUP_FIELDS)
 
 
 @job
@@ -232,9 +294,9 @@ def append_ragged_records(spark: SparkSession, data_dir: str, output_dir: str |
     service has changed its records.
     """
     read = reflect_table if has_table(spark, data_dir, "molecule_raw") else read_table_or_empty
-    raw = read(spark, data_dir, "molecule_raw")
-    widened = append_page_records(read_table(spark, data_dir, "api_pages"), raw, Warehouse(spark, output_dir))
-    return column_fill(widened, raw.columns)
+    raw, warehouse = read(spark, data_dir, "molecule_raw"), Warehouse(spark, output_dir)
+    report_unread_files(data_dir, "api_pages", warehouse)
+    return column_fill(append_page_records(read_table(spark, data_dir, "api_pages"), raw, warehouse), raw.columns)
 
 
 @job

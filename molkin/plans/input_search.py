@@ -7,30 +7,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin.files import Written
+from molkin.functions.bits import words_to_text
 from molkin.functions.smiles import smiles_fault
 from molkin.operators.latest import latest
-from molkin.operators.ranking import TOP_TEN
+from molkin.operators.ranking import TOP_TEN, top_k
 from molkin.operators.scoring import nearest_targets
 from molkin.operators.skew import join_counted, salted_join
 from molkin.operators.staging import stage_measured
 from molkin.plans.fingerprinting import DEFAULT_METHOD, as_targets, with_smiles_fingerprint, written_library
 from molkin.plans.score_lists import write_top_lists, write_whole_lists
 from molkin.registry import job
+from molkin.schemas import TIE_FLAG
 from molkin.session import concurrently
+from molkin.sources.folders import read_files
+from molkin.sources.score_files import read_score_files
 from molkin.sources.tables import read_table, read_tables
 from molkin.sources.uploads import IS_ACCEPTED, IS_SKIPPED_FILE, Uploads, decode_uploads
 from molkin.sources.warehouse import Warehouse
 
 
 def prepare_uploads(files: DataFrame, warehouse: Warehouse, method: str = DEFAULT_METHOD) -> Uploads:
-    """Decode the files once and fingerprint their records. ``words`` is null where the SMILES is not valid."""
+    """Decode the files once and fingerprint their records. ``words`` is null where the SMILES is not valid.
+
+    The records are dealt out anew in between, so that a large file's are fingerprinted by many tasks.
+    """
     decoded = stage_measured(
-        with_smiles_fingerprint(decode_uploads(files).rows, method),
+        with_smiles_fingerprint(decode_uploads(files).rows.repartition("file_name", "record_no"), method),
         n_files=F.expr("count_if(record_no = 0)"),
         n_skipped_files=F.count_if(F.expr(IS_SKIPPED_FILE)),
         n_accepted_records=F.count_if(F.expr(IS_ACCEPTED)),
         n_rejected_records=F.count("reason"),
         n_invalid_smiles=F.count_if(F.expr(f"{IS_ACCEPTED} and words is null")),
+        n_fingerprints=F.count_if(F.expr(f"{IS_ACCEPTED} and words is not null")),
     )
     warehouse.report("prepare_uploads", **decoded.measures)
     return Uploads(decoded.rows)
@@ -70,6 +78,31 @@ def input_sources(uploads: Uploads) -> DataFrame:
     return last.selectExpr("molecule_name as source_id", "words")
 
 
+def load_folder(folder: str, warehouse: Warehouse, method: str = DEFAULT_METHOD) -> DataFrame:
+    """Fingerprint the uploads below any folder, and account for every file, also empty and hidden ones.
+
+    Returns a row per accepted record, with its file's relative name, size and status, and its fingerprint
+    as text or null. A file without such a record has one row of its own. Problems go to the quarantine.
+    """
+    uploads = prepare_uploads(read_files(warehouse.spark, folder), warehouse, method)
+    quarantine_uploads(uploads, warehouse)
+    accepted = uploads.rows.where(IS_ACCEPTED).withColumn("fingerprint", words_to_text(F.col("words")))
+    barren = uploads.rows.where("record_no = 0").join(accepted.select("file_name").distinct(), "file_name", "left_anti")
+    records = accepted.select("file_name", "record_no", "n_bytes", "status", "molecule_name", "fingerprint")
+    return records.unionByName(barren.select("file_name", "n_bytes", "status"), allowMissingColumns=True)
+
+
+def cut_score_files(score_folder: Warehouse, warehouse: Warehouse, k: int = TOP_TEN) -> DataFrame:
+    """Write the top lists of a warehouse's current score files, and return them with each file's ``n_targets``."""
+    lines = read_score_files(score_folder).select("source_id", "target_id", "score")
+    lists, lengths = concurrently(
+        warehouse.spark,
+        lambda: write_top_lists(top_k(lines, k=k), warehouse),
+        lambda: stage_measured(lines.groupBy("source_id").agg(F.count("*").alias("n_targets"))),
+    )
+    return join_counted(lists, lengths, "source_id")
+
+
 def resolve_names(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Match each distinct ``molecule_name`` to an id: exactly, or else by preferred name in any ASCII case."""
 
@@ -190,3 +223,18 @@ def top_ten_for_input_files(
 
     lists = _search_for_uploads(data_dir, warehouse, method, reuse_fingerprints, search)
     return lists.withColumnRenamed("source_id", "source_name")
+
+
+@job
+def top_ten_of_written_score_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_TEN
+) -> DataFrame:
+    """Keep every upload's whole score list as a file, and derive the mart's input from those files alone.
+
+    Returns up to ``k`` ranked rows per name, with the tie flag and the number of lines in its file. Files
+    that earlier runs left in the same warehouse for other names count too.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    score_input_files(spark, data_dir, warehouse.root)
+    lists = cut_score_files(warehouse, warehouse, k)
+    return lists.selectExpr("source_id as source_name", "target_id", "score", "rank", TIE_FLAG, "n_targets")

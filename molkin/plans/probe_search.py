@@ -12,7 +12,7 @@ from molkin.operators.scoring import compare, nearest_targets
 from molkin.operators.skew import salted_join
 from molkin.operators.staging import stage, stage_measured
 from molkin.plans.dictionary import one_entry_per_id, registry_states
-from molkin.plans.fingerprinting import as_targets, malformed, packed, stored_library
+from molkin.plans.fingerprinting import as_targets, malformed, packed, read_library
 from molkin.plans.score_lists import write_whole_lists
 from molkin.registry import job
 from molkin.session import concurrently
@@ -98,8 +98,7 @@ def quarantine_bad_fingerprints(probes: DataFrame, fingerprints: DataFrame, ware
 
 
 def read_probes_and_targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    probes, fingerprints = read_tables(spark, data_dir, "probes", "fingerprints")
-    return probe_sources(probes), as_targets(stored_library(fingerprints))
+    return probe_sources(read_table(spark, data_dir, "probes")), as_targets(read_library(spark, data_dir))
 
 
 @job
@@ -115,7 +114,7 @@ def ranked_probe_scores(
     warehouse = Warehouse(spark, output_dir)
 
     def score() -> DataFrame:
-        targets = stage_measured(as_targets(stored_library(fingerprints)))
+        targets = stage_measured(as_targets(read_library(spark, data_dir)))
         return write_whole_lists(probe_sources(probes), targets.rows, targets.n_rows, warehouse, file_format)
 
     return concurrently(spark, score, lambda: quarantine_bad_fingerprints(probes, fingerprints, warehouse))[0]
@@ -146,10 +145,8 @@ def filtered_top_ten(spark: SparkSession, data_dir: str, k: int = TOP_TEN) -> Da
 
     The filter comes before the cut, so lists stay full. A probe never finds itself.
     """
-    probes, fingerprints, properties, id_lookup = read_tables(
-        spark, data_dir, "probes", "fingerprints", "compound_properties", "id_lookup"
-    )
-    eligible = drug_like_and_active(stored_library(fingerprints), properties, id_lookup)
+    probes, properties, id_lookup = read_tables(spark, data_dir, "probes", "compound_properties", "id_lookup")
+    eligible = drug_like_and_active(read_library(spark, data_dir), properties, id_lookup)
     return nearest_targets(probe_sources(probes), as_targets(eligible), k, exclude_self=True)
 
 

@@ -1,12 +1,13 @@
 """Write what a search found: whole lists as one file per source, and top lists as the mart's input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molkin import limits
-from molkin.operators.ranking import best_first, rank_long_lists, rank_short_lists
+from molkin.operators.ranking import best_first
 from molkin.operators.scoring import compare, scoring_at_least
-from molkin.sources.score_files import file_key, write_score_files
+from molkin.operators.skew import join_counted
+from molkin.operators.staging import stage_measured
+from molkin.sources.score_files import sorted_chunks, write_score_files
 from molkin.sources.warehouse import Warehouse
 
 TOP_LISTS = "molecule_similarities"
@@ -17,15 +18,18 @@ def write_whole_lists(
 ) -> DataFrame:
     """Write one score file per source, and return the lists as ``source_id, target_id, n_common, score, rank``.
 
-    Scoring a pair again costs less than storing and reading it, so the result is not staged.
+    The scores are sorted once, by all tasks. Files and ranks both come from the chunks of that sort.
     """
-    sources = sources.withColumn("source", file_key(F.col("source_id")))
-    scores = compare(sources, targets, scoring_at_least(0.0))
-    n_sources = write_score_files(sources, scores, n_targets, warehouse, file_format)
+    scores = compare(sources, targets, scoring_at_least(0.0)).select("source_id", "target_id", "n_common", "score")
+    labels = {"chunk": F.monotonically_increasing_id(), "n_lines": F.size("lines")}
+    chunks = stage_measured(sorted_chunks(scores).withColumns(labels))
+    n_sources = write_score_files(sources, chunks.rows, warehouse, file_format)
     warehouse.report("write_whole_lists", n_sources=n_sources, n_targets=n_targets)
 
-    rank = rank_long_lists if n_targets > limits.FILE_ROWS.of(warehouse.spark) else rank_short_lists
-    return rank(scores.select("source_id", "target_id", "n_common", "score"), ["source_id"], best_first())
+    n_before = F.sum("n_lines").over(Window.partitionBy("source_id").orderBy(*best_first())) - F.col("n_lines")
+    starts = chunks._replace(rows=chunks.rows.select("chunk", n_before.alias("n_before")))
+    lines = join_counted(chunks.rows, starts, "chunk").select("source_id", "n_before", F.posexplode("lines"))
+    return lines.selectExpr("source_id", "col.*", "n_before + pos + 1 as rank")
 
 
 def as_similarities(lists: DataFrame) -> DataFrame:

@@ -13,30 +13,32 @@ from pyspark.sql.types import ArrayType, StringType
 
 from molkin.functions.evaluation import once
 from molkin.functions.json_text import array_member, object_fields, protect_literals, restore_key, restore_literals
-from molkin.operators.latest import latest
 
 # The endpoints that feed the warehouse, each with the field that identifies its records.
 ID_FIELDS = {"molecule": "molecule_id", "id_lookup": "entity_id"}
 
 ORIGIN_COLUMNS = ("fetch_id", "page_offset", "record_no")
-MAX_FIELDS = 4096
 
 _FIELD_NAME = "json_field"
-_PAGE_FILE = r"/([^/]+)/(\d+)-(\d+)\.json\z"
+_PAGE_FILE = r"([^/]+)/(\d+)-(\d+)\.json\z"
+
+
+def is_page_file() -> Column:
+    return F.col("file_name").rlike(_PAGE_FILE)
 
 
 def responses_from_files(files: DataFrame) -> DataFrame:
-    """Responses from the ``binaryFile`` rows of bodies saved as ``<endpoint>/<offset>-<limit>.json``.
+    """Responses from ``file_name, uploaded_at, content`` of bodies saved as ``<endpoint>/<offset>-<limit>.json``.
 
     A file's modification time serves as its fetch id, so a page that is saved again counts as newer.
     """
-    return files.where(F.col("path").rlike(_PAGE_FILE)).select(
-        F.unix_micros("modificationTime").alias("fetch_id"),
-        F.regexp_extract("path", _PAGE_FILE, 1).alias("endpoint"),
-        F.regexp_extract("path", _PAGE_FILE, 2).try_cast("bigint").alias("page_offset"),
-        F.regexp_extract("path", _PAGE_FILE, 3).try_cast("int").alias("page_limit"),
+    return files.where(is_page_file()).select(
+        F.unix_micros("uploaded_at").alias("fetch_id"),
+        F.regexp_extract("file_name", _PAGE_FILE, 1).alias("endpoint"),
+        F.regexp_extract("file_name", _PAGE_FILE, 2).try_cast("bigint").alias("page_offset"),
+        F.regexp_extract("file_name", _PAGE_FILE, 3).try_cast("int").alias("page_limit"),
         F.lit(1).alias("attempt"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("uploaded_at").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("content").cast("string").alias("body"),
     )
@@ -52,12 +54,6 @@ def with_elements(responses: DataFrame) -> DataFrame:
     return responses.withColumn("elements", once(_elements(protect_literals(F.col("body")))))
 
 
-def best_responses(responses: DataFrame) -> DataFrame:
-    """One row per page: its newest good response with ``elements``, or else its last failure."""
-    parsed = with_elements(responses).drop("body").withColumn("is_good", F.col("elements").isNotNull())
-    return latest(parsed, ["endpoint", "page_offset"], "is_good", "fetch_id")
-
-
 def records_of(responses: DataFrame) -> DataFrame:
     """One row per object among ``elements``: its place ``record_no`` and its still protected text ``record``."""
     elements = responses.select("*", F.posexplode("elements").alias("record_no", "record")).drop("elements")
@@ -69,12 +65,9 @@ def is_record(element: Column) -> Column:
 
 
 def observed_fields(records: DataFrame) -> list[str]:
-    """The keys found in any record, so that one which the first record lacks still gets a column."""
+    """The keys found in any record, which are the table's schema. The first record alone could lack some."""
     keys = records.select(F.explode(F.json_object_keys("record")).alias("key")).distinct()
-    fields = [row.key for row in keys.orderBy("key").limit(MAX_FIELDS + 1).collect()]
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The records have more than {MAX_FIELDS} different keys, too many for a table")
-    return fields
+    return sorted(row.key for row in keys.collect())
 
 
 def text_table(records: DataFrame, fields: Iterable[str], kept: Sequence[str], taken: Iterable[str] = ()) -> DataFrame:

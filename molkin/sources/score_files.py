@@ -6,11 +6,14 @@ That replaces the files of the sources it scored, all at once, and keeps those o
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molkin import limits
+from molkin.files import change_suffixes
 from molkin.frames import local_rows
+from molkin.functions.evaluation import once
+from molkin.kernels.score_chunks import chunks_as_csv, pack_chunks
 from molkin.operators.ranking import best_first
 from molkin.operators.skew import salted_join
 from molkin.sources.warehouse import KeyedTable, Warehouse
@@ -18,7 +21,7 @@ from molkin.sources.warehouse import KeyedTable, Warehouse
 FORMATS = ("csv", "parquet")
 
 _FOLDER = "score_files"
-_LINE = "target_id string, score double"
+_LINE, _HEADER = "target_id string, score double", "target_id,score"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -37,38 +40,58 @@ def file_key(name: Column) -> Column:
     return F.when(name.rlike(r"\A[A-Z][A-Z0-9_-]{0,63}\z"), name).otherwise(F.concat_ws(".", readable, F.md5(name)))
 
 
-def write_score_files(
-    sources: DataFrame, scores: DataFrame, longest_list: int, warehouse: Warehouse, file_format: str = "csv"
-) -> int:
-    """Write each source's ``target_id, score``, best first, and return the number of sources.
+def sorted_chunks(scores: DataFrame) -> DataFrame:
+    """Sort all lists by one range exchange, which splits a long list over tasks, into rows of consecutive ``lines``.
 
-    ``sources`` has each ``source_id`` with its `file_key` as ``source``, and ``scores`` has that key on
-    every row. Lists too long for one file continue over several, in the order of the files' names.
+    A chunk has the ``score`` and ``target_id`` of its first line, so a source's chunks sort like its lines.
+    """
+    order = [F.col("source_id"), *best_first()]
+    lines = F.array(F.struct(*scores.drop("source_id").columns)).alias("lines")
+    schema = scores.select("source_id", "score", "target_id", lines).schema.toNullable()
+    return scores.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack_chunks, schema)
+
+
+def write_score_files(sources: DataFrame, chunks: DataFrame, warehouse: Warehouse, file_format: str = "csv") -> int:
+    """Write one file of ``target_id, score``, best first, from each source's `sorted_chunks`; return how many sources.
+
+    CSV text is made by all tasks, and a source's own task only puts its few chunks in order. A Parquet
+    file cannot be pieced together, so there that task orders the lines.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Score files are written as {' or '.join(FORMATS)}, not as {file_format}")
     run_id = int(score_file_index(warehouse).last_tag() or 0) + 1
     run = f"run-{run_id:06d}-{uuid.uuid4().hex[:8]}"
-
-    lines = scores.select("source", "target_id", "score")
-    if longest_list <= limits.FILE_ROWS.of(warehouse.spark):
-        lines = lines.repartition("source")
-    else:
-        lines = lines.repartitionByRange("source", *best_first())
-    writer = lines.sortWithinPartitions("source", *best_first()).write.partitionBy("source")
-    writer.format(file_format).options(**_CSV_OPTIONS).save(f"{warehouse.root}/{_FOLDER}/{run}")
+    write = _write_csv if file_format == "csv" else _write_parquet
+    write(chunks.withColumn("source", file_key(F.col("source_id"))), f"{warehouse.root}/{_FOLDER}/{run}")
 
     entries = sources.select(
         "source_id",
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(run).alias("run"),
         F.lit(file_format).alias("format"),
-        F.concat(F.lit(f"{run}/source="), "source").alias("folder"),
+        F.concat(F.lit(f"{run}/source="), file_key(F.col("source_id"))).alias("folder"),
         F.current_timestamp().alias("written_at"),
     )
     return score_file_index(warehouse.tagged(str(run_id))).append(entries).n_rows
 
 
+def _write_csv(chunks: DataFrame, folder: str) -> None:
+    @F.arrow_udf("string")
+    def as_csv(lines: pa.Array) -> pa.Array:
+        return chunks_as_csv(lines)
+
+    is_first = F.row_number().over(Window.partitionBy("source").orderBy(*best_first())) == 1
+    texts = chunks.withColumn("lines", once(as_csv("lines"))).withColumn("header", F.when(is_first, _HEADER))
+    texts = texts.sortWithinPartitions("source", *best_first()).select("source", F.concat_ws("\n", "header", "lines"))
+    texts.write.partitionBy("source").text(folder, compression="none")
+    change_suffixes(chunks.sparkSession, folder, ".txt", ".csv")
+
+
+def _write_parquet(chunks: DataFrame, folder: str) -> None:
+    lines = chunks.repartition("source").select("source", F.inline("lines")).select("source", "target_id", "score")
+    lines.sortWithinPartitions("source", *best_first()).write.partitionBy("source").parquet(folder)
+
+
 def score_file_index(warehouse: Warehouse) -> KeyedTable:
     """Per ``source_id``, the ``folder`` below ``score_files`` that holds its current file."""
     return warehouse.keyed_table(f"{_FOLDER}/index", ["source_id"], "run_id")
@@ -79,9 +102,10 @@ def read_score_files(warehouse: Warehouse) -> DataFrame:
     spark, index = warehouse.spark, score_file_index(warehouse).read()
     folder = F.regexp_extract("_metadata.file_path", r"([^/]+/source=[^/]+)/[^/]+\z", 1)
     lines = local_rows(spark, [], f"{_LINE}, folder string")
-    for file_format, runs in index.groupBy("format").agg(F.collect_set("run")).collect():
+    for file_format, oldest_run in index.groupBy("format").agg(F.min("run")).collect():
         reader = spark.read.format(file_format).schema(_LINE).options(**_CSV_OPTIONS, recursiveFileLookup=True)
-        files = reader.load([f"{warehouse.root}/{_FOLDER}/{run}" for run in runs])
+        files = reader.load(f"{warehouse.root}/{_FOLDER}/run-*", pathGlobFilter=f"*.{file_format}")
+        files = files.where(folder >= oldest_run)
         # The CSV reader turns an empty id into null.
         lines = lines.union(files.select(F.coalesce("target_id", F.lit("")), "score", folder))
     return salted_join(lines, index, "folder").select("source_id", "target_id", "score", "run_id", "written_at")

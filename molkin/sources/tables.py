@@ -9,19 +9,19 @@ A table is the first of these that exists:
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from molkin.files import exists
+from molkin.files import exists, listing_digest, qualified
 from molkin.frames import empty_table
 from molkin.schemas import INPUT_TABLES, ddl
-from molkin.sources.pages import responses_from_files
+from molkin.sources.folders import list_files, read_files
+from molkin.sources.pages import is_page_file, responses_from_files
 from molkin.sources.score_files import read_score_files, score_file_index
-from molkin.sources.uploads import uploads_from_files
 from molkin.sources.warehouse import Warehouse
 
 BYTES_PER_MICRO_BATCH = 256 * 1024**3
 
-_FROM_RAW_FILES = {"api_pages": responses_from_files, "input_files": uploads_from_files}
 _RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -66,15 +66,37 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def report_unread_files(data_dir: str, name: str, warehouse: Warehouse) -> None:
+    """Quarantine and count the files in a folder of saved pages, or of streamed uploads, that are passed over."""
+    if has_table(warehouse.spark, data_dir, name) or not exists(warehouse.spark, f"{data_dir}/{name}"):
+        return
+    reason = F.when(F.col("n_bytes") == 0, "empty").when(F.col("file_name").rlike(r"(\A|/)[._]"), "hidden")
+    if name == "api_pages":
+        reason = reason.when(~is_page_file(), "misnamed")
+    files = list_files(warehouse.spark, f"{data_dir}/{name}").select("file_name", reason.alias("reason"))
+    unread = warehouse.quarantine(f"unread_{name}").replace(files.where("reason is not null"))
+    warehouse.report(f"unread_{name}", n_files=unread.n_rows)
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name that changes whenever the table's files do. No file is opened."""
+    return listing_digest(spark, _parquet_paths(spark, data_dir, name))
+
+
 def _parquet_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     plain = f"{data_dir}/{name}.parquet"
-    return Warehouse(spark, data_dir).table(name).folders() or ([plain] if exists(spark, plain) else [])
+    return Warehouse(spark, data_dir).table(name).paths() or ([plain] if exists(spark, plain) else [])
 
 
 def _read_raw_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
 ) -> DataFrame:
-    if name not in _FROM_RAW_FILES or not exists(spark, f"{data_dir}/{name}"):
+    folder = f"{data_dir}/{name}"
+    if name not in ("api_pages", "input_files") or not exists(spark, folder):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
-    files = reader.format("binaryFile").schema(_RAW_FILE).option("recursiveFileLookup", True).load(f"{data_dir}/{name}")
-    return _FROM_RAW_FILES[name](files)
+    if name == "input_files" and isinstance(reader, DataFrameReader):
+        return read_files(spark, folder)
+    files = reader.format("binaryFile").schema(_RAW_FILE).option("recursiveFileLookup", True).load(folder)
+    relative_name = f"substring(path, {len(qualified(spark, folder)) + 2}) as file_name"
+    files = files.selectExpr(relative_name, "modificationTime as uploaded_at", "content")
+    return responses_from_files(files) if name == "api_pages" else files

@@ -15,7 +15,10 @@ from molkin.kernels.uploads import decode_files
 IS_ACCEPTED = "record_no > 0 and reason is null"
 IS_SKIPPED_FILE = "status not in ('ok', 'quotes_off')"
 
-_DECODED = "molecule_name string, smiles string, is_overlong boolean, file_name string, status string, record_no int"
+_DECODED = """
+    molecule_name string, smiles string, is_overlong boolean,
+    file_name string, n_bytes bigint, status string, record_no int
+"""
 
 
 class Uploads(NamedTuple):
@@ -51,8 +54,3 @@ def decode_uploads(files: DataFrame) -> Uploads:
     reason = F.when(F.col("is_overlong"), "overlong").when((F.col("record_no") > 0) & ~is_complete, "incomplete")
     decoded = files.select("file_name", "content").mapInArrow(decode_files, _DECODED)
     return Uploads(decoded.withColumn("reason", reason).drop("is_overlong"))
-
-
-def uploads_from_files(files: DataFrame) -> DataFrame:
-    """``file_name, uploaded_at, content`` from ``binaryFile`` rows. That reader passes over zero-byte files."""
-    return files.selectExpr("path as file_name", "modificationTime as uploaded_at", "content")

@@ -1,34 +1,46 @@
 """Output tables as folders of Parquet versions.
 
 Plain Parquet has no transactions, and overwriting a folder loses the old rows if the job stops. So
-every write goes to a new folder, ``<table>/<number>-<full|more>-<tag>-<attempt>``, which counts
-only once it holds a marker file. A table is its newest full version plus the later additions.
-Nothing is ever changed or removed. A table has one writer at a time.
+every write goes to a new folder, ``<table>/<number>-<kind>-<tag>-<attempt>``, which counts
+only once it holds a marker file. A table is its newest full version plus the later additions, less
+the files that those additions replace. Nothing is ever changed or removed. A table has one writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from molkin import limits
-from molkin.files import Written, child_names, marked_folders, read_text, write_parquet, write_text
+from molkin.files import (
+    Written,
+    child_names,
+    exists,
+    marked_folders,
+    read_parquet,
+    read_text,
+    write_parquet,
+    write_text,
+)
 from molkin.operators.latest import latest
+from molkin.operators.skew import join_counted
 from molkin.session import shared_folder
 
 Check = Callable[[DataFrame], None]
 
 _log = logging.getLogger("molkin")
 
-_MARKER, _SCHEMA = "_COMMITTED", "_SCHEMA"
-_FULL, _ADDITION = "full", "more"
-_UNTAGGED = "untagged"
+_MARKER, _SCHEMA, _REPLACED = "_COMMITTED", "_SCHEMA", "_REPLACED"
+_FULL, _ADDITION, _REVISION = "full", "more", "revised"
+_UNTAGGED, _JOINT = "untagged", "joint_"
 
 
 class _Version(NamedTuple):
@@ -43,9 +55,14 @@ class Table:
     """One output table. With a ``tag`` it takes one write; a restart that repeats the write changes nothing."""
 
     spark: SparkSession
-    path: str
+    root: str
+    name: str
     tag: str | None
 
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
+
     def exists(self) -> bool:
         return bool(self._versions())
 
@@ -55,20 +72,18 @@ class Table:
 
     def folders(self, as_of: str | None = None) -> list[str]:
         """The folders that make up the table now, or right after the last write tagged ``as_of``."""
-        folders: list[str] = []
-        for version in reversed(self._versions()):
-            if folders or as_of in (None, version.tag):
-                folders.insert(0, version.path)
-                if version.kind == _FULL:
-                    break
-        return folders
+        return [version.path for version in self._current(as_of)]
+
+    def paths(self) -> list[str]:
+        """What a reader must read: the `folders`, or the remaining files of those that were partly replaced."""
+        return self._paths_of(self._current())
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table's rows. Columns that only some additions have are null in the others."""
-        folders = self.folders(as_of)
-        if not folders:
+        versions = self._current(as_of)
+        if not versions:
             raise FileNotFoundError(f"No committed version below {self.path}")
-        return self.spark.read.schema(self._schema_at(folders[-1])).parquet(*folders)
+        return read_parquet(self.spark, self._schema_at(versions[-1].path), *self._paths_of(versions))
 
     def read_or(self, default: DataFrame) -> DataFrame:
         return self.read() if self.exists() else default
@@ -77,20 +92,49 @@ class Table:
         """Make ``rows`` the whole table, unless ``check`` raises on seeing them written."""
         return self._commit(rows, _FULL, check, rows_per_file)
 
-    def append(self, rows: DataFrame) -> Written:
-        """Add all of ``rows`` or, if the job stops, none."""
-        return self._commit(rows, _ADDITION)
+    def append(self, rows: DataFrame, subfolder: Column | None = None) -> Written:
+        """Add all of ``rows`` or, if the job stops, none. Rows of one ``subfolder`` get files of their own."""
+        return self._commit(rows, _ADDITION, subfolder=subfolder)
 
-    def _commit(self, rows: DataFrame, kind: str, check: Check | None = None, rows_per_file: int = 0) -> Written:
+    def extend(self, rows: DataFrame) -> Written:
+        """Like `append`, but merge the table into one version when its additions have grown many."""
+        if len(self.folders()) <= limits.TABLE_ADDITIONS.of(self.spark):
+            return self.append(rows)
+        return self.replace(self._merged(Table.read(self).unionByName(rows)))
+
+    def revise(self, outdated: Written, key: str, rows: DataFrame) -> Written:
+        """Swap the rows whose ``key`` is ``outdated`` for ``rows``, rewriting only the files that hold such keys."""
+        stored, file = self.read(), F.regexp_extract("_metadata.file_path", r"[^/]+/[^/]+\z", 0).alias("file")
+        touched = join_counted(stored.select(key, file), outdated, key, "left_semi").select("file").distinct()
+        if not (files := [row.file for row in touched.collect()]):
+            return self.append(rows)
+        neighbours = read_parquet(self.spark, stored.schema, *(f"{self.path}/{name}" for name in files))
+        kept = join_counted(neighbours, outdated, key, "left_anti")
+        return self._commit(rows.unionByName(kept, allowMissingColumns=True), _REVISION, replaced=files)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        kind: str,
+        check: Check | None = None,
+        rows_per_file: int = 0,
+        subfolder: Column | None = None,
+        replaced: Sequence[str] = (),
+    ) -> Written:
         last = max(self._versions(), default=None)
         if last and last.tag == self.tag:
-            return Written.counted(self.spark.read.parquet(last.path))
+            return Written.counted(read_parquet(self.spark, rows.schema, last.path))
         number = last.number + 1 if last else 1
         folder = f"{self.path}/{number:08d}-{kind}-{self.tag or _UNTAGGED}-{uuid.uuid4().hex[:8]}"
-        schema = _widened(self._schema_at(last.path), rows.schema) if last and kind == _ADDITION else rows.schema
-        written = write_parquet(rows, folder, rows_per_file)
+        schema = _widened(self._schema_at(last.path), rows.schema) if last and kind != _FULL else rows.schema
+        written = write_parquet(rows, folder, rows_per_file, subfolder)
         if check:
             check(written.rows)
+        if replaced:
+            write_text(self.spark, f"{folder}/{_REPLACED}", "\n".join(replaced))
         write_text(self.spark, f"{folder}/{_SCHEMA}", schema.json())
         write_text(self.spark, f"{folder}/{_MARKER}")
         return written
@@ -103,9 +147,26 @@ class Table:
         versions = []
         for name in marked_folders(self.spark, self.path, _MARKER):
             number, kind, tag = name.rpartition("-")[0].split("-", 2)
-            versions.append(_Version(int(number), kind, tag, f"{self.path}/{name}"))
+            if not tag.startswith(_JOINT) or exists(self.spark, f"{self.root}/{_MARKER}/{tag}"):
+                versions.append(_Version(int(number), kind, tag, f"{self.path}/{name}"))
+        return versions
+
+    def _current(self, as_of: str | None = None) -> list[_Version]:
+        versions: list[_Version] = []
+        for version in reversed(self._versions()):
+            if versions or as_of in (None, version.tag):
+                versions.insert(0, version)
+                if version.kind == _FULL:
+                    break
         return versions
 
+    def _paths_of(self, versions: list[_Version]) -> list[str]:
+        lists = (read_text(self.spark, f"{path}/{_REPLACED}") for _, kind, _, path in versions if kind == _REVISION)
+        replaced = {f"{self.path}/{name}" for names in lists for name in names.splitlines()}
+        touched = {path.rpartition("/")[0] for path in replaced}
+        files = {f"{path}/{name}" for path in touched for name in child_names(self.spark, path) if name[0] not in "._"}
+        return sorted(({version.path for version in versions} - touched) | (files - replaced))
+
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
@@ -129,9 +190,10 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> Written:
         """Insert or replace ``rows``, which hold each key once."""
-        if len(self.folders()) <= limits.TABLE_ADDITIONS.of(self.spark):
-            return self.append(rows)
-        return self.replace(latest(super().read().unionByName(rows), self.keys, self.sequence))
+        return self.extend(rows)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.sequence)
 
 
 class Warehouse:
@@ -146,16 +208,18 @@ class Warehouse:
         """The same warehouse for one unit of work, such as a micro-batch, that writes each table at most once."""
         return Warehouse(self.spark, self.root, tag)
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["Warehouse"]:
+        """The same warehouse for writing several tables, once each. Readers see them only when the block has ended."""
+        joint = self.tagged(_JOINT + uuid.uuid4().hex[:12])
+        yield joint
+        write_text(self.spark, f"{self.root}/{_MARKER}/{joint.tag}")
+
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", self.tag)
+        return Table(self.spark, self.root, name, self.tag)
 
     def keyed_table(self, name: str, keys: Sequence[str], sequence: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", self.tag, keys, sequence)
-
-    def tables_below(self, name: str) -> list[Table]:
-        """The existing tables called ``<name>/<something>``."""
-        tables = (self.table(f"{name}/{child}") for child in child_names(self.spark, f"{self.root}/{name}"))
-        return [table for table in tables if table.exists()]
+        return KeyedTable(self.spark, self.root, name, self.tag, keys, sequence)
 
     def quarantine(self, name: str) -> Table:
         """A table of rows that were set aside, each with the reason."""

@@ -1,8 +1,5 @@
 """Follow the responses of the web service as they land."""
 
-from functools import partial, reduce
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,16 +8,17 @@ from molkin.frames import empty_table
 from molkin.functions.evaluation import once
 from molkin.functions.json_text import restore_literals, string_member
 from molkin.operators.skew import spread
-from molkin.operators.staging import stage_measured
+from molkin.operators.staging import stage
 from molkin.registry import job
 from molkin.schemas import INPUT_TABLES
 from molkin.session import concurrently
 from molkin.sources import pages
-from molkin.sources.tables import stream_table
+from molkin.sources.score_files import file_key
+from molkin.sources.tables import report_unread_files, stream_table
 from molkin.sources.warehouse import Warehouse
 from molkin.streaming.runner import drain, drain_aggregate, each_batch
 
-_RECORD_TABLES = "landed_records"
+_RECORDS = "landed_records"
 
 
 def landed_records(parsed: DataFrame) -> DataFrame:
@@ -46,28 +44,23 @@ def follow_pages(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """Append the records of each good response to its endpoint's table, and quarantine the other responses."""
 
     def load(batch: DataFrame, _: int, tagged: Warehouse) -> None:
-        # Only a failed response keeps its body, for the quarantine. A service has a handful of endpoints.
+        # Only a failed response keeps its body, for the quarantine.
         failed_body = F.when(F.col("elements").isNull(), F.col("body"))
-        parsed = pages.with_elements(spread(batch, "fetch_id")).withColumn("body", failed_body)
-        staged = stage_measured(parsed, endpoints=F.collect_set("endpoint"))
-
-        def append(endpoint: str) -> None:
-            records = landed_records(staged.rows.where(F.col("endpoint") == endpoint))
-            tagged.table(f"{_RECORD_TABLES}/of_{quote(endpoint, safe='')}").append(records)
-
-        failed = staged.rows.where("elements is null").drop("elements")
-        appends = (partial(append, endpoint) for endpoint in staged.measures["endpoints"])
-        concurrently(tagged.spark, lambda: tagged.quarantine("responses").append(failed), *appends)
+        parsed = stage(pages.with_elements(spread(batch, "fetch_id")).withColumn("body", failed_body))
+        concurrently(
+            tagged.spark,
+            lambda: tagged.quarantine("responses").append(parsed.where("elements is null").drop("elements")),
+            lambda: tagged.table(_RECORDS).append(landed_records(parsed), subfolder=file_key(F.col("endpoint"))),
+        )
 
-    return each_batch(responses, warehouse, _RECORD_TABLES, load)
+    return each_batch(responses, warehouse, _RECORDS, load)
 
 
-def read_landed_records(warehouse: Warehouse) -> DataFrame:
-    """The records of all endpoints that `follow_pages` has loaded."""
-    tables = warehouse.tables_below(_RECORD_TABLES)
-    if not tables:
-        return landed_records(pages.with_elements(empty_table(warehouse.spark, INPUT_TABLES["api_pages"])))
-    return reduce(DataFrame.unionByName, (table.read() for table in tables))
+def read_landed_records(warehouse: Warehouse, endpoint: str | None = None) -> DataFrame:
+    """The records that `follow_pages` has loaded: of all endpoints, or one endpoint's table, from its own files."""
+    nothing = landed_records(pages.with_elements(empty_table(warehouse.spark, INPUT_TABLES["api_pages"])))
+    records = warehouse.table(_RECORDS).read_or(nothing)
+    return records if endpoint is None else records.where(F.col("endpoint") == endpoint)
 
 
 def hourly_progress(responses: DataFrame) -> DataFrame:
@@ -93,6 +86,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     warehouse = Warehouse(spark, output_dir)
     drain(follow_pages(stream_table(spark, data_dir, "api_pages"), warehouse))
+    report_unread_files(data_dir, "api_pages", warehouse)
     return read_landed_records(warehouse)
 
 

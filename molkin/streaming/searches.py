@@ -1,6 +1,7 @@
 """Keep searches answered as fingerprint chunks and uploaded files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from molkin.frames import local_rows
@@ -8,14 +9,14 @@ from molkin.functions.bits import CLOSE_ANALOGUE
 from molkin.operators.latest import latest
 from molkin.operators.ranking import TOP_TEN, best_first, first_rows, top_k
 from molkin.operators.scoring import best_of_each_task, compare, nearest_targets, scoring_at_least
-from molkin.operators.staging import stage
+from molkin.operators.staging import stage, stage_measured
 from molkin.plans.fingerprinting import DEFAULT_METHOD, as_targets, packed, stored_library, written_library
 from molkin.plans.input_search import prepare_uploads, upload_problems, valid_records
 from molkin.plans.probe_search import probe_sources
 from molkin.registry import job
 from molkin.schemas import TIE_FLAG
 from molkin.session import concurrently
-from molkin.sources.tables import read_table, stream_table
+from molkin.sources.tables import read_table, report_unread_files, stream_table
 from molkin.sources.warehouse import Table, Warehouse
 from molkin.streaming.runner import drain, each_batch
 
@@ -92,7 +93,9 @@ def follow_alerts(
     def raise_alerts(batch: DataFrame, _: int, tagged: Warehouse) -> None:
         hits = compare(sources, packed(batch).where("words is not null"), scoring_at_least(threshold))
         alerts = hits.where("source_id != molecule_id").select(*keys, "written_at", "score").dropDuplicates(keys)
-        tagged.table(_ALERTS).append(alerts.join(_read(tagged, _ALERTS), keys, "left_anti"))
+        alerts = stage_measured(alerts, first=F.min("chunk_no"), last=F.max("chunk_no"))
+        of_same_chunks = F.col("chunk_no").between(alerts.measures["first"], alerts.measures["last"])
+        tagged.table(_ALERTS).extend(alerts.rows.join(_read(tagged, _ALERTS).where(of_same_chunks), keys, "left_anti"))
 
     return each_batch(fingerprints, warehouse, _ALERTS, raise_alerts)
 
@@ -146,8 +149,11 @@ def stream_input_searches(spark: SparkSession, data_dir: str, output_dir: str |
     """Search the structure table for the molecules in each new upload.
 
     Returns all answers so far. Every record gets its own list, even if its name occurred before.
+    The library is fingerprinted again whenever the structures have changed since the last run. A stream
+    takes names that start with ``_`` or ``.`` for unfinished uploads; they are listed in the quarantine.
     """
     warehouse = Warehouse(spark, output_dir)
     library = written_library(data_dir, warehouse, DEFAULT_METHOD, reuse=True).rows
     drain(follow_uploads(stream_table(spark, data_dir, "input_files"), library, warehouse))
+    report_unread_files(data_dir, "input_files", warehouse)
     return _read(warehouse, _ANSWERS)

@@ -20,7 +20,6 @@ from molkin.schemas import INPUT_TABLES
 TIGHT_SETTINGS = {
     limits.SMALL_INPUT_BYTES.setting: "0",
     limits.KEY_ROWS.setting: "12",
-    limits.FILE_ROWS.setting: "40",
     limits.TILE_FINGERPRINTS.setting: "9",
     limits.BUCKET_ROWS.setting: "7",
     limits.TABLE_ADDITIONS.setting: "1",

@@ -9,7 +9,7 @@ import pytest
 
 from molkin.frames import local_rows
 from molkin.plans.fingerprinting import fingerprint_files, pack_fingerprints, write_fingerprint_files
-from molkin.plans.input_search import read_input_molecules, score_input_files
+from molkin.plans.input_search import input_file_report, load_folder, read_input_molecules, score_input_files
 from molkin.plans.probe_search import ranked_probe_scores
 from molkin.plans.score_history import newest_top_k
 from molkin.plans.score_lists import write_whole_lists
@@ -18,7 +18,7 @@ from molkin.sources.tables import read_table
 from molkin.streaming.searches import stream_input_searches
 from tests import brute_force
 from tests.expectations import check_result
-from tests.helpers import assert_same_rows, input_rows, reports, write_tables
+from tests.helpers import at, input_rows, reports, write_tables
 from tests.odd_tables import UPLOADS
 
 
@@ -56,15 +56,38 @@ def test_every_problem_of_an_upload_is_quarantined_with_its_reason(spark, odd_di
     assert reports(warehouse, "prepare_uploads")[0]["n_skipped_files"] == sum(of_files.values())
 
 
-@pytest.mark.parametrize("job", [read_input_molecules, stream_input_searches])
-def test_uploads_can_come_from_a_plain_folder(spark, tmp_path, odd_dir, job):
-    for name, (content, _, _) in UPLOADS.items():
-        path = tmp_path / "input_files" / name
+@pytest.mark.parametrize("job", [input_file_report, read_input_molecules, stream_input_searches])
+def test_uploads_can_come_from_a_plain_folder(spark, tmp_path, odd_dir, warehouse, job):
+    files = {name: content for name, (content, _, _) in UPLOADS.items()}
+    hidden = dict.fromkeys(["_batch.csv", ".inbox/a b%20.csv"], b"Molecule Name,SMILES\nhidden,CCO\n")
+    for name, content in (files | hidden).items():
+        path = tmp_path / "as files/input_files" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-    data_dir = write_tables(tmp_path, compound_structures=input_rows(odd_dir, "compound_structures"))
-    expected = getattr(brute_force, job.__name__)(odd_dir)
-    assert_same_rows(job(spark, data_dir).drop("file_name").collect(), [row[1:] for row in expected])
+    structures = input_rows(odd_dir, "compound_structures")
+    data_dir = write_tables(tmp_path / "as files", compound_structures=structures)
+    if job is stream_input_searches:
+        result = job(spark, data_dir, warehouse.root)
+        unread = dict(warehouse.quarantine("unread_input_files").read().collect())
+        assert unread == dict.fromkeys(hidden, "hidden") | {name: "empty" for name in files if not files[name]}
+    else:
+        result, files = job(spark, data_dir), files | hidden
+    rows = [(name, at(0), content) for name, content in files.items()]
+    as_table = write_tables(tmp_path / "table", input_files=rows, compound_structures=structures)
+    check_result(job.__name__, result.toArrow(), as_table)
+
+
+def test_a_folder_without_files_is_reported(spark, tmp_path, warehouse):
+    (tmp_path / "inbox").mkdir()
+    assert load_folder(str(tmp_path / "inbox"), warehouse).isEmpty()
+    assert reports(warehouse, "prepare_uploads")[0].items() >= {"n_files": 0, "n_fingerprints": 0}.items()
+
+
+def test_a_bare_carriage_return_ends_no_line_and_long_files_are_numbered_throughout(spark, tmp_path):
+    content = b"Molecule Name,SMILES\r\nab\rcd,CC\r\n" + b"x,C\n" * 25_000 + b"last,N"
+    records = read_input_molecules(spark, write_tables(tmp_path, input_files=[("a.csv", at(0), content)]))
+    expected = [("a.csv", 1, "ab\rcd", "CC"), ("a.csv", 25_002, "last", "N")]
+    assert sorted(records.where("molecule_name != 'x'").collect()) == expected
 
 
 def test_fingerprint_files_are_bounded_and_a_rerun_repeats_no_molecule(spark, odd_dir, warehouse):
@@ -96,13 +119,15 @@ def test_every_input_gets_one_csv_file_with_the_best_first(spark, odd_dir, wareh
         assert [(target, float(score)) for target, score in lines] == expected[name]
 
 
-def test_a_very_long_list_continues_over_files_in_order(spark, odd_dir, warehouse, tight_limits):
+def test_a_very_long_list_is_sorted_by_several_tasks_into_one_file(spark, warehouse, tight_limits):
     sources = local_rows(spark, [("S", [255])], "source_id string, words array<bigint>")
     targets = spark.range(256).selectExpr("string(1000 + id) as target_id", "array(id) as words")
-    write_whole_lists(sources, targets, 256, warehouse, "csv")
-    files = csv_files(warehouse)["S"]
-    best_first = sorted(range(256), key=lambda word: -word.bit_count())
-    assert len(files) > 1 and [int(line[0]) - 1000 for file in files for line in file[1:]] == best_first
+    ranked = write_whole_lists(sources, targets, 256, warehouse, "csv")
+    ((header, *lines),) = csv_files(warehouse)["S"]
+    best_first = [str(1000 + word) for word in sorted(range(256), key=lambda word: -word.bit_count())]
+    assert header == ["target_id", "score"] and [line[0] for line in lines] == best_first
+    assert sorted(ranked.select("rank", "target_id").collect()) == list(enumerate(best_first, 1))
+    assert len(ranked.inputFiles()) > 1
 
 
 def test_a_rerun_replaces_only_the_files_of_its_own_sources(spark, warehouse):

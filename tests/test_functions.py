@@ -1,5 +1,6 @@
 """Column expressions on hand-made values. The broken JSON and molfiles are made up for the tests."""
 
+import hashlib
 import math
 import random
 
@@ -10,9 +11,9 @@ from molkin.frames import local_rows
 from molkin.functions import bits, json_text
 from molkin.functions.evaluation import once
 from molkin.functions.molfile import bond_graph, circular_fingerprint
+from molkin.functions.morgan import morgan_fingerprint
 from molkin.functions.numbers import from_text, rounded_mean
 from molkin.functions.smiles import smiles_fault, smiles_fingerprint, tokens
-from molkin.functions.toolkit import rdkit_morgan, toolkit_fingerprint
 from tests.helpers import bit_text
 from tests.odd_tables import VALID_SMILES, molfile
 
@@ -107,17 +108,29 @@ def test_atom_order_does_not_change_a_circular_fingerprint(spark):
     assert amide == reordered != tautomer
 
 
-def test_any_toolkit_can_supply_fingerprints(spark):
-    # A made-up toolkit that sets the bit of the text's length.
-    def toolkit(smiles):
-        return [None if "X" in text else ("0" * len(text) + "1").ljust(2048, "0") for text in smiles]
-
-    smiles = ["C", None, "X", "", "CC", "C"]
-    texts = evaluate(spark, smiles, lambda column: toolkit_fingerprint(column, toolkit), bits.words_to_text)
-    assert texts == [bit_text([1]), None, None, None, bit_text([2]), bit_text([1])]
+def test_morgan_fingerprints_depend_on_the_molecule_and_not_on_its_spelling(spark):
+    molecules = [
+        ["CCO", " OCC\n", "C(O)C", "[CH3][CH2]O[H]", "C1.O2.C12", "[2H]OC[CH3:7]"],
+        ["c1ccccc1", "C1=CC=CC=C1", "C=1C=CC=CC1", "c%10:c:c:c:c:c%10"],
+        ["c1ccc2ccccc2c1", "C1=CC=C2C=CC=CC2=C1", "C1=CC2=C(C=C1)C=CC=C2"],
+        ["c1ccc2[nH]ccc2c1", "C1=CC=C2NC=CC2=C1"],
+        ["O=c1cccc[nH]1", "O=C1C=CC=CN1"],
+        ["c1ccc2cccc2cc1", "C1=CC=C2C=CC=C2C=C1"],
+        ["c1ccccc1c1ccsc1", "c1ccccc1-c1ccsc1", "C1=CC=CC=C1C1=CSC=C1"],
+        ["c1ccc2occc2c1", "c1ccc2OC=Cc2c1"],
+        ["C[n+]1ccccc1.[Cl-]", "[Cl-1].C[N+]1=CC=CC=C1"],
+        ["N[C@H](C)/C=C/F", "N[C@@H](C)/C=C\\F", "NC(C)C=CF"],
+        ["[Ca++]", "[Ca+2]"],
+        *([text] for text in ("C1=CCC=CC1", "C1CCCCC1", "COC", "[13CH3]CO", "[H][H]", "[H+]", "O=C1C=CC(=O)C=C1")),
+    ]
+    texts = [text for spellings in molecules for text in spellings]
+    found = dict(zip(texts, evaluate(spark, texts, morgan_fingerprint, bits.words_to_text)))
+    assert all(found[text] == found[spellings[0]] for spellings in molecules for text in spellings)
+    assert len(set(found.values()) - {None}) == len(molecules)
+    assert found["c1ccccc1"].count("1") == 3
+    assert found["c1ccccc1"][int(hashlib.md5(b"C:2:1:0:0:1").hexdigest()[:8], 16) % 2048] == "1"
 
 
-def test_morgan_fingerprints_do_not_depend_on_the_spelling():
-    pytest.importorskip("rdkit")
-    ethanol, backwards, broken = rdkit_morgan(["CCO", "OCC", "C("])
-    assert ethanol == backwards and len(ethanol) == 2048 and broken is None
+def test_text_that_is_no_smiles_has_no_morgan_fingerprint(spark):
+    broken = [None, "", " ", "C C", *"C( C) C() (C) C((C)) C1 C11 C1C1 C=1CC#1 C= =C C..C C. [Xx] [C [] X C%1".split()]
+    assert_maps(spark, dict.fromkeys(broken), morgan_fingerprint)

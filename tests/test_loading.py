@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from molkin.plans.dictionary import DICTIONARY, clean_molecule_dictionary
+from molkin.plans.dictionary import DICTIONARY, clean_molecule_dictionary, flatten_synonyms
 from molkin.plans.extraction import PROPERTIES, extract_and_upsert, extract_quarantine, parse_raw
 from molkin.plans.ingest import append_ragged_records, ingest_molecules
 from molkin.schemas import INPUT_TABLES
+from molkin.sources.tables import read_table
 from tests.expectations import check_result
 from tests.helpers import assert_same_rows, at, reports, response, stopped_at, write_tables
 
@@ -54,6 +55,42 @@ def test_pages_can_be_loaded_from_saved_bodies(spark, tmp_path, warehouse):
     ingest_molecules(spark, str(tmp_path), warehouse.root)
     assert warehouse.table("molecule").read().drop("fetch_id").collect() == [(0, 1, "a")]
     assert reports(warehouse, "load_molecule")[0]["n_failed_pages"] == 1
+    assert warehouse.quarantine("unread_api_pages").read().collect() == [("molecule/notes.txt", "misnamed")]
+
+
+def test_a_revised_page_rewrites_only_the_file_that_held_it(spark, tmp_path, warehouse):
+    def files_after(*responses):
+        ingest_molecules(spark, write_tables(tmp_path, api_pages=responses), warehouse.root)
+        rows = warehouse.table("molecule").read().select("molecule_id", "_metadata.file_path").collect()
+        assert len(rows) == len(dict(rows))
+        return dict(rows)
+
+    before = files_after(*(response(n, 10 * n, page(f"m{n}")) for n in range(40)))
+    after = files_after(response(40, 70, page("revised")))
+    assert after.keys() == before.keys() - {"m7"} | {"revised"}
+    moved = {name for name in before if after.get(name) != before[name]}
+    assert moved == {name for name in before if before[name] == before["m7"]} and 1 < len(moved) < 20
+
+
+def test_a_record_may_have_thousands_of_keys(spark, tmp_path, warehouse):
+    wide = page("a", **{f"key{n}": n for n in range(4_096)})
+    ingest_molecules(spark, write_tables(tmp_path, api_pages=[response(1, 0, wide)]), warehouse.root)
+    assert warehouse.table("molecule").read().select("key4095").collect() == [("4095",)]
+
+
+def test_a_refetched_page_replaces_its_appended_rows(spark, tmp_path, warehouse):
+    write_tables(tmp_path, molecule_raw=[(1, at(0), "earlier")])
+    for landed in response(1, 0, page("a", "b")), response(2, 0, page("a", "c")):
+        append_ragged_records(spark, write_tables(tmp_path, api_pages=[landed]), warehouse.root)
+    raw = read_table(spark, warehouse.root, "molecule_raw").orderBy("load_seq")
+    assert [row.molecule_id for row in raw.collect()] == ["earlier", "a", "c"]
+
+
+def test_a_repeated_key_loses_no_synonym(spark, tmp_path):
+    synonyms = r"""[{"molecule_synonym": "[11C]good", "syn_type": "T"}, {"molecule_synonym": "dup", "x": 1, "x": 2},
+        "{\"molecule_synonym\": \"only a string\"}", {"molecule_synonym": 5}, null]"""
+    data_dir = write_tables(tmp_path, molecule_raw=[{"load_seq": 1, "molecule_id": "m", "molecule_synonyms": synonyms}])
+    assert_same_rows(flatten_synonyms(spark, data_dir).collect(), [("m", "[11C]good", "T", 1), ("m", "dup", None, 1)])
 
 
 def test_appending_again_adds_no_page_and_keeps_older_rows(spark, odd_dir, warehouse):

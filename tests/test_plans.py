@@ -1,16 +1,23 @@
 """The shape of the physical plans on which the jobs' cost at scale depends."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 
+from molkin import limits
+from molkin.files import write_parquet
 from molkin.operators.staging import stage_measured
 from molkin.plans.extraction import PROPERTIES, parse_raw, usable_rows
+from molkin.plans.fingerprinting import pack_fingerprints
+from molkin.plans.ingest import ingest_molecules
 from molkin.plans.mart import view_alogp_deviation
-from molkin.plans.probe_search import filtered_top_ten, probe_top_ten
+from molkin.plans.probe_search import filtered_top_ten, probe_top_ten, ranked_probe_scores
 from molkin.plans.quality import coverage_gaps
 from molkin.plans.score_history import newest_top_k
 from molkin.sources.tables import read_table
+from molkin.streaming.searches import stream_similarity_alerts
+from tests.helpers import at, bit_text, write_tables
 
 
 @pytest.fixture
@@ -22,6 +29,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(spark):
+    """The plans of all that is staged or written to a table during the test."""
+    plans = []
+
+    def write(rows, *arguments, **measures):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return write_parquet(rows, *arguments, **measures)
+
+    with patch("molkin.operators.staging.write_parquet", write), patch("molkin.sources.warehouse.write_parquet", write):
+        yield plans
+
+
 def test_a_probe_search_packs_once_joins_nothing_and_cuts_lists_before_each_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(probe_top_ten(spark, odd_dir))
     assert plan.count("ArrowEvalPython") == plan.count("MapInArrow") == 1
@@ -49,3 +69,32 @@ def test_json_is_parsed_once_for_all_properties(spark, odd_dir, plan_of):
 def test_filters_and_columns_reach_the_scans(spark, odd_dir, plan_of):
     assert "EqualTo(num_ro5_violations,0)" in plan_of(filtered_top_ten(spark, odd_dir), "formatted")
     assert "struct<molecule_id:string,alogp:double>" in plan_of(view_alogp_deviation(spark, odd_dir), "formatted")
+
+
+def test_a_search_reads_the_packed_table_for_as_long_as_it_is_current(spark, tmp_path, plan_of):
+    data_dir = write_tables(tmp_path, probes=[(1, "p", bit_text([1]))], fingerprints=[("a", bit_text([2]), 1, at(0))])
+    pack_fingerprints(spark, data_dir, data_dir)
+    plan = plan_of(hits := probe_top_ten(spark, data_dir))
+    assert "ArrowEvalPython" not in plan and plan.count("Exchange") == 1 and hits.count() == 1
+    write_tables(tmp_path, fingerprints=[("b", bit_text([1]), 2, at(1))])
+    assert probe_top_ten(spark, data_dir).count() == 2
+
+
+def test_whole_lists_take_one_scoring_step_and_one_range_exchange(spark, odd_dir, written_plans, plan_of):
+    plans = plan_of(ranked_probe_scores(spark, odd_dir), "formatted") + "".join(written_plans)
+    assert plans.count("compare_batches") == plans.count("rangepartitioning") == 1
+
+
+def test_no_exchange_of_an_ingest_carries_page_contents(spark, odd_dir, tight_limits, written_plans):
+    spark.conf.set(limits.KEY_ROWS.setting, "1000")
+    ingest_molecules(spark, odd_dir)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(written_plans))
+    assert shuffled and not re.search("body|elements|record#", "".join(shuffled))
+
+
+def test_a_batch_of_alerts_reads_only_the_history_of_its_own_chunks(spark, tmp_path, warehouse, written_plans):
+    write_tables(tmp_path, probes=[(1, "p", bit_text([1]))])
+    for chunk in (3, 8):
+        arrived = write_tables(tmp_path, fingerprints=[("m", bit_text([1]), chunk, at(0))])
+        stream_similarity_alerts(spark, arrived, warehouse.root)
+    assert "GreaterThanOrEqual(chunk_no,8), LessThanOrEqual(chunk_no,8)" in written_plans[-1]

@@ -10,9 +10,9 @@ from molkin import limits
 from molkin.registry import all_jobs
 from molkin.sources.tables import stream_table
 from molkin.streaming.molecules import stream_upsert_properties
-from molkin.streaming.pages import stream_ingest_pages
+from molkin.streaming.pages import read_landed_records, stream_ingest_pages
 from molkin.streaming.scores import follow_score_lines, read_score_lists
-from molkin.streaming.searches import stream_probe_top_ten
+from molkin.streaming.searches import stream_input_searches, stream_probe_top_ten
 from tests.expectations import check_result
 from tests.helpers import at, bit_text, response, stopped_at, write_tables
 from tests.odd_tables import odd_tables
@@ -21,7 +21,7 @@ from tests.odd_tables import odd_tables
 STREAMS = {
     "stream_fetch_progress": ("api_pages", "fetch_progress"),
     "stream_fingerprint_updates": ("molecule_raw", "live_fingerprints"),
-    "stream_ingest_pages": ("api_pages", "landed_records/of_molecule"),
+    "stream_ingest_pages": ("api_pages", "landed_records"),
     "stream_input_searches": ("input_files", "upload_answers"),
     "stream_mean_similarity": ("molecule_similarities", "live_mean_similarity"),
     "stream_probe_top_ten": ("fingerprints", "live_probe_lists"),
@@ -84,6 +84,25 @@ def test_the_probe_lists_refuse_to_resume_with_other_probes(spark, tmp_path, war
         stream_probe_top_ten(spark, write_tables(tmp_path, probes=[(2, "second", bit_text([2]))]), warehouse.root)
 
 
+def test_a_restarted_upload_stream_searches_the_current_structures(spark, tmp_path, warehouse):
+    def best_hit(name, *structures):
+        upload = name, at(0), b"Molecule Name,SMILES\nx,NCCN"
+        write_tables(tmp_path, input_files=[upload], compound_structures=structures)
+        answers = stream_input_searches(spark, str(tmp_path), warehouse.root)
+        return answers.where(f"rank = 1 and file_name = '{name}'").first().target_id
+
+    assert [best_hit("1.csv", ("old", "O")), best_hit("2.csv", ("new", "NCCN"))] == ["old", "new"]
+    library = warehouse.table("fingerprints_by_tokens").folders()
+    assert best_hit("3.csv") == "new" and warehouse.table("fingerprints_by_tokens").folders() == library
+
+
+def test_every_endpoint_gets_files_of_its_own(spark, tmp_path, warehouse):
+    landed = [response(n, 0, [{}], endpoint=f"service/{n}") for n in range(30)]
+    stream_ingest_pages(spark, write_tables(tmp_path, api_pages=landed), warehouse.root)
+    assert len({Path(path).parent for path in read_landed_records(warehouse).inputFiles()}) == 30
+    assert [row.fetch_id for row in read_landed_records(warehouse, "service/7").collect()] == [7]
+
+
 def test_failed_responses_and_faulty_rows_are_quarantined(spark, tmp_path, warehouse):
     # The error page and the cut-off JSON are made up.
     data_dir = write_tables(
