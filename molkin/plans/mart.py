@@ -101,11 +101,7 @@ def merge_lists(
 ) -> Refresh:
     """Replace the facts of every source in ``lists``. Known molecules keep their keys, and new ones get higher ones."""
     warehouse = _for_one_build(warehouse)
-    last_molecule, last_fact = concurrently(
-        warehouse.spark,
-        lambda: _greatest(old.dimension, "molecule_key"),
-        lambda: _greatest(old.facts, "similarity_key"),
-    )
+    last_molecule, last_fact = _greatest_keys(old)
     added = _listed_molecules(lists, properties, dictionary).join(old.dimension, "molecule_id", "left_anti")
     extended = old.dimension.unionByName(with_dense_key(added, "molecule_key", after=last_molecule))
     dimension = _write_dimension(extended, warehouse).rows
@@ -118,6 +114,29 @@ def merge_lists(
     return Refresh(Mart(dimension, facts.rows), last_fact)
 
 
+def merge_molecules(
+    old: Mart, lists: DataFrame, properties: DataFrame, dictionary: DataFrame, warehouse: Warehouse
+) -> Refresh:
+    """Revise the attributes of a mart built from ``lists``, and admit the molecules and facts that had lacked data.
+
+    Stored molecules and facts keep their keys, and new ones get higher ones.
+    """
+    warehouse = _for_one_build(warehouse)
+    last_molecule, last_fact = _greatest_keys(old)
+    keys = old.dimension.select("molecule_id", "molecule_key")
+    molecules = stage(_listed_molecules(lists, properties, dictionary).join(keys, "molecule_id", "left"))
+    added = with_dense_key(molecules.where("molecule_key is null").drop("molecule_key"), "molecule_key", last_molecule)
+    unlisted = old.dimension.join(molecules, "molecule_id", "left_anti")
+    extended = unlisted.unionByName(molecules.where("molecule_key is not null")).unionByName(added)
+    dimension = _write_dimension(extended, warehouse).rows
+
+    pairs = join_ends(lists, dimension.select("molecule_id", "molecule_key"))
+    admitted = _numbered_facts(pairs.where(F.greatest(*_END_KEYS) > last_molecule), last_fact)
+    facts = _write_facts(old.facts.unionByName(admitted), dimension, warehouse)
+    warehouse.report("merge_molecules", n_facts=facts.n_rows)
+    return Refresh(Mart(dimension, facts.rows), last_fact)
+
+
 def mean_similarities(similarities: DataFrame) -> DataFrame:
     """Per source, the mean of its finite similarities to four decimals."""
     origin = F.col("source_id").alias("origin_molecule_id")
@@ -162,8 +181,11 @@ def _listed_molecules(lists: DataFrame, properties: DataFrame, dictionary: DataF
 
 
 def _keyed_facts(lists: DataFrame, dimension: DataFrame, after: int = 0) -> DataFrame:
-    facts = join_ends(lists, dimension.select("molecule_id", "molecule_key"))
-    return with_dense_key(facts.select(*_END_KEYS, "tanimoto_similarity", TIE_FLAG), "similarity_key", after)
+    return _numbered_facts(join_ends(lists, dimension.select("molecule_id", "molecule_key")), after)
+
+
+def _numbered_facts(pairs: DataFrame, after: int) -> DataFrame:
+    return with_dense_key(pairs.select(*_END_KEYS, "tanimoto_similarity", TIE_FLAG), "similarity_key", after)
 
 
 def _write_dimension(molecules: DataFrame, warehouse: Warehouse) -> Written:
@@ -181,8 +203,12 @@ def _write_facts(facts: DataFrame, dimension: DataFrame, warehouse: Warehouse) -
     return warehouse.table(FACTS).replace(conform(facts, FACT_COLUMNS), check)
 
 
-def _greatest(rows: DataFrame, key: str) -> int:
-    return rows.agg(F.max(key)).first()[0] or 0
+def _greatest_keys(mart: Mart) -> list[int]:
+    return concurrently(
+        mart.facts.sparkSession,
+        lambda: mart.dimension.agg(F.max("molecule_key")).first()[0] or 0,
+        lambda: mart.facts.agg(F.max("similarity_key")).first()[0] or 0,
+    )
 
 
 @job

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from molkin.plans import dictionary_sql, extraction_sql, fingerprinting_sql, ingest_sql, mart_sql
 from molkin.schemas import TIE_FLAG
 from tests.helpers import bit_text, input_rows, run_sql, tuples
+from tests.plain_morgan import morgan_bits
 
 _CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|(?!")([^,\r\n]*))(,|\r?\n|\Z)')
 
@@ -140,6 +141,41 @@ def top_ten_for_input_files(data_dir, **structures):
     return [(name, *entry) for name, bits in _named_inputs(data_dir).items() for entry in top_ten(bits, library)]
 
 
+def _morgan_library(data_dir):
+    structures = input_rows(data_dir, "compound_structures")
+    return {row["molecule_id"]: bits for row in structures if (bits := morgan_bits(row["canonical_smiles"]))}
+
+
+def morgan_fingerprint_library(data_dir):
+    return [(name, f"{bits:02048b}"[::-1], bits.bit_count()) for name, bits in _morgan_library(data_dir).items()]
+
+
+def morgan_score_input_files(data_dir):
+    sources = {name: bits for _, _, name, smiles in read_input_molecules(data_dir) if (bits := morgan_bits(smiles))}
+    library = _morgan_library(data_dir)
+    return [(name, *hit, rank) for name in sources for rank, hit in enumerate(ranked(sources[name], library), 1)]
+
+
+def fingerprint_method_agreement(data_dir):
+    kinds = {"toolkit": stored_library(data_dir), "token": _token_bits(data_dir), "morgan": _morgan_library(data_dir)}
+    ids, rows = set.intersection(*map(set, kinds.values())), []
+    for source in ids & {row["source_id"] for row in input_rows(data_dir, "probes")}:
+        lists = {
+            kind: [hit[0] for hit in top_ten(bits[source], {other: bits[other] for other in ids - {source}})]
+            for kind, bits in kinds.items()
+        }
+        toolkit = lists.pop("toolkit")
+        for method, listed in lists.items():
+            place = listed.index(toolkit[0]) + 1 if toolkit and toolkit[0] in listed else None
+            rows.append((source, method, len(toolkit), len(set(toolkit) & set(listed)), place))
+    return rows
+
+
+def top_ten_of_written_score_files(data_dir):
+    n_targets = Counter(row[0] for row in score_input_files(data_dir))
+    return [(*row, n_targets[row[0]]) for row in top_ten_for_input_files(data_dir)]
+
+
 def stream_input_searches(data_dir):
     library = _token_bits(data_dir)
     return [(*key, *entry) for *key, bits in _valid_inputs(data_dir) for entry in top_ten(bits, library)]

@@ -9,6 +9,7 @@ import pytest
 
 from molkin.plans import (
     analytics_sql,
+    curation_sql,
     dictionary_sql,
     end_to_end_sql,
     extraction_sql,
@@ -19,6 +20,7 @@ from molkin.plans import (
     probe_search_sql,
     quality_sql,
     score_history_sql,
+    serving_sql,
 )
 from molkin.streaming import molecules_sql, pages_sql, scores_sql, searches_sql
 from tests import brute_force
@@ -59,6 +61,9 @@ SQL = {
     "top_ten_run_drift": score_history_sql.LIST_DRIFT,
     "view_mean_similarity": mart_sql.MEAN_SIMILARITIES,
     "view_alogp_deviation": mart_sql.LIPOPHILICITY_DIFFERENCES,
+    "reopen_mart_for_sql": serving_sql.SOURCE_SUMMARIES,
+    "purge_retired_molecules": curation_sql.PURGED_ROWS,
+    "audit_similarity_lists": curation_sql.LIST_AUDIT,
     "probes_to_mart": end_to_end_sql.PROBE_FACTS,
     "staging_row_counts": quality_sql.ROW_COUNTS,
     "referenced_molecules": quality_sql.LISTED_MOLECULES,
@@ -89,8 +94,11 @@ BRUTE_FORCE = {
     for function in (
         brute_force.butina_clusters,
         brute_force.diverse_subset,
+        brute_force.fingerprint_method_agreement,
         brute_force.input_file_report,
         brute_force.molfile_circular_fingerprints,
+        brute_force.morgan_fingerprint_library,
+        brute_force.morgan_score_input_files,
         brute_force.neighbourhood_hops,
         brute_force.pages_to_mart,
         brute_force.read_input_molecules,
@@ -101,6 +109,7 @@ BRUTE_FORCE = {
         brute_force.similarity_components,
         brute_force.stream_input_searches,
         brute_force.top_ten_for_input_files,
+        brute_force.top_ten_of_written_score_files,
     )
 }
 
@@ -171,6 +180,15 @@ def refresh_mart(result, data_dir):
     assert all((key <= len(known)) == (molecule in known) for molecule, key in _molecule_keys(result).items())
 
 
+@_promise
+def apply_load_to_mart(result, data_dir):
+    _assert_agrees_on_its_columns(result, data_dir, serving_sql.LOADED_DIMENSION_WITHOUT_KEYS)
+    _assert_dense(result["molecule_key"])
+    _assert_dense(result["previous_key"].drop_null())
+    for key, previous_key, action in tuples(result.select(["molecule_key", "previous_key", "action"])):
+        assert previous_key == (None if action == "added" else key)
+
+
 @_promise
 def approx_similar_pairs(result, data_dir):
     true = set(tuples(run_sql(data_dir, library_search_sql.CLOSE_PAIRS).drop_columns("n_common")))
