@@ -33,11 +33,11 @@ class Band(NamedTuple):
 PROSE_BANDS = (
     Band(16, 0.50, 2.00),
     Band(64, 0.45, 1.25),
-    Band(256, 0.36, 0.95),
-    Band(1_024, 0.28, 0.76),
-    Band(4_096, 0.22, 0.68),
-    Band(16_384, 0.18, 0.64),
-    Band(65_536, 0.15, 0.62),
+    Band(256, 0.36, 0.92),
+    Band(1_024, 0.28, 0.70),
+    Band(4_096, 0.22, 0.59),
+    Band(16_384, 0.18, 0.56),
+    Band(65_536, 0.15, 0.55),
 )
 
 _LEVEL = 3
