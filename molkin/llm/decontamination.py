@@ -69,10 +69,10 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     n_blocks = 1
     while True:
         block = own_slice(F.struct("item_id", "text"), F.lit(n_blocks))
-        sizes = items.groupBy(block).agg(F.expr("sum(octet_length(text) + 1) - max(octet_length(text) + 1) as size"))
-        largest = sizes.agg(F.max("size")).first()[0] or 0
-        if largest <= block_bytes:
-            return [items.where(block == number) for number in range(n_blocks)]
+        beyond_longest = F.expr("sum(octet_length(text) + 1) - max(octet_length(text) + 1)")
+        sizes = dict(items.groupBy(block).agg(beyond_longest).collect()) or {0: 0}
+        if (largest := max(sizes.values())) <= block_bytes:
+            return [items.where(block == number) for number in sizes]
         n_blocks = n_blocks * largest // block_bytes + 1
 
 
