@@ -4,12 +4,13 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 tables. All but the last return the columns that they were given.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molkin.llm.columns import quoted
+from molkin.frames import quoted
 from molkin.llm.decontamination import find_contamination
 from molkin.llm.jaccard_join import drop_near_duplicates
 from molkin.llm.mixing import mixed_texts
@@ -17,6 +18,7 @@ from molkin.llm.queries import read_table, standard_mix, standard_toxicity_model
 from molkin.llm.secret_scan import redact_secrets
 from molkin.llm.toxicity import score_toxicity
 from molkin.operators.staging import stage
+from molkin.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -69,3 +71,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the mix, as Parquet with a subfolder per shard")
+    options = parser.parse_args()
+    mix = run(build_session(), options.data_dir)
+    mix.sortWithinPartitions("shard", "position", "block_offset").write.partitionBy("shard").parquet(options.output_dir)
