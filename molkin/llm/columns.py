@@ -1,6 +1,6 @@
 """Attach per-row results to tables whose other columns are unknown."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from molkin.frames import quoted
+
 SLICE_BYTES = 2 * 1024 * 1024
 
 Fields = dict[str, pa.Array | np.ndarray | list]
@@ -19,26 +21,16 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     while name.lower() in {column.lower() for column in rows.columns}:
         name = f"_{name}"
     return name
 
 
-def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
-    dropped = {name.lower() for name in names}
-    return [quoted(column) for column in rows.columns if column.lower() not in dropped]
-
-
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Evaluate a struct once per row and add its fields, in place of any columns of their names."""
-    names = rows.select(record).schema[0].dataType.names
-    return rows.select(*columns_except(rows, names), F.inline(F.array(record)))
+    added = {name.lower() for name in rows.select(record).schema[0].dataType.names}
+    return rows.select(*(quoted(name) for name in rows.columns if name.lower() not in added), F.inline(F.array(record)))
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -48,7 +40,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     return map(slice, cuts, cuts[1:])
 
 
-def per_text(kernel: Callable[[pa.Array], Fields], fields: str, max_bytes: int = SLICE_BYTES) -> Column:
+def per_text(kernel: Callable[[pa.Array], Fields], fields: str) -> Column:
     """A struct of ``fields`` that ``kernel`` computes from the ``text`` column, one slice of rows at a time."""
     struct = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(struct))
@@ -59,6 +51,6 @@ def per_text(kernel: Callable[[pa.Array], Fields], fields: str, max_bytes: int =
 
     @F.arrow_udf(struct)
     def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([records(kernel(texts[rows])) for rows in text_slices(texts, max_bytes)])
+        return pa.concat_arrays([records(kernel(texts[rows])) for rows in text_slices(texts)])
 
     return measure_texts(text_or_empty())

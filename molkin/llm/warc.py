@@ -11,7 +11,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +29,7 @@ from molkin.llm.warc_format import (
 )
 from molkin.operators.skew import join_counted
 from molkin.operators.staging import stage_measured
+from molkin.sources.folders import open_file_system
 
 SUFFIX = ".warc.zst"
 
@@ -149,7 +149,7 @@ def _dictionary_frame(records: list[bytes]) -> tuple[bytes, zstandard.ZstdCompre
 def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    system, location = FileSystem.from_uri(quote(path, "/:@").replace("s3a://", "s3://", 1))
+    system, location = open_file_system(path)
     return io.BufferedReader(system.open_input_file(location), _BATCH_BYTES)
 
 
