@@ -10,7 +10,7 @@ takes linear work however large it is.
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molkin.llm.words import WHITE_SPACE, split_words, word_windows
@@ -32,13 +32,11 @@ def spanning_links(members: DataFrame, texts: DataFrame, width: int, percent: in
     about ``chunk_shingles`` shingles or 1,024 documents.
     """
     weight = F.greatest("n_shingles", F.lit(chunk_shingles // _DOCUMENTS_PER_CHUNK))
-    members = stage(members.withColumn("weight", F.least(weight, F.lit(chunk_shingles))))
-    circles = members.groupBy("circle").agg(
-        slices_for(F.sum("weight"), chunk_shingles).alias("n_chunks"), (F.count("*") > 1).alias("is_shared")
-    )
-    circles = stage_measured(circles.where("is_shared").drop("is_shared"), n_large=F.count_if(F.col("n_chunks") > 1))
-    members = stage(join_counted(members, circles, "circle"))
+    members = stage(_merged_circles(stage(members)).withColumn("weight", F.least(weight, F.lit(chunk_shingles))))
+    circles = members.groupBy("circle").agg(slices_for(F.sum("weight"), chunk_shingles).alias("n_chunks"))
+    circles = stage_measured(circles, n_large=F.count_if(F.col("n_chunks") > 1))
     texts = stage(join_counted(texts, stage_measured(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+    members = join_counted(members, circles, "circle")
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         return _spanning_forest(tile, width, percent)
@@ -59,6 +57,22 @@ def components_of(links: DataFrame) -> DataFrame:
     return components.selectExpr("bigint(node) as doc_id", "bigint(component) as component")
 
 
+def _merged_circles(members: DataFrame) -> DataFrame:
+    """Drop circles of one, and move each circle whole into the larger one in which most of its members seek.
+
+    A large group of similar documents forms dozens of circles that are nearly the same. Merged, its
+    texts travel once instead of once for each.
+    """
+    sizes = stage_measured(members.groupBy("circle").agg(F.count("*").alias("size")).where("size > 1"))
+    largest_sought = F.max(F.when(F.col("seeks"), F.struct("size", "circle"))).over(Window.partitionBy("doc_id"))
+    members = stage(join_counted(members, sizes, "circle").withColumn("host", largest_sought["circle"]))
+    majorities = members.groupBy("circle", "size", "host").count().where("2 * count > size and host != circle")
+    moved = join_counted(members.drop("host"), stage_measured(majorities.select("circle", "host")), "circle", "left")
+    return moved.groupBy(F.coalesce("host", "circle").alias("circle"), "doc_id", "n_shingles").agg(
+        F.max("seeks").alias("seeks"), F.sum("n_lists").alias("n_lists")
+    )
+
+
 def _tiles(members: DataFrame, own: Column, other: Column) -> DataFrame:
     placed = members.select("circle", "doc_id", own.alias("own"), other.alias("other"))
     return placed.selectExpr("circle", "least(own, other) as low", "greatest(own, other) as high", "doc_id")
