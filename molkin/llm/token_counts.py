@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from molkin.llm.broadcasts import broadcast_object, most_frequent
 from molkin.llm.columns import text_or_empty
 from molkin.llm.words import lists_by_owner
+from molkin.operators.skew import salted_join
 from molkin.operators.staging import stage
 
 COMMON_PRE_TOKENS = 1_000_000
@@ -93,8 +94,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, n_common: int =
     counted on their own, other columns are ignored, and an empty table gives no rows.
 
     The ``n_common`` most frequent short pre-tokens, which would be the join's hot keys, are broadcast
-    and joined where the documents are read. All others take a shuffle join. The counts are exact for
-    any ``n_common``.
+    and joined where the documents are read. All others take a shuffle join, salted for those that are
+    frequent but long. The counts are exact for any ``n_common``.
     """
     spark = documents.sparkSession
     n_pieces = _n_pieces(broadcast_object(spark, tokenizer)).alias("n_pieces")
@@ -109,7 +110,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, n_common: int =
 
     rare = partial.select("row", F.inline("rare"))
     rare_pieces = rare.select("pre_token").distinct().select("pre_token", n_pieces)
-    rare_sums = rare.join(rare_pieces, "pre_token").groupBy("row").agg(F.expr("sum(frequency * n_pieces) as n_rare"))
+    rare_rows = salted_join(rare, rare_pieces, "pre_token").groupBy("row")
+    rare_sums = rare_rows.agg(F.expr("sum(frequency * n_pieces) as n_rare"))
     n_tokens = (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_tokens")
     return partial.join(rare_sums, "row", "left").select("doc_id", "n_bytes", n_tokens)
 

@@ -8,7 +8,7 @@ import sentencepiece
 import tokenizers
 
 from molkin.llm.token_counts import TokenizerFile, count_tokens
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents_of, prose
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents_of, prose
 
 AWKWARD = [
     *"aZé İΣ.,!?'s't0 9 \n\t\r  ́क़▁中😀",
@@ -49,3 +49,9 @@ def test_an_empty_table_has_no_counts(spark):
 def test_a_tokenizer_whose_cuts_are_unknown_is_refused():
     with pytest.raises(ValueError, match="pre-tokens"):
         TokenizerFile.load("byte_bpe_50k.tiktoken")
+
+
+def test_a_long_pre_token_in_most_documents_is_counted_through_the_salted_join(spark, tight_limits):
+    texts, name = [f"{'=-' * 40} {number}" for number in range(200)], "word_bpe_49k.json"
+    counted = count_tokens(documents_of(spark, texts), TokenizerFile.load(name))
+    assert by_id(counted, "n_tokens") == dict(enumerate(map(library_count(name), texts)))
