@@ -36,13 +36,13 @@ _IN_LONG_LIST = 16
 _BOTH_WAYS = [*MATCHING_ROLES, *(pair[::-1] for pair in MATCHING_ROLES)]
 
 
-def survey_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def census_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """In one pass: each row's ``doc_id, digest, n_shingles``, and rows ``signature, n`` for offers that repeat.
 
     Repeats are counted within batches. Only a list that is short against the corpus can escape that.
     """
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, offers = [], []
             for rows in text_slices(batch["text"]):
@@ -56,7 +56,7 @@ def survey_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
             yield from pa.concat_tables([documents, repeats], promote_options="default").to_batches()
 
     digested = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
-    return digested.mapInArrow(survey, "doc_id bigint, digest binary, n_shingles bigint, signature bigint, n bigint")
+    return digested.mapInArrow(census, "doc_id bigint, digest binary, n_shingles bigint, signature bigint, n bigint")
 
 
 def find_circles(

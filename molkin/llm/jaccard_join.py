@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from molkin.frames import quoted
 from molkin.llm.columns import text_or_empty
-from molkin.llm.jaccard_candidates import find_circles, survey_sets
+from molkin.llm.jaccard_candidates import find_circles, census_sets
 from molkin.llm.jaccard_verification import components_of, spanning_links
 from molkin.operators.latest import latest
 from molkin.operators.skew import join_counted
@@ -39,15 +39,15 @@ def similarity_components(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-    survey = stage_measured(survey_sets(texts, width, percent), n_shingles=F.zeroifnull(F.sum("n_shingles")))
-    sets, repeats = survey.rows.where("digest is not null"), survey.rows.where("digest is null")
+    census = stage_measured(census_sets(texts, width, percent), n_shingles=F.zeroifnull(F.sum("n_shingles")))
+    sets, repeats = census.rows.where("digest is not null"), census.rows.where("digest is null")
 
     linkable, texts = sets.where("n_shingles > 0 and doc_id is not null"), texts.where("doc_id is not null")
     originals = stage(linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")))
     copied = stage_measured(originals.where("n > 1").select("digest", "b"))
     copy_links = join_counted(linkable, copied, "digest").selectExpr("doc_id as a", "b").where("a != b")
 
-    members = find_circles(texts, repeats, survey.measures["n_shingles"], width, percent, max_long_lists)
+    members = find_circles(texts, repeats, census.measures["n_shingles"], width, percent, max_long_lists)
     sizes = originals.groupBy(F.col("b").alias("doc_id")).agg(F.sum("n_shingles").alias("n_shingles"))
     links = spanning_links(members.join(sizes, "doc_id"), texts, width, percent, chunk_shingles)
 
