@@ -3,6 +3,8 @@
 Fingerprints made in different ways set different bits and must never be compared with each other.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,16 +66,18 @@ def write_fingerprint_files(
 def written_library(data_dir: str, warehouse: Warehouse, method: str, reuse: bool) -> Written:
     """The fingerprint files of the structure table.
 
-    With ``reuse``, files are kept that were made from the same structures, as a digest in their tag shows,
-    or that are all there is because the folder has no structure table.
+    Their tag begins with a digest of the structures that they were made from. With ``reuse``, they are
+    kept if the structures are still the same, or if the folder has no structure table.
     """
     spark, table = warehouse.spark, fingerprint_files(warehouse, method)
-    if reuse and table.exists() and not has_table(spark, data_dir, "compound_structures"):
+    reusable_tag = table.last_tag() if reuse else None
+    if reusable_tag and not has_table(spark, data_dir, "compound_structures"):
         return Written.counted(table.read())
     structures = read_table(spark, data_dir, "compound_structures")
-    if reuse:
-        warehouse = warehouse.tagged(digest_of(structures, "molecule_id", "canonical_smiles"))
-    return write_fingerprint_files(structures, warehouse, method)
+    digest = digest_of(structures, "molecule_id", "canonical_smiles")
+    if reusable_tag and reusable_tag.startswith(f"{digest}_"):
+        return Written.counted(table.read())
+    return write_fingerprint_files(structures, warehouse.tagged(f"{digest}_{uuid.uuid4().hex[:8]}"), method)
 
 
 def as_text(library: DataFrame, *other_columns: str) -> DataFrame:
