@@ -5,6 +5,7 @@ of the targets' transposed bit matrix. That is about eight times faster than a m
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,9 @@ _SLAB_TARGETS = 4096
 _NO_SCORE = -1.0
 # Up to so many pairs per place in a list are simply sorted.
 _SPARE_PAIRS = 4
+_ROUNDING_ALLOWANCE = 0.01
+# From this score on, a digest of a few words rules out nearly all unrelated pairs.
+_DIGEST_FLOOR, _DIGEST_WORDS = 0.5, 4
 
 
 class _Slab(NamedTuple):
@@ -49,6 +53,12 @@ class _Slab(NamedTuple):
         of_target = (share.min() * self.target_bits).astype(int).astype(self.common.dtype)
         return self.common >= of_source[:, None] + of_target
 
+    def nearly_reaches(self, floors: np.ndarray) -> np.ndarray:
+        """Like `may_reach`, but dearer and all but exact."""
+        share = (floors / (1 + floors)).astype(np.float32)[:, None]
+        of_source = share * self.source_bits.astype(np.float32)[:, None] - _ROUNDING_ALLOWANCE
+        return self.common >= of_source + share * self.target_bits.astype(np.float32)
+
     def pairs(self, chosen: np.ndarray) -> np.ndarray:
         """One column per chosen pair: source, target, common bits, source bits and target bits."""
         row, column = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
@@ -84,6 +94,8 @@ class _BestLists:
         chosen = slab.may_reach(floors[slab.rows])
         if target_groups is not None:
             chosen &= self._source_groups[slab.rows, None] != target_groups[slab.columns]
+        if np.count_nonzero(chosen) > _SPARE_PAIRS * k * len(chosen) and floors[slab.rows].any():
+            chosen &= slab.nearly_reaches(floors[slab.rows])
         if np.count_nonzero(chosen) > _SPARE_PAIRS * k * len(chosen):
             chosen = _narrowed(slab, chosen, k, target_groups)
         pairs = slab.pairs(chosen)
@@ -119,10 +131,11 @@ def mutual_best_pairs(words: np.ndarray, n_left: int, k: int, floor: float) -> t
     """
     sizes, lists = bit_counts(words), _BestLists(k, np.full(len(words), floor))
     left, right = _runs(0, n_left, _SLAB_TARGETS), _runs(n_left, len(words), _SLAB_TARGETS)
+    count = partial(_slabs_of_close_pairs, floor=floor) if floor >= _DIGEST_FLOOR else _slabs_of_words
     for columns in right or left:
         for rows in (rows for rows in left if rows.start <= columns.start):
             mirrored = np.empty((len(sizes[columns]), len(sizes[rows])), np.min_scalar_type(sizes[rows].max()))
-            slabs = _slabs_of_words(words[rows], words[columns])
+            slabs = count(words[rows], words[columns])
             for slab, own in zip(slabs, _runs(rows.start, rows.stop, _SLAB_SOURCES)):
                 lists.offer(slab._replace(rows=own, columns=columns))
                 if rows != columns:
@@ -214,6 +227,25 @@ def _slabs_of_words(source_words: np.ndarray, target_words: np.ndarray) -> Itera
             yield _Slab(rows, columns, common, source_bits[rows], target_bits[columns])
 
 
+def _slabs_of_close_pairs(source_words: np.ndarray, target_words: np.ndarray, floor: float) -> Iterator[_Slab]:
+    """Slabs that have a count of zero for most pairs below ``floor``, which spares counting those.
+
+    Folding words together by exclusive or can only lower the number of bits in which two fingerprints differ.
+    """
+    source_bits, target_bits = bit_counts(source_words), bit_counts(target_words)
+    digests = [
+        [np.bitwise_xor.reduce(words[:, part::_DIGEST_WORDS], axis=1) for words in (source_words, target_words)]
+        for part in range(_DIGEST_WORDS)
+    ]
+    for rows in _runs(0, len(source_words), _SLAB_SOURCES):
+        differing = sum(np.bitwise_count(own[rows, None] ^ other).astype(np.uint16) for own, other in digests)
+        may_differ = (source_bits[rows, None] + target_bits) * ((1 - floor) / (1 + floor)) + _ROUNDING_ALLOWANCE
+        row, column = np.nonzero(differing <= may_differ)
+        common = np.zeros(differing.shape, np.min_scalar_type(source_bits[rows].max()))
+        common[row, column] = bit_counts(source_words[rows][row] & target_words[column])
+        yield _Slab(rows, slice(0, len(target_words)), common, source_bits[rows], target_bits)
+
+
 def _column_or(table: pa.Table, name: str, default: float) -> np.ndarray:
     return table[name].to_numpy().astype(float) if name in table.column_names else np.full(len(table), float(default))
 

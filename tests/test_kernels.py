@@ -91,6 +91,14 @@ def test_best_pairs_respect_ties_floors_and_groups(left, right, k, one_per_group
     assert scored(pairs.best_pairs(sources, targets, k, one_per_group)) == plain_best(sources, targets, k)
 
 
+def test_a_high_floor_only_drops_the_pairs_below_it():
+    rng = random.Random(0)
+    families = [rng.sample(range(2048), size) for size in (5, 10, 60, 60, 400)]
+    matrix = word_matrix(words([rng.sample(bits, len(bits) * 4 // 5) for bits in families * 40] + [[]] * 2, 2048))
+    everything, close = (sorted(zip(*pairs.mutual_best_pairs(matrix, 90, 30, floor))) for floor in (0.0, 0.6))
+    assert close == [pair for pair in everything if pair[2] >= 0.6] and 0.6 in {pair[2] for pair in close}
+
+
 @pytest.mark.parametrize("n_left", [300, 130])
 def test_mutual_best_pairs_count_each_panel_once_for_both_ends(n_left, monkeypatch):
     rng, n_counted, slabs_of = random.Random(n_left), [], pairs._slabs_of_words
