@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from molkin.frames import quoted
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 Fields = dict[str, pa.Array | np.ndarray | list]
 

@@ -27,8 +27,8 @@ from molkin.llm.partition_signatures import (
 from molkin.llm.words import lists_by_owner
 from molkin.operators.staging import stage
 
-_SHINGLES_PER_SHARD = 1_000_000
-_ENTRIES_PER_PACKET = 1_000_000
+_SHINGLES_PER_SHARD = 500_000
+_ENTRIES_PER_PACKET = 500_000
 
 # Marks an entry of a long list. Those are dealt out by document, so that no task receives a whole one.
 _IN_LONG_LIST = 16

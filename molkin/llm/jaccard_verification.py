@@ -19,7 +19,7 @@ from molkin.operators.ranking import first_rows
 from molkin.operators.skew import every_slice, join_counted, own_slice, slices_for
 from molkin.operators.staging import stage, stage_measured
 
-_DOCUMENTS_PER_CHUNK = 1_024
+_DOCUMENTS_PER_CHUNK = 512
 _ANCHORS = 8
 _SHINGLES_PER_PRODUCT = 2_048
 _SEEKING, _CORE, _OFFERING = range(3)
@@ -29,7 +29,7 @@ def spanning_links(members: DataFrame, texts: DataFrame, width: int, percent: in
     """True links ``a, b`` that connect the same documents as all true links within the circles do.
 
     ``members`` has ``circle, doc_id, seeks, n_lists, n_shingles``. A tile holds up to two chunks, each of
-    about ``chunk_shingles`` shingles or 1,024 documents.
+    about ``chunk_shingles`` shingles or 512 documents.
     """
     weight = F.greatest("n_shingles", F.lit(chunk_shingles // _DOCUMENTS_PER_CHUNK))
     members = stage(_merged_circles(stage(members)).withColumn("weight", F.least(weight, F.lit(chunk_shingles))))
