@@ -22,6 +22,14 @@ from molkin.session import build_session
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A batch of texts is held several times outside an executor's heap. A size that the session names is respected."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """``text`` beside the whole ``row``, where no column that an operator adds can replace one of the caller's."""
@@ -30,11 +38,13 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on these documents and ``labels``, finds toxic. Null and empty texts stay."""
+    _prefer_small_batches(spark)
     return score_toxicity(_wrapped(docs), standard_toxicity_model(docs, sf_dir)).where("predicted = 0").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by 80% similarity of five-word shingles. Texts without words stay."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
