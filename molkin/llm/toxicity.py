@@ -22,7 +22,7 @@ MAX_EXAMPLES = 10_000
 
 _STEPS, _STEP_SIZE = 600, 1.0
 _RIDGE, _LASSO = 0.5, 0.1
-_INITIAL_BIAS = -3.0
+_INITIAL_BIAS, _HIGHEST_BIAS = -3.0, -1.0
 
 
 class ToxicityModel(NamedTuple):
@@ -68,7 +68,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on and otherwise 0.
 
     The score depends on the whole text and on nothing else, so repeated texts score alike. A null or
-    empty text has the lowest score that the model gives.
+    empty text has the lowest score that the model gives. An empty table gives no rows, and columns of the
+    added names are replaced.
     """
     scored = with_fields(documents, per_text(lambda texts: {"score": model.scores(texts)}, "score double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -109,12 +110,16 @@ def _features(votes: np.ndarray, rows: np.ndarray, cues: np.ndarray) -> tuple[np
 
 
 def _fit_logistic(rows: np.ndarray, features: np.ndarray, targets: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression by AdaGrad. No weight is negative, so padding cannot hide abuse."""
+    """Elastic-net logistic regression by RMSProp.
+
+    No weight is negative, so padding cannot hide abuse. The bias always is, so that a text without any
+    evidence stays clean even if most labels are toxic.
+    """
     values, squares = np.append(np.zeros(size), _INITIAL_BIAS), np.full(size + 1, 1e-8)
     for _ in range(_STEPS):
         errors = sigmoid(values[-1] + np.bincount(rows, values[features], len(targets))) - targets
         slopes = np.append(np.bincount(features, errors[rows], size) + _RIDGE * values[:-1] + _LASSO, errors.sum())
         squares = 0.98 * squares + slopes**2
         values -= _STEP_SIZE * slopes / np.sqrt(squares)
-        values[:-1] = values[:-1].clip(0)
+        values = np.append(values[:-1].clip(0), min(values[-1], _HIGHEST_BIAS))
     return values[:-1], float(values[-1])

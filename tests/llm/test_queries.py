@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from molkin.frames import local_rows
 from molkin.llm import queries, queries_sql
 from molkin.operators.staging import stage
 from tests.helpers import assert_same_rows, input_rows
@@ -96,3 +97,14 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], "item")).collect() == []
+
+
+def test_the_stages_take_repeated_rows_and_nulls_in_every_column(spark, tmp_path):
+    rows = [(1, "said twice", "en", "a", 10)] * 2 + [(None, "without any id", None, None, None), (None,) * 5]
+    docs = local_rows(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    *filters, (_, mix) = corpus_pipeline.STAGES
+    data_dir = write_corpus(tmp_path, [], "item")
+    for _, apply_stage in filters:
+        docs = stage(apply_stage(spark, docs, data_dir))
+    assert_same_rows(docs.collect(), rows[1:])
+    assert dict(mix(spark, docs, data_dir).groupBy("source").sum("n_words").collect()) == {"a": 4, None: 4}
