@@ -39,7 +39,8 @@ def find_contamination(
     ``item_ids`` the distinct items that those windows come from, both in ascending order.
 
     Null and empty texts have no words, in either table. An item without an id marks words but is not
-    listed, repeated items count once, and an empty benchmark contaminates nothing.
+    listed, repeated items count once, and an empty benchmark contaminates nothing. Every document
+    row is searched alone and whole, repeated or not, and columns of the added names are replaced.
 
     Documents are searched where they lie. The benchmark is broadcast in blocks of at most
     ``block_bytes`` plus one item; each block after the first costs another pass over the documents.

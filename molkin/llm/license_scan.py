@@ -36,7 +36,8 @@ def scan_licenses(
     The category is the most restrictive of the licences granted. It is "reserved" if rights are only
     reserved, and "none" if no rule matches, as for a null or empty text. Case, punctuation, comment marks
     and line wrapping do not matter, and a notice may stand on a line of its own without a full stop.
-    A sentence that merely mentions a licence matches nothing. Each row is scanned alone and whole.
+    A sentence that merely mentions a licence matches nothing. Each row is scanned alone and whole, so
+    repeated rows get the same result and an empty table none. Columns of the added names are replaced.
     """
     numbers = {name: number for number, name in enumerate(sentences)}
     sequence = _sentence_sequence(*_lookup(documents, sentences))

@@ -69,6 +69,7 @@ def judge_quality(
 
     A value exactly on a limit passes. A null or empty text has zero counts and ratio 1, and is too
     short. Every row is judged alone, so repeated rows get the same verdict and an empty table none.
+    Columns of the added names are replaced.
     """
     measured = with_fields(documents, per_text(partial(_measure, bands=sorted(bands), size=chunk_bytes), _MEASURES))
     too_short = F.col("n_words") < min_words

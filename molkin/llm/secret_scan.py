@@ -62,7 +62,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RUL
     Places count code points from 0, the end is exclusive, and a span leaves out its rule's context. Each
     rule takes its leftmost longest matches that do not overlap, and then drops those that are too
     short. Spans of different rules may overlap. A null or empty text has an empty list. Rows are
-    scanned alone and whole, without a shuffle.
+    scanned alone and whole, without a shuffle, so repeated rows get the same list and an empty table
+    none. An earlier column called ``secrets`` is replaced.
     """
     scanner = _Scanner(rules)
     return with_fields(documents, per_text(lambda texts: {"secrets": scanner.scan(texts)}, _SECRETS))
