@@ -93,7 +93,7 @@ def format_conversations(
     add_generation_prompt: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """From ``conv_id, turn, role, text`` to ``conv_id, part, text, loss_spans``.
+    """From ``conv_id, turn, role, text`` to ``conv_id, part, n_parts, text, loss_spans``.
 
     ``loss_spans`` are the ranges of code points, end exclusive, inside the template's ``generation`` tags.
     A conversation is one row with part 0, unless it has more than ``turns_per_part`` turns. Then it is
@@ -114,18 +114,18 @@ def format_conversations(
 
     turn = F.struct(F.isnull("turn"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     turns = conversations.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    parts = _in_parts(turns, turns_per_part).groupBy("conversation", "part", "is_last")
+    parts = _in_parts(turns, turns_per_part).groupBy("conversation", "part", "n_parts")
     parts = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    rendered = render_parts("turns", F.col("part") == 0, F.col("is_last") & F.lit(add_generation_prompt))
-    return parts.select("conversation.conv_id", "part", F.inline(F.array(rendered)))
+    rendered = render_parts("turns", F.col("part") == 0, F.expr("part = n_parts - 1") & F.lit(add_generation_prompt))
+    return parts.select("conversation.conv_id", "part", "n_parts", F.inline(F.array(rendered)))
 
 
 def _in_parts(turns: DataFrame, size: int) -> DataFrame:
-    """Add each turn's ``part``, and whether that ``is_last`` in its conversation."""
-    only_part = {"part": F.lit(0).cast("bigint"), "is_last": F.lit(True)}
+    """Add each turn's ``part``, and its conversation's ``n_parts``."""
+    only_part = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
     long = stage_measured(turns.groupBy("conversation").count().where(F.col("count") > size))
     if not long.n_rows:
         return turns.withColumns(only_part)
     ranked = rank_long_lists(join_counted(turns, long, "conversation"), ["conversation"], [F.asc("turn")])
-    cut = ranked.selectExpr("conversation", "turn", f"(rank - 1) div {size} as part", f"part = (count - 1) div {size}")
+    cut = ranked.selectExpr("conversation", "turn", f"(rank - 1) div {size} as part", f"ceil(count / {size})")
     return join_counted(turns, long, "conversation", "left_anti").withColumns(only_part).union(cut)

@@ -60,7 +60,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     ``loss_chars`` cover the unescaped text under the loss mask. The parts of a long conversation stream
     through the digests in order, one at a time.
     """
-    parts = format_conversations(conversations).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    formatted = format_conversations(conversations)
+    in_parts = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     schema = StructType.fromDDL(_CONVERSATION_DIGESTS)
     row_type = pa.struct(to_arrow_schema(schema))
 
@@ -70,7 +71,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         for some in batched(results, 10_000):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return parts.mapInArrow(digests, schema)
+    return formatted.where("n_parts = 1").mapInArrow(digests, schema).union(in_parts.mapInArrow(digests, schema))
 
 
 def _read_back(parts: Iterator[dict]) -> tuple[int, str, int, str, int]:
