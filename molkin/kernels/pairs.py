@@ -5,7 +5,6 @@ of the targets' transposed bit matrix. That is about eight times faster than a m
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from molkin.kernels.bits import bit_counts, places_in_runs, set_positions, word_matrix
+from molkin.kernels.close_pairs import best_close_pairs
 
 # A slab of counts fits the processor's cache.
 _SLAB_SOURCES = 64
@@ -22,7 +22,7 @@ _NO_SCORE = -1.0
 _SPARE_PAIRS = 4
 _ROUNDING_ALLOWANCE = 0.01
 # From this score on, a digest of a few words rules out nearly all unrelated pairs.
-_DIGEST_FLOOR, _DIGEST_WORDS = 0.5, 4
+_DIGEST_FLOOR = 0.5
 
 
 class _Slab(NamedTuple):
@@ -129,13 +129,14 @@ def mutual_best_pairs(words: np.ndarray, n_left: int, k: int, floor: float) -> t
 
     The first ``n_left`` rows meet the others or, if there are no others, each other. Ties go to the earlier row.
     """
+    if floor >= _DIGEST_FLOOR:
+        return best_close_pairs(words, n_left, k, floor)
     sizes, lists = bit_counts(words), _BestLists(k, np.full(len(words), floor))
     left, right = _runs(0, n_left, _SLAB_TARGETS), _runs(n_left, len(words), _SLAB_TARGETS)
-    count = partial(_slabs_of_close_pairs, floor=floor) if floor >= _DIGEST_FLOOR else _slabs_of_words
     for columns in right or left:
         for rows in (rows for rows in left if rows.start <= columns.start):
             mirrored = np.empty((len(sizes[columns]), len(sizes[rows])), np.min_scalar_type(sizes[rows].max()))
-            slabs = count(words[rows], words[columns])
+            slabs = _slabs_of_words(words[rows], words[columns])
             for slab, own in zip(slabs, _runs(rows.start, rows.stop, _SLAB_SOURCES)):
                 lists.offer(slab._replace(rows=own, columns=columns))
                 if rows != columns:
@@ -227,25 +228,6 @@ def _slabs_of_words(source_words: np.ndarray, target_words: np.ndarray) -> Itera
             yield _Slab(rows, columns, common, source_bits[rows], target_bits[columns])
 
 
-def _slabs_of_close_pairs(source_words: np.ndarray, target_words: np.ndarray, floor: float) -> Iterator[_Slab]:
-    """Slabs that have a count of zero for most pairs below ``floor``, which spares counting those.
-
-    Folding words together by exclusive or can only lower the number of bits in which two fingerprints differ.
-    """
-    source_bits, target_bits = bit_counts(source_words), bit_counts(target_words)
-    digests = [
-        [np.bitwise_xor.reduce(words[:, part::_DIGEST_WORDS], axis=1) for words in (source_words, target_words)]
-        for part in range(_DIGEST_WORDS)
-    ]
-    for rows in _runs(0, len(source_words), _SLAB_SOURCES):
-        differing = sum(np.bitwise_count(own[rows, None] ^ other).astype(np.uint16) for own, other in digests)
-        may_differ = (source_bits[rows, None] + target_bits) * ((1 - floor) / (1 + floor)) + _ROUNDING_ALLOWANCE
-        row, column = np.nonzero(differing <= may_differ)
-        common = np.zeros(differing.shape, np.min_scalar_type(source_bits[rows].max()))
-        common[row, column] = bit_counts(source_words[rows][row] & target_words[column])
-        yield _Slab(rows, slice(0, len(target_words)), common, source_bits[rows], target_bits)
-
-
 def _column_or(table: pa.Table, name: str, default: float) -> np.ndarray:
     return table[name].to_numpy().astype(float) if name in table.column_names else np.full(len(table), float(default))
 

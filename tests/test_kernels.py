@@ -99,6 +99,14 @@ def test_a_high_floor_only_drops_the_pairs_below_it():
     assert close == [pair for pair in everything if pair[2] >= 0.6] and 0.6 in {pair[2] for pair in close}
 
 
+@pytest.mark.parametrize("n_left", [1_200, 70])
+def test_close_lists_keep_the_earliest_of_many_ties_across_blocks(n_left):
+    rng = random.Random(n_left)
+    matrix = word_matrix(words([rng.sample(range(0, 2048, 128), 13) for _ in range(1_200)], 2048))
+    everything, close = (sorted(zip(*pairs.mutual_best_pairs(matrix, n_left, 5, floor))) for floor in (0.0, 0.6))
+    assert close == everything
+
+
 @pytest.mark.parametrize("n_left", [300, 130])
 def test_mutual_best_pairs_count_each_panel_once_for_both_ends(n_left, monkeypatch):
     rng, n_counted, slabs_of = random.Random(n_left), [], pairs._slabs_of_words
