@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from molkin.frames import quoted
 from molkin.llm.columns import text_or_empty
-from molkin.llm.jaccard_candidates import find_circles, census_sets
+from molkin.llm.jaccard_candidates import census_sets, find_circles
 from molkin.llm.jaccard_verification import components_of, spanning_links
+from molkin.llm.screened_join import screened_join
 from molkin.operators.latest import latest
 from molkin.operators.skew import join_counted
 from molkin.operators.staging import stage, stage_measured
@@ -68,11 +69,11 @@ def drop_near_duplicates(
     ids = similarity_components(documents, width, percent).groupBy("doc_id", "component_id").count()
     exceptions = ids.where("doc_id is not null and (doc_id != component_id or count > 1)")
     exceptions = stage(exceptions.selectExpr("doc_id", "doc_id = component_id as stays_once"))
-    in_order = [quoted(name) for name in documents.columns]
 
-    kept = join_counted(documents, stage_measured(exceptions.select("doc_id")), "doc_id", "left_anti").select(in_order)
+    kept = screened_join(documents, stage_measured(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated = stage_measured(exceptions.where("stays_once").select("doc_id"))
     if not repeated.n_rows:
         return kept
-    rows = join_counted(documents, repeated, "doc_id", "left_semi").select("doc_id", F.struct(in_order).alias("row"))
+    row = F.struct([quoted(name) for name in documents.columns]).alias("row")
+    rows = screened_join(documents, repeated, "doc_id", "left_semi").select("doc_id", row)
     return kept.union(latest(rows, ["doc_id"], "row.text").select("row.*"))

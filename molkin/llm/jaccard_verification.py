@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from molkin.llm.screened_join import screened_join
 from molkin.llm.words import WHITE_SPACE, split_words, word_windows
 from molkin.operators.graph import connected_components
 from molkin.operators.ranking import first_rows
@@ -35,7 +36,7 @@ def spanning_links(members: DataFrame, texts: DataFrame, width: int, percent: in
     members = stage(_merged_circles(stage(members)).withColumn("weight", F.least(weight, F.lit(chunk_shingles))))
     circles = members.groupBy("circle").agg(slices_for(F.sum("weight"), chunk_shingles).alias("n_chunks"))
     circles = stage_measured(circles, n_large=F.count_if(F.col("n_chunks") > 1))
-    texts = stage(join_counted(texts, stage_measured(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+    texts = stage(screened_join(texts, stage_measured(members.select("doc_id").distinct()), "doc_id", "left_semi"))
     members = join_counted(members, circles, "circle")
 
     def verify_tile(tile: pa.Table) -> pa.Table:

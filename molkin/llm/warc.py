@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from molkin.files import change_suffixes
 from molkin.llm.columns import text_or_empty, text_slices
+from molkin.llm.screened_join import screened_join
 from molkin.llm.warc_format import (
     DICTIONARY_MAGIC,
     SKIPPABLE_MAGIC,
@@ -27,7 +28,6 @@ from molkin.llm.warc_format import (
     labelled_digest,
     skippable_frame_start,
 )
-from molkin.operators.skew import join_counted
 from molkin.operators.staging import stage_measured
 from molkin.sources.folders import open_file_system
 
@@ -65,7 +65,7 @@ def write_archives(
     pages = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
     contents = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     shared = contents.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pages = join_counted(pages, stage_measured(shared), "content", "left")
+    pages = screened_join(pages, stage_measured(shared), "content", "left")
     pages = pages.selectExpr("page_id", "url", "payload", "if(page_id != original, original, null) as original")
 
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
