@@ -88,8 +88,10 @@ def mixed_texts(documents: DataFrame, mix: Mix) -> DataFrame:
     """
     piece = F.struct("shard", "position", "block_offset", "document.doc_id", "group.source", "first_word", "n_words")
     wanted = mix.pieces.groupBy("document", "source_no", "offset").agg(F.collect_list(piece).alias("pieces"))
-    texts = documents.select(_identity().alias("document"), text_or_empty().alias("text")).dropDuplicates(["document"])
-    joined = wanted.join(texts, "document").select("pieces", "text")
+    # A struct as key would be cast for the join, and the texts shuffled again after their repeats are dropped.
+    texts = documents.select(_identity().cast("string").alias("key"), text_or_empty().alias("text"))
+    wanted = wanted.select(F.col("document").cast("string").alias("key"), "pieces")
+    joined = wanted.join(texts.dropDuplicates(["key"]), "key").select("pieces", "text")
     cut = joined.mapInArrow(_cut_pieces, joined.select(F.inline("pieces"), "text").schema)
     return cut.repartition("shard").sortWithinPartitions("shard", "position", "block_offset")
 

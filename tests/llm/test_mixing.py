@@ -7,6 +7,7 @@ import pytest
 from molkin.frames import local_rows
 from molkin.llm.mixing import cyclic_weights, mixed_texts, plan_mix
 from molkin.llm.splitting_tree import draw_from_urn, permute, split_quotas
+from molkin.operators.staging import stage
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, blank_separated, prose, with_clashing_columns
 
 
@@ -99,3 +100,15 @@ def test_repeated_rows_count_and_sources_without_weight_give_nothing(spark, tigh
 def test_an_empty_table_gives_an_empty_mix(spark):
     mix = mix_of(documents := table_of(spark, []))
     assert mix.documents.collect() == mixed_texts(documents, mix).collect() == []
+
+
+def test_texts_are_shuffled_once_to_their_pieces_and_once_to_their_shards(spark, tight_limits):
+    def text_exchanges(node):
+        children = node.children()
+        own = node.nodeName() == "Exchange" and "text" in node.schema().fieldNames()
+        return own + sum(text_exchanges(children.apply(number)) for number in range(children.size()))
+
+    documents = stage(table_of(spark, [(number, "web", f"some words {number}") for number in range(10)]))
+    plan = mixed_texts(documents, mix_of(documents))._jdf.queryExecution().executedPlan().initialPlan()
+    # The exchange that drops repeated rows carries each text as an aggregate's buffer, under another name.
+    assert (plan.toString().count("partial_first(text"), text_exchanges(plan)) == (1, 1)
