@@ -2,7 +2,8 @@
 
 Zstandard shrinks prose by a ratio that depends on little but its length. Repetitive text shrinks far
 more, and encoded or random data far less. Fixed chunks are measured as well as the whole, because
-the two kinds of junk can average out to a normal ratio.
+the two kinds of junk can average out to a normal ratio. Litter among the words lowers the ratio by only
+a tenth, so the bands of normal ratios are measured on the corpus itself.
 """
 
 from collections.abc import Sequence
@@ -14,11 +15,21 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molkin.llm.columns import Fields, per_text, with_fields
-from molkin.llm.words import WHITE_SPACE, Words, among, expand_ranges, split_words, utf8_of, word_windows
+from molkin.llm.partition_signatures import shingle_sets
+from molkin.llm.words import (
+    WHITE_SPACE,
+    Words,
+    among,
+    expand_ranges,
+    lists_by_owner,
+    split_words,
+    utf8_of,
+    word_windows,
+)
 
 
 class Band(NamedTuple):
@@ -29,8 +40,15 @@ class Band(NamedTuple):
     highest: float
 
 
-# Wide bands around the ratios of prose at level 3. Lengths in between are interpolated on a log scale.
-PROSE_BANDS = (
+class Bands(NamedTuple):
+    """The bands of whole texts, between which lengths are interpolated on a log scale, and that of a chunk."""
+
+    whole: Sequence[Band]
+    chunk: Band
+
+
+# Wide bands around the ratios of prose at level 3, for lengths of which a corpus has too few texts to measure.
+WIDE_BANDS = (
     Band(16, 0.50, 2.00),
     Band(64, 0.45, 1.25),
     Band(256, 0.36, 0.92),
@@ -43,6 +61,16 @@ PROSE_BANDS = (
 _LEVEL = 3
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WIDTH = 3
+_FAMILY_WIDTH = 5
+
+_CLASSES_PER_DOUBLING = 3
+_MIN_CLASS_TEXTS = 30
+
+# A band's reach from the median, in standard deviations. Names, numbers and quotations give prose a long upper tail.
+_REACH_BELOW, _REACH_ABOVE = 3, 8
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+# As a share of the median. It keeps a band open where most texts of a length follow one template.
+_MIN_DEVIATION = 0.015
 
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -51,9 +79,45 @@ _MEASURES = """
 """
 
 
+def fit_bands(
+    documents: DataFrame, chunk_bytes: int = 2_048, min_words: int = 50, max_repeat_percent: int = 50
+) -> Bands:
+    """Bands from the exact quartiles of the ratios of all texts that pass the base rules, and of all their chunks.
+
+    Most such texts of a length must be prose. Copies and most near copies share their least shingle hash
+    and count once, and a text's chunks together weigh as one. A class of lengths with fewer than 30
+    texts, as in an empty table, gets the `WIDE_BANDS`. One row per class is collected.
+    """
+    fields = "n_words bigint, n_repeat_words bigint, family bigint, n_bytes bigint, ratio double, chunks array<double>"
+    measured = with_fields(documents.select("text"), per_text(partial(_profile, size=chunk_bytes), fields))
+    too_short, repeats = _base_rules(min_words, max_repeat_percent)
+    length_class = F.round(F.log2("n_bytes") * _CLASSES_PER_DOUBLING).cast("int").alias("length_class")
+    families = measured.where(~too_short & ~repeats & (F.col("n_bytes") > 0)).groupBy(length_class, "family")
+    texts = families.agg(F.min(F.struct(F.xxhash64("text"), "ratio", "chunks")).alias("one"))
+
+    # The whole text comes first. Its chunks follow, and form the class without a number.
+    pieces = texts.selectExpr(
+        "length_class",
+        "size(one.chunks) as n_chunks",
+        "posexplode(array_prepend(one.chunks, one.ratio)) as (at, ratio)",
+    ).selectExpr(
+        "if(at = 0, length_class, null) as length_class",
+        "if(at = 0, 1, 1 + 1000000 div n_chunks) as weight",
+        "at <= 1 as is_first",
+        "round(ratio, 4) as ratio",
+    )
+    classes = pieces.groupBy("length_class").agg(
+        F.percentile("ratio", [0.25, 0.5, 0.75], F.col("weight")), F.count_if("is_first")
+    )
+    quartiles = {number: found for number, found, n_texts in classes.collect() if n_texts >= _MIN_CLASS_TEXTS}
+    lengths = {number: round(2 ** (number / _CLASSES_PER_DOUBLING)) for number in range(32 * _CLASSES_PER_DOUBLING)}
+    whole = [_band(n_bytes, quartiles.get(number)) for number, n_bytes in lengths.items()]
+    return Bands(whole, _band(chunk_bytes, quartiles.get(None)))
+
+
 def judge_quality(
     documents: DataFrame,
-    bands: Sequence[Band] = PROSE_BANDS,
+    bands: Bands | Sequence[Band] | None = None,
     chunk_bytes: int = 2_048,
     max_odd_chunk_percent: int = 30,
     min_words: int = 50,
@@ -67,13 +131,19 @@ def judge_quality(
     if its ``ratio`` leaves the band of its length, or too many of its chunks leave theirs. The last
     chunk overlaps its predecessor, so that all have one size and every byte is in one.
 
+    Without ``bands``, a first pass measures them on ``documents`` by `fit_bands`. `Bands` bring their own
+    chunk size, and a plain sequence of bands serves both whole texts and chunks.
+
     A value exactly on a limit passes. A null or empty text has zero counts and ratio 1, and is too
-    short. Every row is judged alone, so repeated rows get the same verdict and an empty table none.
+    short. All rows meet the same bands, so repeated rows get the same verdict and an empty table none.
     Columns of the added names are replaced.
     """
-    measured = with_fields(documents, per_text(partial(_measure, bands=sorted(bands), size=chunk_bytes), _MEASURES))
-    too_short = F.col("n_words") < min_words
-    repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    if bands is None:
+        bands = fit_bands(documents, chunk_bytes, min_words, max_repeat_percent)
+    elif not isinstance(bands, Bands):
+        bands = Bands(bands, Band(chunk_bytes, *_limits(chunk_bytes, bands)))
+    measured = with_fields(documents, per_text(partial(_measure, bands=bands), _MEASURES))
+    too_short, repeats = _base_rules(min_words, max_repeat_percent)
     n_odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = (
         F.when(too_short, "too short")
@@ -85,7 +155,37 @@ def judge_quality(
     return measured.withColumns({"base_failed": too_short | repeats, "reason": reason, "kept": reason.isNull()})
 
 
-def _measure(texts: pa.Array, bands: Sequence[Band], size: int) -> Fields:
+def _base_rules(min_words: int, max_repeat_percent: int) -> tuple[Column, Column]:
+    """Whether a text is too short, and whether it repeats too many words."""
+    return F.col("n_words") < min_words, 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+
+
+def _band(n_bytes: int, quartiles: Sequence[float] | None) -> Band:
+    if quartiles is None:
+        return Band(n_bytes, *map(float, _limits(n_bytes, WIDE_BANDS)))
+    lower, median, upper = quartiles
+    deviation = max((upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES, _MIN_DEVIATION * median)
+    return Band(n_bytes, median - _REACH_BELOW * deviation, median + _REACH_ABOVE * deviation)
+
+
+def _profile(texts: pa.Array, size: int) -> Fields:
+    data, bounds = utf8_of(texts)
+    words = split_words(texts, WHITE_SPACE)
+    n_shingles, hashes = shingle_sets(texts, _FAMILY_WIDTH)
+    family = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(family, np.repeat(np.arange(len(texts)), n_shingles), hashes.view(np.int64))
+    ratio, owner, chunk_ratios = _ratios(data, bounds, size)
+    return {
+        "n_words": words.counts,
+        "n_repeat_words": _n_repeated_words(words),
+        "family": family,
+        "n_bytes": np.diff(bounds),
+        "ratio": ratio,
+        "chunks": lists_by_owner(owner, chunk_ratios, len(texts)),
+    }
+
+
+def _measure(texts: pa.Array, bands: Bands) -> Fields:
     data, bounds = utf8_of(texts)
     words = split_words(texts, WHITE_SPACE)
     word_chars = np.bincount(words.owners, pc.utf8_length(words.vocabulary).to_numpy()[words.ids], len(texts))
@@ -95,7 +195,7 @@ def _measure(texts: pa.Array, bands: Sequence[Band], size: int) -> Fields:
         "n_symbols": np.diff(np.searchsorted(np.flatnonzero(among(data, _SYMBOLS)), bounds)),
         "n_dup_lines": [_n_duplicate_lines(data[start:end]) for start, end in zip(bounds, bounds[1:])],
         "n_repeat_words": _n_repeated_words(words),
-        **_compression(data, bounds, bands, size),
+        **_compression(data, bounds, bands),
     }
 
 
@@ -112,7 +212,8 @@ def _n_repeated_words(words: Words) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(covered), words.bounds))
 
 
-def _compression(data: bytes, bounds: np.ndarray, bands: Sequence[Band], size: int) -> Fields:
+def _ratios(data: bytes, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's ratio, and each chunk's text and ratio."""
     compress = zstandard.ZstdCompressor(_LEVEL, write_content_size=False).compress
 
     def ratios(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -122,18 +223,24 @@ def _compression(data: bytes, bounds: np.ndarray, bands: Sequence[Band], size: i
     n_chunks = np.where(n_bytes > size, -(-n_bytes // size), 0)
     owner, number = expand_ranges(np.zeros_like(n_chunks), n_chunks)
     chunk_ends = np.minimum(bounds[owner] + (number + 1) * size, bounds[owner + 1])
-    chunk_ratios = ratios(chunk_ends - size, chunk_ends)
-    (lowest, highest), (chunk_lowest, chunk_highest) = _limits(n_bytes, bands), _limits(size, bands)
+    return ratios(bounds[:-1], bounds[1:]), owner, ratios(chunk_ends - size, chunk_ends)
+
+
+def _compression(data: bytes, bounds: np.ndarray, bands: Bands) -> Fields:
+    size, chunk_lowest, chunk_highest = bands.chunk
+    n_bytes = np.diff(bounds)
+    ratio, owner, chunk_ratios = _ratios(data, bounds, size)
+    lowest, highest = _limits(n_bytes, bands.whole)
     return {
-        "ratio": ratios(bounds[:-1], bounds[1:]),
+        "ratio": ratio,
         "lowest_ratio": lowest,
         "highest_ratio": highest,
-        "n_chunks": n_chunks,
+        "n_chunks": np.bincount(owner, minlength=len(n_bytes)),
         "n_repetitive_chunks": np.bincount(owner[chunk_ratios < chunk_lowest], minlength=len(n_bytes)),
         "n_incompressible_chunks": np.bincount(owner[chunk_ratios > chunk_highest], minlength=len(n_bytes)),
     }
 
 
 def _limits(n_bytes: np.ndarray | int, bands: Sequence[Band]) -> list[np.ndarray]:
-    lengths, lowest, highest = zip(*bands)
+    lengths, lowest, highest = zip(*sorted(bands))
     return [np.interp(np.log(np.maximum(n_bytes, 1)), np.log(lengths), limit) for limit in (lowest, highest)]

@@ -2,7 +2,7 @@ import base64
 import random
 from collections import Counter
 
-from molkin.llm.quality import judge_quality
+from molkin.llm.quality import WIDE_BANDS, fit_bands, judge_quality
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, blank_separated, by_id, documents_of, prose
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -50,6 +50,30 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     assert by_id(judged, "reason", "kept") == {n: (reason, not reason) for n, reason in enumerate(reasons.values())}
 
 
+def even_prose(rng, n_words, littered=0):
+    """Made-up words from a fixed vocabulary, of which the first ``littered`` are deliberately corrupted."""
+    shapes = map(random.Random, rng.choices(range(3_000), k=n_words))
+    words = ("".join(shape.choices("etaoinshrdlu", k=shape.randint(2, 8))) for shape in shapes)
+    return " ".join(word + "$$$" * (at < littered) for at, word in enumerate(words))
+
+
+def test_measured_bands_reject_litter_that_wide_bands_keep(spark):
+    rng = random.Random(4)
+    clean = [even_prose(rng, n_words) for n_words in [*range(150, 900, 2), 20_000]]
+    littered = [even_prose(rng, n_words, min(n_words, 8_000)) for n_words in (200, 350, 600, 20_000)]
+    documents = documents_of(spark, clean + littered)
+    assert all(by_id(judge_quality(documents, WIDE_BANDS), "kept").values())
+    expected = [None] * len(clean) + ["repetitive"] * 3 + ["odd chunks"]
+    assert by_id(judge_quality(documents), "reason") == dict(enumerate(expected))
+
+
+def test_copies_and_texts_that_fail_the_base_rules_do_not_move_the_bands(spark):
+    rng = random.Random(5)
+    texts = [even_prose(rng, 430) for _ in range(60)]
+    flooded = texts + texts[:1] * 200 + [f"buy it now {number} " * 180 for number in range(200)]
+    assert fit_bands(documents_of(spark, flooded)) == fit_bands(documents_of(spark, texts))
+
+
 def test_rows_and_foreign_columns_stay(spark):
     judged = judge_quality(documents_of(spark, ["a b"] * 3, [None, 1, 1]))
     assert [(row["n_words"], row["a.b"], row["kept"]) for row in judged.collect()] == [(2, "mine", False)] * 3
