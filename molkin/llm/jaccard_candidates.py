@@ -36,6 +36,10 @@ _IN_LONG_LIST = 16
 _BOTH_WAYS = [*MATCHING_ROLES, *(pair[::-1] for pair in MATCHING_ROLES)]
 
 
+def text_digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def census_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """In one pass: each row's ``doc_id, digest, n_shingles``, and rows ``signature, n`` for offers that repeat.
 
@@ -55,7 +59,7 @@ def census_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
             repeats = pa.table({"signature": repeated, "n": n_more + 1})
             yield from pa.concat_tables([documents, repeats], promote_options="default").to_batches()
 
-    digested = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
+    digested = texts.select("doc_id", text_digest().alias("digest"), "text")
     return digested.mapInArrow(census, "doc_id bigint, digest binary, n_shingles bigint, signature bigint, n bigint")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from molkin.frames import quoted
 from molkin.llm.columns import text_or_empty
 from molkin.llm.jaccard_candidates import census_sets, find_circles
-from molkin.llm.jaccard_verification import components_of, spanning_links
+from molkin.llm.jaccard_verification import components_of, counted_links, spanning_links
 from molkin.llm.screened_join import screened_join
 from molkin.operators.latest import latest
 from molkin.operators.skew import join_counted
@@ -37,6 +37,27 @@ def similarity_components(
     A row without an id links with nothing and has no component. Other columns are ignored, and an empty
     table gives no rows. The last two parameters bound memory and do not affect the result.
     """
+    return _self_join(documents, width, percent, chunk_shingles, max_long_lists, count_links=False)
+
+
+def similarity_links(
+    documents: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    chunk_shingles: int = 262_144,
+    max_long_lists: int = 500_000,
+) -> DataFrame:
+    """The `similarity_components` with ``n_links``: the exact number of other rows whose text links with this row's.
+
+    Every copy counts, also one under the same id. A row without an id or without words has no links and is
+    nobody's link. Exact copies are compared once, but a group of near copies takes quadratic work, in bounded tiles.
+    """
+    return _self_join(documents, width, percent, chunk_shingles, max_long_lists, count_links=True)
+
+
+def _self_join(
+    documents: DataFrame, width: int, percent: int, chunk_shingles: int, max_long_lists: int, count_links: bool
+) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
@@ -50,12 +71,25 @@ def similarity_components(
 
     members = find_circles(texts, repeats, census.measures["n_shingles"], width, percent, max_long_lists)
     sizes = originals.groupBy(F.col("b").alias("doc_id")).agg(F.sum("n_shingles").alias("n_shingles"))
-    links = spanning_links(members.join(sizes, "doc_id"), texts, width, percent, chunk_shingles)
+    members, rows = members.join(sizes, "doc_id"), sets.select("doc_id", "n_shingles", "digest")
+    if not count_links:
+        links = spanning_links(members, texts, width, percent, chunk_shingles)
+        return _with_component_id(rows.drop("digest"), links.union(copy_links))
+
+    originals = originals.selectExpr("b as doc_id", "digest", "n")
+    links, sums = counted_links(members, texts, originals, width, percent, chunk_shingles)
+    sums = sums.union(originals.where("n > 1").selectExpr("digest", "n - 1"))
+    totals = stage_measured(sums.groupBy("digest").agg(F.sum("n_links").alias("n_links")))
+    counted = join_counted(_with_component_id(rows, links.union(copy_links)), totals, "digest", "left")
+    n_links = F.zeroifnull(F.when(F.isnotnull("doc_id"), F.col("n_links")))
+    return counted.select("doc_id", "n_shingles", "component_id", n_links.alias("n_links"))
+
 
-    components = stage(components_of(stage(links.union(copy_links))))
+def _with_component_id(rows: DataFrame, links: DataFrame) -> DataFrame:
+    components = stage(components_of(stage(links)))
     least_ids = stage_measured(components.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     labels = stage_measured(join_counted(components, least_ids, "component").drop("component"))
-    labelled = join_counted(sets.select("doc_id", "n_shingles"), labels, "doc_id", "left")
+    labelled = join_counted(rows, labels, "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 

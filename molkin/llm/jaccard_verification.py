@@ -5,6 +5,9 @@ small circle is one tile. A large one is first compared with a few of its most t
 usually connects most of it into a *core*, whose inner pairs cannot change any component. Every other
 pair in which one document seeks is then compared, so nothing is lost, and a group of near copies
 takes linear work however large it is.
+
+Counting the links allows no core: every pair in which one document seeks is compared, and each tile
+sums its links per text. A pair that meets in several circles counts only in the least of them.
 """
 
 import numpy as np
@@ -13,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from molkin.llm.jaccard_candidates import text_digest
 from molkin.llm.screened_join import screened_join
 from molkin.llm.words import WHITE_SPACE, split_words, word_windows
 from molkin.operators.graph import connected_components
@@ -32,12 +36,7 @@ def spanning_links(members: DataFrame, texts: DataFrame, width: int, percent: in
     ``members`` has ``circle, doc_id, seeks, n_lists, n_shingles``. A tile holds up to two chunks, each of
     about ``chunk_shingles`` shingles or 512 documents.
     """
-    weight = F.greatest("n_shingles", F.lit(chunk_shingles // _DOCUMENTS_PER_CHUNK))
-    members = stage(_merged_circles(stage(members)).withColumn("weight", F.least(weight, F.lit(chunk_shingles))))
-    circles = members.groupBy("circle").agg(slices_for(F.sum("weight"), chunk_shingles).alias("n_chunks"))
-    circles = stage_measured(circles, n_large=F.count_if(F.col("n_chunks") > 1))
-    texts = stage(screened_join(texts, stage_measured(members.select("doc_id").distinct()), "doc_id", "left_semi"))
-    members = join_counted(members, circles, "circle")
+    members, texts, n_large = _sized_circles(members, texts, chunk_shingles)
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         return _spanning_forest(tile, width, percent)
@@ -46,18 +45,48 @@ def spanning_links(members: DataFrame, texts: DataFrame, width: int, percent: in
         grouped = tiles.join(texts, "doc_id").groupBy("circle", "low", "high")
         return grouped.applyInArrow(verify_tile, "a bigint, b bigint")
 
-    if not circles.measures["n_large"]:
+    if not n_large:
         return verify(_tiles(members, F.lit(0), F.lit(0)))
     first_links = stage(verify(_tiles_with_anchors(members.where("n_chunks > 1"))))
     return first_links.union(verify(_remaining_tiles(members, components_of(first_links), chunk_shingles)))
 
 
+def counted_links(
+    members: DataFrame, texts: DataFrame, originals: DataFrame, width: int, percent: int, chunk_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Links as from `spanning_links`, and partial sums ``digest, n_links`` of each text's links to other texts.
+
+    ``originals`` has ``doc_id, digest, n``: for each distinct text, the member that stands for it and its rows.
+    """
+    members, texts, _ = _sized_circles(members, texts, chunk_shingles)
+    tiles = _open_tiles(members.withColumn("kind", _kind_outside_core()), chunk_shingles)
+    memberships = members.groupBy("doc_id").agg(F.collect_list(F.struct("circle", "seeks")).alias("memberships"))
+    texts = texts.join(originals, "doc_id").where(F.col("digest") == text_digest()).join(memberships, "doc_id")
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        return _link_sums(tile, width, percent)
+
+    grouped = tiles.join(texts, "doc_id").groupBy("circle", "low", "high")
+    found = stage(grouped.applyInArrow(count_tile, "a bigint, b bigint, digest binary, n_links bigint"))
+    return found.where("a != b").select("a", "b").distinct(), found.where("n_links > 0").select("digest", "n_links")
+
+
 def components_of(links: DataFrame) -> DataFrame:
     """``doc_id, component`` for the documents on links ``a, b``. A component is named by some member."""
     components = connected_components(links.selectExpr("string(a) as a", "string(b) as b"))
     return components.selectExpr("bigint(node) as doc_id", "bigint(component) as component")
 
 
+def _sized_circles(members: DataFrame, texts: DataFrame, chunk_shingles: int) -> tuple[DataFrame, DataFrame, int]:
+    """The merged circles' members with ``weight`` and ``n_chunks``, their texts, and how many circles are large."""
+    weight = F.greatest("n_shingles", F.lit(chunk_shingles // _DOCUMENTS_PER_CHUNK))
+    members = stage(_merged_circles(stage(members)).withColumn("weight", F.least(weight, F.lit(chunk_shingles))))
+    circles = members.groupBy("circle").agg(slices_for(F.sum("weight"), chunk_shingles).alias("n_chunks"))
+    circles = stage_measured(circles, n_large=F.count_if(F.col("n_chunks") > 1))
+    texts = stage(screened_join(texts, stage_measured(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+    return join_counted(members, circles, "circle"), texts, circles.measures["n_large"]
+
+
 def _merged_circles(members: DataFrame) -> DataFrame:
     """Drop circles of one, and move each circle whole into the larger one in which most of its members seek.
 
@@ -76,7 +105,7 @@ def _merged_circles(members: DataFrame) -> DataFrame:
 
 def _tiles(members: DataFrame, own: Column, other: Column) -> DataFrame:
     placed = members.select("circle", "doc_id", own.alias("own"), other.alias("other"))
-    return placed.selectExpr("circle", "least(own, other) as low", "greatest(own, other) as high", "doc_id")
+    return placed.selectExpr("circle", "least(own, other) as low", "greatest(own, other) as high", "own", "doc_id")
 
 
 def _tiles_with_anchors(members: DataFrame) -> DataFrame:
@@ -92,9 +121,16 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, chunk_shingles:
     members = stage(members.join(components, "doc_id", "left"))
     weights = members.where("component is not null").groupBy("circle", "component").agg(F.sum("weight").alias("sum"))
     cores = stage_measured(weights.groupBy("circle").agg(F.max_by("component", "sum").alias("core")))
-    kind = F.when(F.col("component") == F.col("core"), _CORE).when(F.col("seeks"), _SEEKING).otherwise(_OFFERING)
-    members = join_counted(members, cores, "circle", "left").withColumn("kind", kind)
+    kind = F.when(F.col("component") == F.col("core"), _CORE).otherwise(_kind_outside_core())
+    return _open_tiles(join_counted(members, cores, "circle", "left").withColumn("kind", kind), chunk_shingles)
+
+
+def _kind_outside_core() -> Column:
+    return F.when(F.col("seeks"), _SEEKING).otherwise(_OFFERING)
 
+
+def _open_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
+    """Tiles for all pairs of a circle's members, but for two whose ``kind`` is the core or two that only offer."""
     sums = (F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)) for kind in (_SEEKING, _CORE, _OFFERING))
     sizes = F.array(*(F.ceil(total / chunk_shingles).cast("int") for total in sums)).alias("sizes")
     unsettled = members.groupBy("circle").agg(sizes).where(F.col("sizes")[_SEEKING] + F.col("sizes")[_OFFERING] > 0)
@@ -121,33 +157,68 @@ def _chunk_pairs(members: DataFrame) -> DataFrame:
 
 
 def _spanning_forest(tile: pa.Table, width: int, percent: int) -> pa.Table:
+    ids, root = tile["doc_id"].to_numpy(), _roots(_link_matrix(tile, width, percent))
+    return pa.table({"a": ids, "b": ids[root]}).filter(ids != ids[root])
+
+
+def _link_sums(tile: pa.Table, width: int, percent: int) -> pa.Table:
+    """For each text that links with another: its edge of a spanning forest, and the links that this tile counts."""
+    tile = tile.filter(~pd.Index(tile["digest"].to_numpy()).duplicated())
+    linked = _link_matrix(tile, width, percent)
+    np.fill_diagonal(linked, False)
+    ids, n_links = tile["doc_id"].to_numpy(), (linked & _counts_here(tile)) @ tile["n"].to_numpy()
+    sums = pa.table({"a": ids, "b": ids[_roots(linked)], "digest": tile["digest"], "n_links": n_links})
+    return sums.filter(linked.any(axis=1))
+
+
+def _counts_here(tile: pa.Table) -> np.ndarray:
+    """The pairs that belong to this tile of its circle, and have no lesser circle in which one of the two seeks."""
+    memberships = tile["memberships"].combine_chunks()
+    row = np.array(memberships.value_parent_indices())
+    circle, seeks = map(np.array, memberships.flatten().flatten())
+    this, low, high = (tile[name][0].as_py() for name in ("circle", "low", "high"))
+
+    def n_shared(chosen: np.ndarray) -> np.ndarray:
+        return _n_shared_keys(circle[chosen], row[chosen], len(tile))
+
+    seeks_here, chunk = seeks[circle == this], tile["own"].to_numpy()
+    met_before = n_shared(circle < this) > n_shared((circle < this) & ~seeks)
+    return (seeks_here[:, None] | seeks_here) & ((chunk[:, None] != chunk) | (low == high)) & ~met_before
+
+
+def _link_matrix(tile: pa.Table, width: int, percent: int) -> np.ndarray:
     shared = _intersection_sizes(tile["text"].combine_chunks(), width)
     sizes = shared.diagonal()
-    linked = (shared > 0) & ((100 + percent) * shared >= percent * (sizes[:, None] + sizes))
+    return (shared > 0) & ((100 + percent) * shared >= percent * (sizes[:, None] + sizes))
 
-    root = np.full(len(tile), -1)
-    for start in range(len(tile)):
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    root = np.full(len(linked), -1)
+    for start in range(len(linked)):
         frontier = [start] if root[start] < 0 else []
         while len(frontier):
             root[frontier] = start
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & (root < 0))
-    ids = tile["doc_id"].to_numpy()
-    return pa.table({"a": ids, "b": ids[root]}).filter(ids != ids[root])
+    return root
 
 
 def _intersection_sizes(texts: pa.Array, width: int) -> np.ndarray:
     """How many shingles each two texts share. Shingles are compared by their words, not by hashes."""
     windows = word_windows(split_words(texts, WHITE_SPACE, lower=True), width, pad_short=True)
-    occurrences = pd.factorize(windows.keys())[0] * len(texts) + windows.owner
-    shingle, text = np.divmod(np.sort(pd.unique(occurrences)), len(texts))
-    sizes = np.bincount(text, minlength=len(texts))
+    return _n_shared_keys(windows.keys(), windows.owner, len(texts))
+
+
+def _n_shared_keys(keys: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+    """How many distinct keys each two texts share."""
+    key, text = np.divmod(np.sort(pd.unique(pd.factorize(keys)[0] * n_texts + owners)), n_texts)
+    sizes = np.bincount(text, minlength=n_texts)
 
-    is_shared = np.bincount(shingle) > 1
-    column, text = (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]], text[is_shared[shingle]]
-    shared, n_columns = np.zeros((len(texts), len(texts)), np.int64), is_shared.sum()
+    is_shared = np.bincount(key) > 1
+    column, text = (np.cumsum(is_shared) - 1)[key[is_shared[key]]], text[is_shared[key]]
+    shared, n_columns = np.zeros((n_texts, n_texts), np.int64), is_shared.sum()
     for first in range(0, n_columns, _SHINGLES_PER_PRODUCT):
         cells = slice(*np.searchsorted(column, [first, first + _SHINGLES_PER_PRODUCT]))
-        matrix = np.zeros((len(texts), min(_SHINGLES_PER_PRODUCT, n_columns - first)), np.float32)
+        matrix = np.zeros((n_texts, min(_SHINGLES_PER_PRODUCT, n_columns - first)), np.float32)
         matrix[text[cells], column[cells] - first] = 1
         shared += (matrix @ matrix.T).astype(np.int32)
     np.fill_diagonal(shared, sizes)

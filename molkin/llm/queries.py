@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from molkin.llm.chat_format import INSTRUCTION_FORMAT, format_conversations
 from molkin.llm.columns import text_slices
 from molkin.llm.decontamination import find_contamination
-from molkin.llm.jaccard_join import similarity_components
+from molkin.llm.jaccard_join import similarity_links
 from molkin.llm.license_scan import scan_licenses
 from molkin.llm.mixing import Mix, cyclic_weights, plan_mix
 from molkin.llm.quality import judge_quality
@@ -49,8 +49,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: those reached through 85% similarity of four-word shingles."""
-    return similarity_components(read_table(spark, data_dir, "documents"), width=4, percent=85)
+    """Each document's number of links, at 85% similarity of four-word shingles, and the group that they lead to."""
+    return similarity_links(read_table(spark, data_dir, "documents"), width=4, percent=85)
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

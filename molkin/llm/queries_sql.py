@@ -19,8 +19,11 @@ with recursive texts as (
     where 100 * n >= 85 * (x.n_shingles + y.n_shingles - n)
 ), reached(doc_id, other) as (
     select doc_id, doc_id from sizes union select doc_id, b from reached join links on other = a
+), degrees as (
+    select doc_id, count(b) as n_links from sizes left join (from links where a != b) on doc_id = a group by doc_id
 )
-select doc_id, n_shingles, min(other) as component_id from sizes join reached using (doc_id) group by all
+select doc_id, n_shingles, min(other) as component_id, n_links
+from sizes join reached using (doc_id) join degrees using (doc_id) group by all
 """
 
 BENCHMARK_HITS = r"""

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from molkin.llm import jaccard_verification
-from molkin.llm.jaccard_join import drop_near_duplicates, similarity_components
+from molkin.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_links
 from molkin.llm.partition_signatures import (
     MATCHING_ROLES,
     SEEKS,
@@ -107,6 +107,26 @@ def test_components_equal_those_of_all_pairs(spark, width, percent, limits):
     assert by_id(found, "n_shingles", "component_id") == joined_by_hand(texts, width, percent)
 
 
+@pytest.mark.parametrize("width, percent, limits", [(4, 85, {}), (2, 60, {"chunk_shingles": 1_100})])
+def test_link_counts_equal_those_of_all_pairs(spark, width, percent, limits):
+    texts = awkward_corpus()
+    pairs = combinations(enumerate(shingles(text, width) for text in texts), 2)
+    n_links = Counter(end for (a, one), (b, other) in pairs if is_linked(one, other, percent) for end in (a, b))
+    expected = {number: (*row, n_links[number]) for number, row in joined_by_hand(texts, width, percent).items()}
+    found = similarity_links(documents_of(spark, texts), width, percent, **limits)
+    assert by_id(found, "n_shingles", "component_id", "n_links") == expected
+
+
+def test_links_are_counted_by_row_where_ids_repeat_or_are_missing(spark):
+    words = [f"w{number}" for number in range(24)]
+    whole, four_fifths, less = (" ".join(part) for part in (words, words[:20], words[5:]))
+    rows = [(3, whole, 2), (3, whole, 2), (3, less, 1), (4, four_fifths, 2), (2, less, 1), (None, whole, 0), (6, "", 0)]
+    ids, texts, n_links = zip(*rows)
+    found = similarity_links(documents_of(spark, texts, ids))
+    assert Counter((row.doc_id, row.n_links) for row in found.collect()) == Counter(zip(ids, n_links))
+    assert similarity_links(documents_of(spark, [])).collect() == []
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch, tight_limits):
     rng, tile_rows, tiles_of = random.Random(8), [], jaccard_verification._tiles
 
