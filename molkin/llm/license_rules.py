@@ -39,11 +39,13 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ("non-commercial", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
 }
 
-# The grant at the head of files under the GNU licences.
-_GNU_GRANT = (
-    "You can redistribute it and/or modify it under the terms of the {} as published by the Free Software "
-    "Foundation, either version {} of the License, or (at your option) any later version"
+# The grant at the head of files under the GNU licences. Version 3 joins its halves by a comma. The older
+# headers have a semicolon there, which makes them two sentences.
+_GNU_TERMS = (
+    "You can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
 )
+_GNU_VERSION = "either version {} of the License, or (at your option) any later version"
+_GNU_GRANT = f"{_GNU_TERMS}, {_GNU_VERSION}"
 _GNU_LICENSES = {name: names[-1].rsplit(" ", 1) for name, names in _NAMES.items() if "GPL" in name}
 
 # The wordings of each sentence, as they stand in the public licence texts. SOMEONE stands for any holder.
@@ -87,6 +89,8 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "rights reserved": ("All rights reserved",),
     "spdx tag": ("SPDX-License-Identifier",),
     **{f"{key} grant": (_GNU_GRANT.format(*name_and_version),) for key, name_and_version in _GNU_LICENSES.items()},
+    **{f"{title} terms": (_GNU_TERMS.format(title),) for title, _ in _GNU_LICENSES.values()},
+    **{f"version {version} or later": (_GNU_VERSION.format(version),) for _, version in _GNU_LICENSES.values()},
     **{f"{key} notice": tuple(f"Licensed under {name}" for name in (key, *names[1:])) for key, names in _NAMES.items()},
     **{f"{key} id": (key, f"{key}-only", f"{key}-or-later") if key in _GNU_LICENSES else (key,) for key in _NAMES},
 }
@@ -103,6 +107,10 @@ RULES = (
     _rule("MIT", "mit grant", "mit condition"),
     _rule("Apache-2.0", "apache grant", "apache condition"),
     *(_rule(name, "free software", f"{name} grant") for name in _GNU_LICENSES),
+    *(
+        _rule(name, "free software", f"{title} terms", f"version {version} or later")
+        for name, (title, version) in _GNU_LICENSES.items()
+    ),
     _rule("ISC", "isc grant"),
     _rule("MPL-2.0", "mpl grant"),
     _rule("Unlicense", "unlicense grant"),

@@ -7,6 +7,7 @@ known one. The rules are then matched against that string, one after the other.
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +59,11 @@ def _normalised(sentence: Column) -> Column:
     return F.regexp_replace(F.replace(words, F.lit("licenc"), F.lit("licens")), "|".join(_VARIABLE_PARTS), "")
 
 
-def _lookup(documents: DataFrame, sentences: Mapping[str, Sequence[str]]) -> tuple[Callable[[Column], Column], int]:
-    """A function from a lower-case sentence to its mark or null, and the most words that a known one can have."""
+def _lookup(documents: DataFrame, sentences: Mapping[str, Sequence[str]]) -> tuple[Callable, int, str]:
+    """A function from a lower-case sentence to its mark or null, and the most words that a known one can have.
+
+    The third result matches the mark of a sentence that is only the last lines of the known one before it.
+    """
     marks = [f"<{number}>" for number, wordings in enumerate(sentences.values()) for _ in wordings]
     wordings = [wording.lower() for wordings in sentences.values() for wording in wordings]
     keys = documents.sparkSession.sql("values (0)").select(F.transform(F.lit(wordings), _normalised)).first()[0]
@@ -71,10 +75,12 @@ def _lookup(documents: DataFrame, sentences: Mapping[str, Sequence[str]]) -> tup
     def mark_of(sentence: Column) -> Column:
         return let(_normalised(sentence), lambda key: F.when(key.isin(list(known)), table[key]))
 
-    return mark_of, max(len(re.findall(r"\w+", wording)) for wording in wordings) + _LONGEST_NAME_WORDS
+    most_words = max(len(re.findall(r"\w+", wording)) for wording in wordings) + _LONGEST_NAME_WORDS
+    tails = [f"(?<={known[whole]}){known[tail]}" for whole, tail in permutations(known, 2) if whole.endswith(tail)]
+    return mark_of, most_words, f"(?=<)(?:{'|'.join(tails)})"
 
 
-def _sentence_sequence(mark_of: Callable[[Column], Column], most_words: int) -> Column:
+def _sentence_sequence(mark_of: Callable[[Column], Column], most_words: int, tails: str) -> Column:
     def marks_by_line(lines: Column) -> Column:
         """A known sentence may begin at any line, and fill that line or run on to the last."""
 
@@ -86,7 +92,8 @@ def _sentence_sequence(mark_of: Callable[[Column], Column], most_words: int) ->
         return F.array_join(F.array_distinct(F.transform(lines, from_line)), "")
 
     pieces = F.split(F.lower(text_or_empty()), _SENTENCE_END)
-    return F.array_join(F.transform(pieces, lambda piece: let(F.split(piece, "\n"), marks_by_line)), ";")
+    marks = F.transform(pieces, lambda piece: let(F.split(piece, "\n"), marks_by_line))
+    return F.regexp_replace(F.array_join(marks, ";"), tails, "")
 
 
 def _verdict(matched: Column, rules: Sequence[LicenseRule], n_sentences: Column) -> Column:

@@ -36,6 +36,31 @@ def test_texts_get_their_licences(spark):
     assert by_id(scanned, "licenses", "category") == dict(enumerate(cases.values()))
 
 
+def test_the_standard_gnu_headers_are_recognised(spark):
+    gpl = (
+        "This program is free software; you can redistribute it and/or modify\n"
+        "it under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation; either version 2 of the License, or\n"
+        "(at your option) any later version.\n"
+    )
+    lgpl = (
+        "This library is free software; you can redistribute it and/or\n"
+        "modify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\n"
+        "version 2.1 of the License, or (at your option) any later version.\n"
+    )
+    cases = {
+        gpl: (["GPL-2.0"], "copyleft"),
+        lgpl: (["LGPL-2.1"], "weak copyleft"),
+        gpl.replace("version 2", "version 3"): (["GPL-3.0"], "copyleft"),
+        gpl.replace("; you", ": you").replace("; either version 2", ", either version 3"): (["GPL-3.0"], "copyleft"),
+        gpl.split("; ")[-1]: ([], "none"),
+    }
+    cases |= {textwrap.indent(text, " * "): expected for text, expected in cases.items()}
+    scanned = scan_licenses(documents_of(spark, list(cases)))
+    assert by_id(scanned, "licenses", "category") == dict(enumerate(cases.values()))
+
+
 def test_every_rule_matches_its_own_sentences(spark):
     bodies = (". ".join(SENTENCES[name][-1] for name in rule.sentences) for rule in RULES)
     texts = [f"A title\n{textwrap.fill(body, 30)}" for body in bodies]
