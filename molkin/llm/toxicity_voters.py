@@ -1,22 +1,23 @@
 """Lexicons and patterns that each vote, fallibly, that a text is toxic.
 
 A lexicon lists *cues*: a lower-case word such as ``idiot``, a stem such as ``idiot*`` for all words that
-begin with it, or ``idiot*+`` for a stem that a text uses densely and in several forms.
+begin with it, or ``idiot*+`` for a stem that some passage uses densely and in several forms.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from molkin.llm.words import NOT_ALPHANUMERIC, split_words
+from molkin.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A stem is dense if it begins two different words or more, and at least one in this many words.
-_DENSE_WORDS = 200
+# A stem is dense if it begins two different words in some window of this many, which is one word in 200.
+_DENSE_WINDOW = 400
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 
 # Common English terms of abuse, by kind.
@@ -64,25 +65,35 @@ def cues_in(texts: pa.Array, wanted: Sequence[str] | None = None) -> pa.Table:
     """``row, cue`` for each text's distinct cues, ordered by row: all of them, or at least the ``wanted`` ones."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " "), NOT_ALPHANUMERIC)
     n_forms, found = len(words.vocabulary) + 1, []
-    uses, n_uses = np.unique(words.owners * n_forms + words.ids, return_counts=True)
-    owners, forms = np.divmod(uses, n_forms)
+    owners, forms = np.divmod(pd.unique(words.owners * n_forms + words.ids), n_forms)
     for length, terms in _terms(words.vocabulary):
         mark = "*" if length else ""
         if wanted is None:
             names = pc.unique(terms).drop_null()
         else:
             names = pa.array([cue.rstrip("*+") for cue in wanted if ("*" in cue) == bool(length)], terms.type)
-        term_of_use, base = pc.index_in(terms, names).fill_null(-1).to_numpy()[forms], len(names) + 1
-        pairs, pair = np.unique((owners * base + term_of_use)[term_of_use >= 0], return_inverse=True)
-        row, term = np.divmod(pairs, base)
-        found.append(pa.table({"row": row, "cue": _with_mark(names, mark).take(term)}))
+        term_of_form, base = pc.index_in(terms, names).fill_null(-1).to_numpy(), len(names) + 1
+        term_of_use = term_of_form[forms]
+        pairs_by_mark = {mark: (owners * base + term_of_use)[term_of_use >= 0]}
         if length:
-            is_frequent = np.bincount(pair, n_uses[term_of_use >= 0]) * _DENSE_WORDS >= words.counts[row]
-            is_dense = (np.bincount(pair) > 1) & is_frequent
-            found.append(pa.table({"row": row[is_dense], "cue": _with_mark(names.take(term[is_dense]), "*+")}))
+            row, term = _dense_uses(words, term_of_form)
+            pairs_by_mark["*+"] = row * base + term
+        for suffix, pairs in pairs_by_mark.items():
+            row, term = np.divmod(np.sort(pd.unique(pairs)), base)
+            found.append(pa.table({"row": row, "cue": _with_mark(names, suffix).take(term)}))
     return pa.concat_tables(found).combine_chunks().sort_by("row")
 
 
+def _dense_uses(words: Words, stem_of_form: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the stem wherever a stem's next use has another form and lies in the same window."""
+    at = np.flatnonzero((stem_of_form >= 0)[words.ids])
+    at = at[np.argsort(stem_of_form[words.ids[at]], kind="stable")]
+    rows, forms = words.owners[at], words.ids[at]
+    stems = stem_of_form[forms]
+    is_dense = (np.diff(stems) == 0) & (np.diff(rows) == 0) & (np.diff(forms) != 0) & (np.diff(at) < _DENSE_WINDOW)
+    return rows[1:][is_dense], stems[1:][is_dense]
+
+
 def _terms(vocabulary: pa.Array) -> Iterator[tuple[int | None, pa.Array]]:
     """The words themselves, then their stems of each length, null where a word is too short."""
     yield None, vocabulary

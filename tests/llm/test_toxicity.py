@@ -29,6 +29,20 @@ def test_cues_are_words_stems_and_dense_stems():
     assert set(found["row"]) == {0} and sorted(found["cue"]) == ["éabc", "éabc*", "éabc*+", "éabcd", "éabcd*"]
 
 
+def test_a_stem_is_dense_in_a_passage_however_long_the_text_around_it():
+    passage = "zorka zorkb zorkc zorkd zorke"
+    cases = {
+        passage: True,
+        f"{LONG_TEXT} {passage} {LONG_TEXT}": True,
+        f"{'so ' * 250} zorka {'so ' * 398} zorkb": True,
+        f"zorka {'so ' * 399} zorkb": False,
+        "zorka zorka": False,
+        "zorkb": False,
+    }
+    votes, _, _ = Voters({"slang": ["zork*+"]}, {}).observe(pa.array(list(cases)))
+    assert votes[:, 0].tolist() == list(cases.values())
+
+
 def test_voters_fire_on_their_own_kind_only():
     texts = {"What IDIOTS.": "stupidity", "you are a liar": "personal attack", "sh*t": "masked profanity"}
     votes, _, _ = Voters().observe(pa.array([*texts, "Scunthorpe has shiitake and a trashcan."]))
