@@ -1,11 +1,18 @@
-"""Morgan fingerprints of the chemical graph that a SMILES describes, however it is spelled."""
+"""Morgan fingerprints of the chemical graph that a SMILES describes, however it is spelled.
+
+A helper reads the atoms and typed bonds. The label rounds, the choice of labels and the packing are Spark
+expressions over each molecule's array of atoms, so they need no shuffle.
+"""
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from molkin.functions.bits import N_BITS, RADIUS, check_width
-from molkin.kernels.morgan import morgan_words
+from molkin.functions.evaluation import let
+from molkin.kernels.morgan import typed_graphs
 
 # The element symbols, by atomic number.
 _ELEMENTS = """
@@ -24,6 +31,26 @@ _ATOM_WITH_RINGS = rf"(?:Cl|Br|[BCNOPSFIbcnops*]|{_BRACKET_ATOM})(?:{_BOND}?(?:\
 _STEP = rf"\)*+\(?(?:{_BOND}|\.)?{_ATOM_WITH_RINGS}"
 _SMILES = rf"\A\s*+{_ATOM_WITH_RINGS}(?:{_STEP})*+\)*+\s*+\z"
 
+_GRAPH = """array<struct<
+    element: string, hydrogens: int, charge: int, isotope: string, in_ring: boolean,
+    bonds: array<struct<other: int, number: int, type: int>>
+>>"""
+_MOLECULES_PER_SLICE = 500
+
+
+def smiles_graph(smiles: Column) -> Column:
+    """The atoms of a SMILES, each with its typed bonds; null unless the trimmed text is valid OpenSMILES."""
+    graph_type = DataType.fromDDL(_GRAPH)
+    arrow_type = to_arrow_type(graph_type)
+
+    @F.arrow_udf(graph_type)
+    def read_graphs(step_lists: pa.Array) -> pa.Array:
+        slices = (step_lists.slice(at, _MOLECULES_PER_SLICE) for at in range(0, len(step_lists), _MOLECULES_PER_SLICE))
+        graphs = [pa.array(typed_graphs(some), arrow_type) for some in slices]
+        return pa.chunked_array(graphs, arrow_type).combine_chunks()
+
+    return read_graphs(F.when(smiles.rlike(_SMILES), F.regexp_extract_all(smiles, F.lit(rf"{_STEP}|\)++"), 0)))
+
 
 def morgan_fingerprint(smiles: Column, radius: int = RADIUS, n_bits: int = N_BITS) -> Column:
     """Packed Morgan fingerprint; null unless the text, without outer white space, is valid OpenSMILES.
@@ -35,8 +62,54 @@ def morgan_fingerprint(smiles: Column, radius: int = RADIUS, n_bits: int = N_BIT
     """
     check_width(n_bits)
 
-    @F.arrow_udf("array<bigint>")
-    def fingerprint(step_lists: pa.Array) -> pa.Array:
-        return morgan_words(step_lists, radius, n_bits)
+    def fingerprint(atoms: Column) -> Column:
+        labels = _chosen_labels(_with_rounds(atoms, F.transform(atoms, _first_label), radius))
+        positions = F.transform(labels, lambda label: F.conv(F.substring(label, 1, 8), 16, 10).cast("bigint") % n_bits)
+        return F.when(atoms.isNotNull(), let(F.array_distinct(positions), lambda ones: _packed(ones, n_bits)))
+
+    return let(smiles_graph(smiles), fingerprint)
+
+
+def _labelled(cover: Column, radius: Column, text: Column) -> Column:
+    """A label with the numbers of the bonds that it covers. Of equal covers, the earliest and least sorts first."""
+    return F.struct(cover.alias("cover"), radius.alias("radius"), F.md5(text).alias("label"))
+
+
+def _first_label(atom: Column) -> Column:
+    parts = atom.element, F.size(atom.bonds), atom.hydrogens, atom.charge, atom.isotope, atom.in_ring.cast("int")
+    return _labelled(F.array().cast("array<int>"), F.lit(0), F.concat_ws(":", *parts))
+
+
+def _with_rounds(atoms: Column, labels: Column, n_rounds: int) -> Column:
+    """The atoms' ``labels``, followed by those of each further round."""
+
+    def next_round(last: Column) -> Column:
+        def grown(atom: Column, own: Column) -> Column:
+            links = F.transform(atom.bonds, lambda bond: F.concat_ws(":", bond.type, last[bond.other].label))
+            beyond = F.flatten(F.transform(atom.bonds, lambda bond: last[bond.other].cover))
+            cover = F.sort_array(F.array_union(atom.bonds.number, beyond))
+            return _labelled(cover, own.radius + 1, F.concat_ws(",", own.label, F.sort_array(links)))
+
+        return F.concat(last, _with_rounds(atoms, F.zip_with(atoms, last, grown), n_rounds - 1))
+
+    return let(labels, next_round) if n_rounds > 0 else labels
+
+
+def _chosen_labels(labels: Column) -> Column:
+    """All first labels, and one later label for each set of covered bonds."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: (one.radius == 0) | (one.cover != F.get(ordered, at - 1).cover))
+
+    return let(F.sort_array(labels), firsts).label
+
+
+def _packed(positions: Column, n_bits: int) -> Column:
+    def with_bit(word: Column, position: Column) -> Column:
+        return word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int")))
+
+    def word_at(number: Column) -> Column:
+        own = F.filter(positions, lambda position: F.shiftright(position, 6) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), with_bit)
 
-    return fingerprint(F.when(smiles.rlike(_SMILES), F.regexp_extract_all(smiles, F.lit(rf"{_STEP}|\)++"), 0)))
+    return F.transform(F.sequence(F.lit(0), F.lit(n_bits // 64 - 1)), word_at)

@@ -1,16 +1,12 @@
-"""From the checked steps of a SMILES to its bond graph, its aromatic rings and its atoms' labels."""
+"""From the checked steps of a SMILES to its atoms and typed bonds."""
 
-import hashlib
 import re
-from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from molkin.kernels.bits import pack_bits
-
 # The normal valences of the elements that may be aromatic or stand outside brackets, and the bond orders.
 _VALENCES = {"B": (3,), "C": (4,), "N": (3, 5), "O": (2,), "P": (3, 5), "S": (2, 4, 6), "As": (3,), "Se": (2,)}
 _VALENCES |= dict.fromkeys(("F", "Cl", "Br", "I"), (1,))
@@ -33,12 +29,13 @@ class _Atom(NamedTuple):
     isotope: int
 
 
-def morgan_words(step_lists: pa.Array, radius: int, n_bits: int) -> pa.Array:
-    bits = np.zeros((len(step_lists), n_bits), np.uint8)
-    for row, steps in enumerate(step_lists):
-        if steps.is_valid and (graph := _connect(steps.as_py())):
-            bits[row, [int(label[:8], 16) % n_bits for label in _labels(*graph, radius)]] = 1
-    return pack_bits(bits, bits.any(axis=1))
+def typed_graphs(step_lists: pa.Array) -> list[list[tuple] | None]:
+    """Each molecule's atoms as ``element, hydrogens, charge, isotope, in_ring, bonds``; None if it is not sound.
+
+    A bond is the place of the other atom in that list, the bond's number, and its type.
+    """
+    graphs = (steps and _connect(steps) for steps in step_lists.to_pylist())
+    return [_typed_atoms(*graph) if graph else None for graph in graphs]
 
 
 def _connect(steps: list[str]) -> tuple[dict[int, _Atom], _Bonds] | None:
@@ -142,28 +139,19 @@ def _aromatic_rings(atoms: dict[int, _Atom], bonds: _Bonds, rings: set[frozenset
     return by_count | {ring for ring in rings if all(atoms[atom].is_lower_case for atom in ring)}
 
 
-def _labels(atoms: dict[int, _Atom], bonds: _Bonds, radius: int) -> Iterator[str]:
+def _typed_atoms(atoms: dict[int, _Atom], bonds: _Bonds) -> list[tuple]:
     rings = _smallest_rings(bonds)
     cyclic = set().union(*rings)
     for ring in _aromatic_rings(atoms, bonds, rings):
         for atom in ring:
             bonds[atom] |= dict.fromkeys(ring.intersection(bonds[atom]), _AROMATIC)
 
-    def digest(text: str) -> str:
-        return hashlib.md5(text.encode()).hexdigest()
+    places, numbers = {atom: place for place, atom in enumerate(atoms)}, {}
+
+    def bond(atom: int, other: int) -> tuple[int, int, int]:
+        return places[other], numbers.setdefault(frozenset((atom, other)), len(numbers)), bonds[atom][other]
 
-    labels = {
-        atom: digest(f"{element}:{len(bonds[atom])}:{hydrogens}:{charge}:{isotope}:{int(atom in cyclic)}")
+    return [
+        (element, hydrogens, charge, str(isotope), atom in cyclic, [bond(atom, other) for other in bonds[atom]])
         for atom, (element, _, hydrogens, charge, isotope) in atoms.items()
-    }
-    yield from labels.values()
-    covers = {atom: frozenset(frozenset((atom, other)) for other in bonds[atom]) for atom in atoms}
-    seen = {frozenset()}
-    for _ in range(radius):
-        links = {atom: sorted(f"{kind}:{labels[other]}" for other, kind in bonds[atom].items()) for atom in atoms}
-        labels = {atom: digest(",".join([labels[atom], *links[atom]])) for atom in atoms}
-        for atom in sorted(atoms, key=labels.get):
-            if covers[atom] not in seen:
-                seen.add(covers[atom])
-                yield labels[atom]
-        covers = {atom: covers[atom].union(*map(covers.get, bonds[atom])) for atom in atoms}
+    ]

@@ -11,7 +11,7 @@ from molkin.frames import local_rows
 from molkin.functions import bits, json_text
 from molkin.functions.evaluation import once
 from molkin.functions.molfile import bond_graph, circular_fingerprint
-from molkin.functions.morgan import morgan_fingerprint
+from molkin.functions.morgan import morgan_fingerprint, smiles_graph
 from molkin.functions.numbers import from_text, rounded_mean
 from molkin.functions.smiles import smiles_fault, smiles_fingerprint, tokens
 from tests.helpers import bit_text
@@ -131,6 +131,18 @@ def test_morgan_fingerprints_depend_on_the_molecule_and_not_on_its_spelling(spar
     assert found["c1ccccc1"][int(hashlib.md5(b"C:2:1:0:0:1").hexdigest()[:8], 16) % 2048] == "1"
 
 
+def test_the_helper_gives_only_the_graph_and_spark_hashes_the_labels(spark):
+    (atoms,) = evaluate(spark, ["[H]C(=O)[18O-]"], smiles_graph)
+    assert atoms == [
+        ("C", 1, 0, "0", False, [(1, 0, 2), (2, 1, 1)]),
+        ("O", 0, 0, "0", False, [(0, 0, 2)]),
+        ("O", 0, -1, "18", False, [(0, 1, 1)]),
+    ]
+    fingerprints = spark.range(3).select(morgan_fingerprint(F.col("id").cast("string")).alias("words"))
+    plan = fingerprints._jdf.queryExecution().executedPlan().toString()
+    assert "md5(" in plan and plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_text_that_is_no_smiles_has_no_morgan_fingerprint(spark):
     broken = [None, "", " ", "C C", *"C( C) C() (C) C((C)) C1 C11 C1C1 C=1CC#1 C= =C C..C C. [Xx] [C [] X C%1".split()]
     assert_maps(spark, dict.fromkeys(broken), morgan_fingerprint)
