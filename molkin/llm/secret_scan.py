@@ -18,12 +18,16 @@ from molkin.llm.words import among, lists_by_owner
 
 
 class SecretRule(NamedTuple):
-    """A secret matches ``pattern`` right after ``context`` and has ``min_length`` bytes or more."""
+    """A secret matches ``pattern`` right after ``context`` and has ``min_length`` bytes or more.
+
+    Its span is the secret alone or, with ``spans_context``, the whole match.
+    """
 
     kind: str
     pattern: str
     min_length: int = 1
     context: str = ""
+    spans_context: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -59,7 +63,7 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
     """Add ``secrets``: a list of ``kind, start, end``, ordered by start and then as in ``rules``.
 
-    Places count code points from 0, the end is exclusive, and a span leaves out its rule's context. Each
+    Places count code points from 0, the end is exclusive, and a span has its context only if the rule says so. Each
     rule takes its leftmost longest matches that do not overlap, and then drops those that are too
     short. Spans of different rules may overlap. A null or empty text has an empty list. Rows are
     scanned alone and whole, without a shuffle, so repeated rows get the same list and an empty table
@@ -103,7 +107,7 @@ class _Delimiter:
     """Turns the marks of one rule into spans."""
 
     def __init__(self, rule: SecretRule):
-        self.min_length = rule.min_length
+        self.min_length, self.spans_context = rule.min_length, rule.spans_context
         self.context, self.secret = compile_patterns([rule.context]), compile_patterns([rule.pattern])
         self.pattern = f"({rule.context})({rule.pattern})"
         self.backwards = compile_patterns([self.pattern], backwards=True)
@@ -119,7 +123,7 @@ class _Delimiter:
                 if ends := self.secret.match_ends(data, start):
                     done = ends[-1]
                     if done - start >= self.min_length:
-                        yield start, done
+                        yield begin if self.spans_context else start, done
                     break
 
     def _beginnings(self, data: bytes, marks: list[int]) -> list[int]:

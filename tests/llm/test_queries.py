@@ -42,7 +42,7 @@ def test_the_secret_report_digests_the_base_spans(spark, sample_dir):
     kinds = [("assign", assignment, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
 
     def expected(text):
-        found = [[m.span(1) for m in re.finditer(pattern, text) if len(m[1]) >= least] for _, pattern, least in kinds]
+        found = [[m.span() for m in re.finditer(pattern, text) if len(m[1]) >= least] for _, pattern, least in kinds]
         spans = sorted((start, kind, end) for kind, of_kind in enumerate(found) for start, end in of_kind)
         listing = ",".join(f"{kinds[kind][0]}:{start}:{end}" for start, kind, end in spans)
         return *map(len, found), hashlib.sha256(listing.encode()).hexdigest()
@@ -51,6 +51,14 @@ def test_the_secret_report_digests_the_base_spans(spark, sample_dir):
     assert report == {row["doc_id"]: expected(row["text"]) for row in input_rows(sample_dir, "documents")}
 
 
+def test_the_secret_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {f'é Token = "{"0a" * 16}"': "assign:2:43,hex:11:43", "passwd:12345678": "assign:0:15"}
+    spans |= {"password = 1234567": "", None: ""}
+    report = by_id(queries.secret_scan(spark, write_corpus(tmp_path, spans, "item")), "spans", "base_sha256")
+    assert report == {n: (text, hashlib.sha256(text.encode()).hexdigest()) for n, text in enumerate(spans.values())}
+
+
 def test_toxicity_is_accurate_on_held_out_labels(spark, sample_dir):
     report = by_id(queries.toxicity_scores(spark, sample_dir), "held_out", "predicted")
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, (held_out, _) in report.items())
