@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and source: ``source_id``, the first line's ``score`` and ``target_id``, and all ``lines``."""
+def pack_chunks(batches: Iterator[pa.RecordBatch], with_csv: bool) -> Iterator[pa.RecordBatch]:
+    """Per batch and source: ``source_id``, the first line's ``score`` and ``target_id``, all ``lines`` and ``csv``."""
     for batch in filter(len, batches):
         offsets = np.append(0, pc.run_end_encode(batch["source_id"]).run_ends).astype(np.int32)
         lines = pa.ListArray.from_arrays(offsets, batch.drop_columns("source_id").to_struct_array())
-        yield batch.select(["source_id", "score", "target_id"]).take(offsets[:-1]).append_column("lines", lines)
+        texts = chunks_as_csv(lines) if with_csv else pa.nulls(len(lines), pa.string())
+        firsts = batch.select(["source_id", "score", "target_id"]).take(offsets[:-1])
+        yield firsts.append_column("lines", lines).append_column("csv", texts)
 
 
 def chunks_as_csv(chunks: pa.ListArray) -> pa.Array:

@@ -22,7 +22,7 @@ def write_whole_lists(
     """
     scores = compare(sources, targets, scoring_at_least(0.0)).select("source_id", "target_id", "n_common", "score")
     labels = {"chunk": F.monotonically_increasing_id(), "n_lines": F.size("lines")}
-    chunks = stage_measured(sorted_chunks(scores).withColumns(labels))
+    chunks = stage_measured(sorted_chunks(scores, file_format).withColumns(labels))
     n_sources = write_score_files(sources, chunks.rows, warehouse, file_format)
     warehouse.report("write_whole_lists", n_sources=n_sources, n_targets=n_targets)
 

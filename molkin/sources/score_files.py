@@ -5,15 +5,14 @@ That replaces the files of the sources it scored, all at once, and keeps those o
 """
 
 import uuid
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molkin.files import change_suffixes
 from molkin.frames import local_rows
-from molkin.functions.evaluation import once
-from molkin.kernels.score_chunks import chunks_as_csv, pack_chunks
+from molkin.kernels.score_chunks import pack_chunks
 from molkin.operators.ranking import best_first
 from molkin.operators.skew import salted_join
 from molkin.sources.warehouse import KeyedTable, Warehouse
@@ -40,15 +39,18 @@ def file_key(name: Column) -> Column:
     return F.when(name.rlike(r"\A[A-Z][A-Z0-9_-]{0,63}\z"), name).otherwise(F.concat_ws(".", readable, F.md5(name)))
 
 
-def sorted_chunks(scores: DataFrame) -> DataFrame:
+def sorted_chunks(scores: DataFrame, file_format: str = "csv") -> DataFrame:
     """Sort all lists by one range exchange, which splits a long list over tasks, into rows of consecutive ``lines``.
 
     A chunk has the ``score`` and ``target_id`` of its first line, so a source's chunks sort like its lines.
+    For CSV files its ``csv`` text is made here, where a row is still one line: a batch of whole chunks would
+    bring millions of lines to Python at once.
     """
     order = [F.col("source_id"), *best_first()]
     lines = F.array(F.struct(*scores.drop("source_id").columns)).alias("lines")
-    schema = scores.select("source_id", "score", "target_id", lines).schema.toNullable()
-    return scores.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack_chunks, schema)
+    schema = scores.select("source_id", "score", "target_id", lines, F.lit("").alias("csv")).schema.toNullable()
+    pack = partial(pack_chunks, with_csv=file_format == "csv")
+    return scores.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, schema)
 
 
 def write_score_files(sources: DataFrame, chunks: DataFrame, warehouse: Warehouse, file_format: str = "csv") -> int:
@@ -76,13 +78,9 @@ def write_score_files(sources: DataFrame, chunks: DataFrame, warehouse: Warehous
 
 
 def _write_csv(chunks: DataFrame, folder: str) -> None:
-    @F.arrow_udf("string")
-    def as_csv(lines: pa.Array) -> pa.Array:
-        return chunks_as_csv(lines)
-
     is_first = F.row_number().over(Window.partitionBy("source").orderBy(*best_first())) == 1
-    texts = chunks.withColumn("lines", once(as_csv("lines"))).withColumn("header", F.when(is_first, _HEADER))
-    texts = texts.sortWithinPartitions("source", *best_first()).select("source", F.concat_ws("\n", "header", "lines"))
+    texts = chunks.withColumn("header", F.when(is_first, _HEADER))
+    texts = texts.sortWithinPartitions("source", *best_first()).select("source", F.concat_ws("\n", "header", "csv"))
     texts.write.partitionBy("source").text(folder, compression="none")
     change_suffixes(chunks.sparkSession, folder, ".txt", ".csv")
 

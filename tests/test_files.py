@@ -3,13 +3,16 @@
 import csv
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from molkin.frames import local_rows
 from molkin.plans.fingerprinting import fingerprint_files, pack_fingerprints, write_fingerprint_files
 from molkin.plans.input_search import input_file_report, load_folder, read_input_molecules, score_input_files
+from molkin.plans.methods import morgan_score_input_files
 from molkin.plans.probe_search import ranked_probe_scores
 from molkin.plans.score_history import newest_top_k
 from molkin.plans.score_lists import write_whole_lists
@@ -119,6 +122,18 @@ def test_every_input_gets_one_csv_file_with_the_best_first(spark, odd_dir, wareh
         assert [(target, float(score)) for target, score in lines] == expected[name]
 
 
+@pytest.mark.parametrize("job", [morgan_score_input_files])
+def test_score_files_are_written_without_sending_whole_chunks_to_python(spark, tmp_path, capsys, job):
+    upload = ("a.csv", at(0), b"Molecule Name,SMILES\nethanol,CCO\n")
+    structure = {"molecule_id": "m", "canonical_smiles": "CCO"}
+    with patch.object(DataFrameWriter, "text", autospec=True, side_effect=DataFrameWriter.text) as write:
+        ranked = job(spark, write_tables(tmp_path, input_files=[upload], compound_structures=[structure]))
+    write.call_args.args[0]._df.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Python" not in plan and "Arrow" not in plan
+    assert ranked.collect() == [("ethanol", "m", 1.0, 1)]
+
+
 def test_a_very_long_list_is_sorted_by_several_tasks_into_one_file(spark, warehouse, tight_limits):
     sources = local_rows(spark, [("S", [255])], "source_id string, words array<bigint>")
     targets = spark.range(256).selectExpr("string(1000 + id) as target_id", "array(id) as words")
