@@ -1,6 +1,7 @@
-"""Chunks of consecutive lines of a sorted score list, each held in one row."""
+"""Chunks of consecutive lines of a score list: held in one row each, or cut to their best lines."""
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 def pack_chunks(batches: Iterator[pa.RecordBatch], with_csv: bool) -> Iterator[pa.RecordBatch]:
     """Per batch and source: ``source_id``, the first line's ``score`` and ``target_id``, all ``lines`` and ``csv``."""
     for batch in filter(len, batches):
-        offsets = np.append(0, pc.run_end_encode(batch["source_id"]).run_ends).astype(np.int32)
+        offsets = _run_offsets(batch["source_id"])
         lines = pa.ListArray.from_arrays(offsets, batch.drop_columns("source_id").to_struct_array())
         texts = chunks_as_csv(lines) if with_csv else pa.nulls(len(lines), pa.string())
         firsts = batch.select(["source_id", "score", "target_id"]).take(offsets[:-1])
@@ -25,3 +26,27 @@ def chunks_as_csv(chunks: pa.ListArray) -> pa.Array:
     ids = pc.if_else(pc.match_substring_regex(ids, r'^$|[",\r\n]'), in_quotes, ids)
     offsets = pc.subtract(chunks.offsets, chunks.offsets[0])
     return pc.binary_join(pa.ListArray.from_arrays(offsets, pc.binary_join_element_wise(ids, scores, ",")), "\n")
+
+
+def best_lines(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The ``n`` best of each run of lines with one ``path``. Their ``n_lines`` add up to the length of the run."""
+    chunks = (batch[start:end] for batch in batches for start, end in pairwise(_run_offsets(batch["path"])))
+    for _, of_file in groupby(chunks, lambda chunk: chunk["path"][0].as_py()):
+        best, n_lines = None, 0
+        for chunk in of_file:
+            best = _best_of(chunk if best is None else pa.concat_batches([best, chunk]), n)
+            n_lines += len(chunk)
+        yield best.append_column("n_lines", pa.array([n_lines] + [0] * (len(best) - 1)))
+
+
+def _best_of(lines: pa.RecordBatch, n: int) -> pa.RecordBatch:
+    """The first ``n`` by score descending, then id. As in Spark, NaN is above every number and null below."""
+    is_nan = pc.is_nan(lines["score"])
+    kind, score = is_nan.cast(pa.int8()).fill_null(-1), pc.if_else(is_nan.fill_null(True), 0.0, lines["score"])
+    keys = pa.record_batch({"kind": kind, "score": score, "id": lines["target_id"]})
+    order = [("kind", "descending"), ("score", "descending"), ("id", "ascending")]
+    return lines.take(pc.select_k_unstable(keys, n, order))
+
+
+def _run_offsets(values: pa.Array) -> np.ndarray:
+    return np.append(0, pc.run_end_encode(values).run_ends).astype(np.int32)

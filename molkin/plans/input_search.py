@@ -20,7 +20,7 @@ from molkin.registry import job
 from molkin.schemas import TIE_FLAG
 from molkin.session import concurrently
 from molkin.sources.folders import read_files
-from molkin.sources.score_files import read_score_files
+from molkin.sources.score_files import read_best_lines
 from molkin.sources.tables import read_table, read_tables
 from molkin.sources.uploads import IS_ACCEPTED, IS_SKIPPED_FILE, Uploads, decode_uploads
 from molkin.sources.warehouse import Warehouse
@@ -94,11 +94,12 @@ def load_folder(folder: str, warehouse: Warehouse, method: str = DEFAULT_METHOD)
 
 def cut_score_files(score_folder: Warehouse, warehouse: Warehouse, k: int = TOP_TEN) -> DataFrame:
     """Write the top lists of a warehouse's current score files, and return them with each file's ``n_targets``."""
-    lines = read_score_files(score_folder).select("source_id", "target_id", "score")
+    # One line past the cut decides the tie flag.
+    lines = read_best_lines(score_folder, k + 1)
     lists, lengths = concurrently(
         warehouse.spark,
-        lambda: write_top_lists(top_k(lines, k=k), warehouse),
-        lambda: stage_measured(lines.groupBy("source_id").agg(F.count("*").alias("n_targets"))),
+        lambda: write_top_lists(top_k(lines.drop("n_lines"), k=k), warehouse),
+        lambda: stage_measured(lines.groupBy("source_id").agg(F.sum("n_lines").alias("n_targets"))),
     )
     return join_counted(lists, lengths, "source_id")
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from molkin.files import change_suffixes
 from molkin.frames import local_rows
-from molkin.kernels.score_chunks import pack_chunks
+from molkin.kernels.score_chunks import best_lines, pack_chunks
 from molkin.operators.ranking import best_first
 from molkin.operators.skew import salted_join
+from molkin.operators.staging import stage
 from molkin.sources.warehouse import KeyedTable, Warehouse
 
 FORMATS = ("csv", "parquet")
@@ -97,13 +98,33 @@ def score_file_index(warehouse: Warehouse) -> KeyedTable:
 
 def read_score_files(warehouse: Warehouse) -> DataFrame:
     """The lines of every source's current file, with the columns of the ``score_rows`` table."""
-    spark, index = warehouse.spark, score_file_index(warehouse).read()
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/source=[^/]+)/[^/]+\z", 1)
-    lines = local_rows(spark, [], f"{_LINE}, folder string")
-    for file_format, oldest_run in index.groupBy("format").agg(F.min("run")).collect():
+    index = score_file_index(warehouse).read()
+    lines = _with_folder(_lines_of_runs(warehouse, index))
+    return salted_join(lines, index, "folder").select("source_id", "target_id", "score", "run_id", "written_at")
+
+
+def read_best_lines(warehouse: Warehouse, n: int) -> DataFrame:
+    """``source_id, target_id, score`` of each current file's ``n`` best lines, whose ``n_lines`` add up to its length.
+
+    Every line is read, but only once, and none is sorted, joined or shuffled unless it is among the best.
+    """
+    index = score_file_index(warehouse).read()
+    best = _lines_of_runs(warehouse, index).mapInArrow(partial(best_lines, n=n), f"{_LINE}, path string, n_lines long")
+    return _with_folder(stage(best)).join(index, "folder").select("source_id", "target_id", "score", "n_lines")
+
+
+def _lines_of_runs(warehouse: Warehouse, index: DataFrame) -> DataFrame:
+    """``target_id, score, path`` from the runs that still hold a current file."""
+    spark = warehouse.spark
+    lines = local_rows(spark, [], f"{_LINE}, path string")
+    for file_format, runs in index.groupBy("format").agg(F.collect_set("run")).collect():
         reader = spark.read.format(file_format).schema(_LINE).options(**_CSV_OPTIONS, recursiveFileLookup=True)
-        files = reader.load(f"{warehouse.root}/{_FOLDER}/run-*", pathGlobFilter=f"*.{file_format}")
-        files = files.where(folder >= oldest_run)
+        files = reader.load([f"{warehouse.root}/{_FOLDER}/{run}" for run in runs], pathGlobFilter=f"*.{file_format}")
         # The CSV reader turns an empty id into null.
-        lines = lines.union(files.select(F.coalesce("target_id", F.lit("")), "score", folder))
-    return salted_join(lines, index, "folder").select("source_id", "target_id", "score", "run_id", "written_at")
+        lines = lines.union(files.select(F.coalesce("target_id", F.lit("")), "score", "_metadata.file_path"))
+    return lines
+
+
+def _with_folder(lines: DataFrame) -> DataFrame:
+    """Replace ``path`` by the index's ``folder``. A regular expression would cost far more than reading the line."""
+    return lines.withColumn("folder", F.substring_index(F.substring_index("path", "/", -3), "/", 2)).drop("path")

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrameWriter
 
 from molkin.frames import local_rows
 from molkin.plans.fingerprinting import fingerprint_files, pack_fingerprints, write_fingerprint_files
-from molkin.plans.input_search import input_file_report, load_folder, read_input_molecules, score_input_files
+from molkin.plans.input_search import (
+    cut_score_files,
+    input_file_report,
+    load_folder,
+    read_input_molecules,
+    score_input_files,
+)
 from molkin.plans.methods import morgan_score_input_files
 from molkin.plans.probe_search import ranked_probe_scores
 from molkin.plans.score_history import newest_top_k
@@ -165,3 +171,13 @@ def test_the_top_ten_of_written_score_files_equals_the_direct_search(spark, odd_
     check_result("probe_top_ten", newest_top_k(read_score_files(warehouse)).toArrow(), odd_dir)
     assert reports(warehouse, "check_fingerprints")[0]["n_malformed_targets"] >= 15
     assert warehouse.quarantine("fingerprint_ids").read().where("id = 'twice'").first().n_rows == 3
+
+
+def test_cutting_a_score_file_does_not_trust_its_order(spark, warehouse, tight_limits):
+    sources = local_rows(spark, [("S", [1])], "source_id string, words array<bigint>")
+    write_whole_lists(sources, sources.toDF("target_id", "words"), 1, warehouse, "csv")
+    folder = Path(warehouse.root, "score_files", score_file_index(warehouse).read().first().folder)
+    lines = ["target_id,score", "unscored,", *(f"t{99 - place:02},{place // 10 / 10}" for place in range(100))]
+    (folder / "added.csv").write_text("\n".join(lines))
+    cut = cut_score_files(warehouse, warehouse, 3).orderBy("rank").drop("source_id")
+    assert cut.collect() == [("S", 1.0, 1, False, 102), ("t00", 0.9, 2, True, 102), ("t01", 0.9, 3, True, 102)]

@@ -11,10 +11,12 @@ from molkin.operators.staging import stage_measured
 from molkin.plans.extraction import PROPERTIES, parse_raw, usable_rows
 from molkin.plans.fingerprinting import pack_fingerprints
 from molkin.plans.ingest import ingest_molecules
+from molkin.plans.input_search import cut_score_files
 from molkin.plans.mart import view_alogp_deviation
 from molkin.plans.probe_search import filtered_top_ten, probe_top_ten, ranked_probe_scores
 from molkin.plans.quality import coverage_gaps
 from molkin.plans.score_history import newest_top_k
+from molkin.plans.score_lists import write_whole_lists
 from molkin.sources.tables import read_table
 from molkin.streaming.searches import stream_similarity_alerts
 from tests.helpers import at, bit_text, write_tables
@@ -85,6 +87,14 @@ def test_whole_lists_take_one_scoring_step_and_one_range_exchange(spark, odd_dir
     assert plans.count("compare_batches") == plans.count("rangepartitioning") == 1
 
 
+def test_score_files_are_cut_and_counted_in_one_scan_without_a_shuffle(spark, warehouse, written_plans):
+    targets = spark.range(1, 31).selectExpr("string(id) as target_id", "array(id) as words")
+    write_whole_lists(targets.where("target_id = '7'").toDF("source_id", "words"), targets, 30, warehouse, "csv")
+    assert [row.n_targets for row in cut_score_files(warehouse, warehouse).collect()] == [30] * 10
+    (plan,) = (plan for plan in written_plans if "Scan csv" in plan)
+    assert not re.search("Exchange|Sort|regexp_extract", plan)
+
+
 def test_no_exchange_of_an_ingest_carries_page_contents(spark, odd_dir, tight_limits, written_plans):
     spark.conf.set(limits.KEY_ROWS.setting, "1000")
     ingest_molecules(spark, odd_dir)
