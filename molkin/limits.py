@@ -24,6 +24,9 @@ SMALL_INPUT_BYTES = Limit("spark.molkin.smallInputBytes", 16 * 1024 * 1024)
 # Rows of one key that a single task may sort or join. Keys with more are split.
 KEY_ROWS = Limit("spark.molkin.keyRows", 250_000)
 
+# Counted rows that one task of a shuffle is given to group or sort, whatever the session's number of partitions.
+TASK_ROWS = Limit("spark.molkin.taskRows", 500_000)
+
 # Fingerprints, 256 bytes each, that may be broadcast or form one side of a tile.
 TILE_FINGERPRINTS = Limit("spark.molkin.tileFingerprints", 65_536)
 

@@ -1,6 +1,8 @@
 """Joins that stay balanced when a few keys hold much of the data."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molkin import limits
@@ -26,6 +28,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks must share ``n_rows``, so that none needs more memory as they grow and every core gets one."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / limits.TASK_ROWS.of(spark)))
+
+
 def broadcast_if_few(narrow: Written) -> DataFrame:
     """Counted rows of a few small columns, marked for broadcast only if they are few enough."""
     return F.broadcast(narrow.rows) if narrow.n_rows <= limits.KEY_ROWS.of(narrow.rows.sparkSession) else narrow.rows
@@ -58,11 +65,16 @@ def salted_join(
     return _join(rows, other, key, how, _hot_keys(sample_from or rows, key))
 
 
-def join_counted(rows: DataFrame, narrow: Written, key: str, how: str = "inner") -> DataFrame:
-    """Join to staged rows of a few small columns: by broadcast if they are few, or else by `salted_join`."""
+def join_counted(
+    rows: DataFrame, narrow: Written, key: str, how: str = "inner", n_tasks: int | None = None
+) -> DataFrame:
+    """Join to staged rows of a few small columns: by broadcast if they are few, or else like `salted_join`.
+
+    Without a broadcast, ``n_tasks`` share the join, or else as many as the session chooses.
+    """
     if narrow.n_rows <= limits.KEY_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(narrow.rows), key, how)
-    return salted_join(rows, narrow.rows, key, how)
+    return _join(rows, narrow.rows, key, how, _hot_keys(rows, key), n_tasks)
 
 
 def join_ends(
@@ -107,9 +119,16 @@ def _hot_keys(rows: DataFrame, *keys: str) -> DataFrame | None:
     return hot.rows if hot.n_rows else None
 
 
-def _join(rows: DataFrame, other: DataFrame, key: str, how: str, hot: DataFrame | None) -> DataFrame:
+def _join(
+    rows: DataFrame, other: DataFrame, key: str, how: str, hot: DataFrame | None, n_tasks: int | None = None
+) -> DataFrame:
+    def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        if n_tasks:
+            left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
+        return left.join(right, list(keys), how)
+
     if hot is None:
-        return rows.join(other, key, how)
+        return joined(rows, other, key)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
@@ -120,4 +139,4 @@ def _join(rows: DataFrame, other: DataFrame, key: str, how: str, hot: DataFrame
     values = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     n_salts = F.coalesce("_n_salts", F.lit(1))
     dealt = salted(rows, own_slice(F.struct(*values, F.spark_partition_id()), n_salts))
-    return dealt.join(salted(other, every_slice(n_salts)), [key, "_salt"], how).drop("_salt")
+    return joined(dealt, salted(other, every_slice(n_salts)), key, "_salt").drop("_salt")

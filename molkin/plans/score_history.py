@@ -20,7 +20,7 @@ from molkin.operators.ranking import (
     rank_short_lists,
     top_k_of_lists,
 )
-from molkin.operators.skew import join_counted
+from molkin.operators.skew import join_counted, own_slice, tasks_for
 from molkin.operators.staging import stage, stage_measured
 from molkin.plans.score_lists import write_top_lists
 from molkin.registry import job
@@ -78,6 +78,16 @@ def _best_per_target(lines: DataFrame, *aggregates: Column) -> DataFrame:
     return lines.groupBy("source_id", "target_id", "run_id").agg(F.max("score").alias("score"), *aggregates)
 
 
+def _dealt_best_per_target(lines: DataFrame, n_tasks: int) -> DataFrame:
+    """`_best_per_target` after dealing the pairs out evenly.
+
+    Few lines repeat a target, so grouping before the shuffle would save nothing and hold a whole split in memory.
+    """
+    task = own_slice(F.struct("source_id", "target_id"), F.lit(n_tasks))
+    dealt = lines.withColumn("task", task).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "source_id", "target_id", "run_id").agg(F.max("score").alias("score")).drop("task")
+
+
 def newest_top_k(lines: DataFrame, k: int = TOP_TEN) -> DataFrame:
     """Each source's ``k`` best targets in its newest run, with rank and tie flag."""
     return top_k_of_lists(newest_lists(lines, k + 1).drop("run_id"), "targets", k)
@@ -125,10 +135,13 @@ def _ranked_by_range(lines: DataFrame) -> DataFrame:
 def hit_significance(lines: DataFrame) -> DataFrame:
     """Per source: its best other target, and by how many standard deviations it beats the file's mean."""
     best, mean = F.max("score"), F.avg("score")
-    newest = stage_measured(lines.groupBy("source_id").agg(F.max("run_id").alias("newest_run")))
+    sources = lines.groupBy("source_id").agg(F.max("run_id").alias("newest_run"), F.count("*").alias("n_lines"))
+    newest = stage_measured(sources, n_lines=F.zeroifnull(F.sum("n_lines")))
+    n_tasks = tasks_for(lines.sparkSession, newest.measures["n_lines"])
+    others = lines.where(is_valid_line()).where("target_id != source_id")
+    current = join_counted(others, newest, "source_id", n_tasks=n_tasks).where("run_id = newest_run")
     return (
-        _best_per_target(join_counted(lines.where(is_valid_line()), newest, "source_id").where("run_id = newest_run"))
-        .where("target_id != source_id")
+        _dealt_best_per_target(current, n_tasks)
         .groupBy("source_id")
         .agg(
             F.count("score").alias("n_targets"),

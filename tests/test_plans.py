@@ -15,7 +15,7 @@ from molkin.plans.input_search import cut_score_files
 from molkin.plans.mart import view_alogp_deviation
 from molkin.plans.probe_search import filtered_top_ten, probe_top_ten, ranked_probe_scores
 from molkin.plans.quality import coverage_gaps
-from molkin.plans.score_history import newest_top_k
+from molkin.plans.score_history import hit_significance, newest_top_k
 from molkin.plans.score_lists import write_whole_lists
 from molkin.sources.tables import read_table
 from molkin.streaming.searches import stream_similarity_alerts
@@ -44,6 +44,20 @@ def written_plans(spark):
         yield plans
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session that gives each task a hundred rows."""
+    session = spark.newSession()
+    session.conf.set(limits.TASK_ROWS.setting, "100")
+    return session
+
+
+def score_lines(spark, n_lines, n_sources):
+    return spark.range(n_lines).selectExpr(
+        f"concat('s', id % {n_sources}) as source_id", "string(id) as target_id", "id / 1e4 as score", "1L as run_id"
+    )
+
+
 def test_a_probe_search_packs_once_joins_nothing_and_cuts_lists_before_each_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(probe_top_ten(spark, odd_dir))
     assert plan.count("ArrowEvalPython") == plan.count("MapInArrow") == 1
@@ -59,6 +73,14 @@ def test_the_newest_run_of_each_source_is_cut_in_one_scan_and_one_shuffle(spark,
     assert "Join" not in plan + final_plan and "Exchange" not in final_plan
 
 
+@pytest.mark.parametrize("n_lines", [600, 1_200])
+def test_best_hits_are_grouped_by_more_tasks_as_the_lines_grow(small_tasks, plan_of, n_lines):
+    hits = hit_significance(score_lines(small_tasks, n_lines, 1))
+    _, before_shuffle = re.split(rf"Exchange .*, {n_lines // 100}\), REPARTITION_BY_NUM", plan_of(hits))
+    assert "Aggregate" not in before_shuffle
+    assert hits.select("n_targets", "target_id").collect() == [(n_lines, str(n_lines - 1))]
+
+
 def test_five_tables_are_reconciled_in_one_shuffle(spark, odd_dir, plan_of):
     assert plan_of(coverage_gaps(spark, odd_dir)).count("Exchange") == 1
 
