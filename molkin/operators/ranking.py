@@ -61,12 +61,16 @@ def rank_short_lists(rows: DataFrame, by: Sequence[str], order: Sequence[Column]
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
 
 
-def rank_long_lists(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def rank_long_lists(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], n_tasks: int | None = None
+) -> DataFrame:
     """Add ``rank``, from 1 in each group, for groups of any length. ``by`` must not be null.
 
     One range sort lays each group out over consecutive partitions, which then number their rows.
+    There are ``n_tasks`` of them, or else as many as the session chooses.
     """
-    placed = _stage_with_places(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order))
+    ranges = rows.repartitionByRange(n_tasks, *by, *order) if n_tasks else rows.repartitionByRange(*by, *order)
+    placed = _stage_with_places(ranges.sortWithinPartitions(*by, *order))
     rows_so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy("_partition"))
     shifts = stage_measured(_pieces(placed, *by).withColumn("_shift", rows_so_far - F.col("_last")))
     numbered = placed.join(broadcast_if_few(shifts), [*by, "_partition"])

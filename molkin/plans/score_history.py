@@ -97,39 +97,48 @@ def current_scores(lines: DataFrame) -> DataFrame:
     """Every target of each source's newest run, with its rank and the share of targets scoring at least as high.
 
     Rows come out best first within a source. Ordinary lists are ranked by a window, and only those
-    too long for one task pay for a range sort.
+    too long for one task pay for a range sort. The more lines there are, the more tasks share them.
     """
+    spark, key_rows = lines.sparkSession, limits.KEY_ROWS.of(lines.sparkSession)
+    is_long = F.col("n_lines") > key_rows
+    runs = lines.groupBy("source_id", "run_id").agg(F.count("*").alias("n_lines"))
     files = stage_measured(
-        latest(lines.groupBy("source_id", "run_id").agg(F.count("*").alias("n_lines")), ["source_id"], "run_id"),
-        longest=F.zeroifnull(F.max("n_lines")),
+        runs.groupBy("source_id").agg(
+            F.max("run_id").alias("newest_run"),
+            F.max_by("n_lines", "run_id").alias("n_lines"),
+            F.sum("n_lines").alias("n_stored"),
+        ),
+        n_stored=F.zeroifnull(F.sum("n_stored")),
+        n_long=F.zeroifnull(F.sum(F.when(is_long, F.col("n_lines")))),
     )
-    key_rows = limits.KEY_ROWS.of(lines.sparkSession)
-    newest, valid = files.rows.withColumnRenamed("run_id", "newest_run"), lines.where(is_valid_line())
+    n_tasks, n_long = tasks_for(spark, files.measures["n_stored"]), files.measures["n_long"]
+    valid = lines.where(is_valid_line())
 
     def lines_of(some_files: Written) -> DataFrame:
-        return join_counted(valid, some_files, "source_id").where("run_id = newest_run")
+        return join_counted(valid, some_files, "source_id", n_tasks=n_tasks).where("run_id = newest_run")
 
-    short = _ranked_by_window(lines_of(files._replace(rows=newest.where(F.col("n_lines") <= key_rows))))
-    if files.measures["longest"] <= key_rows:
+    short = _ranked_by_window(lines_of(files._replace(rows=files.rows.where(~is_long))), n_tasks)
+    if not n_long:
         return short
-    return short.unionByName(_ranked_by_range(lines_of(stage_measured(newest.where(F.col("n_lines") > key_rows)))))
+    long_lines = lines_of(stage_measured(files.rows.where(is_long)))
+    return short.unionByName(_ranked_by_range(long_lines, tasks_for(spark, n_long)))
 
 
-def _ranked_by_window(lines: DataFrame) -> DataFrame:
-    scores = _best_per_target(lines.repartition("source_id"))
+def _ranked_by_window(lines: DataFrame, n_tasks: int) -> DataFrame:
+    scores = _best_per_target(lines.repartition(n_tasks, "source_id"))
     share = F.cume_dist().over(Window.partitionBy("source_id").orderBy(F.desc("score")))
     ranked = rank_short_lists(scores, ["source_id"], best_first()).withColumn("share_at_least", share)
     return ranked.sortWithinPartitions("source_id", *best_first())
 
 
-def _ranked_by_range(lines: DataFrame) -> DataFrame:
-    ranked = rank_long_lists(_best_per_target(lines), ["source_id"], best_first())
+def _ranked_by_range(lines: DataFrame, n_tasks: int) -> DataFrame:
+    ranked = rank_long_lists(_dealt_best_per_target(lines, n_tasks), ["source_id"], best_first(), n_tasks)
     ranked = ranked.withColumn("tie", F.struct("source_id", "score"))
     ties = stage(ranked.groupBy("source_id", "tie").agg(F.max("rank").alias("n_at_least")))
     lengths = stage_measured(ties.groupBy("source_id").agg(F.max("n_at_least").alias("n_targets")))
     shares = join_counted(ties, lengths, "source_id").selectExpr("tie", "n_at_least / n_targets as share_at_least")
-    with_shares = join_counted(ranked, stage_measured(shares), "tie").drop("tie")
-    return with_shares.repartitionByRange("source_id", "rank").sortWithinPartitions("source_id", "rank")
+    with_shares = join_counted(ranked, stage_measured(shares), "tie", n_tasks=n_tasks).drop("tie")
+    return with_shares.repartitionByRange(n_tasks, "source_id", "rank").sortWithinPartitions("source_id", "rank")
 
 
 def hit_significance(lines: DataFrame) -> DataFrame:

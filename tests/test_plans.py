@@ -1,9 +1,11 @@
 """The shape of the physical plans on which the jobs' cost at scale depends."""
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from molkin import limits
 from molkin.files import write_parquet
@@ -15,7 +17,7 @@ from molkin.plans.input_search import cut_score_files
 from molkin.plans.mart import view_alogp_deviation
 from molkin.plans.probe_search import filtered_top_ten, probe_top_ten, ranked_probe_scores
 from molkin.plans.quality import coverage_gaps
-from molkin.plans.score_history import hit_significance, newest_top_k
+from molkin.plans.score_history import current_scores, hit_significance, newest_top_k
 from molkin.plans.score_lists import write_whole_lists
 from molkin.sources.tables import read_table
 from molkin.streaming.searches import stream_similarity_alerts
@@ -81,6 +83,14 @@ def test_best_hits_are_grouped_by_more_tasks_as_the_lines_grow(small_tasks, plan
     assert hits.select("n_targets", "target_id").collect() == [(n_lines, str(n_lines - 1))]
 
 
+@pytest.mark.parametrize("n_sources", [1, 400], ids=["one_long_list", "short_lists"])
+def test_current_scores_are_ranked_in_tasks_of_bounded_size(small_tasks, n_sources):
+    small_tasks.conf.set(limits.KEY_ROWS.setting, "300")
+    scores = current_scores(score_lines(small_tasks, 1_200, n_sources))
+    sizes = Counter(row.task for row in scores.withColumn("task", F.spark_partition_id()).collect())
+    assert sizes.total() == 1_200 and max(sizes.values()) <= 200
+
+
 def test_five_tables_are_reconciled_in_one_shuffle(spark, odd_dir, plan_of):
     assert plan_of(coverage_gaps(spark, odd_dir)).count("Exchange") == 1
 
