@@ -128,7 +128,7 @@ def test_every_input_gets_one_csv_file_with_the_best_first(spark, odd_dir, wareh
         assert [(target, float(score)) for target, score in lines] == expected[name]
 
 
-@pytest.mark.parametrize("job", [morgan_score_input_files])
+@pytest.mark.parametrize("job", [morgan_score_input_files, score_input_files])
 def test_score_files_are_written_without_sending_whole_chunks_to_python(spark, tmp_path, capsys, job):
     upload = ("a.csv", at(0), b"Molecule Name,SMILES\nethanol,CCO\n")
     structure = {"molecule_id": "m", "canonical_smiles": "CCO"}
