@@ -63,9 +63,9 @@ def morgan_fingerprint(smiles: Column, radius: int = RADIUS, n_bits: int = N_BIT
     check_width(n_bits)
 
     def fingerprint(atoms: Column) -> Column:
-        labels = _chosen_labels(_with_rounds(atoms, F.transform(atoms, _first_label), radius))
+        labels = F.array_distinct(_chosen_labels(_with_rounds(atoms, F.transform(atoms, _first_label), radius)))
         positions = F.transform(labels, lambda label: F.conv(F.substring(label, 1, 8), 16, 10).cast("bigint") % n_bits)
-        return F.when(atoms.isNotNull(), let(F.array_distinct(positions), lambda ones: _packed(ones, n_bits)))
+        return F.when(atoms.isNotNull(), _packed(positions.cast("array<int>"), n_bits))
 
     return let(smiles_graph(smiles), fingerprint)
 
@@ -75,9 +75,14 @@ def _labelled(cover: Column, radius: Column, text: Column) -> Column:
     return F.struct(cover.alias("cover"), radius.alias("radius"), F.md5(text).alias("label"))
 
 
+def _joined(*parts: Column) -> Column:
+    """The parts with colons between them. Lambdas are interpreted, and there ``concat_ws`` is slow."""
+    return F.array_join(F.array(*(part.cast("string") for part in parts)), ":")
+
+
 def _first_label(atom: Column) -> Column:
     parts = atom.element, F.size(atom.bonds), atom.hydrogens, atom.charge, atom.isotope, atom.in_ring.cast("int")
-    return _labelled(F.array().cast("array<int>"), F.lit(0), F.concat_ws(":", *parts))
+    return _labelled(F.array().cast("array<int>"), F.lit(0), _joined(*parts))
 
 
 def _with_rounds(atoms: Column, labels: Column, n_rounds: int) -> Column:
@@ -85,9 +90,9 @@ def _with_rounds(atoms: Column, labels: Column, n_rounds: int) -> Column:
 
     def next_round(last: Column) -> Column:
         def grown(atom: Column, own: Column) -> Column:
-            links = F.transform(atom.bonds, lambda bond: F.concat_ws(":", bond.type, last[bond.other].label))
+            links = F.transform(atom.bonds, lambda bond: _joined(bond.type, last[bond.other].label))
             beyond = F.flatten(F.transform(atom.bonds, lambda bond: last[bond.other].cover))
-            cover = F.sort_array(F.array_union(atom.bonds.number, beyond))
+            cover = F.sort_array(F.when(own.radius == 0, atom.bonds.number).otherwise(F.array_distinct(beyond)))
             return _labelled(cover, own.radius + 1, F.concat_ws(",", own.label, F.sort_array(links)))
 
         return F.concat(last, _with_rounds(atoms, F.zip_with(atoms, last, grown), n_rounds - 1))
@@ -105,11 +110,20 @@ def _chosen_labels(labels: Column) -> Column:
 
 
 def _packed(positions: Column, n_bits: int) -> Column:
+    """The words with these bits set. In sorted positions, each word finds its own without testing the others."""
+
     def with_bit(word: Column, position: Column) -> Column:
-        return word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int")))
+        return word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63)))
+
+    def words(ordered: Column, owners: Column) -> Column:
+        def word_at(number: Column) -> Column:
+            first = F.greatest(F.array_position(owners, number), F.lit(1)).cast("int")
+            own = F.slice(ordered, first, F.size(owners) - F.size(F.array_remove(owners, number)))
+            return F.aggregate(own, F.lit(0).cast("bigint"), with_bit)
+
+        return F.transform(F.sequence(F.lit(0), F.lit(n_bits // 64 - 1)), word_at)
 
-    def word_at(number: Column) -> Column:
-        own = F.filter(positions, lambda position: F.shiftright(position, 6) == number)
-        return F.aggregate(own, F.lit(0).cast("bigint"), with_bit)
+    def in_order(ordered: Column) -> Column:
+        return let(F.transform(ordered, lambda one: F.shiftright(one, 6)), lambda owners: words(ordered, owners))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(n_bits // 64 - 1)), word_at)
+    return let(F.sort_array(positions), in_order)

@@ -16,6 +16,7 @@ from molkin.functions.numbers import from_text, rounded_mean
 from molkin.functions.smiles import smiles_fault, smiles_fingerprint, tokens
 from tests.helpers import bit_text
 from tests.odd_tables import VALID_SMILES, molfile
+from tests.plain_morgan import morgan_bits
 
 
 def evaluate(spark, values, *steps):
@@ -143,6 +144,14 @@ def test_the_helper_gives_only_the_graph_and_spark_hashes_the_labels(spark):
     assert "md5(" in plan and plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_morgan_bits_are_packed_without_a_filter_for_every_word(spark):
+    texts = ["C", "CC(=O)Oc1ccccc1C(=O)O", "CN1CCN(CC1)c1ccc2[nH]ccc2c1.[Cl-]"]
+    expected = [f"{morgan_bits(text):02048b}"[::-1] for text in texts]
+    assert evaluate(spark, texts, morgan_fingerprint, bits.words_to_text) == expected
+    fingerprints = spark.range(3).select(morgan_fingerprint(F.col("id").cast("string")).alias("words"))
+    assert fingerprints._jdf.queryExecution().executedPlan().toString().count("filter(") == 1
+
+
 def test_text_that_is_no_smiles_has_no_morgan_fingerprint(spark):
     broken = [None, "", " ", "C C", *"C( C) C() (C) C((C)) C1 C11 C1C1 C=1CC#1 C= =C C..C C. [Xx] [C [] X C%1".split()]
     assert_maps(spark, dict.fromkeys(broken), morgan_fingerprint)
