@@ -91,7 +91,8 @@ def follow_alerts(
     keys = ["source_id", "molecule_id", "chunk_no"]
 
     def raise_alerts(batch: DataFrame, _: int, tagged: Warehouse) -> None:
-        hits = compare(sources, packed(batch).where("words is not null"), scoring_at_least(threshold))
+        # Packing and scoring in one task would keep two Python workers alive for every core.
+        hits = compare(sources, stage(packed(batch).where("words is not null")), scoring_at_least(threshold))
         alerts = hits.where("source_id != molecule_id").select(*keys, "written_at", "score").dropDuplicates(keys)
         alerts = stage_measured(alerts, first=F.min("chunk_no"), last=F.max("chunk_no"))
         of_same_chunks = F.col("chunk_no").between(alerts.measures["first"], alerts.measures["last"])

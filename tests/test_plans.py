@@ -140,3 +140,9 @@ def test_a_batch_of_alerts_reads_only_the_history_of_its_own_chunks(spark, tmp_p
         arrived = write_tables(tmp_path, fingerprints=[("m", bit_text([1]), chunk, at(0))])
         stream_similarity_alerts(spark, arrived, warehouse.root)
     assert "GreaterThanOrEqual(chunk_no,8), LessThanOrEqual(chunk_no,8)" in written_plans[-1]
+
+
+def test_alerts_need_one_python_worker_per_task(spark, tmp_path, written_plans):
+    data_dir = write_tables(tmp_path, probes=[(1, "p", bit_text([1]))], fingerprints=[("m", bit_text([1]), 3, at(0))])
+    assert stream_similarity_alerts(spark, data_dir).drop("written_at").collect() == [("p", "m", 3, 1.0)]
+    assert max(len(re.findall(r"\) (?:ArrowEvalPython|MapInArrow)", plan)) for plan in written_plans) == 1
