@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from molkin.kernels import morgan, pairs
+from molkin.kernels import floored_pairs, morgan, pairs
 from molkin.kernels.bits import pack_texts, position_lists, word_matrix
 from molkin.kernels.graph import merge_edges
 from molkin.kernels.hashing import token_neighbourhoods
@@ -125,6 +125,25 @@ def test_mutual_best_pairs_count_each_panel_once_for_both_ends(n_left, monkeypat
     assert sum(n_counted) == (130 * 170 if n_left == 130 else 6 * 100 * 100)
 
 
+@pytest.mark.parametrize("n_left", [300, 130, 1])
+@pytest.mark.parametrize("floors", [[0.0], [0.0, 1 / 3, 0.5, 0.83, 1.0]])
+def test_lists_from_floors_keep_scores_on_the_floor_and_the_earliest_of_ties(n_left, floors, monkeypatch):
+    rng = random.Random(n_left)
+    sets = [frozenset(rng.sample(range(12 if n % 3 else 320), rng.randrange(9) if n % 3 else 290)) for n in range(300)]
+    floors = np.array(rng.choices(floors, k=300))
+    monkeypatch.setattr(floored_pairs, "_BLOCK_SOURCES", 7)
+    monkeypatch.setattr(floored_pairs, "_BLOCK_TARGETS", 100)
+
+    def best_of(row):
+        partners = (other for other in range(300) if n_left == 300 or (other < n_left) != (row < n_left))
+        scores = {n: len(sets[row] & sets[n]) / len(sets[row] | sets[n]) for n in partners if sets[row] | sets[n]}
+        best = sorted(scores, key=lambda other: -scores[other])[:5]
+        return [(row, other, scores[other]) for other in best if scores[other] >= floors[row]]
+
+    found = floored_pairs.best_pairs_from_floors(word_matrix(words(sets, 320)), n_left, 5, floors)
+    assert sorted(zip(*found)) == sorted(pair for row in range(300) for pair in best_of(row))
+
+
 def test_best_pairs_across_many_slabs_and_beyond_255_common_bits():
     rng = random.Random(0)
     sets = [rng.sample(range(512), rng.choice([0, 3, 40, 250, 400])) for _ in range(3000)] * 3

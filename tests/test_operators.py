@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from molkin.frames import local_rows
+from molkin.operators import neighbours
 from molkin.operators.constraints import ConstraintViolation, enforce, foreign_key_violations, key_violations
 from molkin.operators.graph import greedy_centres, label_clusters
 from molkin.operators.latest import upsert
@@ -146,6 +147,24 @@ def test_diversity_takes_hundreds_of_groups(spark):
     assert_same_rows(mean_similarity_between(molecules).collect(), expected)
 
 
+def test_exact_neighbours_do_not_merge_a_full_list_from_every_tile(spark, tight_limits):
+    rng = random.Random(0)
+    words = {f"m{n:03}": rng.getrandbits(63) for n in range(200)} | {"empty": 0}
+    library = local_rows(spark, [(name, [words[name]]) for name in words], "molecule_id string, words array<bigint>")
+    with patch.object(neighbours, "_lists_of_molecules", wraps=neighbours._lists_of_molecules) as merge:
+        lists = neighbours.exact_neighbours(library, 3)
+
+    def best_of(source):
+        own, others = words[source], words.keys() - {source}
+        scores = {name: (own & words[name]).bit_count() / (own | words[name]).bit_count() for name in others}
+        *best, cut = sorted(others, key=lambda name: (-scores[name], name))[:4]
+        return [(source, name, scores[name], rank, scores[name] == scores[cut]) for rank, name in enumerate(best, 1)]
+
+    assert sorted(lists.collect()) == sorted(row for source in words for row in best_of(source))
+    # A list of five from each of the 23 slices would be more than a hundred rows per molecule.
+    assert merge.call_args.args[0].count() < 60 * len(words)
+
+
 def test_approximate_neighbours_owe_their_recall_to_the_bands(spark, sample_dir):
     def check():
         lists = approximate_neighbours(read_library(spark, sample_dir), cell_size=8)
