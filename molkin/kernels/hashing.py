@@ -1,10 +1,11 @@
 """Hash the neighbourhoods of a batch of molecules into fingerprints.
 
-Molecules share most of their neighbourhoods, so each distinct one in the batch is hashed only once.
+Molecules share most of their neighbourhoods, so each distinct one in a batch or slice is hashed only once.
 A neighbourhood's bit is the first four bytes of its text's MD5, modulo the fingerprint's length.
 """
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,21 @@ import pyarrow.compute as pc
 
 from molkin.kernels.bits import lists_of, pack_bits, places_in_runs
 
+_TOKENS_PER_SLICE = 50_000
+
 
 def token_neighbourhoods(token_lists: pa.Array, radius: int, n_bits: int) -> pa.Array:
-    """Word lists from the stretches of tokens around each token; null for a molecule without tokens."""
+    """Word lists from the stretches of tokens around each token; null for a molecule without tokens.
+
+    A token takes over a hundred bytes while it is hashed, so the batch is worked off in slices of whole molecules.
+    """
+    tokens_so_far = np.cumsum(pc.list_value_length(token_lists).fill_null(0).to_numpy())
+    cuts = np.flatnonzero(np.diff(tokens_so_far // _TOKENS_PER_SLICE)) + 1
+    slices = (token_lists[start:end] for start, end in pairwise([0, *cuts, len(token_lists)]))
+    return pa.concat_arrays([_hash_stretches(some, radius, n_bits) for some in slices])
+
+
+def _hash_stretches(token_lists: pa.Array, radius: int, n_bits: int) -> pa.Array:
     tokens, owners, lengths = _unnest(token_lists)
     texts = tokens = tokens.cast(pa.string())
     index, places = np.arange(len(owners)), places_in_runs(owners)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from itertools import combinations
 from unittest.mock import patch
 
@@ -180,6 +181,23 @@ def test_token_neighbourhoods_end_at_their_own_molecule(molecules, radius):
     assert hashed.to_pylist() == [plain(tokens) if tokens else None for tokens in molecules]
 
 
+def test_hashing_a_fuller_batch_of_tokens_takes_no_more_memory():
+    molecules = [list("CNO" * 200), None, list("ccS" * 150), []]
+    expected = token_neighbourhoods(pa.array(molecules), 2, WIDTH).to_pylist()
+
+    def peak_bytes(n_copies):
+        batch = pa.array(molecules * n_copies)
+        tracemalloc.start()
+        try:
+            hashed, peak = token_neighbourhoods(batch, 2, WIDTH), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert hashed.to_pylist() == expected * n_copies
+        return peak
+
+    assert peak_bytes(1_000) < 1.5 * peak_bytes(100)
+
+
 @thorough
 @given(st.lists(st.tuples(st.integers(0, 30).map(str), st.integers(0, 30).map(str)), min_size=1))
 def test_merging_edges_gives_one_root_per_connected_set(edges):
